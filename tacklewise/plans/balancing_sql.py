@@ -6,7 +6,7 @@ CLASS_SIZES = f"""
 WITH {EXAMPLES}, sizes AS (SELECT class, count(*) AS row_count FROM examples GROUP BY class)
 SELECT class, row_count, row_count / (SELECT count(*) FROM examples) AS share,
     class = (SELECT class FROM sizes ORDER BY row_count, class LIMIT 1) AS is_minority,
-    (SELECT max(row_count) FROM sizes) - row_count AS shortfall,
+    max(row_count) OVER () - row_count AS shortfall,
     shortfall / row_count AS sampling_ratio
 FROM sizes"""
 

@@ -135,7 +135,7 @@ def csv_schema_inference(spark: SparkSession, source_dir: str) -> DataFrame:
             .selectExpr("*", f"array({', '.join(map(repr, names))})[position] AS column_name")
         )
 
-    clean_type = f"coalesce(array{INFERRED_TYPES}[width], 'string')"
+    clean_type = f"coalesce(get(array{INFERRED_TYPES}, width), 'string')"
     return union_all(map(widths, FILE_NAMES)).selectExpr(
         "file_name",
         "position + 1 AS column_no",
