@@ -111,3 +111,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     else:
         result.show(truncate=60)
     return 0
+
+
+def _is_job(function: Callable) -> bool:
+    first, *others = inspect.signature(function).parameters.values()
+    can_be_given = all(each.name in OPTIONS or each.default is not each.empty for each in others)
+    return first.name == "spark" and can_be_given
