@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DECIMAL_CHARACTERS = ".0123456789-+eE "
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 DATE_AND_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?"
 
@@ -14,17 +15,17 @@ def full_match(column: str, pattern: str) -> str:
 
 def finite(column: str) -> Column:
     """The number itself, or null for NaN and the infinities."""
-    return F.expr(f"IF(abs({column}) < double('inf'), {column}, NULL)")
+    # The remainder keeps finite numbers and turns the others into NaN, in a single evaluation.
+    return F.expr(f"nanvl({column} % double('inf'), NULL)")
 
 
 def number(column: str) -> Column:
     """Decimal text as a finite double; sign, exponent and surrounding spaces are allowed.
 
-    A bare cast would also accept 'NaN', '1d' and hexadecimal text.
+    A bare cast would also accept '1d' and hexadecimal text, so other characters are ruled out.
     """
-    value = f"try_cast({column} AS DOUBLE)"
-    is_decimal = full_match(column, f" *+{DECIMAL_NUMBER} *+")
-    return F.expr(f"IF({is_decimal} AND abs({value}) < double('inf'), {value}, NULL)")
+    is_decimal = f"trim(LEADING '{DECIMAL_CHARACTERS}' FROM {column}) = ''"
+    return finite(f"IF({is_decimal}, try_cast({column} AS DOUBLE), NULL)")
 
 
 def typed_field(column: str, type_name: str) -> Column:

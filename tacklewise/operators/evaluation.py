@@ -70,8 +70,8 @@ def train_and_evaluate(
     """
     spark = train.sparkSession
     started = time.perf_counter()
-    with TrainingSet(train, features, label) as training:
-        model = training.fit(classifier) if training.components.is_fitted else NO_MODEL
+    training = TrainingSet(train, features, label)
+    model = training.fit(classifier) if training.components.is_fitted else NO_MODEL
     trained = time.perf_counter()
 
     scored = checkpoint(score(model, test).selectExpr(label, "margin", "score", "prediction"))

@@ -18,7 +18,7 @@ REPEATS = "source_rows"
 REPEAT_NO = "repeat_no"
 
 COPIES_PER_RUN = 5_000
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 

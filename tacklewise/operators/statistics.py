@@ -89,17 +89,22 @@ def correlations(rows: DataFrame, columns: Sequence[str], others: Sequence[str])
     The columns must be complete. A pair with a constant column has covariance 0 and no
     correlation; fewer than two rows give neither, and no rows give no pairs.
     """
-    paired = _long_form(rows, columns, [f"double({c}) AS other_{i}" for i, c in enumerate(others)])
-    figures = ", ".join(
-        f"struct('{other}' AS column_b, covar_samp(value, other_{i}) AS covariance,"
-        f" {_deviation(f'other_{i}')} AS deviation_b)"
-        for i, other in enumerate(others)
+    everything = list(dict.fromkeys([*columns, *others]))
+    partners = [f"double({other}) AS other_{at}" for at, other in enumerate(others)]
+    covariances = ", ".join(
+        f"struct('{other}' AS column_b, covar_samp(value, other_{at}) AS covariance)"
+        for at, other in enumerate(others)
     )
+    deviation = "IF(min(value) = max(value), 0D, stddev_samp(value))"
+    on_diagonal = "max(IF(column_a = column_b, deviation_a, NULL)) OVER (PARTITION BY column_b)"
     pairs = (
-        paired.groupBy("position")
-        .agg(F.expr(f"{_deviation('value')} AS deviation_a"), F.expr(f"array({figures}) AS pairs"))
-        .withColumn("column_a", _name_at("position", columns))
+        _long_form(rows, everything, partners)
+        .groupBy("position")
+        .agg(F.expr(f"{deviation} AS deviation_a"), F.expr(f"array({covariances}) AS pairs"))
+        .withColumn("column_a", _name_at("position", everything))
         .selectExpr("column_a", "deviation_a", "inline(pairs)")
+        .selectExpr("*", f"{on_diagonal} AS deviation_b")
+        .filter(F.col("column_a").isin(*columns))
     )
     spread = "deviation_a * deviation_b"
     return pairs.selectExpr(
@@ -110,10 +115,6 @@ def correlations(rows: DataFrame, columns: Sequence[str], others: Sequence[str])
     )
 
 
-def _deviation(column: str) -> str:
-    return f"IF(min({column}) = max({column}), 0D, stddev_samp({column}))"
-
-
 def _long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell, so that one small aggregate serves any number of columns."""
     cells = F.posexplode(double_array(columns)).alias("position", "value")

@@ -4,7 +4,7 @@ A fitted model is one ``PipelineModel`` from plain feature columns to the predic
 saved as a whole and applied to a table or a stream.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel, classification
@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from tacklewise.operators.components import MODEL_INPUT, fit_components
+from tacklewise.session import checkpoint, map_together
 
 # Stands in where there was nothing to learn from. It scores every row with null.
 NO_MODEL = PipelineModel([])
@@ -34,28 +35,18 @@ def check_features(features: Sequence[str], label: str) -> None:
 
 
 class TrainingSet:
-    """Cached rows and their principal components, shared by any number of fits.
+    """Rows reduced to their principal components once, for any number of fits.
 
-    Use it in a ``with`` block, which frees the cache. The fitted models stay usable afterwards.
+    Learners run hundreds of small jobs. A checkpoint spares each of them the rows' long lineage.
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str], label: str):
         check_features(features, label)
-        labelled = rows.selectExpr(*features, f"double({label}) AS label")
-        self._rows = labelled.withMetadata("label", BINARY_LABEL).persist()
-        try:
-            self.components = fit_components(self._rows, features)
-        except BaseException:
-            self._rows.unpersist()
-            raise
+        labelled = checkpoint(rows.selectExpr(*features, f"double({label}) AS label"))
+        self.components = fit_components(labelled, features)
         self._reduction = self.components.for_learning()
-        self._points = self._reduction.transform(self._rows).select(MODEL_INPUT, "label")
-
-    def __enter__(self) -> "TrainingSet":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._rows.unpersist()
+        points = self._reduction.transform(labelled).select(MODEL_INPUT, "label")
+        self._points = checkpoint(points.withMetadata("label", BINARY_LABEL))
 
     def fit(self, estimator: Estimator) -> PipelineModel:
         """Fit an estimator, or a pipeline, that reads the columns ``features`` and ``label``."""
@@ -63,13 +54,9 @@ class TrainingSet:
         stages = fitted.stages if isinstance(fitted, PipelineModel) else [fitted]
         return PipelineModel([*self._reduction.stages, *stages])
 
-
-def fit_model(
-    estimator: Estimator, rows: DataFrame, features: Sequence[str], label: str
-) -> PipelineModel:
-    """Fit components and one estimator on ``rows``."""
-    with TrainingSet(rows, features, label) as training:
-        return training.fit(estimator)
+    def fit_all(self, estimators: Iterable[Estimator]) -> list[PipelineModel]:
+        """Fit several estimators side by side."""
+        return map_together(self._points.sparkSession, self.fit, estimators)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ def _mean_aucs(
         fitting, held_out = splits[fold]
         models = [NO_MODEL] * len(candidates)
         if fitting.has_both_classes:
-            with TrainingSet(fitting.rows(), features, label) as training:
-                models = map_together(spark, training.fit, [each.copy() for each in candidates])
+            training = TrainingSet(fitting.rows(), features, label)
+            models = training.fit_all([candidate.copy() for candidate in candidates])
         return union_all(
             score(model, held_out.distinct).selectExpr(
                 f"{candidate} AS candidate", f"{fold} AS fold", "score", label, REPEATS

@@ -24,7 +24,7 @@ from tacklewise.plans.examples import (
     read_counted_examples,
     require_examples,
 )
-from tacklewise.session import checkpoint, map_together, report_table, run_together
+from tacklewise.session import checkpoint, report_table, run_together
 from tacklewise.sources.output import Output
 from tacklewise.sources.schemas import ddl
 
@@ -48,8 +48,7 @@ def compare_saved_sets(
         ),
         lambda: checkpoint(saved.read_csv("test", SAVED_SET_SCHEMA)),
     )
-    with TrainingSet(train.rows(), FEATURES, LABEL) as training:
-        trials = run_trials(classifiers, training, test, LABEL)
+    trials = run_trials(classifiers, TrainingSet(train.rows(), FEATURES, LABEL), test, LABEL)
     cells = report_table(
         spark,
         [(trial.name, *trial.cells, trial.error) for trial in trials],
@@ -92,8 +91,8 @@ def held_out_model_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     examples = require_examples(read_counted_examples(spark, source_dir))
     train, test = examples.where(f"NOT {HELD_OUT_PLAY}"), examples.where(HELD_OUT_PLAY)
-    with TrainingSet(oversample(train), FEATURES, LABEL) as training:
-        trials = run_trials(EXPLAINABLE_CLASSIFIERS, training, test.distinct, LABEL, REPEATS)
+    training = TrainingSet(oversample(train), FEATURES, LABEL)
+    trials = run_trials(EXPLAINABLE_CLASSIFIERS, training, test.distinct, LABEL, REPEATS)
     scored = _scores_by_model({trial.name: trial.model for trial in trials}, test)
     aucs = areas_by(scored, LABEL, "model", REPEATS)
     cells = report_table(
@@ -121,8 +120,7 @@ def model_roc_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     models = [NO_MODEL] * len(EXPLAINABLE_CLASSIFIERS)
     if train.has_both_classes:
         estimators = [classifier() for classifier in EXPLAINABLE_CLASSIFIERS.values()]
-        with TrainingSet(oversample(train), FEATURES, LABEL) as training:
-            models = map_together(spark, training.fit, estimators)
+        models = TrainingSet(oversample(train), FEATURES, LABEL).fit_all(estimators)
     scored = _scores_by_model(dict(zip(EXPLAINABLE_CLASSIFIERS, models)), test)
     steps = roc.roc_steps(scored, LABEL, ["model"], REPEATS)
     areas = roc.roc_area(steps, ["model"]).filter("auc IS NOT NULL")

@@ -119,7 +119,7 @@ def csv_schema_inference(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     lines = read_table(spark, source_dir, "csv_lines")
     width = (
-        "CASE WHEN value IS NULL OR value = 'NA' THEN NULL"
+        "CASE WHEN value IS NULL OR value IN ('', 'NA') THEN NULL"
         f" WHEN {full_match('value', '-?[0-9]{1,18}')} THEN 0"
         f" WHEN {full_match('value', f'{DECIMAL_NUMBER}|NaN')} THEN 1 ELSE 2 END"
     )

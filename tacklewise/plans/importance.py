@@ -12,7 +12,7 @@ from tacklewise.operators.components import component_names
 from tacklewise.operators.statistics import column_summaries, correlations
 from tacklewise.operators.training import TrainingSet, component_importances, ranked_names
 from tacklewise.plans.examples import FEATURES, LABEL, read_counted_examples, read_examples
-from tacklewise.session import map_together, report_table, run_together
+from tacklewise.session import report_table, run_together
 
 PLACES = 3
 POINTS_TO = {1: "made", -1: "missed", 0: "neither"}
@@ -28,12 +28,11 @@ def feature_importance_ranking(spark: SparkSession, source_dir: str) -> DataFram
     if not examples.has_both_classes:
         return report_table(spark, [], schema)
     estimators = [classifier() for classifier in EXPLAINABLE_CLASSIFIERS.values()]
-    with TrainingSet(examples.rows(), FEATURES, LABEL) as training:
-        models = map_together(spark, training.fit, estimators)
+    training = TrainingSet(examples.rows(), FEATURES, LABEL)
     reach = np.abs(training.components.loadings)
 
     rows = []
-    for name, model in zip(EXPLAINABLE_CLASSIFIERS, models):
+    for name, model in zip(EXPLAINABLE_CLASSIFIERS, training.fit_all(estimators)):
         importances = component_importances(model)
         rankings = {
             "component": ranked_names(component_names(len(importances)), importances),
@@ -57,13 +56,10 @@ def logistic_feature_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     if not examples.has_both_classes:
         return report_table(spark, [], schema)
     rows = examples.rows()
-    with TrainingSet(rows, FEATURES, LABEL) as training:
-        model, summaries = run_together(
-            spark,
-            lambda: training.fit(logistic_regression(iterations=1000, tolerance=1e-10)),
-            lambda: column_summaries(rows, FEATURES),
-        )
-    logistic = model.stages[-1]
+    training, summaries = run_together(
+        spark, lambda: TrainingSet(rows, FEATURES, LABEL), lambda: column_summaries(rows, FEATURES)
+    )
+    logistic = training.fit(logistic_regression(iterations=1000, tolerance=1e-10)).stages[-1]
     weights = training.components.loadings @ logistic.coefficients.toArray()
     effects = weights * np.sqrt([summaries[feature].variance for feature in FEATURES])
     directions = [POINTS_TO[sign] for sign in np.sign(effects)]

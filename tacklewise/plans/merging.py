@@ -71,16 +71,18 @@ def merge(sources: Sources) -> DataFrame:
     tracking, games, plays, players, tackles = sources
     tracking = with_week(tracking)
     players = players.withColumnRenamed("display_name", "player_display_name")
-    credits = tackles.join(players, "player_id", "left")
+    # Joined to each other first, tackles and players would be of unknown size and never broadcast.
+    is_credited_player = F.expr("IF(is_credited, player_id, NULL) = listed_id")
     frames = (
         tracking.join(games, GAME_WEEK, "left")
-        .join(credits, ATTEMPT_KEY, "left")
+        .join(tackles.selectExpr("*", "true AS is_credited"), ATTEMPT_KEY, "left")
         .join(plays, PLAY_KEY, "left")
+        .join(players.withColumnRenamed("player_id", "listed_id"), is_credited_player, "left")
     )
     alone = [
         without_partner(games, tracking, GAME_WEEK),
         without_partner(plays, tracking, PLAY_KEY),
-        without_partner(credits, tracking, ATTEMPT_KEY),
+        without_partner(tackles, tracking, ATTEMPT_KEY).join(players, "player_id", "left"),
         without_partner(players, tackles, ["player_id"]),
     ]
     return union_all([frames, *alone]).withColumn(LABEL, tackle_class()).selectExpr(*MERGED_COLUMNS)

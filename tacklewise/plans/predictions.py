@@ -11,7 +11,7 @@ from tacklewise.functions.football import is_file_of_weeks
 from tacklewise.operators import classifiers
 from tacklewise.operators.repeats import CountedRows
 from tacklewise.operators.sampling import oversample
-from tacklewise.operators.training import NO_MODEL, fit_model, score
+from tacklewise.operators.training import NO_MODEL, TrainingSet, score
 from tacklewise.plans.examples import (
     EXAMPLE_SOURCES,
     FEATURES,
@@ -37,7 +37,8 @@ def train_model(classifier: Estimator, train: CountedRows, balanced: bool = Fals
     """Components and classifier fitted on ``train``, or ``NO_MODEL`` if it lacks a class."""
     if not train.has_both_classes:
         return NO_MODEL
-    return fit_model(classifier, oversample(train) if balanced else train.rows(), FEATURES, LABEL)
+    rows = oversample(train) if balanced else train.rows()
+    return TrainingSet(rows, FEATURES, LABEL).fit(classifier)
 
 
 def predict_tackles(spark: SparkSession, source_dir: str, classifier: Estimator) -> DataFrame:

@@ -67,12 +67,12 @@ def tackle_study_end_to_end(
 
     def save_sets_and_train() -> list[Trial]:
         rows = balance_and_split(examples)
-        with TrainingSet(side(rows, "train"), FEATURES, LABEL) as training:
-            trials, _ = run_together(
-                spark,
-                lambda: run_trials(EXPLAINABLE_CLASSIFIERS, training, side(rows, "test"), LABEL),
-                lambda: save_balanced_sets(rows, training.components, output),
-            )
+        training = TrainingSet(side(rows, "train"), FEATURES, LABEL)
+        trials, _ = run_together(
+            spark,
+            lambda: run_trials(EXPLAINABLE_CLASSIFIERS, training, side(rows, "test"), LABEL),
+            lambda: save_balanced_sets(rows, training.components, output),
+        )
         return trials
 
     trials, _ = run_together(

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacklewise.functions.parsing import typed_field
+from tacklewise.functions.parsing import full_match, typed_field
 from tacklewise.sources.schemas import FIELDS, ddl, with_numbers
 
 # The tables that come in deliveries, and the names of their files.
@@ -29,9 +29,8 @@ def is_file_of(table: str) -> Column:
 
     The plain substring test reaches the scan, which can then skip other tables' lines.
     """
-    return F.expr(
-        rf"contains(file_name, '{table}') AND file_name RLIKE r'(?:\A|/){FILE_NAMES[table]}\z'"
-    )
+    has_name = full_match("substring_index(file_name, '/', -1)", FILE_NAMES[table])
+    return F.expr(f"contains(file_name, '{table}') AND {has_name}")
 
 
 def is_header() -> Column:
@@ -45,14 +44,23 @@ def has_id(table: str) -> Column:
 
 
 def split_fields(lines: DataFrame, table: str) -> DataFrame:
-    """Add the fields of ``table`` as unquoted text, null when empty, and the flag ``is_record``."""
-    schema = ddl(dict.fromkeys([*FIELDS[table], MISFIT], "string"))
-    fields = F.from_csv("line_text", schema, {"escape": '"', "columnNameOfCorruptRecord": MISFIT})
+    """Add the fields of ``table`` as unquoted text, and the flag ``is_record``.
+
+    Only lines with a quote need the CSV parser. The others are cut at their commas, which is
+    several times faster. An empty field is null from the one and '' from the other.
+    """
+    names = list(FIELDS[table])
+    options = {"escape": '"', "columnNameOfCorruptRecord": MISFIT}
+    parsed = F.from_csv("line_text", ddl(dict.fromkeys([*names, MISFIT], "string")), options)
+    pieces = ", ".join(f"get(pieces, {at}) AS {name}" for at, name in enumerate(names))
+    cut = F.expr(f"struct({pieces}, IF(size(pieces) = {len(names)}, NULL, line_text) AS {MISFIT})")
+    fields = F.when(F.col("line_text").contains('"'), parsed).otherwise(cut)
     # A generator parses a line once; a projection would be copied into every later filter.
     return (
-        lines.select("*", F.inline(F.array(fields)))
+        lines.selectExpr("*", "split(line_text, ',') AS pieces")
+        .select("*", F.inline(F.array(fields)))
         .withColumn("is_record", F.isnull(MISFIT) & has_id(table))
-        .drop(MISFIT)
+        .drop("pieces", MISFIT)
     )
 
 
