@@ -20,7 +20,7 @@ def cluster(rows: DataFrame, features: Sequence[str], count: int = 2) -> DataFra
     """Add the row's components as ``point``, its ``cluster`` and its ``squared_distance``."""
     # More seeding steps than the default make it all but certain that every centre is placed.
     kmeans = KMeans(k=count, maxIter=20, initSteps=4, seed=MODEL_SEED, predictionCol="cluster")
-    model = TrainingSet(rows, features, label="NULL").fit(kmeans)
+    model = TrainingSet(rows, features).fit(kmeans)
     centres = model.stages[-1].clusterCenters()
     coordinates = [f"point[{axis}]" for axis in range(len(centres[0]))]
     distances = F.array(*[squared_distance(coordinates, centre) for centre in centres])

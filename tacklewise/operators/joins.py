@@ -1,7 +1,7 @@
 """Join helpers for a very large table beside smaller ones that also grow.
 
-None of them forces a broadcast. Spark broadcasts a side while its size is below the session's
-threshold; beyond that it shuffles, and adaptive execution splits the hot keys.
+Spark broadcasts a side while its size is below the session's threshold; beyond that it shuffles,
+and adaptive execution splits the hot keys.
 """
 
 from collections.abc import Iterable
@@ -13,19 +13,37 @@ from pyspark.sql import functions as F
 from tacklewise.operators.repeats import REPEATS, count_repeats
 from tacklewise.session import fits_broadcast
 
+MAX_LISTED_VALUES = 100_000
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. Columns that a table lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def prefilter(rows: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop rows without a partner at the scan, if that takes no shuffle; else keep them all.
+def keep_known_values(rows: DataFrame, partners: DataFrame, column: str) -> DataFrame:
+    """Shrink ``rows`` before they are shuffled to meet ``partners`` that cannot be broadcast.
+
+    ``column`` is a part of the join key with few distinct values. Rows with a value that no partner
+    has are dropped at the scan. If there are over ``MAX_LISTED_VALUES``, all rows stay.
+    """
+    if fits_broadcast(partners):
+        return rows
+    values = partners.select(column).distinct().limit(MAX_LISTED_VALUES + 1).toArrow()
+    if len(values) > MAX_LISTED_VALUES:
+        return rows
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(values)), column, "left_semi")
+
+
+def prefilter(rows: DataFrame, partners: DataFrame, keys: list[str], few_valued: str) -> DataFrame:
+    """Drop as many rows without a partner as can be dropped without a shuffle.
 
     Meant for rows that are about to be aggregated and then joined to ``partners`` anyway.
     """
     wanted = partners.selectExpr(*keys)
-    return rows.join(wanted, keys, "left_semi") if fits_broadcast(wanted) else rows
+    if fits_broadcast(wanted):
+        return rows.join(wanted, keys, "left_semi")
+    return keep_known_values(rows, wanted, few_valued)
 
 
 def flag_partner(rows: DataFrame, partners: DataFrame, keys: list[str], flag: str) -> DataFrame:

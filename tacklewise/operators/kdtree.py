@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-LEAF_SIZE = 256
+LEAF_SIZE = 512
 QUERIES_PER_BLOCK = 4096
 
 

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,8 @@ MIN_QUERIES_PER_TILE = 2_000
 SAMPLE_PER_CELL = 200
 MAX_SAMPLE = 2_000_000
 
+Batches = Iterator[pa.RecordBatch]
+
 # Tasks receive this code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(kdtree)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,7 +62,7 @@ def nearest_neighbours(
         everywhere = [rows.selectExpr("*", "0 AS cell") for rows in (unlimited, donors)]
         return _best(search(*everywhere), count)
 
-    tree = spark.sparkContext.broadcast(_cell_tree(queries, donors, donor_count, count, cell_size))
+    tree = _cell_tree(queries, donors, donor_count, count, cell_size)
     donors, at_home = run_together(
         spark,
         lambda: _route(donors, partial(_to_own_cell, tree)),
@@ -143,16 +145,16 @@ def _coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.column_stack([axis.to_numpy(zero_copy_only=False) for axis in axes])
 
 
-def _to_own_cell(tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_own_cell(tree: kdtree.KdTree, batches: Batches) -> Batches:
     for batch in batches:
-        yield batch.append_column("cell", pa.array(tree.value.leaf_of(_coordinates(batch))))
+        yield batch.append_column("cell", pa.array(tree.leaf_of(_coordinates(batch))))
 
 
-def _to_other_cells(tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_other_cells(tree: kdtree.KdTree, batches: Batches) -> Batches:
     for batch in batches:
         points, limits = _coordinates(batch), batch["limit"].to_numpy()
         for block in kdtree.blocks(np.arange(len(batch))):
-            rows, cells, _ = tree.value.other_leaves_within(points[block], limits[block])
+            rows, cells, _ = tree.other_leaves_within(points[block], limits[block])
             for part in kdtree.blocks(np.arange(len(rows))):
                 visitors = batch.take(block[rows[part]])
                 yield visitors.append_column("cell", pa.array(cells[part], pa.int32()))

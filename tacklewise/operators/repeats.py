@@ -17,7 +17,7 @@ from tacklewise.session import checkpoint
 REPEATS = "source_rows"
 REPEAT_NO = "repeat_no"
 
-COPIES_PER_RUN = 5_000
+MIN_RUN_LENGTH = 5_000
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 1_000_000
 
@@ -46,8 +46,9 @@ def repeat_rows(counted: DataFrame, keys: Sequence[str], times: str, row_count:
     Partitions and their order follow from ``keys`` and the expected ``row_count`` alone, which
     makes seeded learners repeatable however the input was laid out.
     """
-    runs = counted.selectExpr("*", f"explode(sequence(1L, {times}, {COPIES_PER_RUN})) AS run")
-    numbers = f"sequence(run, least(run + {COPIES_PER_RUN - 1}, {times}))"
+    length = max(MIN_RUN_LENGTH, math.isqrt(row_count))
+    runs = counted.selectExpr("*", f"explode(sequence(1L, {times}, {length})) AS run")
+    numbers = f"sequence(run, least(run + {length - 1}, {times}))"
     return (
         runs.repartition(task_count(counted.sparkSession, row_count), *keys, "run")
         .sortWithinPartitions(*keys, "run")

@@ -28,21 +28,16 @@ TREE_MODELS = (
 )
 
 
-def check_features(features: Sequence[str], label: str) -> None:
-    """Refuse a feature list with which a model could simply read the answer."""
-    if label.lower() in (feature.lower() for feature in features):
-        raise ValueError(f"The label {label!r} must not be one of the features.")
-
-
 class TrainingSet:
     """Rows reduced to their principal components once, for any number of fits.
 
     Learners run hundreds of small jobs. A checkpoint spares each of them the rows' long lineage.
     """
 
-    def __init__(self, rows: DataFrame, features: Sequence[str], label: str):
-        check_features(features, label)
-        labelled = checkpoint(rows.selectExpr(*features, f"double({label}) AS label"))
+    def __init__(self, rows: DataFrame, features: Sequence[str], label: str | None = None):
+        if label and label.lower() in map(str.lower, features):
+            raise ValueError(f"The label {label!r} must not be one of the features.")
+        labelled = checkpoint(rows.selectExpr(*features, f"double({label or 'NULL'}) AS label"))
         self.components = fit_components(labelled, features)
         self._reduction = self.components.for_learning()
         points = self._reduction.transform(labelled).select(MODEL_INPUT, "label")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tacklewise.operators import metrics, roc
 from tacklewise.operators.repeats import REPEATS
-from tacklewise.plans.examples import LABEL, as_numbers, counted_attempts
+from tacklewise.plans.examples import LABEL, as_numbers, counted_attempts, credited_frames
 from tacklewise.session import report_table
-from tacklewise.sources.schemas import ATTEMPT_KEY
 from tacklewise.sources.tables import read_table, read_tables
 
 # The rule predicts a tackle below these distances, in hundredths of a yard.
@@ -67,7 +66,7 @@ def roc_curve_binned(spark: SparkSession, source_dir: str) -> DataFrame:
 def _measured_frames(spark: SparkSession, source_dir: str) -> DataFrame:
     tracking, tackles = read_tables(spark, source_dir, "tracking", "tackles")
     measured = as_numbers(tracking, ["dis"]).filter("dis IS NOT NULL")
-    return measured.join(counted_attempts(tackles), ATTEMPT_KEY)
+    return credited_frames(measured, counted_attempts(tackles))
 
 
 def _rule_cells(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tacklewise.plans.examples import (
     STORED_FEATURES,
     as_numbers,
     build_examples,
+    credited_frames,
     label_frames,
     read_examples,
     with_week,
@@ -22,7 +23,7 @@ from tacklewise.plans.merging import Sources, merge_sizes, stage_counts
 from tacklewise.plans.quality import usable_values
 from tacklewise.session import checkpoint, report_table, run_together
 from tacklewise.sources.output import Output
-from tacklewise.sources.schemas import ATTEMPT_KEY, FRAME_KEY, PLAY_KEY
+from tacklewise.sources.schemas import FRAME_KEY, PLAY_KEY
 from tacklewise.sources.tables import read_table, read_tables
 
 # The columns that stay in the modelling table even if they never vary.
@@ -83,7 +84,7 @@ def single_outcome_frames(spark: SparkSession, source_dir: str) -> DataFrame:
     """The credited frames that are known not to be marked as both made and missed."""
     tracking, tackles = read_tables(spark, source_dir, "tracking", "tackles")
     unambiguous = tackles.filter("NOT (tackle = 1 AND missed_tackle = 1)")
-    return tracking.join(unambiguous, ATTEMPT_KEY).selectExpr(
+    return credited_frames(tracking, unambiguous).selectExpr(
         *FRAME_KEY, "club", "tackle", "missed_tackle"
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tacklewise.functions.football import direction_code, file_week, play_stands, tackle_class
 from tacklewise.functions.parsing import finite, number
+from tacklewise.operators.joins import keep_known_values
 from tacklewise.operators.repeats import REPEATS, CountedRows, count_repeats
 from tacklewise.sources.schemas import ATTEMPT_KEY, FRAME_KEY, NUMBER_TEXT, PLAY_KEY
 from tacklewise.sources.tables import read_tables
@@ -74,29 +75,32 @@ def counted_attempts(tackles: DataFrame) -> DataFrame:
     return count_repeats(attempts(tackles).selectExpr(*ATTEMPT_KEY, LABEL))
 
 
+def credited_frames(tracking: DataFrame, credits: DataFrame) -> DataFrame:
+    """The tracking rows that belong to ``credits``, with the credit's columns.
+
+    Half of all frames are of players who never tackle. These are not shuffled at any scale.
+    """
+    return keep_known_values(tracking, credits, "player_id").join(credits, ATTEMPT_KEY)
+
+
 def label_frames(tracking: DataFrame, tackles: DataFrame) -> DataFrame:
     """The tracking rows of all attempts, with the credit's columns and the class."""
-    return tracking.join(attempts(tackles), ATTEMPT_KEY)
+    return credited_frames(tracking, attempts(tackles))
 
 
-def candidate_examples(
-    tracking: DataFrame, plays: DataFrame, tackles: DataFrame, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Ids, features, class and the ``keep`` columns, with null for features that are missing.
-
-    The selective join comes first, and the frames' text is parsed only after both joins.
-    """
-    standing = as_numbers(plays.filter(play_stands()), PLAY_FEATURES)
-    frames = as_numbers(label_frames(tracking, tackles).join(standing, PLAY_KEY), MOVEMENT_FEATURES)
-    coded = frames.withColumn("play_direction", direction_code())
-    return coded.selectExpr(*FRAME_KEY, *FEATURES, LABEL, *keep)
+def candidate_examples(tracking: DataFrame, plays: DataFrame, tackles: DataFrame) -> DataFrame:
+    """Ids, features and class of the labelled frames of plays that stood; gaps are null."""
+    return _with_features(label_frames(tracking, tackles), _standing(plays))
 
 
 def build_examples(
     tracking: DataFrame, plays: DataFrame, tackles: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The candidates that have all their features."""
-    return candidate_examples(tracking, plays, tackles, keep).dropna(subset=FEATURES)
+    """The candidates that have all their features, with the source columns ``keep`` as well."""
+    complete = _standing(plays).dropna(subset=PLAY_FEATURES)
+    # One test of both sides' columns stays above the joins, so that only the text of labelled
+    # frames is parsed. A test of the frame's own columns would be pushed down to all tracking.
+    return _with_features(label_frames(tracking, tackles), complete, keep).dropna(subset=FEATURES)
 
 
 def read_examples(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,3 +131,13 @@ def require_examples(examples: CountedRows) -> CountedRows:
             " tackle in a play that stood and has all features."
         )
     return examples
+
+
+def _standing(plays: DataFrame) -> DataFrame:
+    return as_numbers(plays.filter(play_stands()), PLAY_FEATURES)
+
+
+def _with_features(frames: DataFrame, plays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    parsed = as_numbers(frames.join(plays, PLAY_KEY), MOVEMENT_FEATURES)
+    coded = parsed.withColumn("play_direction", direction_code())
+    return coded.selectExpr(*FRAME_KEY, *FEATURES, LABEL, *keep)

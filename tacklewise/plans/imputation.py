@@ -15,6 +15,7 @@ from tacklewise.plans.examples import (
     FEATURES,
     LABEL,
     MOVEMENT_FEATURES,
+    PLAY_FEATURES,
     as_numbers,
     candidate_examples,
 )
@@ -102,15 +103,14 @@ def knn_imputed_components_export(
 ) -> DataFrame:
     """The fuller cleaning route, which ends in ten components of every labelled frame.
 
-    Sparse features are dropped, gaps are filled from the five nearest complete frames, constant
-    features are dropped, and the rest are standardised and projected. Nearness is measured in
-    standard deviations, so that degrees do not drown out downs. If no frame is complete, gaps get
-    their column's mean. Saves the Parquet table ``components`` and the CSV folder ``stage_counts``.
+    Sparse features are dropped, gaps are filled from five nearest neighbours, constant features
+    are dropped, and the rest are standardised and projected. Saves the Parquet table
+    ``components`` and the CSV folder ``stage_counts``.
     """
     rows, output = _candidates(spark, source_dir), Output(spark, output_dir)
     dense = _dense_features(rows)
     kept = statistics.varying_columns(dense, ALWAYS_KEPT)
-    filled = _fill_from_similar_frames(rows.selectExpr(*FRAME_KEY, LABEL, *kept), dense, kept)
+    filled = checkpoint(fill_from_similar(rows, {name: dense[name] for name in kept}))
     projected = fit_components(filled, kept, scaled=True).project(filled)
     result = projected.selectExpr(*FRAME_KEY, LABEL, "filled_values", "components")
     stored, _ = run_together(
@@ -121,6 +121,30 @@ def knn_imputed_components_export(
     return stored
 
 
+def fill_from_similar(frames: DataFrame, summaries: dict[str, Row]) -> DataFrame:
+    """Ids, class, the summarised features without gaps, and the number of ``filled_values``.
+
+    A play borrows from the most similar plays, so that all its frames agree and its neighbours are
+    not just five frames of one other play. A frame borrows its own features from the frames that
+    are most alike in those. Nearness is measured in standard deviations, so that degrees do not
+    drown out downs, and copies of a row count as one neighbour.
+    """
+    of_play = [name for name in summaries if name in PLAY_FEATURES]
+    of_frame = [name for name in summaries if name not in PLAY_FEATURES]
+    distinct_plays = frames.selectExpr(*PLAY_KEY, *of_play).distinct()
+    distinct_frames = count_repeats(frames.selectExpr(*FRAME_KEY, LABEL, *of_frame))
+    filled_plays, filled_frames = run_together(
+        frames.sparkSession,
+        lambda: checkpoint(_borrow(distinct_plays, PLAY_KEY, summaries)),
+        lambda: _borrow(distinct_frames, FRAME_KEY, summaries),
+    )
+    joined = filled_frames.join(filled_plays.withColumnRenamed("filled_values", "in_play"), PLAY_KEY)
+    row_count = max(summary.row_count for summary in summaries.values())
+    return repeat_rows(joined, FRAME_KEY, REPEATS, row_count).selectExpr(
+        *FRAME_KEY, LABEL, *summaries, "filled_values + in_play AS filled_values"
+    )
+
+
 def _filled_movement(spark: SparkSession, source_dir: str, statistic: Callable) -> DataFrame:
     tracking = read_table(spark, source_dir, "tracking").selectExpr(*FRAME_KEY, *MOVEMENT_FEATURES)
     tracking = as_numbers(tracking, MOVEMENT_FEATURES)
@@ -147,19 +171,16 @@ def _with_gaps(summaries: dict[str, Row], features: Sequence[str]) -> list[str]:
     return [name for name in features if summaries[name].present < summaries[name].row_count]
 
 
-def _fill_from_similar_frames(
-    rows: DataFrame, summaries: dict[str, Row], features: Sequence[str]
-) -> DataFrame:
-    """Complete rows with ``filled_values``. Copies of a frame count as one neighbour."""
+def _borrow(rows: DataFrame, keys: Sequence[str], summaries: dict[str, Row]) -> DataFrame:
+    """Fill those summarised features that ``rows`` has; with the mean, if no row is complete."""
+    features = [name for name in summaries if name in rows.columns]
     incomplete = _with_gaps(summaries, features)
     rows = count_gaps(rows, incomplete)
     if not incomplete:
         return rows
     deviations = {name: (summaries[name].variance or 1.0) ** 0.5 for name in features}
-    distinct = checkpoint(count_repeats(rows))
-    filled = fill_from_neighbours(distinct, FRAME_KEY, incomplete, deviations).drop("donors")
-    complete = filled.fillna({name: summaries[name].mean for name in incomplete})
-    return checkpoint(repeat_rows(complete, FRAME_KEY, REPEATS, summaries[features[0]].row_count))
+    filled = fill_from_neighbours(checkpoint(rows), keys, incomplete, deviations).drop("donors")
+    return filled.fillna({name: summaries[name].mean for name in incomplete})
 
 
 def _stage_counts(spark: SparkSession, dense: dict[str, Row], kept: Sequence[str]) -> DataFrame:

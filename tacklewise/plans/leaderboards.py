@@ -16,7 +16,7 @@ PLACES = 3
 
 def frames_per_attempt(tracking: DataFrame, tackles: DataFrame, *by: str) -> DataFrame:
     """Tracking reduced to a count of ``frames`` per player, play and ``by``, ready to be joined."""
-    credited = prefilter(tracking, attempts(tackles), ATTEMPT_KEY)
+    credited = prefilter(tracking, attempts(tackles), ATTEMPT_KEY, "player_id")
     return credited.groupBy(*ATTEMPT_KEY, *by).agg(F.expr("count(*) AS frames"))
 
 
