@@ -3,32 +3,40 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacklewise.functions.vectors import squared_distance
 from tacklewise.operators.classifiers import MODEL_SEED
-from tacklewise.operators.components import MODEL_INPUT
-from tacklewise.operators.statistics import summarise
+from tacklewise.operators.statistics import column_summaries, summarise, varying_columns
 from tacklewise.operators.training import TrainingSet
+from tacklewise.session import run_together
 
 MAX_SILHOUETTE_GROUPS = 100
 
 
 def cluster(rows: DataFrame, features: Sequence[str], count: int = 2) -> DataFrame:
-    """Add the row's components as ``point``, its ``cluster`` and its ``squared_distance``."""
+    """Add each row's ``components``, its nearest ``cluster`` and its ``squared_distance`` to it.
+
+    Rows that are all alike form cluster 0, at distance 0.
+    """
+    training, summaries = run_together(
+        rows.sparkSession,
+        lambda: TrainingSet(rows, features),
+        lambda: column_summaries(rows, features),
+    )
+    projected = training.components.project(rows)
+    if not varying_columns(summaries):
+        return projected.selectExpr("*", "0 AS cluster", "0D AS squared_distance")
     # More seeding steps than the default make it all but certain that every centre is placed.
-    kmeans = KMeans(k=count, maxIter=20, initSteps=4, seed=MODEL_SEED, predictionCol="cluster")
-    model = TrainingSet(rows, features).fit(kmeans)
-    centres = model.stages[-1].clusterCenters()
-    coordinates = [f"point[{axis}]" for axis in range(len(centres[0]))]
+    kmeans = KMeans(k=count, maxIter=20, initSteps=4, seed=MODEL_SEED)
+    centres = training.fit(kmeans).stages[-1].clusterCenters()
+    coordinates = [f"components[{axis}]" for axis in range(len(centres[0]))]
     distances = F.array(*[squared_distance(coordinates, centre) for centre in centres])
-    return (
-        model.transform(rows)
-        .withColumn("point", vector_to_array(MODEL_INPUT))
-        .withColumn("squared_distance", F.array_min(distances))
-        .selectExpr(*rows.columns, "point", "cluster", "squared_distance")
+    return projected.withColumn("distances", distances).selectExpr(
+        "* EXCEPT (distances)",
+        "int(array_position(distances, array_min(distances))) - 1 AS cluster",
+        "array_min(distances) AS squared_distance",
     )
 
 

@@ -73,7 +73,8 @@ def binned_roc_curve(scored: DataFrame, label: str, points: int = 1000) -> DataF
     however rare a class is. Two scans suffice and no score is shuffled. Without both classes there
     is no curve.
     """
-    scored = _usable(scored, label)
+    # Adding zero turns -0.0 into 0.0, which the bins would otherwise tell apart.
+    scored = _usable(scored, label).selectExpr(label, "score + 0D AS score")
     by_class = scored.selectExpr(*[f"IF({label} = {c}, score, NULL) AS class_{c}" for c in (0, 1)])
     steps = points // 2
     shares = [step / steps for step in range(1, steps)]

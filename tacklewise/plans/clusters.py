@@ -19,8 +19,8 @@ def kmeans_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def kmeans_cluster_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class mix and the mean silhouette of the two clusters."""
     clustered = cluster(read_counted_examples(spark, source_dir).rows(), FEATURES)
-    points = checkpoint(clustered.selectExpr(LABEL, "cluster", "point"))
-    coordinates = [f"point[{axis}]" for axis in range(COMPONENT_COUNT)]
+    points = checkpoint(clustered.selectExpr(LABEL, "cluster", "components"))
+    coordinates = [f"components[{axis}]" for axis in range(COMPONENT_COUNT)]
     return (
         with_silhouette(points, coordinates, "cluster")
         .groupBy("cluster")

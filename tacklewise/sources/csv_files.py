@@ -13,6 +13,9 @@ from tacklewise.sources.schemas import COLUMNS, FIELDS, ddl
 
 TRACKING_FILES = "tracking_week_{[0-9],[0-9][0-9]}.csv"
 
+# The tables whose quoted text may hold line breaks.
+FREE_TEXT_TABLES = ("plays", "players")
+
 
 def file_lines(reader: DataFrameReader | DataStreamReader, folder: str, table: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every line in the files of ``table``."""
@@ -28,7 +31,7 @@ def table_from_lines(lines: DataFrame, table: str) -> DataFrame:
 def read_csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """All records of ``table`` in one scan, however many files hold them."""
     lines = _require_files(file_lines(spark.read, folder, table), folder, table)
-    if table == "plays" and _has_broken_text(lines):
+    if table in FREE_TEXT_TABLES and _has_broken_text(lines):
         return _read_multi_line(spark, folder, table)
     return table_from_lines(lines, table)
 
@@ -71,7 +74,7 @@ def _require_files(lines: DataFrame, folder: str, table: str) -> DataFrame:
 def _has_broken_text(lines: DataFrame) -> bool:
     """Whether some line closes a quoted field that an earlier line opened."""
     odd_quotes = """(length(line_text) - length(replace(line_text, '"'))) % 2 = 1"""
-    return not lines.filter(f"{odd_quotes} AND line_text NOT RLIKE '^[0-9]+,[0-9]+,'").isEmpty()
+    return not lines.filter(f"{odd_quotes} AND line_text NOT RLIKE '^[0-9]+,'").isEmpty()
 
 
 def _read_multi_line(spark: SparkSession, folder: str, table: str) -> DataFrame:

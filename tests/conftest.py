@@ -55,6 +55,32 @@ def shuffled_dir(tmp_path_factory, odd_tables):
     return made_up.write_sources(tmp_path_factory.mktemp("shuffled"), reversed_tables, parts=3)
 
 
+@pytest.fixture(scope="session")
+def relabelled_dir(tmp_path_factory, odd_tables):
+    """The rows of ``odd_dir`` in more files, with made and missed swapped in the held-out plays."""
+
+    def swapped(row: dict) -> dict:
+        if row["play_id"] % 5 or 1 not in (row["tackle"], row["missed_tackle"]):
+            return row
+        return {**row, "tackle": int(row["tackle"] != 1), "missed_tackle": int(row["tackle"] == 1)}
+
+    tables = {**odd_tables, "tackles": [swapped(row) for row in odd_tables["tackles"]]}
+    return made_up.write_sources(tmp_path_factory.mktemp("relabelled"), tables, parts=2)
+
+
+@pytest.fixture(scope="session")
+def csv_dir(tmp_path_factory, odd_tables):
+    """The tables of ``odd_dir`` as headed CSV files."""
+    return made_up.write_csv_sources(tmp_path_factory.mktemp("csv"), odd_tables)
+
+
+@pytest.fixture(scope="session")
+def delivered_dir(tmp_path_factory, odd_tables):
+    """What ``csv_dir`` should be read as."""
+    tables = made_up.as_delivered(odd_tables)
+    return made_up.write_sources(tmp_path_factory.mktemp("delivered"), tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return made_up.write_sources(tmp_path_factory.mktemp("empty"), {})
@@ -68,10 +94,25 @@ def one_class_dir(tmp_path_factory, odd_tables):
 
 @pytest.fixture(scope="session")
 def one_example_dir(tmp_path_factory):
-    tables = {"tracking": [made_up.frame()], "plays": [made_up.play()], "tackles": [made_up.credit()]}
+    tables = {
+        "tracking": [made_up.frame()],
+        "plays": [made_up.play()],
+        "tackles": [made_up.credit()],
+    }
     return made_up.write_sources(tmp_path_factory.mktemp("single"), tables)
 
 
+@pytest.fixture(scope="session")
+def twins_dir(tmp_path_factory):
+    """A made and a missed tackle with the very same features."""
+    tables = {
+        "tracking": [made_up.frame(player_id=1), made_up.frame(player_id=2)],
+        "plays": [made_up.play()],
+        "tackles": [made_up.credit(player_id=1), made_up.credit(player_id=2, made=False)],
+    }
+    return made_up.write_sources(tmp_path_factory.mktemp("twins"), tables)
+
+
 @pytest.fixture
 def sources(tmp_path_factory):
     """Writes the given tables to a fresh source folder."""
@@ -79,7 +120,7 @@ def sources(tmp_path_factory):
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """Changes session settings for the length of one test."""
     before = {}
 

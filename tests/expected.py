@@ -1,6 +1,5 @@
 """Expected results from DuckDB and numpy, and a way to compare tables with them."""
 
-import csv
 import math
 from pathlib import Path
 
@@ -8,6 +7,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from tacklewise.plans.examples import FEATURES
@@ -31,6 +32,16 @@ def examples_of(source_dir: str, relation: str = "examples") -> pd.DataFrame:
     return run_sql(sql, source_dir).to_pandas()
 
 
+def distinct_examples_of(source_dir: str) -> pd.DataFrame:
+    """Each example once, in key order, with its repeats counted in ``source_rows``."""
+    groups = examples_of(source_dir).groupby([*FRAME_KEY, *FEATURES, "class"])
+    return groups.size().reset_index(name="source_rows")
+
+
+def repeated(rows: pd.DataFrame, times: pd.Series) -> pd.DataFrame:
+    return rows.loc[rows.index.repeat(times)]
+
+
 def in_key_order(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas().sort_values(FRAME_KEY, ignore_index=True)
 
@@ -38,7 +49,7 @@ def in_key_order(rows: DataFrame) -> pd.DataFrame:
 def read_csv_folder(folder: Path) -> pd.DataFrame:
     """All part files of a headed CSV folder, read without Spark."""
     assert (folder / "_SUCCESS").exists()
-    parts = [pd.read_csv(part, quoting=csv.QUOTE_MINIMAL) for part in sorted(folder.glob("*.csv"))]
+    parts = [pd.read_csv(part) for part in sorted(folder.glob("*.csv"))]
     return pd.concat([part for part in parts if len(part)] or parts[:1], ignore_index=True)
 
 
@@ -53,6 +64,30 @@ def assert_same_up_to_signs(actual: np.ndarray, expected: np.ndarray, within: fl
     np.testing.assert_allclose(actual, expected * signs, rtol=0, atol=within)
 
 
+def fit_logistic(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Unregularised coefficients, the intercept last, by Newton's method."""
+    design = np.column_stack([points, np.ones(len(points))])
+    coefficients = np.zeros(design.shape[1])
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-design @ coefficients))
+        curvature = design.T * (chances * (1 - chances)) @ design
+        coefficients += np.linalg.solve(curvature, design.T @ (labels - chances))
+    return coefficients
+
+
+def logistic_scores(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
+    """The probabilities of ``rows`` under a logistic model of the ten components of ``train``."""
+    points = train[FEATURES].to_numpy(float)
+    _, axes = principal_axes(points)
+    *coefficients, intercept = fit_logistic(points @ axes, train["class"].to_numpy())
+    return 1 / (1 + np.exp(-(rows[FEATURES].to_numpy(float) @ axes @ coefficients + intercept)))
+
+
+def broken_classifier() -> Estimator:
+    """A classifier whose fit fails, because it reads a column that does not exist."""
+    return LogisticRegression(featuresCol="nowhere")
+
+
 def pairwise_auc(labels, scores) -> float:
     """The ROC area by its definition, from all pairs of a positive and a negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)
@@ -60,6 +95,13 @@ def pairwise_auc(labels, scores) -> float:
     return ((positive > negative) + (positive == negative) / 2).mean()
 
 
+def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
+    """Equal numeric columns and rows in any order, compared in single precision."""
+    assert list(actual.columns) == list(expected.columns)
+    got, wanted = (rows.to_numpy(np.float32).tolist() for rows in (actual, expected))
+    assert sorted(got) == sorted(wanted)
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns and equal rows in any order; floating-point values nearly equal."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))

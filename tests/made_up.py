@@ -4,6 +4,7 @@ import csv
 import io
 import math
 import random
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -176,6 +177,21 @@ def csv_files(tables: dict) -> dict[str, list[str]]:
     return files
 
 
+def as_delivered(tables: dict) -> dict:
+    """The tables as CSV files can convey them: only weekly files, and one kind of missing value."""
+
+    def conveyed(value):
+        is_missing = value in ("", "NA") or isinstance(value, float) and not math.isfinite(value)
+        return None if is_missing else value
+
+    frames = [{**row, "file_name": Path(row["file_name"]).name} for row in tables["tracking"]]
+    weekly = [row for row in frames if re.fullmatch(r"tracking_week_\d\d?\.csv", row["file_name"])]
+    return {
+        table: [{name: conveyed(value) for name, value in row.items()} for row in rows]
+        for table, rows in {**tables, "tracking": weekly, "csv_lines": []}.items()
+    }
+
+
 def damaged_deliveries(tables: dict, seed: int = 2) -> list[dict]:
     """``csv_lines`` rows of the tables, with some lines damaged on purpose and some delivered twice."""
     draw = random.Random(seed)
