@@ -13,5 +13,5 @@ def double_array(columns: Sequence[str]) -> Column:
 
 def squared_distance(columns: Sequence[str], point: Sequence[float]) -> Column:
     """The squared Euclidean distance from a row to a fixed point."""
-    gaps = [f"({column} - {float(at)!r}D)" for column, at in zip(columns, point, strict=True)]
-    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    gaps = [f"{column} - {float(at)!r}D" for column, at in zip(columns, point, strict=True)]
+    return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))

@@ -49,15 +49,16 @@ def with_silhouette(rows: DataFrame, coordinates: Sequence[str], group: str) ->
     groups = _group_shapes(rows, coordinates, group)
     if len(groups) < 2:
         return rows.selectExpr("*", "double(NULL) AS silhouette")
-    to_own, to_others = [], []
-    for name, (size, centre, scatter) in groups.items():
-        is_member = F.col(group).eqNullSafe(name)
-        mean_distance = squared_distance(coordinates, centre) + scatter
-        to_own.append(F.when(is_member, F.try_divide(mean_distance * size, F.lit(size - 1))))
-        to_others.append(F.when(~is_member, mean_distance))
-    measured = rows.withColumns({"inside": F.coalesce(*to_own), "outside": F.least(*to_others)})
+    mean_distances, to_own, to_others = {}, [], []
+    for number, (name, (size, centre, scatter)) in enumerate(groups.items()):
+        to_group, is_member = f"to_group_{number}", F.col(group).eqNullSafe(name)
+        mean_distances[to_group] = squared_distance(coordinates, centre) + scatter
+        to_own.append(F.when(is_member, F.expr(f"try_divide({to_group} * {size}, {size - 1})")))
+        to_others.append(F.when(~is_member, F.col(to_group)))
+    sides = {"inside": F.coalesce(*to_own), "outside": F.least(*to_others)}
+    measured = rows.withColumns(mean_distances).withColumns(sides)
     return measured.selectExpr(
-        "* EXCEPT (inside, outside)",
+        *rows.columns,
         "coalesce(try_divide(outside - inside, greatest(outside, inside)), 0D) AS silhouette",
     )
 

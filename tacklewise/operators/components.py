@@ -6,13 +6,17 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, ElementwiseProduct, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
+from tacklewise.functions.vectors import double_array
+
 COMPONENT_COUNT = 10
 
-# The column that MLlib's estimators read unless they are told otherwise.
+# The column that MLlib's estimators read unless told otherwise, and the steps on the way to it.
 MODEL_INPUT = "features"
+ASSEMBLED = "assembled"
+SCALED = "scaled"
 
 # Below this share of the leading variance, a component holds nothing but floating-point noise.
 NOISE_SHARE = 1e-13
@@ -72,25 +76,27 @@ def fit_components(
     is_fitted = len(rows.select().take(2)) == 2
     if not is_fitted:
         rows = rows.sparkSession.range(2).selectExpr(*[f"0D AS {name}" for name in features])
-    preparation = [_assembler(features), _scaler()] if scaled else [_assembler(features)]
     axes = PCA(
-        k=min(count, len(features)), inputCol=preparation[-1].getOutputCol(), outputCol=MODEL_INPUT
+        k=min(count, len(features)), inputCol=SCALED if scaled else ASSEMBLED, outputCol=MODEL_INPUT
     )
-    return Components(Pipeline(stages=[*preparation, axes]).fit(rows), is_fitted)
+    fitted = Pipeline(stages=[_scaler(), axes] if scaled else [axes]).fit(_vectors(rows, features))
+    assembler = VectorAssembler(inputCols=list(features), outputCol=ASSEMBLED)
+    return Components(PipelineModel([assembler, *fitted.stages]), is_fitted)
 
 
 def standardise(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``scaled``: the features at mean 0 and sample deviation 1. Constant ones become 0."""
     if rows.isEmpty():
-        return rows.selectExpr("*", "CAST(array() AS ARRAY<DOUBLE>) AS scaled")
-    vectors = _assembler(features).transform(rows)
+        return rows.withColumn(SCALED, double_array(features))
+    vectors = _vectors(rows, features)
     scaled = _scaler().fit(vectors).transform(vectors)
-    return scaled.withColumn("scaled", vector_to_array("scaled")).drop("assembled")
+    return scaled.withColumn(SCALED, vector_to_array(SCALED)).drop(ASSEMBLED)
 
 
-def _assembler(features: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(features), outputCol="assembled")
+def _vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """What ``VectorAssembler`` gives, in half the time but not as a stage that can be saved."""
+    return rows.withColumn(ASSEMBLED, array_to_vector(double_array(features)))
 
 
 def _scaler() -> StandardScaler:
-    return StandardScaler(inputCol="assembled", outputCol="scaled", withMean=True)
+    return StandardScaler(inputCol=ASSEMBLED, outputCol=SCALED, withMean=True)

@@ -21,7 +21,7 @@ from tacklewise.plans.examples import (
 )
 from tacklewise.plans.merging import Sources, merge_sizes, stage_counts
 from tacklewise.plans.quality import usable_values
-from tacklewise.session import checkpoint, report_table, run_together
+from tacklewise.session import checkpoint, checkpoint_evenly, report_table, run_together
 from tacklewise.sources.output import Output
 from tacklewise.sources.schemas import FRAME_KEY, PLAY_KEY
 from tacklewise.sources.tables import read_table, read_tables
@@ -143,7 +143,7 @@ def variance_threshold(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the modelling table without its constant features as ``varying``; return the variances."""
-    examples = checkpoint(read_examples(spark, source_dir).selectExpr(*FEATURES, LABEL))
+    examples = checkpoint_evenly(read_examples(spark, source_dir).selectExpr(*FEATURES, LABEL))
     summaries = column_summaries(examples, examples.columns)
     kept = varying_columns(summaries, ALWAYS_KEPT)
     Output(spark, output_dir).write_parquet(examples.selectExpr(*kept), "varying")

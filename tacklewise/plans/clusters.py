@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tacklewise.operators.clustering import cluster, with_silhouette
 from tacklewise.operators.components import COMPONENT_COUNT
 from tacklewise.plans.examples import FEATURES, LABEL, read_counted_examples, read_examples
-from tacklewise.session import checkpoint
+from tacklewise.session import checkpoint, checkpoint_evenly
 from tacklewise.sources.schemas import FRAME_KEY
 
 
@@ -34,7 +34,7 @@ def kmeans_cluster_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def class_silhouette(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well the class separates the examples' raw features: per class and over all."""
-    examples = checkpoint(read_examples(spark, source_dir).selectExpr(*FEATURES, LABEL))
+    examples = checkpoint_evenly(read_examples(spark, source_dir).selectExpr(*FEATURES, LABEL))
     scopes = f"explode(array(IF({LABEL} = 1, 'made', 'missed'), 'all')) AS scope"
     return (
         with_silhouette(examples, FEATURES, LABEL)

@@ -7,7 +7,7 @@ from tacklewise.functions.vectors import double_array
 from tacklewise.operators.components import fit_components, standardise
 from tacklewise.operators.statistics import column_summaries, correlations
 from tacklewise.plans.examples import FEATURES, HELD_OUT_PLAY, LABEL, read_examples
-from tacklewise.session import checkpoint, report_table, run_together
+from tacklewise.session import checkpoint_evenly, report_table, run_together
 from tacklewise.sources.schemas import FRAME_KEY
 
 # A variance below this share of the largest is reported as 0.
@@ -22,7 +22,7 @@ def feature_vectors_json(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each example's features at mean 0 and standard deviation 1."""
-    examples = checkpoint(read_examples(spark, source_dir))
+    examples = checkpoint_evenly(read_examples(spark, source_dir))
     return standardise(examples, FEATURES).selectExpr(*FRAME_KEY, LABEL, "scaled")
 
 
@@ -38,7 +38,7 @@ def feature_covariance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pca_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten leading components: the variance that each explains and its loading per feature."""
-    examples = checkpoint(read_examples(spark, source_dir).selectExpr(*FEATURES))
+    examples = checkpoint_evenly(read_examples(spark, source_dir).selectExpr(*FEATURES))
     components, summaries = run_together(
         spark,
         lambda: fit_components(examples, FEATURES),
@@ -63,7 +63,7 @@ def pca_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every example on the ten components of the training plays."""
-    examples = checkpoint(read_examples(spark, source_dir))
+    examples = checkpoint_evenly(read_examples(spark, source_dir))
     components = fit_components(examples.filter(f"NOT {HELD_OUT_PLAY}"), FEATURES)
     return components.project(examples.filter(F.lit(components.is_fitted))).selectExpr(
         *FRAME_KEY, LABEL, f"{HELD_OUT_PLAY} AS is_test", "components"
@@ -72,7 +72,7 @@ def pca_projection(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scaled_pca_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every example on ten components of the standardised features, where no unit dominates."""
-    examples = checkpoint(read_examples(spark, source_dir))
+    examples = checkpoint_evenly(read_examples(spark, source_dir))
     components = fit_components(examples, FEATURES, scaled=True)
     return components.project(examples.filter(F.lit(components.is_fitted))).selectExpr(
         *FRAME_KEY, LABEL, "components"

@@ -19,7 +19,7 @@ from tacklewise.plans.examples import (
     as_numbers,
     candidate_examples,
 )
-from tacklewise.session import checkpoint, report_table, run_together
+from tacklewise.session import checkpoint, checkpoint_evenly, report_table, run_together
 from tacklewise.sources.output import Output
 from tacklewise.sources.schemas import FRAME_KEY, PLAY_KEY
 from tacklewise.sources.tables import read_table, read_tables
@@ -155,7 +155,7 @@ def _candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The labelled frames of plays that stood, with features as doubles that can take any fill."""
     rows = candidate_examples(*read_tables(spark, source_dir, *EXAMPLE_SOURCES))
     doubles = [f"double({feature}) AS {feature}" for feature in FEATURES]
-    return checkpoint(rows.selectExpr(*FRAME_KEY, LABEL, *doubles))
+    return checkpoint_evenly(rows.selectExpr(*FRAME_KEY, LABEL, *doubles))
 
 
 def _dense_features(rows: DataFrame) -> dict[str, Row]:

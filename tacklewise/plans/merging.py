@@ -16,7 +16,7 @@ from tacklewise.operators.repeats import REPEATS
 from tacklewise.plans.examples import LABEL, STORED_COLUMNS, weighted_examples, with_week
 from tacklewise.session import run_together
 from tacklewise.sources.schemas import ATTEMPT_KEY, FIELDS, PLAY_KEY
-from tacklewise.sources.tables import read_tables
+from tacklewise.sources.tables import read_for_reuse
 
 GAME_WEEK = ["game_id", "week"]
 
@@ -59,7 +59,7 @@ class Sources(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> "Sources":
-        return cls(*read_tables(spark, source_dir, *cls._fields))
+        return cls(*[read_for_reuse(spark, source_dir, table) for table in cls._fields])
 
 
 def merge(sources: Sources) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Keeping tables by week, and as CSV without loss."""
+"""Keeping tables as Parquet, whole or by week, and as CSV without loss."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacklewise.functions.football import file_week, is_file_of_weeks
 from tacklewise.plans.examples import EXAMPLE_SOURCES, STORED_COLUMNS, build_examples, with_week
+from tacklewise.plans.quality import source_table_profile
+from tacklewise.session import map_together
 from tacklewise.sources.output import Output
 from tacklewise.sources.schemas import FRAME_KEY, PLAY_KEY
-from tacklewise.sources.tables import read_table, read_tables
+from tacklewise.sources.tables import SOURCE_TABLES, read_table, read_tables
 
 # The folder name that Spark reads as a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -92,6 +94,20 @@ def weekly_tracking_store(
     )
 
 
+def store_sources(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the five sources as Parquet in ``sources``, a source folder for all other jobs.
+
+    Worth running once on CSV files. Returns the profile of the stored tables.
+    """
+    output = Output(spark, output_dir)
+
+    def store(table: str) -> None:
+        output.write_parquet(read_table(spark, source_dir, table), f"sources/{table}.parquet")
+
+    map_together(spark, store, SOURCE_TABLES)
+    return source_table_profile(spark, output.path("sources"))
+
+
 def plays_csv_roundtrip(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -48,6 +48,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_evenly(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` in partitions of equal size, after a join or filter has left them uneven."""
+    return checkpoint(rows.hint("rebalance"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system that Spark can read."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tacklewise.sources.csv_records import has_id, split_fields, typed_records
-from tacklewise.sources.schemas import COLUMNS, FIELDS, ddl
+from tacklewise.sources.schemas import COLUMNS, FIELDS, FREE_TEXT_TABLES, ddl
 
 TRACKING_FILES = "tracking_week_{[0-9],[0-9][0-9]}.csv"
 
-# The tables whose quoted text may hold line breaks.
-FREE_TEXT_TABLES = ("plays", "players")
-
 
 def file_lines(reader: DataFrameReader | DataStreamReader, folder: str, table: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every line in the files of ``table``."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacklewise.functions.parsing import full_match, typed_field
-from tacklewise.sources.schemas import FIELDS, ddl, with_numbers
+from tacklewise.sources.schemas import FIELDS, FREE_TEXT_TABLES, ddl, with_numbers
 
 # The tables that come in deliveries, and the names of their files.
 FILE_NAMES = {
@@ -46,15 +46,16 @@ def has_id(table: str) -> Column:
 def split_fields(lines: DataFrame, table: str) -> DataFrame:
     """Add the fields of ``table`` as unquoted text, and the flag ``is_record``.
 
-    Only lines with a quote need the CSV parser. The others are cut at their commas, which is
-    several times faster. An empty field is null from the one and '' from the other.
+    Where quotes are rare, lines without one skip the slow CSV parser and are cut at their commas.
+    An empty field may therefore be null or ''.
     """
     names = list(FIELDS[table])
     options = {"escape": '"', "columnNameOfCorruptRecord": MISFIT}
-    parsed = F.from_csv("line_text", ddl(dict.fromkeys([*names, MISFIT], "string")), options)
-    pieces = ", ".join(f"get(pieces, {at}) AS {name}" for at, name in enumerate(names))
-    cut = F.expr(f"struct({pieces}, IF(size(pieces) = {len(names)}, NULL, line_text) AS {MISFIT})")
-    fields = F.when(F.col("line_text").contains('"'), parsed).otherwise(cut)
+    fields = F.from_csv("line_text", ddl(dict.fromkeys([*names, MISFIT], "string")), options)
+    if table not in FREE_TEXT_TABLES:
+        pieces = ", ".join(f"get(pieces, {at}) AS {name}" for at, name in enumerate(names))
+        cut = f"struct({pieces}, IF(size(pieces) = {len(names)}, NULL, line_text) AS {MISFIT})"
+        fields = F.when(F.col("line_text").contains('"'), fields).otherwise(F.expr(cut))
     # A generator parses a line once; a projection would be copied into every later filter.
     return (
         lines.selectExpr("*", "split(line_text, ',') AS pieces")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tacklewise.session import path_exists
 from tacklewise.sources import csv_files
+from tacklewise.sources.output import Output
 from tacklewise.sources.schemas import COLUMNS, FIELDS, ddl
 
 SOURCE_TABLES = tuple(FIELDS)
@@ -18,10 +19,9 @@ def read_table(
     spark: SparkSession, source_dir: str, table: str, as_stored: bool = False
 ) -> DataFrame:
     """One table. ``as_stored`` takes a Parquet table's own columns instead of the declared ones."""
-    path = f"{source_dir}/{table}.parquet"
-    if path_exists(spark, path):
+    if _is_parquet(spark, source_dir, table):
         reader = spark.read if as_stored else spark.read.schema(ddl(COLUMNS[table]))
-        return reader.parquet(path)
+        return reader.parquet(f"{source_dir}/{table}.parquet")
     if table == "csv_lines":
         return csv_files.read_numbered_lines(spark, source_dir)
     return csv_files.read_csv_table(spark, source_dir, table)
@@ -32,6 +32,12 @@ def read_tables(spark: SparkSession, source_dir: str, *tables: str) -> list[Data
     return [read_table(spark, source_dir, table) for table in tables]
 
 
+def read_for_reuse(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A table for several scans. CSV files are parsed only once, into the shared folder."""
+    rows = read_table(spark, source_dir, table)
+    return rows if _is_parquet(spark, source_dir, table) else Output(spark).save_parquet(rows, table)
+
+
 def register_views(spark: SparkSession, source_dir: str) -> None:
     """Make the five source tables available to ``spark.sql`` under their names."""
     for table in SOURCE_TABLES:
@@ -45,9 +51,13 @@ def stream_table(
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path_exists(spark, f"{source_dir}/{table}.parquet"):
+    if _is_parquet(spark, source_dir, table):
         # The file source wants a folder or a pattern; a pattern also covers a single file.
         return reader.schema(ddl(COLUMNS[table])).parquet(f"{source_dir}/{{{table}.parquet}}")
     if table not in FIELDS:
         raise FileNotFoundError(f"{source_dir} holds no {table}.parquet to stream.")
     return csv_files.table_from_lines(csv_files.file_lines(reader, source_dir, table), table)
+
+
+def _is_parquet(spark: SparkSession, source_dir: str, table: str) -> bool:
+    return path_exists(spark, f"{source_dir}/{table}.parquet")

@@ -3,8 +3,9 @@
 import pandas as pd
 import pytest
 
-from tacklewise.plans import cleaning, deliveries, merging_sql, storage, storage_sql
+from tacklewise.plans import cleaning, deliveries, merging_sql, quality_sql, storage, storage_sql
 from tacklewise.plans.examples import FEATURES
+from tacklewise.sources.tables import SOURCE_TABLES, read_table
 from tests.expected import assert_same_rows, assert_same_table, examples_of, read_csv_folder, run_sql
 
 
@@ -61,6 +62,14 @@ def test_the_weekly_store_keeps_nothing_of_an_earlier_run(
     assert summary.row_count == 1
 
 
+def test_csv_sources_are_stored_as_a_parquet_source_folder(spark, csv_dir, delivered_dir, tmp_path):
+    profile = storage.store_sources(spark, csv_dir, str(tmp_path))
+    assert_same_table(profile, run_sql(quality_sql.KEY_HEALTH, delivered_dir))
+    for table in SOURCE_TABLES:
+        stored = read_table(spark, str(tmp_path / "sources"), table)
+        assert_same_table(stored, run_sql(f"FROM {table}", delivered_dir))
+
+
 def test_a_week_is_reloaded_without_touching_the_others(spark, odd_dir, empty_dir, tmp_path):
     table, third = tmp_path / "examples", tmp_path / "examples" / "week=3"
     storage.incremental_week_load(spark, odd_dir, str(tmp_path))
