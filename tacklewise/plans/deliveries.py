@@ -9,22 +9,24 @@ from pyspark.sql import functions as F
 
 from tacklewise.functions.football import file_week
 from tacklewise.functions.parsing import DECIMAL_NUMBER, full_match
-from tacklewise.operators.joins import union_all
 from tacklewise.plans.examples import EXAMPLE_SOURCES, STORED_COLUMNS, build_examples, with_week
 from tacklewise.session import run_together
 from tacklewise.sources.csv_records import (
     FILE_NAMES,
-    delivered_fields,
+    by_table,
+    delivered_lines,
     delivered_records,
     is_file_of,
     is_header,
+    is_record,
+    split_lines,
 )
 from tacklewise.sources.output import Output
 from tacklewise.sources.schemas import FIELDS
 from tacklewise.sources.tables import read_table
 
 # Inferred types from narrow to wide. A column takes the widest that one of its values needs.
-INFERRED_TYPES = ("bigint", "double", "string")
+INFERRED_TYPES = ["bigint", "double", "string"]
 
 
 def weekly_tracking_records(lines: DataFrame) -> DataFrame:
@@ -35,8 +37,7 @@ def weekly_tracking_records(lines: DataFrame) -> DataFrame:
 
 def damaged_lines(lines: DataFrame, table: str) -> DataFrame:
     """The lines in the files of ``table`` that are neither a record nor a header."""
-    fields = delivered_fields(lines.filter(~is_header()), table)
-    return fields.filter("NOT is_record").selectExpr("file_name", "line_no", "line_text")
+    return delivered_lines(lines, table).filter(~is_record(table) & ~is_header()).drop("fields")
 
 
 def weekly_tracking_ingest(
@@ -85,29 +86,19 @@ def cleaned_frames_from_csv(
 
 def csv_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Assign each delivered file to its table and count its good and damaged lines."""
-    lines = read_table(spark, source_dir, "csv_lines")
-    table_name = F.coalesce(*[F.when(is_file_of(table), table) for table in FILE_NAMES])
-    known = [delivered_fields(lines, table) for table in FILE_NAMES]
-    unknown = lines.filter(table_name.isNull()).selectExpr("*", "false AS is_record")
-    judged = union_all(
-        part.selectExpr("file_name", "line_text", "is_record") for part in [*known, unknown]
-    )
-    counts = judged.groupBy("file_name").agg(
-        F.expr("count(*) AS line_count"),
+    lines = split_lines(read_table(spark, source_dir, "csv_lines"))
+    counts = lines.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
         F.count_if(is_header()).alias("header_lines"),
-        F.expr("count_if(trim(line_text) = '') AS blank_lines"),
-        F.expr("count_if(is_record) AS records"),
+        F.count_if(F.trim("line_text") == "").alias("blank_lines"),
+        F.count_if(is_record()).alias("records"),
     )
-    week = F.when(is_file_of("tracking"), file_week())
-    return counts.withColumns({"table_name": table_name, "week": week}).selectExpr(
+    return counts.select(
         "file_name",
-        "table_name",
-        "week",
-        "line_count",
-        "header_lines",
-        "blank_lines",
-        "records",
-        "line_count - header_lines - blank_lines - records AS rejected_lines",
+        by_table({table: table for table in FILE_NAMES}).alias("table_name"),
+        F.when(is_file_of("tracking"), file_week()).alias("week"),
+        *counts.columns[1:],
+        F.expr("line_count - header_lines - blank_lines - records AS rejected_lines"),
     )
 
 
@@ -117,31 +108,25 @@ def csv_schema_inference(spark: SparkSession, source_dir: str) -> DataFrame:
     Where ``raw_type`` and ``clean_type`` differ, a reader that does not know 'NA' would take a
     number column for text.
     """
-    lines = read_table(spark, source_dir, "csv_lines")
-    width = (
-        "CASE WHEN value IS NULL OR value IN ('', 'NA') THEN NULL"
-        f" WHEN {full_match('value', '-?[0-9]{1,18}')} THEN 0"
-        f" WHEN {full_match('value', f'{DECIMAL_NUMBER}|NaN')} THEN 1 ELSE 2 END"
+    records = split_lines(read_table(spark, source_dir, "csv_lines")).filter(is_record())
+    type_no = f"""CASE
+        WHEN value IN ('', 'NA') THEN NULL
+        WHEN NOT contains(value, '.') AND {full_match("value", "-?[0-9]{1,18}+")} THEN 0
+        WHEN {full_match("value", f"{DECIMAL_NUMBER}|NaN")} THEN 1
+        ELSE 2 END"""
+    columns = (
+        records.selectExpr("file_name", "posexplode(fields) AS (position, value)")
+        .groupBy("file_name", "position")
+        .agg(F.expr(f"max({type_no}) AS type_no"), F.expr("count_if(value = 'NA') AS na_values"))
     )
-
-    def widths(table: str) -> DataFrame:
-        names = FIELDS[table]
-        return (
-            delivered_fields(lines, table)
-            .filter("is_record")
-            .selectExpr("file_name", f"posexplode(array({', '.join(names)})) AS (position, value)")
-            .groupBy("file_name", "position")
-            .agg(F.expr(f"max({width}) AS width"), F.expr("count_if(value = 'NA') AS na_values"))
-            .selectExpr("*", f"array({', '.join(map(repr, names))})[position] AS column_name")
-        )
-
-    clean_type = f"coalesce(get(array{INFERRED_TYPES}, width), 'string')"
-    return union_all(map(widths, FILE_NAMES)).selectExpr(
+    names = by_table({table: list(fields) for table, fields in FIELDS.items()})
+    clean_type = F.coalesce(F.get(F.lit(INFERRED_TYPES), "type_no"), F.lit("string"))
+    return columns.select(
         "file_name",
-        "position + 1 AS column_no",
-        "column_name",
-        f"IF(na_values > 0, 'string', {clean_type}) AS raw_type",
-        f"{clean_type} AS clean_type",
+        (F.col("position") + 1).alias("column_no"),
+        F.get(names, "position").alias("column_name"),
+        F.when(F.col("na_values") > 0, "string").otherwise(clean_type).alias("raw_type"),
+        clean_type.alias("clean_type"),
         "na_values",
     )
 

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tacklewise.sources.csv_records import has_id, split_fields, typed_records
-from tacklewise.sources.schemas import COLUMNS, FIELDS, FREE_TEXT_TABLES, ddl
+from tacklewise.sources.csv_records import split_lines, typed_records
+from tacklewise.sources.output import DOUBLED_QUOTES
+from tacklewise.sources.schemas import COLUMNS, FIELDS, ddl
 
 TRACKING_FILES = "tracking_week_{[0-9],[0-9][0-9]}.csv"
 
+# The tables whose quoted text may hold line breaks.
+FREE_TEXT_TABLES = ("plays", "players")
+
 
 def file_lines(reader: DataFrameReader | DataStreamReader, folder: str, table: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every line in the files of ``table``."""
@@ -22,7 +26,7 @@ def file_lines(reader: DataFrameReader | DataStreamReader, folder: str, table: s
 
 def table_from_lines(lines: DataFrame, table: str) -> DataFrame:
     """The records among the lines of one table's files, in the table's declared columns."""
-    return typed_records(split_fields(lines, table), FIELDS[table]).selectExpr(*COLUMNS[table])
+    return typed_records(split_lines(lines), table, FIELDS[table]).selectExpr(*COLUMNS[table])
 
 
 def read_csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -76,11 +80,8 @@ def _has_broken_text(lines: DataFrame) -> bool:
 
 def _read_multi_line(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read files whose records span lines. These cannot be split, so this is the last resort."""
-    fields = spark.read.options(**_file_search(table)).csv(
-        folder,
-        schema=ddl(dict.fromkeys(FIELDS[table], "string")),
-        escape='"',
-        multiLine=True,
-        mode="DROPMALFORMED",
+    records = spark.read.options(**_file_search(table), **DOUBLED_QUOTES).csv(
+        folder, ddl(dict.fromkeys(FIELDS[table], "string")), multiLine=True, mode="DROPMALFORMED"
     )
-    return typed_records(fields.withColumn("is_record", has_id(table)), FIELDS[table])
+    as_written = F.transform(F.array(*records.columns), lambda x: F.regexp_replace(x, '"', '""'))
+    return typed_records(records.select(as_written.alias("fields")), table, FIELDS[table])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacklewise.functions.parsing import full_match, typed_field
-from tacklewise.sources.schemas import FIELDS, FREE_TEXT_TABLES, ddl, with_numbers
+from tacklewise.sources.schemas import FIELDS, with_numbers
 
 # The tables that come in deliveries, and the names of their files.
 FILE_NAMES = {
@@ -21,7 +21,10 @@ FILE_NAMES = {
     "tackles": r"tackles\.csv",
 }
 
-MISFIT = "misfit_line"
+# A comma and the text of the field after it: between its quotes, or else up to the next comma.
+QUOTED_TEXT = r'(?<=")(?:[^"]++|"")*+(?=",|"?\z)'
+PLAIN_TEXT = r"(?<=,)[^,]*+"
+FIELD = rf',"?({QUOTED_TEXT}|{PLAIN_TEXT})'
 
 
 def is_file_of(table: str) -> Column:
@@ -33,49 +36,53 @@ def is_file_of(table: str) -> Column:
     return F.expr(f"contains(file_name, '{table}') AND {has_name}")
 
 
+def by_table(values: Mapping[str, object]) -> Column:
+    """The value for the table that ``file_name`` belongs to; null for a file of no table."""
+    return F.coalesce(*[F.when(is_file_of(table), F.lit(values[table])) for table in FILE_NAMES])
+
+
 def is_header() -> Column:
     """Whether ``line_text`` is a header, the first or a repeated one."""
-    return F.expr("startswith(line_text, 'game_id,')")
+    return F.col("line_text").startswith("game_id,")
 
 
-def has_id(table: str) -> Column:
-    """Whether the first field of ``table``, still text, is an integer."""
-    return typed_field(next(iter(FIELDS[table])), "bigint").isNotNull()
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add ``fields``: the text of each field of ``line_text``, with inner quotes still doubled.
 
+    Unlike ``from_csv`` this needs no schema, and a line without quotes is just cut at its commas.
+    """
+    line = F.col("line_text")
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD))
+    fields = F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    # A generator splits a line once; a projection would be copied into every later filter.
+    return lines.withColumn("fields", F.explode(F.array(fields)))
 
-def split_fields(lines: DataFrame, table: str) -> DataFrame:
-    """Add the fields of ``table`` as unquoted text, and the flag ``is_record``.
 
-    Where quotes are rare, lines without one skip the slow CSV parser and are cut at their commas.
-    An empty field may therefore be null or ''.
-    """
-    names = list(FIELDS[table])
-    options = {"escape": '"', "columnNameOfCorruptRecord": MISFIT}
-    fields = F.from_csv("line_text", ddl(dict.fromkeys([*names, MISFIT], "string")), options)
-    if table not in FREE_TEXT_TABLES:
-        pieces = ", ".join(f"get(pieces, {at}) AS {name}" for at, name in enumerate(names))
-        cut = f"struct({pieces}, IF(size(pieces) = {len(names)}, NULL, line_text) AS {MISFIT})"
-        fields = F.when(F.col("line_text").contains('"'), fields).otherwise(F.expr(cut))
-    # A generator parses a line once; a projection would be copied into every later filter.
-    return (
-        lines.selectExpr("*", "split(line_text, ',') AS pieces")
-        .select("*", F.inline(F.array(fields)))
-        .withColumn("is_record", F.isnull(MISFIT) & has_id(table))
-        .drop("pieces", MISFIT)
-    )
-
-
-def typed_records(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The records among split lines, with the fields named in ``types`` converted."""
-    converted = {name: typed_field(name, type_name) for name, type_name in types.items()}
-    return fields.filter("is_record").withColumns(converted).drop("is_record", "line_text")
-
-
-def delivered_fields(lines: DataFrame, table: str) -> DataFrame:
+def is_record(table: str | None = None) -> Column:
+    """Whether a split line is a record of ``table``; by default, of its own file's table."""
+    widths = {name: len(fields) for name, fields in FIELDS.items()}
+    has_width = F.size("fields") == (widths[table] if table else by_table(widths))
+    return has_width & typed_field("fields[0]", "bigint").isNotNull()
+
+
+def typed_records(lines: DataFrame, table: str, types: Mapping[str, str]) -> DataFrame:
+    """The records among split lines of ``table``, with their fields as columns of ``types``."""
+
+    def column(position: int, name: str) -> Column:
+        text = f"get(fields, {position})"
+        if types[name] == "string":
+            text = f"""replace({text}, '""', '"')"""
+        return typed_field(text, types[name])
+
+    columns = {name: column(position, name) for position, name in enumerate(FIELDS[table])}
+    return lines.filter(is_record(table)).withColumns(columns).drop("line_text", "fields")
+
+
+def delivered_lines(lines: DataFrame, table: str) -> DataFrame:
     """The split lines of all files of ``table`` among mixed deliveries."""
-    return split_fields(lines.filter(is_file_of(table)), table)
+    return split_lines(lines.filter(is_file_of(table)))
 
 
 def delivered_records(lines: DataFrame, table: str) -> DataFrame:
     """The typed records of ``table`` among mixed deliveries, with their file and line number."""
-    return typed_records(delivered_fields(lines, table), with_numbers(FIELDS[table]))
+    return typed_records(delivered_lines(lines, table), table, with_numbers(FIELDS[table]))

@@ -8,10 +8,12 @@ from pyspark.sql.types import StructType
 
 from tacklewise.session import shared_folder
 
-# Inner quotes are doubled and spaces kept. Null is an empty field and the empty string is "".
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# Spaces are kept. Null is an empty field and the empty string is "".
 CSV_DIALECT = {
+    **DOUBLED_QUOTES,
     "header": "true",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

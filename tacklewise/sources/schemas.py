@@ -109,9 +109,6 @@ COLUMNS = {**FIELDS, "tracking": {**TRACKING_FIELDS, "file_name": "string"}, "cs
 # Text columns that hold numbers, with 'NA' and the like for missing ones.
 NUMBER_TEXT = ("o", "dir", "pass_length", "defenders_in_the_box")
 
-# The tables with free text, which is often quoted and may hold line breaks.
-FREE_TEXT_TABLES = ("plays", "players")
-
 PLAY_KEY = ["game_id", "play_id"]
 ATTEMPT_KEY = [*PLAY_KEY, "player_id"]
 FRAME_KEY = [*ATTEMPT_KEY, "frame_id"]

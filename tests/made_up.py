@@ -31,6 +31,15 @@ ODD_DATES = [None, "NA", "03/04/1990", "1990-02-30", "1992-02-29", "1990-2-3", "
 ODD_FILES = ["late.csv", "tracking_week_10.csv", "a/tracking_week_03.csv", "tracking_week_123.csv"]
 
 
+def hostile_texts(count: int, line_breaks: bool, seed: int = 3) -> list[str]:
+    """Random mixtures of everything that a CSV reader or writer might treat specially."""
+    pieces = ['"', ",", "\\", " ", "\t", "\0", "#", "a", "NA", "\ufeff", "\uffff", "\u2028", "😀"]
+    pieces += ["\n", "\r", "\r\n"] if line_breaks else []
+    draw = random.Random(seed)
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in range(count)]
+    return [*texts, '"long", ' * 20_000]
+
+
 def frame(game_id=1, play_id=1, player_id=1, frame_id=1, **values) -> dict:
     """A tracking row with all features, unless ``values`` says otherwise."""
     usual = {"club": "AAA", "play_direction": "left", "dis": 0.4, "o": "90", "dir": "180"}

@@ -69,3 +69,15 @@ def test_every_tracking_line_is_a_record_a_header_or_in_quarantine(spark, odd_di
     skipped = lines.join(records, ["file_name", "line_no"], "left_anti")
     assert not skipped.isEmpty()
     assert_same_table(spark.read.parquet(str(tmp_path / "quarantine")), skipped)
+
+
+def test_any_text_is_unquoted_to_what_was_written(spark, sources):
+    texts = made_up.hostile_texts(3000, line_breaks=False)
+    plays = [made_up.play(play_description=text, foul_name_2=text) for text in texts]
+    lines = [
+        {"file_name": "a/plays.csv", "line_no": no, "line_text": made_up.csv_line("plays", play)}
+        for no, play in enumerate(plays)
+    ]
+    rows = deliveries.plays_file_ingest(spark, sources(csv_lines=lines)).orderBy("line_no").collect()
+    expected = [None if text in ("", "NA") else text for text in texts]
+    assert [row.play_description for row in rows] == [row.foul_name_2 for row in rows] == expected

@@ -1,12 +1,21 @@
 """What the jobs leave in their output folders, also after reruns and stops."""
 
+import math
+
 import pandas as pd
 import pytest
 
 from tacklewise.plans import cleaning, deliveries, merging_sql, quality_sql, storage, storage_sql
 from tacklewise.plans.examples import FEATURES
 from tacklewise.sources.tables import SOURCE_TABLES, read_table
-from tests.expected import assert_same_rows, assert_same_table, examples_of, read_csv_folder, run_sql
+from tests import made_up
+from tests.expected import (
+    assert_same_rows,
+    assert_same_table,
+    examples_of,
+    read_csv_folder,
+    run_sql,
+)
 
 
 def files_below(folder):
@@ -81,3 +90,14 @@ def test_a_week_is_reloaded_without_touching_the_others(spark, odd_dir, empty_di
     reloaded = storage.load_week(spark, odd_dir, 3, str(tmp_path))
     assert_same_table(reloaded, run_sql(storage_sql.EXAMPLES_BY_WEEK, odd_dir))
     assert files_below(table) - files_below(third) == others
+
+
+def test_any_text_and_any_double_survive_the_csv_round_trip(spark, sources):
+    doubles = [5e-324, 1.7976931348623157e308, 0.1 + 0.2, -math.inf, None]
+    plays = [
+        made_up.play(1, no, play_description=text, expected_points=doubles[no % len(doubles)])
+        for no, text in enumerate(made_up.hostile_texts(3000, line_breaks=True))
+    ]
+    source_dir = sources(plays=plays)
+    rows = storage.plays_csv_roundtrip(spark, source_dir).orderBy("play_id").collect()
+    assert rows == read_table(spark, source_dir, "plays").collect()
