@@ -1,10 +1,11 @@
-"""A k-d tree over numpy arrays, for use inside tasks.
+"""The geometry behind ``neighbours``: which box holds a point, and which boxes lie near it.
 
 Distances are squared. A NaN coordinate of a query is unknown and adds nothing to a distance.
 """
 
 from collections import deque
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,6 +13,19 @@ LEAF_SIZE = 512
 QUERIES_PER_BLOCK = 4096
 
 
+class Node(NamedTuple):
+    """A box that reaches from ``low`` to ``high`` along ``axis`` and is halved at ``cut``.
+
+    Its halves are the nodes ``first_child`` and ``first_child + 1``. A leaf has all defaults.
+    """
+
+    first_child: int = 0
+    axis: int = 0
+    cut: float = 0.0
+    low: float = 0.0
+    high: float = 0.0
+
+
 class KdTree:
     """Cuts space into boxes, each time at the mean of the axis with the most weighted variance."""
 
@@ -21,47 +35,52 @@ class KdTree:
         nodes = []
         while pending:
             members, low, high = pending.popleft()
-            cuts = members.mean(axis=0)
-            above = members >= cuts
-            allowed = np.minimum(above.sum(axis=0), (~above).sum(axis=0)) >= min_leaf
-            if len(members) <= leaf_size or not allowed.any():
-                nodes.append((0, 0, 0.0, 0.0, 0.0))
+            means = members.mean(axis=0)
+            above = members >= means
+            can_cut = np.minimum(above.sum(axis=0), (~above).sum(axis=0)) >= min_leaf
+            if len(members) <= leaf_size or not can_cut.any():
+                nodes.append(Node())
                 continue
-            axis = np.where(allowed, members.var(axis=0) * weights, -1).argmax()
-            nodes.append((len(nodes) + len(pending) + 1, axis, cuts[axis], low[axis], high[axis]))
-            pending.append((members[~above[:, axis]], low, np.where(axes == axis, cuts, high)))
-            pending.append((members[above[:, axis]], np.where(axes == axis, cuts, low), high))
+            axis = np.where(can_cut, members.var(axis=0) * weights, -1).argmax()
+            first_child = len(nodes) + len(pending) + 1
+            nodes.append(Node(first_child, axis, means[axis], low[axis], high[axis]))
+            pending.append((members[~above[:, axis]], low, np.where(axes == axis, means, high)))
+            pending.append((members[above[:, axis]], np.where(axes == axis, means, low), high))
         self.first_child, self.axis, self.cut, self.low, self.high = map(np.array, zip(*nodes))
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
-        """The box that holds each point."""
-        node = np.zeros(len(points), dtype=np.int32)
-        while len(row := np.flatnonzero(self.first_child[node])):
-            at = node[row]
-            node[row] = self.first_child[at] + (points[row, self.axis[at]] >= self.cut[at])
-        return node
+        """The leaf that holds each point."""
+        nodes = np.zeros(len(points), dtype=np.int32)
+        while len(descending := np.flatnonzero(self.first_child[nodes])):
+            node = nodes[descending]
+            is_above = points[descending, self.axis[node]] >= self.cut[node]
+            nodes[descending] = self.first_child[node] + is_above
+        return nodes
 
     def other_leaves_within(
         self, points: np.ndarray, limits: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, box and distance for each box besides a point's own that is nearer than its limit."""
+        """Row, leaf and distance of all leaves nearer to a point than its limit, except its own."""
         row = np.flatnonzero(limits > 0)
-        node, bound = np.zeros_like(row), np.zeros(len(row))
-        reached = [(row[:0], node[:0], bound[:0])]
+        node, distance = np.zeros_like(row), np.zeros(len(row))
+        reached = [(row[:0], node[:0], distance[:0])]
         while len(row):
             is_leaf = self.first_child[node] == 0
-            reached.append((row[is_leaf], node[is_leaf], bound[is_leaf]))
-            row, node, bound = row[~is_leaf], node[~is_leaf], bound[~is_leaf]
+            reached.append((row[is_leaf], node[is_leaf], distance[is_leaf]))
+            row, node, distance = row[~is_leaf], node[~is_leaf], distance[~is_leaf]
+
+            # The near half is as far away as the box. For the far half, the gap to the cut takes
+            # the place of the gap to the box along this axis.
             value, cut, child = points[row, self.axis[node]], self.cut[node], self.first_child[node]
-            counted = value - np.clip(value, self.low[node], self.high[node])
-            far_bound = bound + np.nan_to_num((value - cut) ** 2 - counted**2)
-            is_above, crosses = value >= cut, far_bound < limits[row]
+            gap_to_box = value - np.clip(value, self.low[node], self.high[node])
+            far_distance = distance + np.nan_to_num((value - cut) ** 2 - gap_to_box**2)
+            is_above, crosses = value >= cut, far_distance < limits[row]
             row = np.concatenate([row, row[crosses]])
             node = np.concatenate([child + is_above, (child + ~is_above)[crosses]])
-            bound = np.concatenate([bound, far_bound[crosses]])
-        row, node, bound = map(np.concatenate, zip(*reached))
+            distance = np.concatenate([distance, far_distance[crosses]])
+        row, node, distance = map(np.concatenate, zip(*reached))
         is_other = node != self.leaf_of(points)[row]
-        return row[is_other], node[is_other], bound[is_other]
+        return row[is_other], node[is_other], distance[is_other]
 
 
 def nearest(
@@ -77,24 +96,25 @@ def nearest(
     positions = np.zeros(distances.shape, dtype=np.int64)
 
     def visit(leaf: int, rows: np.ndarray) -> None:
-        gaps = _distances(queries[rows], points[members[leaf]])
-        while (improves := gaps.min(axis=1) < distances[rows, -1]).any():
-            rows, gaps = rows[improves], gaps[improves]
-            best = (np.arange(len(rows)), gaps.argmin(axis=1))
-            distances[rows, -1], positions[rows, -1] = gaps[best], members[leaf][best[1]]
+        """Swap a query's last entry for the leaf's nearest point, for as long as that is nearer."""
+        offered = _distances(queries[rows], points[members[leaf]])
+        while (improves := offered.min(axis=1) < distances[rows, -1]).any():
+            rows, offered = rows[improves], offered[improves]
+            each, best = np.arange(len(rows)), offered.argmin(axis=1)
+            distances[rows, -1], positions[rows, -1] = offered[each, best], members[leaf][best]
+            offered[each, best] = np.inf
             order = (rows[:, None], distances[rows].argsort(axis=1, kind="stable"))
             distances[rows], positions[rows] = distances[order], positions[order]
-            gaps[best] = np.inf
 
     home = tree.leaf_of(queries)
     for leaf, rows in _groups(home):
         for block in blocks(rows):
             visit(leaf, block)
     for block in blocks(home.argsort(kind="stable")):
-        rows, leaves, bounds = tree.other_leaves_within(queries[block], distances[block, -1])
-        for leaf, at in _groups(leaves):
-            visitors = block[rows[at]]
-            visit(leaf, visitors[bounds[at] < distances[visitors, -1]])
+        rows, leaves, to_leaf = tree.other_leaves_within(queries[block], distances[block, -1])
+        for leaf, visits in _groups(leaves):
+            visitors = block[rows[visits]]
+            visit(leaf, visitors[to_leaf[visits] < distances[visitors, -1]])
     return distances, positions
 
 
@@ -104,13 +124,16 @@ def blocks(rows: np.ndarray) -> list[np.ndarray]:
 
 
 def _groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct label with the positions at which it occurs."""
     order = labels.argsort(kind="stable")
     values, starts = np.unique(labels[order], return_index=True)
     return zip(values, np.split(order, starts[1:]))
 
 
 def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """One matrix product, taken relative to a nearby origin so that little precision is lost."""
-    known, query, point = np.isfinite(queries), np.nan_to_num(queries - points[0]), points - points[0]
-    left = np.hstack([query, known, (query**2).sum(axis=1, keepdims=True)])
-    return left @ np.hstack([-2 * point, point**2, np.ones((len(point), 1))]).T
+    """q² - 2qp + p² as one matrix product, from a nearby origin to keep its precision."""
+    is_known = np.isfinite(queries)
+    queries, points = np.nan_to_num(queries - points[0]), points - points[0]
+    left = np.hstack([(queries**2).sum(axis=1, keepdims=True), queries, is_known])
+    right = np.hstack([np.ones((len(points), 1)), -2 * points, points**2])
+    return left @ right.T

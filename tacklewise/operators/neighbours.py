@@ -6,15 +6,14 @@ and a second pass sends it only to the cells that begin within that limit. A cro
 into tiles of some donors and some queries, so every task's input has a bounded size.
 """
 
-import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tacklewise.functions.draws import uniform
@@ -90,7 +89,7 @@ def _cell_tree(
     return kdtree.KdTree(_coordinates(sample), np.array(known), int(cell_size * share), count)
 
 
-def _route(rows: DataFrame, add_cells) -> DataFrame:
+def _route(rows: DataFrame, add_cells: Callable[[Batches], Batches]) -> DataFrame:
     schema = rows.selectExpr("*", "0 AS cell").schema
     return checkpoint(rows.mapInArrow(add_cells, schema))
 
@@ -99,9 +98,35 @@ def _search_cells(
     queries: DataFrame, donors: DataFrame, count: int, donors_per_tile: int, queries_per_tile: int
 ) -> DataFrame:
     """What each query finds below its ``limit`` in each tile of its ``cell``."""
-    spark = queries.sparkSession
+    layout, tile_count = _tile_layout(queries, donors, donors_per_tile, queries_per_tile)
+
+    def tiled(rows: DataFrame, side: str, other: str) -> GroupedData:
+        """A row is in one slice of its own side, which meets every slice of the other side."""
+        sliced = rows.join(F.broadcast(layout), "cell").selectExpr(
+            "*",
+            f"pmod(xxhash64(point), {side}_slices) AS {side}_slice",
+            f"explode(sequence(0, {other}_slices - 1)) AS {other}_slice",
+        )
+        tile = "int(first_tile + donor_slice * query_slices + query_slice) AS tile"
+        # New aliases tell the two sides' columns apart when they stem from one table.
+        numbered = sliced.selectExpr(*[f"{column} AS {column}" for column in rows.columns], tile)
+        return numbered.repartitionById(max(tile_count, 1), "tile").groupBy("tile")
+
+    found = donors.selectExpr("point", "array(struct(0D AS distance, donor)) AS neighbours")
+    tiles = tiled(queries, "query", "donor").cogroup(tiled(donors, "donor", "query"))
+    return tiles.applyInArrow(
+        lambda left, right: _search_tile(left, right, count), found.schema.toNullable()
+    )
+
+
+def _tile_layout(
+    queries: DataFrame, donors: DataFrame, donors_per_tile: int, queries_per_tile: int
+) -> tuple[DataFrame, int]:
+    """Each cell's slices per side and its first tile, and the number of all tiles.
+
+    There are fewer cells than ``MAX_SAMPLE``, so this table is small at any scale.
+    """
     sides = donors.selectExpr("cell", "true AS is_donor").union(queries.selectExpr("cell", "false"))
-    # One row per cell, and there are fewer cells than points in the sample.
     slices = (
         sides.groupBy("cell")
         .agg(
@@ -112,26 +137,8 @@ def _search_cells(
         .toArrow()
     )
     tiles = slices["donor_slices"].to_numpy() * slices["query_slices"].to_numpy()
-    slices = spark.createDataFrame(slices.append_column("first_tile", [tiles.cumsum() - tiles]))
-
-    def tiled(rows: DataFrame, side: str, other: str):
-        """Each row in one slice of its own side, and in that slice's tile with every other slice."""
-        sliced = rows.join(F.broadcast(slices), "cell").selectExpr(
-            "*",
-            f"pmod(xxhash64(point), {side}_slices) AS {side}_slice",
-            f"explode(sequence(0, {other}_slices - 1)) AS {other}_slice",
-        )
-        tile = "first_tile + donor_slice * query_slices + query_slice AS tile"
-        # New aliases tell the two sides' columns apart when they stem from one table.
-        numbered = sliced.selectExpr(*[f"{column} AS {column}" for column in rows.columns], tile)
-        return numbered.repartition(2 * int(tiles.sum()) + 1, "tile").groupBy("tile")
-
-    found = donors.selectExpr("point", "array(struct(0D AS distance, donor)) AS neighbours")
-    return (
-        tiled(queries, "query", "donor")
-        .cogroup(tiled(donors, "donor", "query"))
-        .applyInArrow(lambda left, right: _search_tile(left, right, count), found.schema.toNullable())
-    )
+    layout = slices.append_column("first_tile", [tiles.cumsum() - tiles])
+    return queries.sparkSession.createDataFrame(layout), int(tiles.sum())
 
 
 def _best(found: DataFrame, count: int) -> DataFrame:
@@ -165,8 +172,8 @@ def _search_tile(queries: pa.Table, donors: pa.Table, count: int) -> pa.Table:
         return pa.table({})
     # A fixed order settles ties the same way on every run.
     donors = donors.take(np.lexsort([donors["place"].to_numpy(), *_coordinates(donors).T]))
-    limits = queries["limit"].to_numpy()
-    distances, positions = kdtree.nearest(_coordinates(donors), _coordinates(queries), count, limits)
+    points, limits = _coordinates(queries), queries["limit"].to_numpy()
+    distances, positions = kdtree.nearest(_coordinates(donors), points, count, limits)
     is_found = distances < limits[:, None]
     finds = pa.StructArray.from_arrays(
         [pa.array(distances[is_found]), donors["donor"].take(positions[is_found]).combine_chunks()],

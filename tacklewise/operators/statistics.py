@@ -97,13 +97,15 @@ def correlations(rows: DataFrame, columns: Sequence[str], others: Sequence[str])
     )
     deviation = "IF(min(value) = max(value), 0D, stddev_samp(value))"
     on_diagonal = "max(IF(column_a = column_b, deviation_a, NULL)) OVER (PARTITION BY column_b)"
+    # The two orders of a pair are rounded differently, so both take the same one of the results.
+    of_either_order = "max(covariance) OVER (PARTITION BY sort_array(array(column_a, column_b)))"
     pairs = (
         _long_form(rows, everything, partners)
         .groupBy("position")
         .agg(F.expr(f"{deviation} AS deviation_a"), F.expr(f"array({covariances}) AS pairs"))
         .withColumn("column_a", _name_at("position", everything))
         .selectExpr("column_a", "deviation_a", "inline(pairs)")
-        .selectExpr("*", f"{on_diagonal} AS deviation_b")
+        .withColumns({"deviation_b": F.expr(on_diagonal), "covariance": F.expr(of_either_order)})
         .filter(F.col("column_a").isin(*columns))
     )
     spread = "deviation_a * deviation_b"
@@ -127,4 +129,4 @@ def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _name_at(position: str, columns: Sequence[str]) -> Column:
-    return F.expr(f"string(get(array({', '.join(map(repr, columns))}), {position}))")
+    return F.get(F.lit(list(columns)), position)

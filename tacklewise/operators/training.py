@@ -65,7 +65,8 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
             "*", "double(NULL) AS margin", "double(NULL) AS score", "int(NULL) AS prediction"
         )
     predicted = model.transform(rows)
-    source, cut = ("probability", 0.5) if "probability" in predicted.columns else ("rawPrediction", 0)
+    has_probability = "probability" in predicted.columns
+    source, cut = ("probability", 0.5) if has_probability else ("rawPrediction", 0)
     scores = {"margin": vector_to_array("rawPrediction")[1], "score": vector_to_array(source)[1]}
     return predicted.withColumns(scores).selectExpr(
         *columns, "margin", "score", f"int(score > {cut}D) AS prediction"

@@ -67,7 +67,8 @@ SELECT scorer, count(*) FILTER (is_positive) AS positives,
     count(*) FILTER (NOT is_positive) AS negatives,
     (sum(mid_rank) FILTER (is_positive) - positives * (positives + 1) / 2)
         / nullif(positives * negatives, 0) AS auc
-FROM (SELECT unnest(['pass', 'tackle']) AS scorer) LEFT JOIN ranked USING (scorer) GROUP BY scorer"""
+FROM (SELECT unnest(['pass', 'tackle']) AS scorer) LEFT JOIN ranked USING (scorer)
+GROUP BY scorer"""
 
 PASS_ROC_POINTS = f"""
 WITH {PASS_SCORES},

@@ -142,7 +142,7 @@ def drop_sparse_columns(
 def variance_threshold(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the modelling table without its constant features as ``varying``; return the variances."""
+    """Save the modelling table less its constant features as ``varying``; return the variances."""
     examples = checkpoint_evenly(read_examples(spark, source_dir).selectExpr(*FEATURES, LABEL))
     summaries = column_summaries(examples, examples.columns)
     kept = varying_columns(summaries, ALWAYS_KEPT)

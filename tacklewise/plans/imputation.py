@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tacklewise.functions.vectors import double_array
 from tacklewise.operators import statistics
@@ -92,10 +93,8 @@ def imputed_feature_export(
         lambda: output.write_csv(filled.selectExpr(*kept, LABEL), "imputed"),
         lambda: output.write_csv(_stage_counts(spark, dense, kept), "stage_counts"),
     )
-    names = f"CAST(array({', '.join(map(repr, kept))}) AS ARRAY<STRING>) AS feature_names"
-    return filled.withColumn("features", double_array(kept)).selectExpr(
-        *FRAME_KEY, LABEL, names, "features"
-    )
+    names = F.lit(kept).alias("feature_names")
+    return filled.select(*FRAME_KEY, LABEL, names, double_array(kept).alias("features"))
 
 
 def knn_imputed_components_export(
@@ -138,10 +137,11 @@ def fill_from_similar(frames: DataFrame, summaries: dict[str, Row]) -> DataFrame
         lambda: checkpoint(_borrow(distinct_plays, PLAY_KEY, summaries)),
         lambda: _borrow(distinct_frames, FRAME_KEY, summaries),
     )
-    joined = filled_frames.join(filled_plays.withColumnRenamed("filled_values", "in_play"), PLAY_KEY)
+    filled_plays = filled_plays.withColumnRenamed("filled_values", "filled_in_play")
+    joined = filled_frames.join(filled_plays, PLAY_KEY)
     row_count = max(summary.row_count for summary in summaries.values())
     return repeat_rows(joined, FRAME_KEY, REPEATS, row_count).selectExpr(
-        *FRAME_KEY, LABEL, *summaries, "filled_values + in_play AS filled_values"
+        *FRAME_KEY, LABEL, *summaries, "filled_values + filled_in_play AS filled_values"
     )
 
 

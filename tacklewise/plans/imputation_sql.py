@@ -7,7 +7,8 @@ def _filled(relation: str, ids: str, columns: list[str], fill: str) -> str:
     """A query that fills each column with the scalar query ``fill``, in which it is ``{0}``."""
     values = [f"coalesce({name}, ({fill.format(name)})) AS {name}" for name in columns]
     counts = [f"(t.{name} IS NULL AND ({fill.format(name)}) IS NOT NULL)::INT" for name in columns]
-    return f"SELECT {ids}, {', '.join(values)}, {' + '.join(counts)} AS filled_values FROM {relation} t"
+    selected = f"{ids}, {', '.join(values)}, {' + '.join(counts)} AS filled_values"
+    return f"SELECT {selected} FROM {relation} t"
 
 
 MOVEMENT = f"""

@@ -22,7 +22,7 @@ def frames_per_attempt(tracking: DataFrame, tackles: DataFrame, *by: str) -> Dat
 
 def board_entries(rows: DataFrame, measure: str, *kinds: str) -> DataFrame:
     """Enter each row's ``measure`` on the 'team' board, the 'player' board or both."""
-    entered = rows.selectExpr("*", f"explode(array({', '.join(map(repr, kinds))})) AS kind")
+    entered = rows.withColumn("kind", F.explode(F.lit(list(kinds))))
     return entered.selectExpr(
         f"concat(kind, IF({LABEL} = 1, '_made', '_missed')) AS board",
         "IF(kind = 'team', club, NULL) AS club",

@@ -94,49 +94,7 @@ def merge_sizes(sources: Sources) -> DataFrame:
     Nothing is merged for this. Each side is counted per key, the counts are joined one to one, and
     a key's rows in the real join are the product of its counts.
     """
-    tracking, games, plays, players, tackles = sources
-    frames, credits = run_together(
-        tracking.sparkSession,
-        lambda: weigh_by_partners(with_week(tracking), games, GAME_WEEK),
-        lambda: weigh_by_partners(tackles, players, ["player_id"]),
-    )
-    files = with_week(_per(tracking, ["game_id", "file_name"], frames="count(*)"))
-    game_level = _per(files, GAME_WEEK, frames="sum(frames)").join(
-        _per(games, GAME_WEEK, games="count(*)"), GAME_WEEK, "full"
-    )
-    player_level = _per(players, ["player_id"], players="count(*)").join(
-        _per(tackles, ["player_id"], credits="count(*)"), "player_id", "full"
-    )
-    attempt_level = _per(frames, ATTEMPT_KEY, frames=f"sum({REPEATS})").join(
-        _per(credits, ATTEMPT_KEY, credits=f"sum({REPEATS})"), ATTEMPT_KEY, "full"
-    )
-    charted = plays.withColumn("stands", play_stands())
-    play_level = _per(
-        attempt_level,
-        PLAY_KEY,
-        frames="sum(frames)",
-        **_match_counts("frames", "credits", "credited", "uncredited", "untracked"),
-    ).join(_per(charted, PLAY_KEY, plays="count(*)", standing="count_if(stands)"), PLAY_KEY, "full")
-
-    frames_in_play = "coalesce(credited, 0) + coalesce(uncredited, 0)"
-    parts = [
-        _per(game_level, [], **_match_counts("frames", "games", "in_game", "no_game", "idle_games")),
-        _per(
-            player_level,
-            [],
-            **_match_counts("players", "credits", "listed", "idle_players", "unlisted"),
-        ),
-        _per(
-            play_level,
-            [],
-            **_match_counts("frames", "plays", "in_play", "no_play", "idle_plays"),
-            credited="sum(credited * coalesce(plays, 1))",
-            uncredited="sum(uncredited * coalesce(plays, 1))",
-            untracked="sum(untracked)",
-            standing=f"sum(standing * greatest({frames_in_play}, 1))",
-        ),
-    ]
-    return _side_by_side(parts)
+    return _side_by_side([_game_sizes(sources), _player_sizes(sources), _play_sizes(sources)])
 
 
 # Each join's matched, left-only and right-only rows in terms of ``merge_sizes``. A row that stayed
@@ -192,7 +150,54 @@ def cleaning_stage_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_counts(merge_sizes(sources), examples, REPEATS)
 
 
+def _game_sizes(sources: Sources) -> DataFrame:
+    """Frames with and without a game in their week, and games without frames."""
+    files = with_week(_per(sources.tracking, ["game_id", "file_name"], frames="count(*)"))
+    frames = _per(files, GAME_WEEK, frames="sum(frames)")
+    games = _per(sources.games, GAME_WEEK, games="count(*)")
+    counts = _match_counts("frames", "games", "in_game", "no_game", "idle_games")
+    return _per(frames.join(games, GAME_WEEK, "full"), [], **counts)
+
+
+def _player_sizes(sources: Sources) -> DataFrame:
+    """Credits of listed and of unlisted players, and players without a credit."""
+    players = _per(sources.players, ["player_id"], players="count(*)")
+    credits = _per(sources.tackles, ["player_id"], credits="count(*)")
+    counts = _match_counts("players", "credits", "listed", "idle_players", "unlisted")
+    return _per(players.join(credits, "player_id", "full"), [], **counts)
+
+
+def _play_sizes(sources: Sources) -> DataFrame:
+    """How frames match plays and credits, and the merged rows of the plays that stood."""
+    tracking, tackles = run_together(
+        sources.tracking.sparkSession,
+        lambda: weigh_by_partners(with_week(sources.tracking), sources.games, GAME_WEEK),
+        lambda: weigh_by_partners(sources.tackles, sources.players, ["player_id"]),
+    )
+    frames = _per(tracking, ATTEMPT_KEY, frames=f"sum({REPEATS})")
+    credits = _per(tackles, ATTEMPT_KEY, credits=f"sum({REPEATS})")
+    per_play = _per(
+        frames.join(credits, ATTEMPT_KEY, "full"),
+        PLAY_KEY,
+        frames="sum(frames)",
+        **_match_counts("frames", "credits", "credited", "uncredited", "untracked"),
+    )
+    charted = sources.plays.withColumn("stands", play_stands())
+    plays = _per(charted, PLAY_KEY, plays="count(*)", standing="count_if(stands)")
+    rows_of_play = "greatest(coalesce(credited, 0) + coalesce(uncredited, 0), 1)"
+    return _per(
+        per_play.join(plays, PLAY_KEY, "full"),
+        [],
+        **_match_counts("frames", "plays", "in_play", "no_play", "idle_plays"),
+        credited="sum(credited * coalesce(plays, 1))",
+        uncredited="sum(uncredited * coalesce(plays, 1))",
+        untracked="sum(untracked)",
+        standing=f"sum(standing * {rows_of_play})",
+    )
+
+
 def _per(rows: DataFrame, keys: list[str], **figures: str) -> DataFrame:
+    """The named SQL aggregates for each value of ``keys``."""
     return rows.groupBy(*keys).agg(*[F.expr(f"{sql} AS {name}") for name, sql in figures.items()])
 
 

@@ -63,9 +63,8 @@ def missing_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         return (
             rows.withColumns(usable_values(rows.dtypes))
             .selectExpr("count(*) AS row_count", f"map({present}) AS present")
-            .selectExpr(
-                f"'{table}' AS table_name", "row_count", "explode(present) AS (column_name, present)"
-            )
+            .selectExpr("row_count", "explode(present) AS (column_name, present)")
+            .withColumn("table_name", F.lit(table))
         )
 
     return union_all(map_together(spark, profile, SOURCE_TABLES)).selectExpr(
@@ -86,8 +85,9 @@ def tracking_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def week_label_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare each tracking file's week with its games' week, to catch wrong names and late rows."""
+    """Compare the weeks of tracking files and their games, to catch wrong names and late rows."""
     tracking, games = read_tables(spark, source_dir, "tracking", "games")
+    game_weeks = games.selectExpr("game_id", "week AS game_week", "true AS is_known")
     status = """CASE
         WHEN is_known IS NULL THEN 'no_game'
         WHEN file_week = game_week THEN 'match'
@@ -98,7 +98,7 @@ def week_label_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         tracking.groupBy("game_id", "file_name")
         .agg(F.expr("count(*) AS row_count"))
         .withColumn("file_week", file_week())
-        .join(games.selectExpr("game_id", "week AS game_week", "true AS is_known"), "game_id", "left")
+        .join(game_weeks, "game_id", "left")
         .selectExpr(
             "game_id", "file_name", "file_week", "game_week", "row_count", f"{status} AS status"
         )

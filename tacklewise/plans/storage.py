@@ -60,7 +60,7 @@ def load_week(
 def incremental_week_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fill the table ``examples`` week by week, then reload the first week as a correction would."""
+    """Fill the table ``examples`` week by week, then reload the first as a correction would."""
     table = WeeklyExamples(spark, source_dir, output_dir)
     weeks = table.delivered_weeks() or [None]
     for week in [*weeks, weeks[0]]:

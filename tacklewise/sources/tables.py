@@ -35,7 +35,9 @@ def read_tables(spark: SparkSession, source_dir: str, *tables: str) -> list[Data
 def read_for_reuse(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """A table for several scans. CSV files are parsed only once, into the shared folder."""
     rows = read_table(spark, source_dir, table)
-    return rows if _is_parquet(spark, source_dir, table) else Output(spark).save_parquet(rows, table)
+    if _is_parquet(spark, source_dir, table):
+        return rows
+    return Output(spark).save_parquet(rows, table)
 
 
 def register_views(spark: SparkSession, source_dir: str) -> None:

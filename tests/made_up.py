@@ -202,7 +202,7 @@ def as_delivered(tables: dict) -> dict:
 
 
 def damaged_deliveries(tables: dict, seed: int = 2) -> list[dict]:
-    """``csv_lines`` rows of the tables, with some lines damaged on purpose and some delivered twice."""
+    """``csv_lines`` rows of the tables, some damaged on purpose and some delivered twice."""
     draw = random.Random(seed)
     rows = []
     for name, (header, *records) in csv_files(tables).items():

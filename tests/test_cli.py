@@ -23,8 +23,9 @@ def test_a_result_is_shown_or_saved(spark, odd_dir, tmp_path, capsys):
 
 
 def test_single_weeks_are_loaded(spark, odd_dir, tmp_path):
+    folders = [f"--source-dir={odd_dir}", f"--output-dir={tmp_path}"]
     for week in ("4", "none"):
-        cli.main(["load_week", f"--source-dir={odd_dir}", f"--output-dir={tmp_path}", "--week", week])
+        cli.main(["load_week", *folders, "--week", week])
     weeks = examples_of(odd_dir).week
     stored = spark.read.parquet(str(tmp_path / "examples"))
     assert stored.count() == ((weeks == 4) | weeks.isna()).sum()

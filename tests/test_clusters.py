@@ -61,7 +61,7 @@ def test_silhouette_of_many_groups_agrees_with_mllib(spark):
     rows = spark.range(300).selectExpr(
         "sin(id) + id % 4 AS a", "cos(3 * id) AS b", "int(IF(id = 0, 9, id % 4)) AS prediction"
     )
-    [(mean,)] = with_silhouette(rows, ["a", "b"], "prediction").groupBy().avg("silhouette").collect()
+    [mean] = with_silhouette(rows, ["a", "b"], "prediction").agg(F.avg("silhouette")).first()
     vectors = array_to_vector(F.array("a", "b"))
     expected = ClusteringEvaluator().evaluate(rows.withColumn("features", vectors))
     assert mean == pytest.approx(expected)

@@ -34,7 +34,8 @@ def test_seven_models_are_ranked_on_the_saved_test_set(spark, large_dir, tmp_pat
 def test_a_failed_model_comes_last_and_stops_no_other(spark, odd_dir, tmp_path):
     balancing.leak_free_training_sets(spark, odd_dir, str(tmp_path))
     models = {"broken": broken_classifier, "tree": classifiers.decision_tree}
-    tree, broken = comparison.compare_saved_sets(spark, str(tmp_path), models).sort("place").collect()
+    report = comparison.compare_saved_sets(spark, str(tmp_path), models)
+    tree, broken = report.orderBy("place").collect()
     assert tree.model == "tree" and tree.error is None and tree.accuracy > 0.5
     assert broken.error and broken.place == 2 and set(broken[2:7]) == {None}
 

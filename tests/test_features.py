@@ -30,6 +30,11 @@ def test_components_are_the_eigenvectors_of_the_covariance(spark, request, folde
     np.testing.assert_allclose(figures.explained_share, variances[:10] / variances.sum(), rtol=1e-8)
 
 
+def test_covariances_are_exactly_symmetric(spark, odd_dir):
+    pairs = {row[:2]: row[2:] for row in features.feature_covariance(spark, odd_dir).collect()}
+    assert all(figures == pairs[pair[::-1]] for pair, figures in pairs.items())
+
+
 def test_axes_come_from_the_training_plays_alone(spark, odd_dir):
     examples = examples_of(odd_dir)
     points, is_test = examples[FEATURES].to_numpy(float), examples.play_id % 5 == 0
@@ -63,7 +68,8 @@ def test_equal_examples_have_orthonormal_components_without_variance(spark, sour
     assert (rows.variance == 0).all() and rows.explained_share.isna().all()
     axes = rows.pivot(index="feature", columns="component", values="loading").to_numpy()
     np.testing.assert_allclose(axes.T @ axes, np.eye(10), atol=1e-9)
-    assert not np.stack(in_key_order(features.scaled_pca_projection(spark, source_dir)).components).any()
+    scaled = in_key_order(features.scaled_pca_projection(spark, source_dir))
+    assert not np.stack(scaled.components).any()
 
 
 def test_there_are_no_more_components_than_features(spark):

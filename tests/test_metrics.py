@@ -61,7 +61,8 @@ def predicted(spark):
 
 def test_the_exact_area_agrees_with_mllib_across_many_ranges(predicted, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    expected = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(predicted)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    expected = evaluator.evaluate(predicted)
     both = predicted.selectExpr("label", "stack(2, 'up', score, 'down', -score) AS (way, score)")
     areas = roc.roc_area(roc.roc_steps(both, "label", ["way"]), ["way"]).select("way", "auc")
     assert dict(areas.collect()) == pytest.approx({"up": expected, "down": 1 - expected})

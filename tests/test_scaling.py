@@ -14,6 +14,7 @@ from tacklewise.plans import (
     baselines,
     cleaning,
     features,
+    imputation,
     leaderboards,
     merging,
     quality,
@@ -45,12 +46,13 @@ def plan_of(capsys):
 
 @pytest.fixture(scope="module")
 def hot_dir(tmp_path_factory, odd_tables):
-    """One attempt holds most of the frames."""
+    """One attempt holds most of the frames, and one game situation most of the plays."""
     frames = [made_up.frame(50, 1, 3, number, dis=number / 30_000) for number in range(30_000)]
+    alike = [made_up.play(51, number, pass_length="NA") for number in range(10_000)]
     tables = {
         **odd_tables,
         "tracking": odd_tables["tracking"] + frames,
-        "plays": [*odd_tables["plays"], made_up.play(50, 1)],
+        "plays": [*odd_tables["plays"], made_up.play(50, 1), *alike],
         "tackles": [*odd_tables["tackles"], made_up.credit(50, 1, 3)],
     }
     return made_up.write_sources(tmp_path_factory.mktemp("hot"), tables, parts=8)
@@ -76,7 +78,7 @@ def test_results_are_the_same_without_broadcasts(spark, odd_dir, configure, job)
 
 
 @pytest.mark.parametrize(
-    "job, frame_joins",
+    "job, hot_joins",
     [
         (features.feature_vectors_json, 2),
         (balancing.class_balance, 2),
@@ -84,13 +86,14 @@ def test_results_are_the_same_without_broadcasts(spark, odd_dir, configure, job)
         (cleaning.labelled_frames, 2),
         (cleaning.player_body_measures, 1),
         (merging.merged_frames, 4),
+        (imputation.impute_knn, 1),
     ],
 )
-def test_every_join_of_frames_splits_a_hot_key(spark, hot_dir, configure, plan_of, job, frame_joins):
+def test_every_join_with_a_hot_key_splits_it(spark, hot_dir, configure, plan_of, job, hot_joins):
     configure(NOTHING_IS_SMALL)
     rows = job(spark, hot_dir)
     rows.toArrow()
-    assert plan_of(rows).count("skew=true") == frame_joins
+    assert plan_of(rows).count("skew=true") == hot_joins
 
 
 def test_examples_read_only_what_they_need(spark, odd_dir, plan_of):
@@ -103,7 +106,8 @@ def test_examples_read_only_what_they_need(spark, odd_dir, plan_of):
 
 
 def test_leaders_are_picked_before_the_shuffle(spark, odd_dir, plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(leaderboards.tackle_leaderboards(spark, odd_dir)))
+    boards = leaderboards.tackle_leaderboards(spark, odd_dir)
+    assert re.search("WindowGroupLimit.*Partial", plan_of(boards))
     assert "TakeOrderedAndProject" in plan_of(quality.tracking_preview(spark, odd_dir))
 
 

@@ -20,7 +20,7 @@ def test_jobs_accept_csv_sources(spark, csv_dir, delivered_dir, job):
 
 
 def test_headers_line_ends_and_quoting_may_vary(spark, tmp_path):
-    lines = ['﻿"Game","Play","Player",t,a,f,m', "1,2,3,1,0,NA,", '"4","5","6",0,0,0,"1"']
+    lines = ['\ufeff"Game","Play","Player",t,a,f,m', "1,2,3,1,0,NA,", '"4","5","6",0,0,0,"1"']
     (tmp_path / "tackles.csv").write_bytes("\r\n".join(lines).encode())
     rows = read_table(spark, str(tmp_path), "tackles").collect()
     assert sorted(rows) == [(1, 2, 3, 1, 0, None, None), (4, 5, 6, 0, 0, 0, 1)]
@@ -78,6 +78,7 @@ def test_any_text_is_unquoted_to_what_was_written(spark, sources):
         {"file_name": "a/plays.csv", "line_no": no, "line_text": made_up.csv_line("plays", play)}
         for no, play in enumerate(plays)
     ]
-    rows = deliveries.plays_file_ingest(spark, sources(csv_lines=lines)).orderBy("line_no").collect()
+    stored = deliveries.plays_file_ingest(spark, sources(csv_lines=lines))
+    rows = stored.orderBy("line_no").collect()
     expected = [None if text in ("", "NA") else text for text in texts]
     assert [row.play_description for row in rows] == [row.foul_name_2 for row in rows] == expected

@@ -7,7 +7,13 @@ from tacklewise.operators.components import component_names
 from tacklewise.plans import leaderboards_sql, study
 from tacklewise.plans.examples import FEATURES, NoExamplesError
 from tacklewise.sources.output import Output
-from tests.expected import assert_same_rows, broken_classifier, examples_of, read_csv_folder, run_sql
+from tests.expected import (
+    assert_same_rows,
+    broken_classifier,
+    examples_of,
+    read_csv_folder,
+    run_sql,
+)
 
 
 def test_the_study_saves_its_sets_and_reports_four_models(spark, large_dir, tmp_path):
