@@ -46,6 +46,25 @@ def varying_columns(
     ]
 
 
+def key_health(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: ``row_count``, the exact ``distinct_keys``, and ``null_key_rows``.
+
+    The key must end in an integer. Each 64 neighbouring values of it are shuffled as the bits of
+    one number, so a run of frames costs one row instead of one row each.
+    """
+    *leading, last = key
+    bit = f"shiftleft(1L, int(coalesce({last}, 0) & 63))"
+    runs = rows.groupBy(*leading, F.shiftright(last, 6).alias(last)).agg(
+        F.expr("count(*) AS row_count"), F.expr(f"bit_or({bit}) AS bits")
+    )
+    has_null = " OR ".join(f"{column} IS NULL" for column in key)
+    return runs.selectExpr(
+        "sum(row_count) AS row_count",
+        "sum(bit_count(bits)) AS distinct_keys",
+        f"sum(row_count) FILTER (WHERE {has_null}) AS null_key_rows",
+    ).fillna(0)
+
+
 def means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The mean of each column that has a value."""
     [figures] = rows.selectExpr(*[f"avg({column}) AS {column}" for column in columns]).collect()

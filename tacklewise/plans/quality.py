@@ -10,6 +10,7 @@ from tacklewise.functions.parsing import finite, number
 from tacklewise.operators.joins import flag_partner, prefilter, union_all
 from tacklewise.operators.ranking import top_places
 from tacklewise.operators.repeats import REPEATS, count_repeats
+from tacklewise.operators.statistics import key_health
 from tacklewise.session import map_together
 from tacklewise.sources.schemas import ATTEMPT_KEY, FRAME_KEY, KEYS, NUMBER_TEXT
 from tacklewise.sources.tables import SOURCE_TABLES, read_table, read_tables
@@ -36,19 +37,14 @@ def source_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size, width and key health of each source. Surplus rows are those that multiply a join."""
 
     def profile(table: str) -> DataFrame:
-        rows, key = read_table(spark, source_dir, table, as_stored=True), KEYS[table]
-        has_null = " OR ".join(f"{column} IS NULL" for column in key)
-        return (
-            rows.groupBy(*key)
-            .agg(F.expr("count(*) AS copies"))
-            .selectExpr(
-                f"'{table}' AS table_name",
-                "coalesce(sum(copies), 0) AS row_count",
-                f"{len(rows.columns)} AS column_count",
-                "count(*) AS distinct_keys",
-                "coalesce(sum(copies - 1), 0) AS surplus_rows",
-                f"coalesce(sum(copies) FILTER (WHERE {has_null}), 0) AS null_key_rows",
-            )
+        rows = read_table(spark, source_dir, table, as_stored=True)
+        return key_health(rows, KEYS[table]).selectExpr(
+            f"'{table}' AS table_name",
+            "row_count",
+            f"{len(rows.columns)} AS column_count",
+            "distinct_keys",
+            "row_count - distinct_keys AS surplus_rows",
+            "null_key_rows",
         )
 
     return union_all(map_together(spark, profile, SOURCE_TABLES))

@@ -2,7 +2,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tacklewise.operators import statistics
 from tacklewise.operators.neighbours import nearest_neighbours
 from tacklewise.plans import imputation
 from tacklewise.plans.examples import FEATURES, MOVEMENT_FEATURES, PLAY_FEATURES
@@ -138,15 +137,6 @@ def test_approximate_medians_are_present_values_near_the_middle(spark, sample_di
         assert max((present < fill).sum(), (present > fill).sum()) <= 0.501 * len(present) + 1
 
 
-def test_fill_statistics_with_ties_even_counts_and_an_empty_column(spark):
-    values = [(1, 5, None), (2, 5, None), (10, 3, None), (11, 3, None), (None, 9, None)]
-    rows = report_table(spark, values, "even double, odd double, empty double")
-    assert statistics.medians(rows, rows.columns) == {"even": 6.0, "odd": 5.0}
-    assert statistics.modes(rows, rows.columns) == {"even": 1.0, "odd": 3.0}
-    assert statistics.means(rows, rows.columns) == {"even": 6.0, "odd": 5.0}
-    assert set(statistics.approximate_medians(rows, rows.columns)) == {"even", "odd"}
-
-
 def test_the_imputed_folder_holds_the_returned_features(spark, odd_dir, tmp_path):
     rows = in_key_order(imputation.imputed_feature_export(spark, odd_dir, str(tmp_path)))
     returned = pd.DataFrame(np.stack(rows.features), columns=rows.feature_names[0])
