@@ -63,6 +63,8 @@ OPTIONS = {
     "sets_dir": {"help": "folder that holds the saved sets 'train' and 'test'"},
     "week": {"type": week_number, "help": "a week's number, or 'none' for files without one"},
     "files_per_batch": {"type": int, "help": "the most files to take into one micro-batch"},
+    "places": {"type": int, "help": "how many leaders to name on each board"},
+    "named_clubs_only": {"action": "store_true", "help": "do not rank the rows without a club"},
 }
 
 
@@ -84,8 +86,10 @@ def parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         about = inspect.getdoc(job).replace("``", "'")
         summary = about.splitlines()[0].replace("%", "%%")
-        command = choices.add_parser(name, help=summary, description=about)
-        command.set_defaults(job=job)
+        command = choices.add_parser(
+            name, help=summary, description=about, argument_default=argparse.SUPPRESS
+        )
+        command.set_defaults(job=job, result_dir=None)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in OPTIONS:
                 # Without an output folder, the datasets would be lost among the checkpoints.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacklewise.operators.ranking import running_totals
+from tacklewise.operators.statistics import approximate_quantiles
 
 
 def roc_steps(
@@ -78,8 +79,8 @@ def binned_roc_curve(scored: DataFrame, label: str, points: int = 1000) -> DataF
     by_class = scored.selectExpr(*[f"IF({label} = {c}, score, NULL) AS class_{c}" for c in (0, 1)])
     steps = points // 2
     shares = [step / steps for step in range(1, steps)]
-    quantiles = by_class.approxQuantile(by_class.columns, shares, 0.1 / steps)
-    splits = sorted({-math.inf, 0.0, *quantiles[0], *quantiles[1], math.inf})
+    quantiles = approximate_quantiles(by_class, by_class.columns, shares)
+    splits = sorted({-math.inf, 0.0, math.inf}.union(*quantiles.values()))
     bins = (
         Bucketizer(splits=splits, inputCol="score", outputCol="bin")
         .transform(scored)

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from tacklewise.functions.vectors import double_array
 from tacklewise.operators.ranking import running_totals
 
+# A sketch of this size misses a rank by over 0.04% of the rows once in a hundred times, and by
+# 0.1% practically never.
+SKETCH_SIZE = 8192
+SKETCH_MERGERS = 512
+
 
 def summarise(rows: DataFrame, columns: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
     """Per group and ``column_name``: ``row_count``, ``present``, ``mean`` and sample ``variance``.
@@ -94,12 +99,31 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return {columns[position]: median for position, median in found}
 
 
-def approximate_medians(
-    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0005
-) -> dict[str, float]:
-    """For each column that has values, one whose rank is within ``rank_error`` of the middle."""
-    found = rows.approxQuantile(list(columns), [0.5], rank_error)
-    return {column: values[0] for column, values in zip(columns, found) if values}
+def approximate_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float]
+) -> dict[str, list[float]]:
+    """For each column that has values, those that lie about ``shares`` of the way through them.
+
+    Every task fills one randomised KLL sketch per column. These are merged in two steps, so that
+    no task receives them all.
+    """
+    sketches = rows.groupBy(F.spark_partition_id() % SKETCH_MERGERS).agg(
+        *[F.kll_sketch_agg_double(column, SKETCH_SIZE).alias(column) for column in columns]
+    )
+
+    def quantiles(column: str) -> Column:
+        merged = F.kll_merge_agg_double(column, SKETCH_SIZE)
+        ranks = double_array([repr(share) for share in shares])
+        has_values = F.kll_sketch_get_n_double(merged) > 0
+        return F.when(has_values, F.kll_sketch_get_quantile_double(merged, ranks)).alias(column)
+
+    [found] = sketches.agg(*map(quantiles, columns)).collect()
+    return {column: values for column, values in found.asDict().items() if values}
+
+
+def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """For each column that has values, one whose rank is within 0.1% of the middle."""
+    return {name: value for name, [value] in approximate_quantiles(rows, columns, [0.5]).items()}
 
 
 def correlations(rows: DataFrame, columns: Sequence[str], others: Sequence[str]) -> DataFrame:

@@ -124,6 +124,7 @@ def model_roc_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = _scores_by_model(dict(zip(EXPLAINABLE_CLASSIFIERS, models)), test)
     steps = roc.roc_steps(scored, LABEL, ["model"], REPEATS)
     areas = roc.roc_area(steps, ["model"]).filter("auc IS NOT NULL")
+    # There is one area per model, however many points its curve has.
     curves = roc.roc_curve(steps, ["model"]).join(areas.hint("broadcast"), "model")
     return curves.selectExpr("model", "point_no", "threshold", "tpr", "fpr", "auc")
 

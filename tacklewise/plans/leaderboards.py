@@ -50,19 +50,33 @@ def rank_boards(
 
 
 def frame_leaderboards(
-    tracking: DataFrame, tackles: DataFrame, players: DataFrame, places: int = PLACES
+    tracking: DataFrame,
+    tackles: DataFrame,
+    players: DataFrame,
+    places: int = PLACES,
+    named_clubs_only: bool = False,
 ) -> DataFrame:
-    """The four boards, counted in frames. An attempt without tracking counts once, for no club."""
+    """The four boards, counted in frames.
+
+    An attempt without tracking counts once, for no club. Unless ``named_clubs_only`` is set, the
+    rows without a club compete as a club of their own.
+    """
     tackles = tackles.dropna(subset=ATTEMPT_KEY)
     frames = frames_per_attempt(tracking, tackles, "club")
     tallied = counted_attempts(tackles).join(frames, ATTEMPT_KEY, "left")
     entries = board_entries(tallied, f"{REPEATS} * coalesce(frames, 1) AS frames", "team", "player")
-    return rank_boards(board_totals(entries, "frames"), players, "frames", places)
+    totals = board_totals(entries, "frames")
+    if named_clubs_only:
+        totals = totals.dropna("all", subset=["club", "player_id"])
+    return rank_boards(totals, players, "frames", places)
 
 
-def tackle_leaderboards(spark: SparkSession, source_dir: str) -> DataFrame:
+def tackle_leaderboards(
+    spark: SparkSession, source_dir: str, places: int = PLACES, named_clubs_only: bool = False
+) -> DataFrame:
     """The top three clubs and players by made and by missed tackles, counted in frames."""
-    return frame_leaderboards(*read_tables(spark, source_dir, "tracking", "tackles", "players"))
+    tables = read_tables(spark, source_dir, "tracking", "tackles", "players")
+    return frame_leaderboards(*tables, places, named_clubs_only)
 
 
 def leaderboards_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:

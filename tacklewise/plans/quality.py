@@ -73,11 +73,18 @@ def missing_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tracking_preview(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The first twenty tracking rows in key order, found without sorting the table."""
+    """The first twenty tracking rows in key order, found without sorting the table.
+
+    A scan of ``game_id`` alone tells how far these rows reach. The other columns are then read
+    only from the parts of the table that hold those games.
+    """
     columns = [*FRAME_KEY, "club", "play_direction", "dis", "o", "dir", "file_name"]
     tracking = read_table(spark, source_dir, "tracking").selectExpr(*columns)
+    first_games = tracking.select("game_id").orderBy("game_id").limit(PREVIEW_ROWS)
+    [last_game] = first_games.agg(F.max("game_id")).first()
     order = [F.asc_nulls_last(column) for column in FRAME_KEY]
-    return top_places(tracking, order, PREVIEW_ROWS).selectExpr("place", *columns)
+    first_rows = top_places(tracking.filter(F.col("game_id") <= last_game), order, PREVIEW_ROWS)
+    return first_rows.selectExpr("place", *columns)
 
 
 def week_label_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ def test_a_result_is_shown_or_saved(spark, odd_dir, tmp_path, capsys):
     arguments = ["tackle_leaderboards", "--source-dir", odd_dir]
     assert cli.main(arguments) == 0
     assert capsys.readouterr().out.count("team_made") == 3
-    assert cli.main([*arguments, "--result-dir", str(tmp_path / "boards")]) == 0
-    assert len(pd.read_parquet(tmp_path / "boards")) == 12
+    assert cli.main([*arguments, "--places=2", "--result-dir", str(tmp_path / "boards")]) == 0
+    assert len(pd.read_parquet(tmp_path / "boards")) == 8
 
 
 def test_single_weeks_are_loaded(spark, odd_dir, tmp_path):

@@ -23,6 +23,12 @@ def test_fill_statistics_with_ties_even_counts_and_an_empty_column(spark):
     assert set(statistics.approximate_medians(rows, rows.columns)) == {"even", "odd"}
 
 
+def test_sketches_of_many_tasks_keep_their_accuracy(spark):
+    rows = spark.range(4_000_000, numPartitions=40).selectExpr("double(id) AS value")
+    found = statistics.approximate_quantiles(rows, ["value"], [0.1, 0.5, 0.9])
+    assert found["value"] == pytest.approx([400_000, 2_000_000, 3_600_000], abs=4000)
+
+
 def test_variances_are_exact_for_constants_and_accurate_far_from_zero(spark):
     rows = spark.range(999, numPartitions=7).selectExpr("0.1D AS constant", "1e9D + id % 3 AS far")
     summaries = statistics.column_summaries(rows, rows.columns)
