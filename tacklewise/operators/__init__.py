@@ -1 +1,4 @@
-"""Table transformations that know nothing about football and can be used on any DataFrame."""
+"""Table transformations that know nothing about football and can be used on any DataFrame.
+
+Column names are written into SQL expressions, so they must be plain identifiers.
+"""

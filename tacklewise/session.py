@@ -20,9 +20,9 @@ def session_builder() -> SparkSession.Builder:
     return (
         SparkSession.builder.appName("tacklewise")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.sql.maxConcurrentOutputFileWriters", "4")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
