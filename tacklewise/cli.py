@@ -107,7 +107,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, result_dir = options.pop("job"), options.pop("result_dir")
     try:
         result = job(session_builder().getOrCreate(), **options)
-    except (NoExamplesError, FileNotFoundError) as error:
+    except (NoExamplesError, FileNotFoundError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
     if result_dir:

@@ -57,12 +57,8 @@ def without_partner(rows: DataFrame, partners: DataFrame, keys: list[str]) -> Da
     return rows.join(count_repeats(partners.selectExpr(*keys)), keys, "left_anti")
 
 
-def weigh_by_partners(rows: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``source_rows``: the number of rows that each would become in a left join.
-
-    Where the partners' keys are unique that is always 1, and ``rows`` is not joined at all.
-    """
+def times_partners(rows: DataFrame, count: str, partners: DataFrame, keys: list[str]) -> DataFrame:
+    """Multiply the column ``count`` as a left join with ``partners`` would multiply the rows."""
     repeated = count_repeats(partners.selectExpr(*keys)).filter(f"{REPEATS} > 1")
-    if repeated.isEmpty():
-        return rows.selectExpr("*", f"1L AS {REPEATS}")
-    return rows.join(repeated, keys, "left").fillna(1, [REPEATS])
+    multiplied = F.expr(f"{count} * coalesce({REPEATS}, 1)")
+    return rows.join(repeated, keys, "left").withColumn(count, multiplied).drop(REPEATS)

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacklewise.functions.football import play_stands, tackle_class
-from tacklewise.operators.joins import union_all, weigh_by_partners, without_partner
+from tacklewise.operators.joins import prefilter, times_partners, union_all, without_partner
 from tacklewise.operators.repeats import REPEATS
 from tacklewise.plans.examples import LABEL, STORED_COLUMNS, weighted_examples, with_week
-from tacklewise.session import run_together
 from tacklewise.sources.schemas import ATTEMPT_KEY, FIELDS, PLAY_KEY
 from tacklewise.sources.tables import read_for_reuse
 
@@ -94,7 +93,15 @@ def merge_sizes(sources: Sources) -> DataFrame:
     Nothing is merged for this. Each side is counted per key, the counts are joined one to one, and
     a key's rows in the real join are the product of its counts.
     """
-    return _side_by_side([_game_sizes(sources), _player_sizes(sources), _play_sizes(sources)])
+    frames = _count_frames(sources.tracking, PLAY_KEY)
+    charted = sources.plays.withColumn("stands", play_stands())
+    plays = _per(charted, PLAY_KEY, plays="count(*)", standing="count_if(stands)")
+    return _side_by_side(
+        _game_sizes(sources, frames),
+        _play_sizes(sources, frames, plays),
+        _player_sizes(sources),
+        _credit_sizes(sources, plays),
+    )
 
 
 # Each join's matched, left-only and right-only rows in terms of ``merge_sizes``. A row that stayed
@@ -103,26 +110,30 @@ JOIN_SIZES = {
     "tracking_games": ("in_game", "no_game", "idle_games"),
     "with_plays": ("in_play", "no_play + idle_games", "idle_plays"),
     "players_tackles": ("listed", "idle_players", "unlisted"),
-    "wide": ("credited", "uncredited + idle_games + idle_plays", "untracked + idle_players"),
+    "wide": (
+        "credited",
+        "in_play + no_play - with_credit + idle_games + idle_plays",
+        "untracked + idle_players",
+    ),
 }
 
 
 def stage_counts(sizes: DataFrame, examples: DataFrame, weight: str = "1L") -> DataFrame:
     """Rows and columns after each cleaning stage, from ``merge_sizes`` and the final examples."""
-    merged = " + ".join(JOIN_SIZES["wide"])
+    merged, standing = " + ".join(JOIN_SIZES["wide"]), "standing + standing_again"
     narrowed_width = len(STORED_COLUMNS) + len(CONTEXT_COLUMNS)
     stages = [
         ("merged", merged, len(MERGED_COLUMNS)),
         ("narrowed", merged, narrowed_width),
-        ("no_penalty", "standing", narrowed_width),
-        ("recoded", "standing", len(STORED_COLUMNS)),
+        ("no_penalty", standing, narrowed_width),
+        ("recoded", standing, len(STORED_COLUMNS)),
         ("complete", "complete", len(STORED_COLUMNS)),
     ]
     rows = ", ".join(
         f"{stage_no}, '{stage}', {row_count}, {width}"
         for stage_no, (stage, row_count, width) in enumerate(stages, start=1)
     )
-    return _side_by_side([sizes, _per(examples, [], complete=f"sum({weight})")]).selectExpr(
+    return _side_by_side(sizes, _per(examples, [], complete=f"sum({weight})")).selectExpr(
         f"stack({len(stages)}, {rows}) AS (stage_no, stage, row_count, column_count)"
     )
 
@@ -150,15 +161,26 @@ def cleaning_stage_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_counts(merge_sizes(sources), examples, REPEATS)
 
 
-def _game_sizes(sources: Sources) -> DataFrame:
+def _count_frames(tracking: DataFrame, keys: list[str]) -> DataFrame:
+    return with_week(_per(tracking, [*keys, "file_name"], frames="count(*)"))
+
+
+def _game_sizes(sources: Sources, frames: DataFrame) -> DataFrame:
     """Frames with and without a game in their week, and games without frames."""
-    files = with_week(_per(sources.tracking, ["game_id", "file_name"], frames="count(*)"))
-    frames = _per(files, GAME_WEEK, frames="sum(frames)")
+    frames = _per(frames, GAME_WEEK, frames="sum(frames)")
     games = _per(sources.games, GAME_WEEK, games="count(*)")
     counts = _match_counts("frames", "games", "in_game", "no_game", "idle_games")
     return _per(frames.join(games, GAME_WEEK, "full"), [], **counts)
 
 
+def _play_sizes(sources: Sources, frames: DataFrame, plays: DataFrame) -> DataFrame:
+    """Frames with and without a play, plays without frames, and the rows of plays that stood."""
+    frames = times_partners(frames, "frames", sources.games, GAME_WEEK)
+    paired = _per(frames, PLAY_KEY, frames="sum(frames)").join(plays, PLAY_KEY, "full")
+    counts = _match_counts("frames", "plays", "in_play", "no_play", "idle_plays")
+    return _per(paired, [], **counts, standing="sum(standing * coalesce(frames, 1))")
+
+
 def _player_sizes(sources: Sources) -> DataFrame:
     """Credits of listed and of unlisted players, and players without a credit."""
     players = _per(sources.players, ["player_id"], players="count(*)")
@@ -167,32 +189,20 @@ def _player_sizes(sources: Sources) -> DataFrame:
     return _per(players.join(credits, "player_id", "full"), [], **counts)
 
 
-def _play_sizes(sources: Sources) -> DataFrame:
-    """How frames match plays and credits, and the merged rows of the plays that stood."""
-    tracking, tackles = run_together(
-        sources.tracking.sparkSession,
-        lambda: weigh_by_partners(with_week(sources.tracking), sources.games, GAME_WEEK),
-        lambda: weigh_by_partners(sources.tackles, sources.players, ["player_id"]),
-    )
-    frames = _per(tracking, ATTEMPT_KEY, frames=f"sum({REPEATS})")
-    credits = _per(tackles, ATTEMPT_KEY, credits=f"sum({REPEATS})")
-    per_play = _per(
-        frames.join(credits, ATTEMPT_KEY, "full"),
-        PLAY_KEY,
-        frames="sum(frames)",
-        **_match_counts("frames", "credits", "credited", "uncredited", "untracked"),
-    )
-    charted = sources.plays.withColumn("stands", play_stands())
-    plays = _per(charted, PLAY_KEY, plays="count(*)", standing="count_if(stands)")
-    rows_of_play = "greatest(coalesce(credited, 0) + coalesce(uncredited, 0), 1)"
+def _credit_sizes(sources: Sources, plays: DataFrame) -> DataFrame:
+    """How frames and credits match, and the rows that repeated credits add to plays that stood."""
+    tracking = prefilter(sources.tracking, sources.tackles, ATTEMPT_KEY, "player_id")
+    credits = _per(sources.tackles, ATTEMPT_KEY, credits="count(*)")
+    paired = credits.join(_count_frames(tracking, ATTEMPT_KEY), ATTEMPT_KEY, "left")
+    paired = times_partners(paired, "frames", sources.games, GAME_WEEK)
+    paired = times_partners(paired, "credits", sources.players, ["player_id"])
     return _per(
-        per_play.join(plays, PLAY_KEY, "full"),
+        paired.join(plays, PLAY_KEY, "left"),
         [],
-        **_match_counts("frames", "plays", "in_play", "no_play", "idle_plays"),
-        credited="sum(credited * coalesce(plays, 1))",
-        uncredited="sum(uncredited * coalesce(plays, 1))",
-        untracked="sum(untracked)",
-        standing=f"sum(standing * {rows_of_play})",
+        credited="sum(frames * coalesce(plays, 1) * credits)",
+        with_credit="sum(frames * coalesce(plays, 1))",
+        untracked="sum(credits) FILTER (WHERE frames IS NULL)",
+        standing_again="sum(frames * standing * (credits - 1))",
     )
 
 
@@ -210,7 +220,7 @@ def _match_counts(left: str, right: str, both: str, left_only: str, right_only:
     }
 
 
-def _side_by_side(single_rows: list[DataFrame]) -> DataFrame:
+def _side_by_side(*single_rows: DataFrame) -> DataFrame:
     """One-row tables of counts as one row, with 0 for a count over nothing."""
     stacked = union_all(single_rows)
     return stacked.selectExpr(*[f"coalesce(sum({c}), 0) AS {c}" for c in stacked.columns])

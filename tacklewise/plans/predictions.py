@@ -89,7 +89,7 @@ def naive_bayes_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 def save_logistic_model(train: CountedRows, output: Output) -> None:
     """Fit components and logistic regression, and save them together as ``model``."""
     model = train_model(classifiers.logistic_regression(), train)
-    model.write().overwrite().save(output.path("model"))
+    model.write().overwrite().save(output.claim("model"))
 
 
 def load_model(output: Output) -> PipelineModel:

@@ -56,9 +56,14 @@ def checkpoint_evenly(rows: DataFrame) -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return location.getFileSystem(settings).exists(location)
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -85,3 +90,8 @@ def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

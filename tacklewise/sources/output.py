@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tacklewise.session import shared_folder
+from tacklewise.session import make_folder, path_exists, shared_folder
 
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -26,7 +26,7 @@ CSV_ROWS_PER_FILE = 1_000_000
 class Output:
     """The folder that a job saves into.
 
-    Saving a dataset replaces the subfolder of that name and leaves the rest of the location alone.
+    Saving a dataset replaces its earlier version and leaves the rest of the location alone.
     Without a location, a fresh folder is taken under ``spark.checkpoint.dir``.
     """
 
@@ -37,9 +37,18 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path to write ``name`` to. A folder that was not made this way is never replaced."""
+        dataset = name.split("/")[0]
+        folder, marker = self.path(dataset), self.path(f"_datasets/{dataset}")
+        if path_exists(self.spark, folder) and not path_exists(self.spark, marker):
+            raise FileExistsError(f"{folder} is not a saved dataset. Choose another output folder.")
+        make_folder(self.spark, marker)
+        return self.path(name)
+
     def write_csv(self, rows: DataFrame, name: str) -> None:
         writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
-        writer.csv(self.path(name), mode="overwrite")
+        writer.csv(self.claim(name), mode="overwrite")
 
     def read_csv(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A dataset with one record per line. A value that does not fit ``schema`` is an error."""
@@ -64,7 +73,7 @@ class Output:
 
     def write_parquet(self, rows: DataFrame, name: str, partition_by: str | None = None) -> None:
         writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        writer.parquet(self.claim(name), mode="overwrite", partitionBy=partition_by)
 
     def read_parquet(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

@@ -115,3 +115,11 @@ def test_job_matches_its_sql(spark, request, job, folder):
 def test_statistics_match_their_sql_where_little_varies(spark, request, job, folder):
     source_dir = request.getfixturevalue(folder)
     assert_same_table(job(spark, source_dir), run_sql(STATEMENTS[job], source_dir))
+
+
+@pytest.mark.parametrize(
+    "job", [merging.merged_frames, merging.join_coverage, merging.cleaning_stage_funnel]
+)
+def test_the_merge_multiplies_rows_that_were_delivered_twice(spark, sources, odd_tables, job):
+    source_dir = sources(**{table: rows + rows[::3] for table, rows in odd_tables.items()})
+    assert_same_table(job(spark, source_dir), run_sql(STATEMENTS[job], source_dir))

@@ -138,3 +138,29 @@ def test_running_totals_carry_over_from_range_to_range(spark, configure, plan_of
     assert len(found) == 2000
     np.testing.assert_array_equal(found.running_amount, amounts.cumsum())
     np.testing.assert_array_equal(found.total_amount, amounts.transform("sum"))
+
+
+def lose_executors(spark) -> None:
+    """Forget everything that only an executor holds: shuffle output and cached blocks."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        balancing.balanced_train_test_export,
+        balancing.oversample_exact,
+        baselines.roc_points,
+        imputation.impute_knn,
+    ],
+)
+def test_results_outlive_their_executors(spark, odd_dir, configure, job):
+    configure(NOTHING_IS_SMALL)
+    rows = job(spark, odd_dir)
+    before = rows.toArrow()
+    lose_executors(spark)
+    assert_same_table(rows, before)

@@ -41,6 +41,14 @@ def test_a_rerun_replaces_its_folder_and_nothing_else(
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_a_folder_that_no_job_has_written_is_not_replaced(spark, odd_dir, tmp_path):
+    (tmp_path / "plays").mkdir()
+    (tmp_path / "plays" / "plays.csv").write_text("mine")
+    with pytest.raises(FileExistsError):
+        storage.plays_csv_roundtrip(spark, odd_dir, str(tmp_path))
+    assert (tmp_path / "plays" / "plays.csv").read_text() == "mine"
+
+
 def test_the_cleaning_export_reports_its_stages(spark, odd_dir, tmp_path):
     cleaning.cleaned_frames_export(spark, odd_dir, str(tmp_path))
     stages = read_csv_folder(tmp_path / "stage_counts").sort_values("stage_no").to_dict("records")
