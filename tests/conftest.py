@@ -32,7 +32,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """A season with over 10,000 examples, enough to judge a model by."""
+    """A season with over 10,000 examples, enough to measure a model by."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
