@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -8,7 +9,7 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
+    builder = (
         session_builder()
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -17,8 +18,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         # A zone other than UTC shows up any shift of the zoneless frame times.
         .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
     )
+    # Started elsewhere, Python workers cannot import the package by accident, as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("work")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
