@@ -35,11 +35,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
+    current, named = context.getCheckpointDir(), spark.conf.get(CHECKPOINT_SETTING, None)
+    if named and not (current and _is_below(spark, current, named)):
+        context.setCheckpointDir(named)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tacklewise-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tacklewise-"))
     return context.getCheckpointDir()
 
 
@@ -92,6 +94,11 @@ def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _is_below(spark: SparkSession, full_path: str, folder: str) -> bool:
+    file_system, location = _locate(spark, folder)
+    return full_path.startswith(f"{file_system.makeQualified(location).toString()}/")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tacklewise.session import CHECKPOINT_SETTING, run_together, shared_folder
+from tacklewise.session import CHECKPOINT_SETTING, run_together, session_builder, shared_folder
 from tacklewise.sources.output import Output
 
 
@@ -19,6 +19,17 @@ def test_default_output_lies_in_the_configured_folder(spark):
     assert Output(spark).location != Output(spark).location
 
 
+def test_a_folder_named_by_a_later_builder_is_followed(spark, tmp_path):
+    before = spark.conf.get(CHECKPOINT_SETTING)
+    try:
+        session_builder().config(CHECKPOINT_SETTING, f"{tmp_path.as_uri()}/").getOrCreate()
+        assert str(tmp_path) in shared_folder(spark)
+        assert shared_folder(spark) == shared_folder(spark)
+    finally:
+        session_builder().config(CHECKPOINT_SETTING, before).getOrCreate()
+    assert before in shared_folder(spark)
+
+
 def test_a_cluster_uses_the_folder_that_it_names():
     session = cluster_session({CHECKPOINT_SETTING: "/shared/checkpoints"})
     shared_folder(session)
