@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacklewise.operators.bloom import might_be_in
 from tacklewise.operators.repeats import REPEATS, count_repeats
 from tacklewise.session import fits_broadcast
 
@@ -21,6 +22,28 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def join_few(rows: DataFrame, few: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a stored table that matches few of them, without shuffling the others.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    if fits_broadcast(few):
+        return rows.join(few, keys, how)
+    may_match = might_be_in(few.select(*keys))
+    joined = rows.filter(may_match).join(few, keys, how)
+    return joined if how in ("inner", "left_semi") else union_all([joined, rows.filter(~may_match)])
+
+
+def per_key(rows: DataFrame, keys: list[str], *figures: str) -> DataFrame:
+    """Aggregate by ``keys``, in a form that can be joined back to rows with hot keys.
+
+    The keys are grouped as one struct. Otherwise the join would reuse the aggregate's partitioning,
+    and adaptive execution does not split the hot keys of such a join.
+    """
+    grouped = rows.groupBy(F.struct(*keys).alias("grouping_key")).agg(*map(F.expr, figures))
+    return grouped.selectExpr("grouping_key.*", "* EXCEPT (grouping_key)")
+
+
 def keep_known_values(rows: DataFrame, partners: DataFrame, column: str) -> DataFrame:
     """Shrink ``rows`` before they are shuffled to meet ``partners`` that cannot be broadcast.
 

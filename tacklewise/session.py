@@ -1,8 +1,10 @@
 """What jobs need from a Spark session: a shared folder, checkpoints and concurrent actions."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from functools import partial
 
 import pyarrow as pa
@@ -36,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     current, named = context.getCheckpointDir(), spark.conf.get(CHECKPOINT_SETTING, None)
-    if named and not (current and _is_below(spark, current, named)):
+    if named and not (current and current.startswith(f"{full_path(spark, named)}/")):
         context.setCheckpointDir(named)
     elif not current:
         if not context.master.startswith("local"):
@@ -45,6 +47,41 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a folder in the shared one that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """Intermediate Parquet tables in the shared folder, removed when the ``with`` block ends.
+
+    Unlike checkpoints they can be read column by column and have a known size, by which Spark
+    chooses its joins. A result that is to outlast the block must be checkpointed or saved in it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = fresh_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, location = _locate(self.spark, self._folder)
+        file_system.delete(location, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a new table and return that."""
+        return stored_table(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def stored_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table, by default in the shared folder."""
+    path = path or fresh_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -68,6 +105,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create the small file ``path``, which must not exist."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelled out, so that it means the same in every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -94,11 +144,6 @@ def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _is_below(spark: SparkSession, full_path: str, folder: str) -> bool:
-    file_system, location = _locate(spark, folder)
-    return full_path.startswith(f"{file_system.makeQualified(location).toString()}/")
-
-
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
