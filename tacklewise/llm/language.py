@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ MAX_CENTROIDS = 1024
 # Short texts lie further from every centroid, so limits are kept per power of two of the length.
 BANDS = 40
 
+# Texts under this band, of some 40 letters, are rejected only if they are like nothing at all.
+FIRST_LIMITED_BAND = 8
+
+# Centroids as near as this are of one kind of text, whatever their labels say.
+SAME_KIND_COSINE = 0.95
+
 # A text is rejected when its cosine is under both: this share of the usual cosine of texts of its
 # language and length, and so many standard deviations below that.
 REJECTION_SHARE = 0.5
@@ -68,8 +75,8 @@ def fit_language_model(
     """Learn from ``text`` and ``lang`` of the rows that have both.
 
     Each language's centroids come from spherical k-means on at most ``sample_per_language`` of its
-    distinct texts, chosen by their hash. A centroid stands for the commonest language among all the
-    texts that are nearest to it, so a cluster of mislabelled texts does no harm.
+    distinct texts, chosen by their hash. Apart from a language's main one, a centroid stands for
+    the commonest label of its kind of text, so that mislabelled texts do not lead others astray.
     """
     labelled = labelled.selectExpr("string(text) AS text", "string(lang) AS lang").dropna()
     most_languages = MAX_CENTROIDS // centroids_per_language
@@ -179,16 +186,30 @@ def _calibrated(model: LanguageModel, labelled: DataFrame) -> LanguageModel:
         .toArrow()
         .to_pandas()
     )
-    votes = cells.pivot_table("n", "centroid", "lang", "sum", fill_value=0)
-    languages = model.languages.copy()
-    languages[votes.index] = votes.idxmax(axis=1)
-
+    languages = _by_majority(model, cells)
     agreeing = cells[cells["lang"] == languages[cells["centroid"]]]
-    totals = agreeing.groupby(["lang", "band"]).sum()
+    return replace(model, languages=languages, least_cosines=_limits(agreeing, languages))
+
+
+def _by_majority(model: LanguageModel, cells: pd.DataFrame) -> np.ndarray:
+    names, fitted_for = np.unique(model.languages, return_inverse=True)
+    counted = cells.pivot_table("n", "centroid", "lang", "sum", fill_value=0)
+    votes = counted.reindex(index=range(len(fitted_for)), columns=names, fill_value=0).to_numpy()
+    winners = ((model.centroids @ model.centroids.T > SAME_KIND_COSINE) @ votes).argmax(axis=1)
+
+    is_own = fitted_for[:, None] == np.arange(len(names))
+    keeps_label = ~votes.any(axis=1)
+    keeps_label[np.where(is_own, votes, -1).argmax(axis=0)] = True
+    return names[np.where(keeps_label, fitted_for, winners)]
+
+
+def _limits(cells: pd.DataFrame, languages: np.ndarray) -> np.ndarray:
+    totals = cells.groupby(["lang", "band"]).sum()
     usual = totals["sum"] / totals["n"]
     deviation = np.sqrt((totals["squares"] / totals["n"] - usual**2).clip(lower=0))
-    limits = np.minimum(REJECTION_SHARE * usual, usual - REJECTION_DEVIATIONS * deviation)
-    # A length that no labelled text has takes the limit of the next shorter one.
-    by_band = limits.unstack().reindex(index=languages, columns=range(BANDS)).ffill(axis=1)
-    least_cosines = by_band.fillna(0).clip(lower=0).to_numpy() / COSINE_STEPS
-    return replace(model, languages=languages, least_cosines=least_cosines)
+    measured = np.minimum(REJECTION_SHARE * usual, usual - REJECTION_DEVIATIONS * deviation)
+    # A band without texts takes the limit of the next shorter one, or else half that of the next.
+    by_band = measured.unstack().reindex(index=languages, columns=range(BANDS)).ffill(axis=1)
+    lengths = 2.0 ** np.arange(BANDS)
+    limits = ((by_band / lengths).bfill(axis=1) * lengths).fillna(0).clip(lower=0).to_numpy()
+    return limits * (np.arange(BANDS) >= FIRST_LIMITED_BAND) / COSINE_STEPS
