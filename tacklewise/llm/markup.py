@@ -185,7 +185,7 @@ class _Page:
     def _open_block(self, tag: str, name: str, is_furniture: bool) -> None:
         self._end_text()
         parent, step = self.element, f"<{tag} {name}"
-        if tag == "div" and not name:
+        if tag in ("div", "td") and not name:
             # Nameless boxes differ only in their place among their siblings.
             parent.children[tag] += 1
             step += str(parent.children[tag])
