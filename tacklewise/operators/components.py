@@ -7,7 +7,9 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, ElementwiseProduct, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tacklewise.functions.vectors import double_array
 
@@ -18,8 +20,11 @@ MODEL_INPUT = "features"
 ASSEMBLED = "assembled"
 SCALED = "scaled"
 
-# Below this share of the leading variance, a component holds nothing but floating-point noise.
-NOISE_SHARE = 1e-13
+# An eigenvalue of a correlation matrix that is smaller than this comes from rounding.
+RANK_TOLERANCE = 1e-11
+
+# Rounding cannot give a component this share of the variance, which spares working out the rank.
+SURELY_VARYING_SHARE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -46,13 +51,17 @@ class Components:
             *[stage.getOutputCol() for stage in self.model.stages]
         )
 
-    def for_learning(self) -> PipelineModel:
-        """The stages that make ``MODEL_INPUT``, with components that do not vary set to 0.
+    def for_learning(self, rows: DataFrame, features: Sequence[str]) -> PipelineModel:
+        """The stages that make ``MODEL_INPUT`` for a model of the ``rows`` that these were fitted on.
 
-        Linear learners rescale their inputs and would otherwise fit huge weights to the noise.
+        If the rows span fewer dimensions than there are components, the others are constant but for
+        rounding and are set to 0. Linear learners rescale their inputs and would otherwise fit huge
+        weights to that noise. No component is given up merely for being small.
         """
         shares = self.explained_shares
-        varies = shares > NOISE_SHARE * shares[0]
+        if shares[-1] > SURELY_VARYING_SHARE:
+            return self.model
+        varies = np.arange(len(shares)) < spanned_dimensions(rows, features)
         if varies.all():
             return self.model
         *preparation, axes = self.model.stages
@@ -84,6 +93,33 @@ def fit_components(
     return Components(PipelineModel([assembler, *fitted.stages]), is_fitted)
 
 
+def spanned_dimensions(rows: DataFrame, features: Sequence[str]) -> int:
+    """In how many directions the rows differ, whatever the scale of a feature or of a row.
+
+    Features are measured from their median in units of their usual spread, and rows that still lie
+    far out are pulled in. Neither step changes the rank, which rounding then cannot hide.
+    """
+    quantiles = [f"percentile_approx(double({name}), array(0, .1, .5, .9, 1))" for name in features]
+    [found] = rows.selectExpr(*quantiles).collect()
+    if found[0] is None:
+        return 0
+    steps = [
+        f"({name} - {median!r}D) / {high - low or most - least!r}D"
+        for name, (least, low, median, high, most) in zip(features, found, strict=True)
+        if least < most
+    ]
+    # With a constant added and every row mirrored, the rank no longer depends on the origin.
+    reach = "array_max(transform(point, x -> abs(x))) AS reach"
+    points = (
+        rows.selectExpr(f"array({', '.join(['1D', *steps])}) AS point")
+        .selectExpr("point", reach, "explode(array(1, -1)) AS side")
+        .select(array_to_vector(F.expr("transform(point, x -> side * x / reach)")).alias(ASSEMBLED))
+    )
+    [[correlations]] = Correlation.corr(points, ASSEMBLED).collect()
+    strengths = np.linalg.eigvalsh(np.nan_to_num(correlations.toArray()))
+    return int((strengths > RANK_TOLERANCE).sum()) - 1
+
+
 def standardise(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``scaled``: the features at mean 0 and sample deviation 1. Constant ones become 0."""
     if rows.isEmpty():

@@ -65,8 +65,9 @@ def train_and_evaluate(
 ) -> DataFrame:
     """Reduce, train and evaluate in one call; one row of quality figures and timings.
 
-    ``auc`` comes from the margins and ``roc_auc`` from the scores. Each clock stops only when its
-    phase's Spark jobs have finished. Figures that the rows leave undefined are null.
+    ``auc`` comes from the margins and ``roc_auc`` from the scores. Probabilities that have rounded
+    to the same number keep the order of their margins. Each clock stops only when its phase's Spark
+    jobs have finished. Figures that the rows leave undefined are null.
     """
     spark = train.sparkSession
     started = time.perf_counter()
@@ -75,12 +76,13 @@ def train_and_evaluate(
     trained = time.perf_counter()
 
     scored = checkpoint(score(model, test).selectExpr(label, "margin", "score", "prediction"))
-    both = scored.selectExpr(label, "stack(2, 'auc', margin, 'roc_auc', score) AS (kind, score)")
+    kinds = "stack(2, 'auc', margin, 'roc_auc', score) AS (kind, score)"
+    both = scored.selectExpr(label, "margin", kinds)
     test_rows, cells, areas = run_together(
         spark,
         scored.count,
         lambda: _cells(scored, label) if model.stages else NO_CELLS,
-        lambda: areas_by(both, label, "kind"),
+        lambda: areas_by(both, label, "kind", ranked_by=["score", "margin"]),
     )
     seconds = (trained - started, time.perf_counter() - trained)
 
@@ -105,9 +107,15 @@ def train_and_evaluate(
     )
 
 
-def areas_by(scored: DataFrame, label: str, group: str, weight: str = "1L") -> dict:
+def areas_by(
+    scored: DataFrame,
+    label: str,
+    group: str,
+    weight: str = "1L",
+    ranked_by: Sequence[str] = ("score",),
+) -> dict:
     """The exact ROC area for each of the few values of ``group``."""
-    areas = roc_area(roc_steps(scored, label, [group], weight), [group])
+    areas = roc_area(roc_steps(scored, label, [group], weight, ranked_by), [group])
     return dict(areas.select(group, "auc").collect())
 
 

@@ -9,9 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-LEAF_SIZE = 512
+LEAF_SIZE = 256
 QUERIES_PER_BLOCK = 4096
 
+# Distances to boxes are rounded in another way than those to points, which may tie with a limit.
+BOX_SLACK = 1 + 1e-9
+
 
 class Node(NamedTuple):
     """A box that reaches from ``low`` to ``high`` along ``axis`` and is halved at ``cut``.
@@ -60,8 +63,8 @@ class KdTree:
     def other_leaves_within(
         self, points: np.ndarray, limits: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, leaf and distance of all leaves nearer to a point than its limit, except its own."""
-        row = np.flatnonzero(limits > 0)
+        """Row, leaf and distance of all leaves within a point's limit, except its own."""
+        row = np.arange(len(points))
         node, distance = np.zeros_like(row), np.zeros(len(row))
         reached = [(row[:0], node[:0], distance[:0])]
         while len(row):
@@ -74,7 +77,7 @@ class KdTree:
             value, cut, child = points[row, self.axis[node]], self.cut[node], self.first_child[node]
             gap_to_box = value - np.clip(value, self.low[node], self.high[node])
             far_distance = distance + np.nan_to_num((value - cut) ** 2 - gap_to_box**2)
-            is_above, crosses = value >= cut, far_distance < limits[row]
+            is_above, crosses = value >= cut, far_distance <= BOX_SLACK * limits[row]
             row = np.concatenate([row, row[crosses]])
             node = np.concatenate([child + is_above, (child + ~is_above)[crosses]])
             distance = np.concatenate([distance, far_distance[crosses]])
@@ -88,22 +91,24 @@ def nearest(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Distances and positions of each query's ``count`` nearest points, nearest first.
 
-    Only entries with a distance below the query's limit are finds; the others are padding.
+    Ties go to the earlier point. Where too few are within the limit, ``len(points)`` pads the rest.
     """
     tree = KdTree(points, np.isfinite(queries).mean(axis=0), LEAF_SIZE)
     members = dict(_groups(tree.leaf_of(points)))
     distances = np.repeat(limits[:, None], count, axis=1)
-    positions = np.zeros(distances.shape, dtype=np.int64)
+    positions = np.full(distances.shape, len(points))
 
     def visit(leaf: int, rows: np.ndarray) -> None:
         """Swap a query's last entry for the leaf's nearest point, for as long as that is nearer."""
         offered = _distances(queries[rows], points[members[leaf]])
-        while (improves := offered.min(axis=1) < distances[rows, -1]).any():
-            rows, offered = rows[improves], offered[improves]
-            each, best = np.arange(len(rows)), offered.argmin(axis=1)
-            distances[rows, -1], positions[rows, -1] = offered[each, best], members[leaf][best]
-            offered[each, best] = np.inf
-            order = (rows[:, None], distances[rows].argsort(axis=1, kind="stable"))
+        while len(rows):
+            best, least, last = offered.argmin(axis=1), offered.min(axis=1), distances[rows, -1]
+            wins_tie = (least == last) & (members[leaf][best] < positions[rows, -1])
+            improves = (least < last) | wins_tie & (least < np.inf)
+            rows, offered, best = rows[improves], offered[improves], best[improves]
+            distances[rows, -1], positions[rows, -1] = least[improves], members[leaf][best]
+            offered[np.arange(len(rows)), best] = np.inf
+            order = (rows[:, None], np.lexsort([positions[rows], distances[rows]]))
             distances[rows], positions[rows] = distances[order], positions[order]
 
     home = tree.leaf_of(queries)
@@ -114,7 +119,7 @@ def nearest(
         rows, leaves, to_leaf = tree.other_leaves_within(queries[block], distances[block, -1])
         for leaf, visits in _groups(leaves):
             visitors = block[rows[visits]]
-            visit(leaf, visitors[to_leaf[visits] < distances[visitors, -1]])
+            visit(leaf, visitors[to_leaf[visits] <= BOX_SLACK * distances[visitors, -1]])
     return distances, positions
 
 
@@ -131,9 +136,8 @@ def _groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """q² - 2qp + p² as one matrix product, from a nearby origin to keep its precision."""
-    is_known = np.isfinite(queries)
-    queries, points = np.nan_to_num(queries - points[0]), points - points[0]
-    left = np.hstack([(queries**2).sum(axis=1, keepdims=True), queries, is_known])
-    right = np.hstack([np.ones((len(points), 1)), -2 * points, points**2])
-    return left @ right.T
+    """Axis by axis, so that a pair has the very same distance in whichever box it meets."""
+    total = np.zeros((len(queries), len(points)))
+    for of_queries, of_points in zip(queries.T, points.T):
+        total += np.fmax(np.square(of_queries[:, None] - of_points), 0)
+    return total

@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tacklewise.operators.ranking import top_places
 from tacklewise.session import checkpoint, run_together
 
 DONORS_PER_CELL = 100_000
-MIN_QUERIES_PER_TILE = 2_000
+QUERIES_PER_TILE = 10_000
 SAMPLE_PER_CELL = 200
 MAX_SAMPLE = 2_000_000
 
@@ -39,22 +40,19 @@ def nearest_neighbours(
     """Each distinct query ``point`` with its ``count`` nearest ``neighbours``, nearest first.
 
     Both sides have ``point``, a struct of doubles; ``donors`` also has ``donor``, a sortable value.
-    A neighbour is a struct of the squared ``distance`` and that value. A query's null coordinates
-    are left out of its distances. Without donors there are no rows.
+    A neighbour is a struct of the squared ``distance`` and that value, and ties go to the smaller
+    value whatever ``cell_size`` is. A query's null coordinates are left out of its distances.
+    Without donors there are no rows.
     """
     spark = queries.sparkSession
     # Donors on the same point are equally near to everything, so ``count`` of them are enough.
-    (queries, query_count), (donors, donor_count) = run_together(
+    queries, (donors, donor_count) = run_together(
         spark,
-        lambda: _stored(queries.select("point").distinct()),
+        lambda: checkpoint(queries.select("point").distinct()),
         lambda: _stored(top_places(donors, ["donor"], count, ["point"])),
     )
-    cores = spark.sparkContext.defaultParallelism
     search = partial(
-        _search_cells,
-        count=count,
-        donors_per_tile=2 * cell_size,
-        queries_per_tile=min(cell_size, max(MIN_QUERIES_PER_TILE, query_count // cores)),
+        _search_cells, count=count, donors_per_tile=2 * cell_size, queries_per_tile=QUERIES_PER_TILE
     )
     unlimited = queries.selectExpr("point", "double('inf') AS limit")
     if donor_count <= cell_size:
@@ -97,7 +95,7 @@ def _route(rows: DataFrame, add_cells: Callable[[Batches], Batches]) -> DataFram
 def _search_cells(
     queries: DataFrame, donors: DataFrame, count: int, donors_per_tile: int, queries_per_tile: int
 ) -> DataFrame:
-    """What each query finds below its ``limit`` in each tile of its ``cell``."""
+    """What each query finds within its ``limit`` in each tile of its ``cell``."""
     layout, tile_count = _tile_layout(queries, donors, donors_per_tile, queries_per_tile)
 
     def tiled(rows: DataFrame, side: str, other: str) -> GroupedData:
@@ -170,11 +168,11 @@ def _to_other_cells(tree: kdtree.KdTree, batches: Batches) -> Batches:
 def _search_tile(queries: pa.Table, donors: pa.Table, count: int) -> pa.Table:
     if not len(queries) or not len(donors):
         return pa.table({})
-    # A fixed order settles ties the same way on every run.
-    donors = donors.take(np.lexsort([donors["place"].to_numpy(), *_coordinates(donors).T]))
+    keys = donors.select(["donor"]).flatten()
+    donors = donors.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
     points, limits = _coordinates(queries), queries["limit"].to_numpy()
     distances, positions = kdtree.nearest(_coordinates(donors), points, count, limits)
-    is_found = distances < limits[:, None]
+    is_found = positions < len(donors)
     finds = pa.StructArray.from_arrays(
         [pa.array(distances[is_found]), donors["donor"].take(positions[is_found]).combine_chunks()],
         ["distance", "donor"],

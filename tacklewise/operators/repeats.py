@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacklewise.session import checkpoint
@@ -20,6 +20,7 @@ REPEAT_NO = "repeat_no"
 MIN_RUN_LENGTH = 5_000
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 1_000_000
+AMPLE_TASKS = 64
 
 
 def count_repeats(rows: DataFrame) -> DataFrame:
@@ -33,9 +34,9 @@ def count_repeats(rows: DataFrame) -> DataFrame:
     return rows.groupBy(row).agg(F.expr(f"{total} AS {REPEATS}")).selectExpr("row.*", REPEATS)
 
 
-def task_count(spark: SparkSession, row_count: int) -> int:
-    """Tasks for ``row_count`` rows: all cores once there is work for them, and none too large."""
-    worthwhile = min(row_count // MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+def task_count(row_count: int) -> int:
+    """Tasks for ``row_count`` rows on any cluster: small ones up to a point, and none too large."""
+    worthwhile = min(row_count // MIN_ROWS_PER_TASK, AMPLE_TASKS)
     return max(1, worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK))
 
 
@@ -50,7 +51,7 @@ def repeat_rows(counted: DataFrame, keys: Sequence[str], times: str, row_count:
     runs = counted.selectExpr("*", f"explode(sequence(1L, {times}, {length})) AS run")
     numbers = f"sequence(run, least(run + {length - 1}, {times}))"
     return (
-        runs.repartition(task_count(counted.sparkSession, row_count), *keys, "run")
+        runs.repartition(task_count(row_count), *keys, "run")
         .sortWithinPartitions(*keys, "run")
         .selectExpr("* EXCEPT (run)", f"explode({numbers}) AS {REPEAT_NO}")
     )

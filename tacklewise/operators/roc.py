@@ -15,22 +15,28 @@ from tacklewise.operators.statistics import approximate_quantiles
 
 
 def roc_steps(
-    scored: DataFrame, label: str, group: Sequence[str] = (), weight: str = "1L"
+    scored: DataFrame,
+    label: str,
+    group: Sequence[str] = (),
+    weight: str = "1L",
+    ranked_by: Sequence[str] = ("score",),
 ) -> DataFrame:
     """One step per group and distinct score, with running counts from the highest score down.
 
-    Tied scores are counted before the shuffle, so a very common score is still one row.
+    Tied scores are counted before the shuffle, so a very common score is still one row. Further
+    columns in ``ranked_by`` tell equal scores apart.
     """
     steps = (
         _usable(scored, label)
-        .groupBy(*group, "score")
+        .groupBy(*group, *ranked_by)
         .agg(
             F.expr(f"sum(IF({label} = 1, {weight}, 0)) AS positives"),
             F.expr(f"sum(IF({label} = 0, {weight}, 0)) AS negatives"),
             F.expr("1L AS points"),
         )
     )
-    return running_totals(steps, [F.desc("score")], ["positives", "negatives", "points"], group)
+    order = [F.desc(column) for column in ranked_by]
+    return running_totals(steps, order, ["positives", "negatives", "points"], group)
 
 
 def roc_area(steps: DataFrame, group: Sequence[str] = ()) -> DataFrame:

@@ -32,14 +32,22 @@ class TrainingSet:
     """Rows reduced to their principal components once, for any number of fits.
 
     Learners run hundreds of small jobs. A checkpoint spares each of them the rows' long lineage.
+    The rows are checkpointed before that as well, unless ``is_stored`` says that they have been.
     """
 
-    def __init__(self, rows: DataFrame, features: Sequence[str], label: str | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Sequence[str],
+        label: str | None = None,
+        is_stored: bool = False,
+    ):
         if label and label.lower() in map(str.lower, features):
             raise ValueError(f"The label {label!r} must not be one of the features.")
-        labelled = checkpoint(rows.selectExpr(*features, f"double({label or 'NULL'}) AS label"))
+        labelled = rows.selectExpr(*features, f"double({label or 'NULL'}) AS label")
+        labelled = labelled if is_stored else checkpoint(labelled)
         self.components = fit_components(labelled, features)
-        self._reduction = self.components.for_learning()
+        self._reduction = self.components.for_learning(labelled, features)
         points = self._reduction.transform(labelled).select(MODEL_INPUT, "label")
         self._points = checkpoint(points.withMetadata("label", BINARY_LABEL))
 
@@ -73,6 +81,18 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def score_first_trees(model: PipelineModel, rows: DataFrame, tree_count: int) -> DataFrame:
+    """Add ``score``: the margin that boosting had reached after ``tree_count`` of its trees."""
+    if not model.stages:
+        return score(model, rows)
+    *reduction, boosted = model.stages
+    first, weights = boosted.trees[:tree_count], boosted.treeWeights[:tree_count]
+    trees = [tree.setPredictionCol(f"tree_{n}") for n, tree in enumerate(first)]
+    margin = " + ".join(f"{weight!r}D * tree_{n}" for n, weight in enumerate(weights))
+    predicted = PipelineModel([*reduction, *trees]).transform(rows)
+    return predicted.selectExpr(*rows.columns, f"{margin} AS score")
+
+
 def component_importances(model: PipelineModel) -> np.ndarray:
     """Per component: the absolute coefficient, or the share of the trees' impurity reduction."""
     learner = model.stages[-1]

@@ -5,19 +5,29 @@ for a fold that lacks a class. Here a fold's components are shared by all settin
 exact, and an undefined area is null.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tacklewise.functions.draws import uniform
 from tacklewise.operators.joins import union_all
+from tacklewise.operators.ranking import running_totals
 from tacklewise.operators.repeats import REPEATS, CountedRows
 from tacklewise.operators.roc import roc_area, roc_steps
 from tacklewise.operators.sampling import SPLIT_SEED
 from tacklewise.operators.training import NO_MODEL, TrainingSet, score
-from tacklewise.session import map_together
+from tacklewise.session import checkpoint, map_together
+
+
+@dataclass(frozen=True)
+class Candidate:
+    """An estimator and a way to score with its model. Candidates can share one estimator's fit."""
+
+    estimator: Estimator
+    score: Callable[[PipelineModel, DataFrame], DataFrame] = score
 
 
 @dataclass(frozen=True)
@@ -29,24 +39,33 @@ class Tuning:
     test_auc: float | None
 
 
-def grouped_folds(keys: Sequence[str], count: int, seed: int = SPLIT_SEED) -> list[Column]:
-    """Conditions that deal rows into ``count`` folds and keep rows with equal keys together."""
-    fold = (uniform(keys, seed) * count).cast("int")
-    return [fold == number for number in range(count)]
+def with_folds(
+    rows: CountedRows, keys: list[str], count: int, seed: int = SPLIT_SEED
+) -> CountedRows:
+    """Add a ``fold`` under ``count`` that rows with equal ``keys`` share.
+
+    The groups are shuffled, put in order of their classes and dealt out in turn. So every fold has
+    each class of which there are ``count`` groups.
+    """
+    mix = F.expr(f"min({rows.label}) + max({rows.label}) AS mix")
+    groups = rows.distinct.groupBy(*keys).agg(mix, F.lit(1).alias("turn"))
+    turns = running_totals(groups, ["mix", uniform(keys, seed), *keys], ["turn"])
+    folds = turns.selectExpr(*keys, f"(running_turn - 1) % {count} AS fold")
+    return replace(rows, distinct=checkpoint(rows.distinct.join(folds, keys)))
 
 
 def tune(
-    candidates: Sequence[Estimator],
+    candidates: Sequence[Candidate],
     train: CountedRows,
-    folds: Sequence[Column],
+    folds: Sequence[int],
     test: CountedRows,
     features: Sequence[str],
 ) -> Tuning:
-    """Validate on each fold of ``train``, refit the best candidate on all of it and test that.
+    """Validate on these ``folds`` of ``train``, refit the best candidate on all of it, test that.
 
-    The mean leaves out folds whose AUC is undefined. Ties go to the earlier candidate.
+    The mean is undefined if the AUC of any fold is. Ties go to the earlier candidate.
     """
-    splits = [(train.where(~fold), train.where(fold)) for fold in folds]
+    splits = [(train.where(f"fold != {fold}"), train.where(f"fold = {fold}")) for fold in folds]
     aucs = _mean_aucs(candidates, splits, features)
     best = max(range(len(candidates)), key=lambda at: -1 if aucs[at] is None else aucs[at])
     [test_auc] = _mean_aucs([candidates[best]], [(train, test)], features)
@@ -54,27 +73,29 @@ def tune(
 
 
 def _mean_aucs(
-    candidates: Sequence[Estimator],
+    candidates: Sequence[Candidate],
     splits: Sequence[tuple[CountedRows, CountedRows]],
     features: Sequence[str],
 ) -> list[float | None]:
     spark, label = splits[0][0].distinct.sparkSession, splits[0][0].label
+    estimators = list(dict.fromkeys(candidate.estimator for candidate in candidates))
 
     def held_out_scores(fold: int) -> DataFrame:
         fitting, held_out = splits[fold]
-        models = [NO_MODEL] * len(candidates)
+        models = dict.fromkeys(estimators, NO_MODEL)
         if fitting.has_both_classes:
             training = TrainingSet(fitting.rows(), features, label)
-            models = training.fit_all([candidate.copy() for candidate in candidates])
+            models = dict(zip(estimators, training.fit_all([each.copy() for each in estimators])))
         return union_all(
-            score(model, held_out.distinct).selectExpr(
-                f"{candidate} AS candidate", f"{fold} AS fold", "score", label, REPEATS
+            candidate.score(models[candidate.estimator], held_out.distinct).selectExpr(
+                f"{number} AS candidate", f"{fold} AS fold", "score", label, REPEATS
             )
-            for candidate, model in enumerate(models)
+            for number, candidate in enumerate(candidates)
         )
 
     scored = union_all(map_together(spark, held_out_scores, range(len(splits))))
     group = ["candidate", "fold"]
     areas = roc_area(roc_steps(scored, label, group, REPEATS), group)
-    means = dict(areas.groupBy("candidate").avg("auc").collect())
+    mean = F.expr(f"IF(count(auc) = {len(splits)}, avg(auc), NULL)")
+    means = dict(areas.groupBy("candidate").agg(mean).collect())
     return [means.get(candidate) for candidate in range(len(candidates))]

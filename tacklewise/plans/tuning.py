@@ -1,26 +1,37 @@
 """Tuning the tree ensembles. Folds hold whole plays, and held-out plays never sway the choice."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tacklewise.operators.classifiers import boosted_trees, random_forest
-from tacklewise.operators.tuning import grouped_folds, tune
+from tacklewise.operators.training import score_first_trees
+from tacklewise.operators.tuning import Candidate, tune, with_folds
 from tacklewise.plans.examples import FEATURES, HELD_OUT_PLAY, read_counted_examples
 from tacklewise.session import report_table
 from tacklewise.sources.schemas import PLAY_KEY
 
-# Settings to try, simplest first: depth and number of trees, and depth alone.
-BOOSTING_GRID = [(3, 10), (3, 20), (5, 10), (5, 20)]
-FOREST_GRID = [(3,), (5,), (8,)]
+# Settings to try, simplest first.
+BOOSTING_DEPTHS = (3, 5)
+BOOSTING_TREE_COUNTS = (10, 20)
+FOREST_DEPTHS = (3, 5, 8)
 
 
 def boosted_trees_cross_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Choose the depth and number of boosted trees by three-fold cross-validation."""
+    """Choose the depth and number of boosted trees by three-fold cross-validation.
+
+    Fewer trees are the first ones of more trees, so each depth is fitted once per fold.
+    """
+    boosters = {depth: boosted_trees(depth, max(BOOSTING_TREE_COUNTS)) for depth in BOOSTING_DEPTHS}
+    grid = {
+        (depth, count): Candidate(booster, partial(score_first_trees, tree_count=count))
+        for depth, booster in boosters.items()
+        for count in BOOSTING_TREE_COUNTS
+    }
     return report_table(
         spark,
-        _tuning_rows(spark, source_dir, boosted_trees, BOOSTING_GRID, grouped_folds(PLAY_KEY, 3)),
+        _tuning_rows(spark, source_dir, grid, fold_count=3, validated=range(3)),
         "max_depth int, tree_count int, train_rows bigint, cv_auc double, is_best boolean,"
         " test_auc double",
     )
@@ -28,9 +39,10 @@ def boosted_trees_cross_validation(spark: SparkSession, source_dir: str) -> Data
 
 def forest_validation_tuning(spark: SparkSession, source_dir: str) -> DataFrame:
     """Choose the depth of the random forest on a random quarter of the training plays."""
+    grid = {(depth,): Candidate(random_forest(depth)) for depth in FOREST_DEPTHS}
     return report_table(
         spark,
-        _tuning_rows(spark, source_dir, random_forest, FOREST_GRID, grouped_folds(PLAY_KEY, 4)[:1]),
+        _tuning_rows(spark, source_dir, grid, fold_count=4, validated=[0]),
         "max_depth int, train_rows bigint, validation_auc double, is_best boolean, test_auc double",
     )
 
@@ -38,13 +50,13 @@ def forest_validation_tuning(spark: SparkSession, source_dir: str) -> DataFrame:
 def _tuning_rows(
     spark: SparkSession,
     source_dir: str,
-    classifier: Callable[..., Estimator],
-    grid: Sequence[tuple],
-    folds: Sequence[Column],
+    grid: Mapping[tuple, Candidate],
+    fold_count: int,
+    validated: Sequence[int],
 ) -> list[tuple]:
     examples = read_counted_examples(spark, source_dir)
-    train, test = examples.where(f"NOT {HELD_OUT_PLAY}"), examples.where(HELD_OUT_PLAY)
-    tuning = tune([classifier(*setting) for setting in grid], train, folds, test, FEATURES)
+    train = with_folds(examples.where(f"NOT {HELD_OUT_PLAY}"), PLAY_KEY, fold_count)
+    tuning = tune(list(grid.values()), train, validated, examples.where(HELD_OUT_PLAY), FEATURES)
     rows = []
     for position, (setting, auc) in enumerate(zip(grid, tuning.validation_aucs)):
         is_best = position == tuning.best

@@ -31,7 +31,7 @@ def as_points(spark, points: np.ndarray):
     return table.selectExpr("donor", "struct(a, b, c) AS point")
 
 
-@pytest.mark.parametrize("cell_size", [10_000, 150], ids=["one cell", "many cells"])
+@pytest.mark.parametrize("cell_size", [100_000, 500, 150])
 @pytest.mark.parametrize("decimals", [0, 6], ids=["tied", "distinct"])
 def test_neighbours_are_those_of_a_full_search(spark, cell_size, decimals):
     draw = np.random.default_rng(decimals)
@@ -45,8 +45,7 @@ def test_neighbours_are_those_of_a_full_search(spark, cell_size, decimals):
     for point, neighbours in rows:
         [distances] = squared_distances(np.array([point], float), donors)
         chosen = [neighbour.donor for neighbour in neighbours]
-        assert len(set(chosen)) == 5
-        np.testing.assert_allclose(distances[chosen], np.sort(distances)[:5], atol=1e-9)
+        assert chosen == distances.argsort(kind="stable")[:5].tolist()
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])

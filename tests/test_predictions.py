@@ -1,11 +1,14 @@
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
+from tacklewise.operators.components import spanned_dimensions
 from tacklewise.operators.training import TrainingSet
 from tacklewise.plans import predictions
 from tacklewise.plans.examples import FEATURES
 from tacklewise.sources.schemas import FRAME_KEY
+from tests import made_up
 from tests.expected import (
     assert_same_rows,
     assert_same_table,
@@ -80,3 +83,28 @@ def test_a_saved_model_scores_later_weeks_without_training(spark, odd_dir, tmp_p
 def test_the_label_is_refused_as_a_feature(spark):
     with pytest.raises(ValueError, match="label"):
         TrainingSet(spark.range(1), [*FEATURES, "Class"], "class")
+
+
+def test_one_wild_value_does_not_blind_the_model(spark, large_dir, tmp_path):
+    example = examples_of(large_dir).query("play_id % 5 != 0").iloc[0]
+    wild = made_up.frame(*map(int, example[FRAME_KEY[:3]]), frame_id=999, o="1e10")
+    made_up.write_table(tmp_path / "tracking.parquet" / "wild.parquet", "tracking", [wild])
+    for name in ("tracking.parquet/all.parquet", "plays.parquet", "tackles.parquet"):
+        pq.write_table(pq.read_table(f"{large_dir}/{name.split('/')[0]}"), tmp_path / name)
+    scored = in_key_order(predictions.logistic_regression_predictions(spark, str(tmp_path)))
+    test = scored[scored.is_test]
+    assert 999 in set(scored.frame_id) and pairwise_auc(test["class"], test.score) >= 0.68
+
+
+@pytest.mark.parametrize("wild_row", [0, 500])
+def test_only_constant_and_dependent_features_add_no_dimension(spark, wild_row):
+    rows = spark.range(1000).selectExpr(
+        f"IF(id = {wild_row}, 1e12, id % 7) AS wild",
+        f"IF(id = {wild_row}, 1e12, id % 11) AS also_wild",
+        "id % 13 * 1e-9 AS tiny",
+        "id % 17 / 17 AS share",
+        "1 - id % 17 / 17 AS rest",
+        "0.3D AS constant",
+    )
+    assert spanned_dimensions(rows, rows.columns) == 4
+    assert spanned_dimensions(rows.filter("id BETWEEN 20 AND 21"), rows.columns) == 1

@@ -1,7 +1,11 @@
 import pytest
 
-from tacklewise.operators.tuning import grouped_folds
+from tacklewise.operators.classifiers import boosted_trees
+from tacklewise.operators.repeats import CountedRows
+from tacklewise.operators.training import TrainingSet, score, score_first_trees
+from tacklewise.operators.tuning import with_folds
 from tacklewise.plans import tuning
+from tests import made_up
 from tests.expected import assert_same_table, examples_of
 
 # Each job with its grid and the name of the figure that it chooses by.
@@ -40,8 +44,27 @@ def test_held_out_plays_take_no_part_in_the_choice(spark, odd_dir, relabelled_di
     assert sum(areas) == pytest.approx(1)
 
 
-def test_folds_hold_every_group_whole_and_once(spark):
-    rows = spark.range(6000).selectExpr("id DIV 4 AS play")
-    folds = [{row.play for row in rows.filter(f).collect()} for f in grouped_folds(["play"], 3)]
-    assert sorted(play for fold in folds for play in fold) == list(range(1500))
-    assert all(400 < len(fold) < 600 for fold in folds)
+def test_folds_hold_every_group_whole_and_share_out_a_rare_class(spark):
+    rows = spark.range(6000).selectExpr("id", "id DIV 4 AS play", "int(id % 2000 > 0) AS label")
+    dealt = with_folds(CountedRows.stored(rows, ["id"], "label"), ["play"], 3).distinct
+    plays = dealt.select("fold", "play").distinct().groupBy("fold").count()
+    assert dealt.count() == 6000 and dict(plays.collect()) == {0: 500, 1: 500, 2: 500}
+    assert sorted(row.fold for row in dealt.filter("label = 0").collect()) == [0, 1, 2]
+
+
+def test_one_fold_without_a_class_leaves_the_mean_undefined(spark, sources):
+    plays, missed = [1, 2, 3, 4, 6, 7, 8], (1, 2)
+    source_dir = sources(
+        tracking=[made_up.frame(play_id=n, dis=float(n in missed)) for n in plays],
+        plays=[made_up.play(play_id=n) for n in plays],
+        tackles=[made_up.credit(play_id=n, made=n not in missed) for n in plays],
+    )
+    rows = tuning.boosted_trees_cross_validation(spark, source_dir).collect()
+    assert [row.cv_auc for row in rows] == [None] * 4
+
+
+def test_the_first_boosted_trees_score_as_a_smaller_model_does(spark):
+    rows = spark.range(300).selectExpr("id % 17 AS a", "id % 5 AS b", "int(id % 17 > id % 7) AS y")
+    few, many = TrainingSet(rows, ["a", "b"], "y").fit_all(boosted_trees(2, n) for n in (3, 6))
+    expected = score(few, rows).selectExpr(*rows.columns, "margin AS score")
+    assert_same_table(score_first_trees(many, rows, 3), expected)
