@@ -4,9 +4,11 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from tacklewise.operators.classifiers import ALL_CLASSIFIERS
 from tacklewise.plans import (
     balancing,
     baselines,
@@ -19,6 +21,7 @@ from tacklewise.plans import (
     imputation,
     leaderboards,
     merging,
+    named_files,
     predictions,
     quality,
     storage,
@@ -27,6 +30,7 @@ from tacklewise.plans import (
 )
 from tacklewise.plans.examples import NoExamplesError
 from tacklewise.session import session_builder
+from tacklewise.sources.csv_headers import UnfitFileError
 from tacklewise.streaming import leaderboards as streamed_boards
 from tacklewise.streaming import tables as streamed_tables
 
@@ -34,6 +38,7 @@ JOB_MODULES = (
     study,
     leaderboards,
     deliveries,
+    named_files,
     storage,
     quality,
     merging,
@@ -61,6 +66,8 @@ OPTIONS = {
     "source_dir": {"help": "folder of source tables, as Parquet or as headed CSV files"},
     "output_dir": {"help": "folder that the job's datasets are saved into"},
     "sets_dir": {"help": "folder that holds the saved sets 'train' and 'test'"},
+    "file_list": {"help": "a CSV file with the columns path, table and week"},
+    "classifier": {"choices": list(ALL_CLASSIFIERS), "help": "the classifier to train"},
     "week": {"type": week_number, "help": "a week's number, or 'none' for files without one"},
     "files_per_batch": {"type": int, "help": "the most files to take into one micro-batch"},
     "places": {"type": int, "help": "how many leaders to name on each board"},
@@ -68,22 +75,22 @@ OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``JOB_MODULES`` that need only a session and ``OPTIONS``."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``modules`` that need only a session and ``OPTIONS``."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and _is_job(function)
     }
 
 
-def parser() -> argparse.ArgumentParser:
+def parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's own docstring."""
     commands = argparse.ArgumentParser(prog="tacklewise", description=__doc__)
     choices = commands.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "'")
         summary = about.splitlines()[0].replace("%", "%%")
         command = choices.add_parser(
@@ -102,12 +109,14 @@ def parser() -> argparse.ArgumentParser:
     return commands
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> int:
+    options = vars(parser(modules).parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     try:
         result = job(session_builder().getOrCreate(), **options)
-    except (NoExamplesError, FileNotFoundError, FileExistsError) as error:
+    except (NoExamplesError, UnfitFileError, FileNotFoundError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
     if result_dir:

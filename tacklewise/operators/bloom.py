@@ -12,11 +12,12 @@ KEYS_PER_WORD = 3
 
 # 8 MB. With more keys than fit, the filter fills up and lets more rows through; it loses none.
 MAX_WORDS = 2**20
+CAPACITY = KEYS_PER_WORD * MAX_WORDS
 
 
-def might_be_in(keys: DataFrame) -> Column:
+def might_be_in(keys: DataFrame, key_count: int | None = None) -> Column:
     """A condition on columns named like those of ``keys``: true for all of them and few others."""
-    size = min(MAX_WORDS, keys.count() // KEYS_PER_WORD + 1)
+    size = min(MAX_WORDS, (key_count or keys.count()) // KEYS_PER_WORD + 1)
     hashed = f"xxhash64({', '.join(f'CAST({name} AS {kind})' for name, kind in keys.dtypes)})"
     slot = f"int(pmod(shiftright({hashed}, 18), {size}))"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (0, 6, 12))

@@ -4,18 +4,16 @@ Spark broadcasts a side while its size is below the session's threshold; beyond
 and adaptive execution splits the hot keys.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacklewise.operators.bloom import might_be_in
+from tacklewise.operators.bloom import CAPACITY, might_be_in
 from tacklewise.operators.repeats import REPEATS, count_repeats
 from tacklewise.session import fits_broadcast
 
-MAX_LISTED_VALUES = 100_000
-
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. Columns that a table lacks are null."""
@@ -44,29 +42,31 @@ def per_key(rows: DataFrame, keys: list[str], *figures: str) -> DataFrame:
     return grouped.selectExpr("grouping_key.*", "* EXCEPT (grouping_key)")
 
 
-def keep_known_values(rows: DataFrame, partners: DataFrame, column: str) -> DataFrame:
-    """Shrink ``rows`` before they are shuffled to meet ``partners`` that cannot be broadcast.
+def may_have_partner(partners: DataFrame, keys: list[str], few_valued: str) -> Column:
+    """A condition for the scan that holds for all rows with a partner, and for few others.
 
-    ``column`` is a part of the join key with few distinct values. Rows with a value that no partner
-    has are dropped at the scan. If there are over ``MAX_LISTED_VALUES``, all rows stay.
+    ``few_valued`` is a part of the key with few distinct values. It still tells rows apart when
+    there are more keys than a filter of bounded size can hold.
     """
-    if fits_broadcast(partners):
-        return rows
-    values = partners.select(column).distinct().limit(MAX_LISTED_VALUES + 1).toArrow()
-    if len(values) > MAX_LISTED_VALUES:
-        return rows
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(values)), column, "left_semi")
+    wanted = partners.selectExpr(*keys)
+    by_key = might_be_in(wanted, key_count := wanted.count())
+    if key_count <= CAPACITY:
+        return by_key
+    return by_key & might_be_in(wanted.select(few_valued).distinct())
 
 
-def prefilter(rows: DataFrame, partners: DataFrame, keys: list[str], few_valued: str) -> DataFrame:
-    """Drop as many rows without a partner as can be dropped without a shuffle.
+def prefilter(
+    partners: DataFrame, keys: list[str], few_valued: str
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops as many rows without a partner as can be dropped without a shuffle.
 
     Meant for rows that are about to be aggregated and then joined to ``partners`` anyway.
     """
     wanted = partners.selectExpr(*keys)
     if fits_broadcast(wanted):
-        return rows.join(wanted, keys, "left_semi")
-    return keep_known_values(rows, wanted, few_valued)
+        return lambda rows: rows.join(wanted, keys, "left_semi")
+    condition = may_have_partner(wanted, keys, few_valued)
+    return lambda rows: rows.filter(condition)
 
 
 def flag_partner(rows: DataFrame, partners: DataFrame, keys: list[str], flag: str) -> DataFrame:

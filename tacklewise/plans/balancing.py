@@ -80,8 +80,9 @@ def balanced_train_test_export(
     Returns each distinct example with the number of rows that it has on either side.
     """
     rows = balance_and_split(require_examples(read_counted_examples(spark, source_dir)))
+    output = Output(spark, output_dir).claim("balanced_train_test_export", *BALANCED_SETS)
     components = fit_components(side(rows, "train"), FEATURES)
-    save_balanced_sets(rows, components, Output(spark, output_dir))
+    save_balanced_sets(rows, components, output)
     per_example = rows.groupBy(*FRAME_KEY, *FEATURES, LABEL, REPEATS).agg(
         F.expr("count_if(split = 'train') AS train_rows"),
         F.expr("count_if(split = 'test') AS test_rows"),
@@ -105,7 +106,8 @@ def leak_free_training_sets(
         examples.where(HELD_OUT_PLAY).rows,
     )
     rows = train.selectExpr("*", "'train' AS split").union(test.selectExpr("*", "'test' AS split"))
-    save_feature_sets(rows, Output(spark, output_dir))
+    output = Output(spark, output_dir).claim("leak_free_training_sets", "train", "test")
+    save_feature_sets(rows, output)
     per_example = rows.groupBy(*FRAME_KEY, LABEL, "split", REPEATS)
     return per_example.agg(F.expr("count(*) AS written_rows"))
 
@@ -139,7 +141,8 @@ def oversample_exact(
     examples = read_counted_examples(spark, source_dir)
     planned = balance_exactly(examples)
     balanced = repeat_rows(planned, FRAME_KEY, "balanced_rows", 2 * examples.row_count)
-    Output(spark, output_dir).write_parquet(balanced.selectExpr(*STORED_COLUMNS), "balanced")
+    output = Output(spark, output_dir).claim("oversample_exact", "balanced")
+    output.write_parquet(balanced.selectExpr(*STORED_COLUMNS), "balanced")
     return planned.selectExpr(*FRAME_KEY, LABEL, REPEATS, "balanced_rows")
 
 

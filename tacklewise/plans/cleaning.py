@@ -46,6 +46,7 @@ def cleaned_frames_export(
 ) -> DataFrame:
     """Save the 18-column modelling table as ``cleaned`` and its funnel as ``stage_counts``."""
     sources, output = Sources.read(spark, source_dir), Output(spark, output_dir)
+    output.claim("cleaned_frames_export", "cleaned", "stage_counts")
     examples = build_examples(sources.tracking, sources.plays, sources.tackles)
     cleaned, sizes = run_together(
         spark,
@@ -67,7 +68,8 @@ def enriched_frames_export(
         body_measures(players), "player_id"
     )
     rows = enriched.dropna(subset=added).selectExpr(*STORED_FEATURES, *added, LABEL)
-    return Output(spark, output_dir).save_csv(rows, "enriched")
+    output = Output(spark, output_dir).claim("enriched_frames_export", "enriched")
+    return output.save_csv(rows, "enriched")
 
 
 def labelled_frames(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,7 +133,8 @@ def drop_sparse_columns(
 
     kept = [name for name, _, is_dropped in report if not is_dropped]
     narrowed = tracking.join(plays, PLAY_KEY, "left").selectExpr(*kept)
-    Output(spark, output_dir).write_parquet(narrowed, "frames")
+    output = Output(spark, output_dir).claim("drop_sparse_columns", "frames")
+    output.write_parquet(narrowed, "frames")
     schema = "column_name string, missing_rows bigint, is_dropped boolean"
     share = f"try_divide(missing_rows, {row_count}) AS missing_share"
     return report_table(spark, report, schema).selectExpr(
@@ -146,7 +149,8 @@ def variance_threshold(
     examples = checkpoint_evenly(read_examples(spark, source_dir).selectExpr(*FEATURES, LABEL))
     summaries = column_summaries(examples, examples.columns)
     kept = varying_columns(summaries, ALWAYS_KEPT)
-    Output(spark, output_dir).write_parquet(examples.selectExpr(*kept), "varying")
+    output = Output(spark, output_dir).claim("variance_threshold", "varying")
+    output.write_parquet(examples.selectExpr(*kept), "varying")
     return report_table(
         spark,
         [(name, of.variance, name in ALWAYS_KEPT, name in kept) for name, of in summaries.items()],

@@ -6,11 +6,7 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tacklewise.operators import metrics, roc
-from tacklewise.operators.classifiers import (
-    ALL_CLASSIFIERS,
-    EXPLAINABLE_CLASSIFIERS,
-    logistic_regression,
-)
+from tacklewise.operators.classifiers import ALL_CLASSIFIERS, EXPLAINABLE_CLASSIFIERS
 from tacklewise.operators.evaluation import CELL_COLUMNS, areas_by, run_trials, train_and_evaluate
 from tacklewise.operators.joins import union_all
 from tacklewise.operators.repeats import REPEATS, CountedRows
@@ -67,21 +63,24 @@ def model_comparison_from_saved_sets(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the balanced ``train`` and ``test`` sets, then rank seven classifiers from the files."""
-    output = Output(spark, output_dir)
     examples = require_examples(read_counted_examples(spark, source_dir))
+    output = Output(spark, output_dir).claim("model_comparison_from_saved_sets", "train", "test")
     save_feature_sets(balance_and_split(examples), output)
     return compare_saved_sets(spark, output.location)
 
 
-def train_and_evaluate_timed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Logistic regression's figures on the held-out plays, and the time that each phase took."""
+def train_and_evaluate_timed(
+    spark: SparkSession, source_dir: str, classifier: str = "logistic_regression"
+) -> DataFrame:
+    """One classifier's figures on the held-out plays, and the time that each phase took."""
+    if classifier not in ALL_CLASSIFIERS:
+        raise ValueError(f"{classifier!r} is none of {', '.join(ALL_CLASSIFIERS)}.")
     examples = read_counted_examples(spark, source_dir)
     train, test = run_together(
         spark, examples.where(f"NOT {HELD_OUT_PLAY}").rows, examples.where(HELD_OUT_PLAY).rows
     )
-    return train_and_evaluate(
-        "logistic_regression", logistic_regression(), train, test, FEATURES, LABEL
-    )
+    estimator = ALL_CLASSIFIERS[classifier]()
+    return train_and_evaluate(classifier, estimator, train, test, FEATURES, LABEL)
 
 
 def held_out_model_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,46 +10,56 @@ from pyspark.sql import functions as F
 from tacklewise.functions.football import file_week
 from tacklewise.functions.parsing import DECIMAL_NUMBER, full_match
 from tacklewise.plans.examples import EXAMPLE_SOURCES, STORED_COLUMNS, build_examples, with_week
-from tacklewise.session import run_together
+from tacklewise.session import Scratch, run_together
 from tacklewise.sources.csv_records import (
     FILE_NAMES,
     by_table,
-    delivered_lines,
     delivered_records,
     is_file_of,
     is_header,
     is_record,
     split_lines,
+    typed_fields,
 )
 from tacklewise.sources.output import Output
-from tacklewise.sources.schemas import FIELDS
-from tacklewise.sources.tables import read_table
+from tacklewise.sources.schemas import CSV_LINES, FIELDS, with_numbers
+from tacklewise.sources.tables import (
+    read_delivered_lines,
+    read_delivered_records,
+    read_unnumbered_lines,
+)
 
 # Inferred types from narrow to wide. A column takes the widest that one of its values needs.
 INFERRED_TYPES = ["bigint", "double", "string"]
 
+WEEKLY_COLUMNS = ["file_name", "line_no", "week", *FIELDS["tracking"]]
+
 
 def weekly_tracking_records(lines: DataFrame) -> DataFrame:
     """The typed tracking records among delivered lines, with their file, line and week."""
-    records = with_week(delivered_records(lines, "tracking"))
-    return records.selectExpr("file_name", "line_no", "week", *FIELDS["tracking"])
-
-
-def damaged_lines(lines: DataFrame, table: str) -> DataFrame:
-    """The lines in the files of ``table`` that are neither a record nor a header."""
-    return delivered_lines(lines, table).filter(~is_record(table) & ~is_header()).drop("fields")
+    return with_week(delivered_records(lines, "tracking")).selectExpr(*WEEKLY_COLUMNS)
 
 
 def weekly_tracking_ingest(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load all weekly tracking files into the table ``tracking``; damage goes to ``quarantine``."""
-    lines, output = read_table(spark, source_dir, "csv_lines"), Output(spark, output_dir)
-    stored, _ = run_together(
-        spark,
-        lambda: output.save_parquet(weekly_tracking_records(lines), "tracking"),
-        lambda: output.write_parquet(damaged_lines(lines, "tracking"), "quarantine"),
-    )
+    """Load all weekly tracking files into the table ``tracking``; damage goes to ``quarantine``.
+
+    Every line is parsed once, and both tables are written from that.
+    """
+    lines = read_delivered_lines(spark, source_dir, "tracking").filter(~is_header())
+    output = Output(spark, output_dir).claim("weekly_tracking_ingest", "tracking", "quarantine")
+    typed = typed_fields("tracking", with_numbers(FIELDS["tracking"]))
+    if_damaged = {"line_text": F.when(~is_record("tracking"), F.col("line_text"))}
+    with Scratch(spark) as scratch:
+        parsed = scratch.store(lines.withColumns(typed | if_damaged).drop("fields"))
+        records = with_week(parsed.filter("line_text IS NULL")).selectExpr(*WEEKLY_COLUMNS)
+        damaged = parsed.filter("line_text IS NOT NULL").selectExpr(*CSV_LINES)
+        stored, _ = run_together(
+            spark,
+            lambda: output.save_parquet(records, "tracking"),
+            lambda: output.write_parquet(damaged, "quarantine"),
+        )
     return stored
 
 
@@ -78,15 +88,15 @@ def cleaned_frames_from_csv(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Go from unparsed deliveries to the modelling table, saved as the CSV folder ``cleaned``."""
-    lines = read_table(spark, source_dir, "csv_lines")
-    tables = [delivered_records(lines, t).drop("file_name", "line_no") for t in EXAMPLE_SOURCES]
-    cleaned = build_examples(*tables).selectExpr(*STORED_COLUMNS)
-    return Output(spark, output_dir).save_csv(cleaned, "cleaned")
+    tables = [read_delivered_records(spark, source_dir, table) for table in EXAMPLE_SOURCES]
+    output = Output(spark, output_dir).claim("cleaned_frames_from_csv", "cleaned")
+    examples = build_examples(*[table.drop("file_name") for table in tables])
+    return output.save_csv(examples.selectExpr(*STORED_COLUMNS), "cleaned")
 
 
 def csv_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Assign each delivered file to its table and count its good and damaged lines."""
-    lines = split_lines(read_table(spark, source_dir, "csv_lines"))
+    lines = split_lines(read_unnumbered_lines(spark, source_dir))
     counts = lines.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.count_if(is_header()).alias("header_lines"),
@@ -108,7 +118,7 @@ def csv_schema_inference(spark: SparkSession, source_dir: str) -> DataFrame:
     Where ``raw_type`` and ``clean_type`` differ, a reader that does not know 'NA' would take a
     number column for text.
     """
-    records = split_lines(read_table(spark, source_dir, "csv_lines")).filter(is_record())
+    records = split_lines(read_unnumbered_lines(spark, source_dir)).filter(is_record())
     type_no = f"""CASE
         WHEN value IN ('', 'NA') THEN NULL
         WHEN NOT contains(value, '.') AND {full_match("value", "-?[0-9]{1,18}+")} THEN 0
@@ -132,5 +142,6 @@ def csv_schema_inference(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, source_dir: str, output_dir: str | None, table: str) -> DataFrame:
-    records = delivered_records(read_table(spark, source_dir, "csv_lines"), table)
-    return Output(spark, output_dir).save_parquet(records, table)
+    records = read_delivered_records(spark, source_dir, table, numbered=True)
+    output = Output(spark, output_dir).claim(f"{table}_file_ingest", table)
+    return output.save_parquet(records, table)

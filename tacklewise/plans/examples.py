@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tacklewise.functions.football import direction_code, file_week, play_stands, tackle_class
 from tacklewise.functions.parsing import finite, number
-from tacklewise.operators.joins import keep_known_values
+from tacklewise.operators.joins import may_have_partner
 from tacklewise.operators.repeats import REPEATS, CountedRows, count_repeats
+from tacklewise.session import checkpoint, fits_broadcast
 from tacklewise.sources.schemas import ATTEMPT_KEY, FRAME_KEY, NUMBER_TEXT, PLAY_KEY
 from tacklewise.sources.tables import read_tables
 
@@ -75,12 +76,23 @@ def counted_attempts(tackles: DataFrame) -> DataFrame:
     return count_repeats(attempts(tackles).selectExpr(*ATTEMPT_KEY, LABEL))
 
 
-def credited_frames(tracking: DataFrame, credits: DataFrame) -> DataFrame:
-    """The tracking rows that belong to ``credits``, with the credit's columns.
+def credited_frames(
+    tracking: DataFrame, credits: DataFrame, plays: DataFrame | None = None
+) -> DataFrame:
+    """The tracking rows that belong to ``credits``, and to ``plays`` if given, with their columns.
 
-    Half of all frames are of players who never tackle. These are not shuffled at any scale.
+    While those can be broadcast, tracking is not shuffled. Beyond that they are joined to each
+    other first, their keys filter tracking at the scan, and what is left is shuffled once.
     """
-    return keep_known_values(tracking, credits, "player_id").join(credits, ATTEMPT_KEY)
+
+    def in_plays(rows: DataFrame) -> DataFrame:
+        return rows if plays is None else rows.join(plays, PLAY_KEY)
+
+    if fits_broadcast(credits) and (plays is None or fits_broadcast(plays)):
+        return in_plays(tracking.join(credits, ATTEMPT_KEY))
+    wanted = checkpoint(in_plays(credits))
+    likely = tracking.filter(may_have_partner(wanted, ATTEMPT_KEY, "player_id"))
+    return likely.join(wanted, ATTEMPT_KEY)
 
 
 def label_frames(tracking: DataFrame, tackles: DataFrame) -> DataFrame:
@@ -90,7 +102,7 @@ def label_frames(tracking: DataFrame, tackles: DataFrame) -> DataFrame:
 
 def candidate_examples(tracking: DataFrame, plays: DataFrame, tackles: DataFrame) -> DataFrame:
     """Ids, features and class of the labelled frames of plays that stood; gaps are null."""
-    return _with_features(label_frames(tracking, tackles), _standing(plays))
+    return _with_features(tracking, _standing(plays), tackles)
 
 
 def build_examples(
@@ -100,7 +112,7 @@ def build_examples(
     complete = _standing(plays).dropna(subset=PLAY_FEATURES)
     # One test of both sides' columns stays above the joins, so that only the text of labelled
     # frames is parsed. A test of the frame's own columns would be pushed down to all tracking.
-    return _with_features(label_frames(tracking, tackles), complete, keep).dropna(subset=FEATURES)
+    return _with_features(tracking, complete, tackles, keep).dropna(subset=FEATURES)
 
 
 def read_examples(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,7 +149,10 @@ def _standing(plays: DataFrame) -> DataFrame:
     return as_numbers(plays.filter(play_stands()), PLAY_FEATURES)
 
 
-def _with_features(frames: DataFrame, plays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    parsed = as_numbers(frames.join(plays, PLAY_KEY), MOVEMENT_FEATURES)
+def _with_features(
+    tracking: DataFrame, plays: DataFrame, tackles: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    context = plays.selectExpr(*PLAY_KEY, *PLAY_FEATURES, *[c for c in keep if c in plays.columns])
+    parsed = as_numbers(credited_frames(tracking, attempts(tackles), context), MOVEMENT_FEATURES)
     coded = parsed.withColumn("play_direction", direction_code())
     return coded.selectExpr(*FRAME_KEY, *FEATURES, LABEL, *keep)

@@ -1,7 +1,14 @@
-"""DuckDB SQL fragments for the data model, shared by the other ``*_sql`` modules."""
+"""DuckDB SQL fragments for the data model, shared by the other ``*_sql`` modules.
 
-from tacklewise.plans.examples import FEATURES
-from tacklewise.sources.schemas import NUMBER_TEXT
+The columns are spelled out here, so that a slip in the jobs' own lists shows as a difference.
+"""
+
+FEATURES = """
+    play_direction dis o dir quarter down yards_to_go yardline_number pre_snap_home_score
+    pre_snap_visitor_score pass_length absolute_yardline_number defenders_in_the_box
+    pre_snap_home_team_win_probability pre_snap_visitor_team_win_probability assist forced_fumble
+""".split()
+NUMBER_TEXT = ("o", "dir", "pass_length", "defenders_in_the_box")
 
 DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 

@@ -85,6 +85,7 @@ def imputed_feature_export(
     nor makes it vary, so one summary decides on both kinds of features.
     """
     rows, output = _candidates(spark, source_dir), Output(spark, output_dir)
+    output.claim("imputed_feature_export", "imputed", "stage_counts")
     dense = _dense_features(rows)
     kept = statistics.varying_columns(dense, ALWAYS_KEPT)
     filled = fill_gaps(rows, statistics.medians(rows, _with_gaps(dense, kept)))
@@ -107,6 +108,7 @@ def knn_imputed_components_export(
     ``components`` and the CSV folder ``stage_counts``.
     """
     rows, output = _candidates(spark, source_dir), Output(spark, output_dir)
+    output.claim("knn_imputed_components_export", "components", "stage_counts")
     dense = _dense_features(rows)
     kept = statistics.varying_columns(dense, ALWAYS_KEPT)
     filled = checkpoint(fill_from_similar(rows, {name: dense[name] for name in kept}))

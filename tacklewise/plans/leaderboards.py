@@ -7,17 +7,20 @@ from tacklewise.operators.joins import prefilter
 from tacklewise.operators.ranking import top_places
 from tacklewise.operators.repeats import REPEATS
 from tacklewise.plans.examples import LABEL, attempts, counted_attempts, with_week
-from tacklewise.sources.csv_records import delivered_records
 from tacklewise.sources.schemas import ATTEMPT_KEY
-from tacklewise.sources.tables import read_tables
+from tacklewise.sources.tables import read_delivered_records, read_table, read_tables
 
 PLACES = 3
 
 
+def count_per_attempt(frames: DataFrame, *by: str) -> DataFrame:
+    """The number of ``frames`` per player, play and ``by``."""
+    return frames.groupBy(*ATTEMPT_KEY, *by).agg(F.expr("count(*) AS frames"))
+
+
 def frames_per_attempt(tracking: DataFrame, tackles: DataFrame, *by: str) -> DataFrame:
-    """Tracking reduced to a count of ``frames`` per player, play and ``by``, ready to be joined."""
-    credited = prefilter(tracking, attempts(tackles), ATTEMPT_KEY, "player_id")
-    return credited.groupBy(*ATTEMPT_KEY, *by).agg(F.expr("count(*) AS frames"))
+    """``count_per_attempt`` of the tracking rows that may be an attempt's, ready to be joined."""
+    return count_per_attempt(prefilter(attempts(tackles), ATTEMPT_KEY, "player_id")(tracking), *by)
 
 
 def board_entries(rows: DataFrame, measure: str, *kinds: str) -> DataFrame:
@@ -50,19 +53,18 @@ def rank_boards(
 
 
 def frame_leaderboards(
-    tracking: DataFrame,
+    frames: DataFrame,
     tackles: DataFrame,
     players: DataFrame,
     places: int = PLACES,
     named_clubs_only: bool = False,
 ) -> DataFrame:
-    """The four boards, counted in frames.
+    """The four boards, from the numbers of ``frames`` per attempt and club.
 
     An attempt without tracking counts once, for no club. Unless ``named_clubs_only`` is set, the
     rows without a club compete as a club of their own.
     """
     tackles = tackles.dropna(subset=ATTEMPT_KEY)
-    frames = frames_per_attempt(tracking, tackles, "club")
     tallied = counted_attempts(tackles).join(frames, ATTEMPT_KEY, "left")
     entries = board_entries(tallied, f"{REPEATS} * coalesce(frames, 1) AS frames", "team", "player")
     totals = board_totals(entries, "frames")
@@ -75,15 +77,17 @@ def tackle_leaderboards(
     spark: SparkSession, source_dir: str, places: int = PLACES, named_clubs_only: bool = False
 ) -> DataFrame:
     """The top three clubs and players by made and by missed tackles, counted in frames."""
-    tables = read_tables(spark, source_dir, "tracking", "tackles", "players")
-    return frame_leaderboards(*tables, places, named_clubs_only)
+    tracking, tackles, players = read_tables(spark, source_dir, "tracking", "tackles", "players")
+    frames = frames_per_attempt(tracking, tackles, "club")
+    return frame_leaderboards(frames, tackles, players, places, named_clubs_only)
 
 
 def leaderboards_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four frame boards straight from the lines of unparsed deliveries."""
-    lines, players = read_tables(spark, source_dir, "csv_lines", "players")
-    tracking, tackles = (delivered_records(lines, table) for table in ("tracking", "tackles"))
-    return frame_leaderboards(tracking, tackles, players)
+    tracking = read_delivered_records(spark, source_dir, "tracking")
+    tackles = read_delivered_records(spark, source_dir, "tackles")
+    frames = frames_per_attempt(tracking, tackles, "club")
+    return frame_leaderboards(frames, tackles, read_table(spark, source_dir, "players"))
 
 
 def event_leaderboards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,17 +5,19 @@ with tackles; and the two results by game, play and player. Null keys never matc
 keys multiply.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacklewise.functions.football import play_stands, tackle_class
-from tacklewise.operators.joins import prefilter, times_partners, union_all, without_partner
-from tacklewise.operators.repeats import REPEATS
-from tacklewise.plans.examples import LABEL, STORED_COLUMNS, weighted_examples, with_week
+from tacklewise.operators.joins import may_have_partner, times_partners, union_all, without_partner
+from tacklewise.operators.repeats import REPEATS, count_repeats
+from tacklewise.plans.examples import FEATURES, LABEL, weighted_examples, with_week
+from tacklewise.session import checkpoint
 from tacklewise.sources.schemas import ATTEMPT_KEY, FIELDS, PLAY_KEY
-from tacklewise.sources.tables import read_for_reuse
+from tacklewise.sources.tables import SOURCE_TABLES, read_tables
 
 GAME_WEEK = ["game_id", "week"]
 
@@ -47,7 +49,8 @@ CONTEXT_COLUMNS = [
 ]
 
 
-class Sources(NamedTuple):
+@dataclass(frozen=True)
+class Sources:
     """The five source tables."""
 
     tracking: DataFrame
@@ -58,42 +61,72 @@ class Sources(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> "Sources":
-        return cls(*[read_for_reuse(spark, source_dir, table) for table in cls._fields])
+        return cls(*read_tables(spark, source_dir, *SOURCE_TABLES))
+
+    @cached_property
+    def frame_counts(self) -> DataFrame:
+        """Tracking as numbers of ``frames`` per player, play, club and week, from one scan.
+
+        The players of a play who surely have no credit in it are counted together, without an id.
+        """
+        may_be_credited = may_have_partner(self.tackles, ATTEMPT_KEY, "player_id")
+        blurred = {name: F.when(may_be_credited, F.col(name)) for name in ("player_id", "club")}
+        keys = [*ATTEMPT_KEY, "club", "file_name"]
+        counted = _per(self.tracking.withColumns(blurred), keys, frames="count(*)")
+        return checkpoint(with_week(counted).drop("file_name"))
 
 
 def merge(sources: Sources) -> DataFrame:
     """The wide table in which no source row is lost, with the class where there is one.
 
-    Spark can neither broadcast a full outer join nor split its hot keys. So tracking takes left
-    joins, which allow both, and the rows that no frame matches are appended.
+    Spark can neither broadcast a full outer join nor split its hot keys. So everything about a play
+    is first gathered in one row, tracking is joined once, to those rows, and the rows that no frame
+    matches are appended.
     """
-    tracking, games, plays, players, tackles = sources
-    tracking = with_week(tracking)
-    players = players.withColumnRenamed("display_name", "player_display_name")
-    # Joined to each other first, tackles and players would be of unknown size and never broadcast.
-    is_credited_player = F.expr("IF(is_credited, player_id, NULL) = listed_id")
-    frames = (
-        tracking.join(games, GAME_WEEK, "left")
-        .join(tackles.selectExpr("*", "true AS is_credited"), ATTEMPT_KEY, "left")
+    games, plays, tackles = sources.games, sources.plays, sources.tackles
+    players = sources.players.withColumnRenamed("display_name", "player_display_name")
+    tracked = sources.frame_counts
+
+    credits = count_repeats(tackles).join(players, "player_id", "left")
+    details = [column for column in credits.columns if column not in ATTEMPT_KEY]
+    listed = F.collect_list(F.struct(F.col("player_id").alias("credited_id"), *details))
+    per_play = (
+        count_repeats(tracked.selectExpr(*PLAY_KEY, "week"))
+        .drop(REPEATS)
+        .join(games, GAME_WEEK, "left")
         .join(plays, PLAY_KEY, "left")
-        .join(players.withColumnRenamed("player_id", "listed_id"), is_credited_player, "left")
+        .join(credits.groupBy(*PLAY_KEY).agg(listed.alias("credits")), PLAY_KEY, "left")
+    )
+    # As one struct, the key also matches where the week is null.
+    play = F.struct(*PLAY_KEY, "week")
+    frames = (
+        with_week(sources.tracking)
+        .withColumn("play", play)
+        .join(per_play.withColumn("play", play).drop(*PLAY_KEY, "week"), "play", "left")
+        .selectExpr("*", "inline_outer(filter(credits, each -> each.credited_id = player_id))")
+        .selectExpr("*", f"explode_outer(sequence(1, {REPEATS}))")
     )
     alone = [
-        without_partner(games, tracking, GAME_WEEK),
-        without_partner(plays, tracking, PLAY_KEY),
-        without_partner(tackles, tracking, ATTEMPT_KEY).join(players, "player_id", "left"),
+        without_partner(games, tracked, GAME_WEEK),
+        without_partner(plays, tracked, PLAY_KEY),
+        without_partner(tackles, tracked, ATTEMPT_KEY).join(players, "player_id", "left"),
         without_partner(players, tackles, ["player_id"]),
     ]
     return union_all([frames, *alone]).withColumn(LABEL, tackle_class()).selectExpr(*MERGED_COLUMNS)
 
 
+def narrow(merged: DataFrame) -> DataFrame:
+    """The columns of the wide table that cleaning has a use for."""
+    return merged.selectExpr(*CONTEXT_COLUMNS, *FEATURES, LABEL)
+
+
 def merge_sizes(sources: Sources) -> DataFrame:
     """One row of counts from which the size of every join of the merge follows.
 
     Nothing is merged for this. Each side is counted per key, the counts are joined one to one, and
     a key's rows in the real join are the product of its counts.
     """
-    frames = _count_frames(sources.tracking, PLAY_KEY)
+    frames = sources.frame_counts
     charted = sources.plays.withColumn("stands", play_stands())
     plays = _per(charted, PLAY_KEY, plays="count(*)", standing="count_if(stands)")
     return _side_by_side(
@@ -121,13 +154,15 @@ JOIN_SIZES = {
 def stage_counts(sizes: DataFrame, examples: DataFrame, weight: str = "1L") -> DataFrame:
     """Rows and columns after each cleaning stage, from ``merge_sizes`` and the final examples."""
     merged, standing = " + ".join(JOIN_SIZES["wide"]), "standing + standing_again"
-    narrowed_width = len(STORED_COLUMNS) + len(CONTEXT_COLUMNS)
+    wide = sizes.sparkSession.sql(f"SELECT NULL AS {', NULL AS '.join(MERGED_COLUMNS)}")
+    narrowed = narrow(wide)
+    recoded = narrowed.drop(*CONTEXT_COLUMNS)
     stages = [
-        ("merged", merged, len(MERGED_COLUMNS)),
-        ("narrowed", merged, narrowed_width),
-        ("no_penalty", standing, narrowed_width),
-        ("recoded", standing, len(STORED_COLUMNS)),
-        ("complete", "complete", len(STORED_COLUMNS)),
+        ("merged", merged, len(wide.columns)),
+        ("narrowed", merged, len(narrowed.columns)),
+        ("no_penalty", standing, len(narrowed.columns)),
+        ("recoded", standing, len(recoded.columns)),
+        ("complete", "complete", len(recoded.columns)),
     ]
     rows = ", ".join(
         f"{stage_no}, '{stage}', {row_count}, {width}"
@@ -161,10 +196,6 @@ def cleaning_stage_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_counts(merge_sizes(sources), examples, REPEATS)
 
 
-def _count_frames(tracking: DataFrame, keys: list[str]) -> DataFrame:
-    return with_week(_per(tracking, [*keys, "file_name"], frames="count(*)"))
-
-
 def _game_sizes(sources: Sources, frames: DataFrame) -> DataFrame:
     """Frames with and without a game in their week, and games without frames."""
     frames = _per(frames, GAME_WEEK, frames="sum(frames)")
@@ -191,9 +222,8 @@ def _player_sizes(sources: Sources) -> DataFrame:
 
 def _credit_sizes(sources: Sources, plays: DataFrame) -> DataFrame:
     """How frames and credits match, and the rows that repeated credits add to plays that stood."""
-    tracking = prefilter(sources.tracking, sources.tackles, ATTEMPT_KEY, "player_id")
     credits = _per(sources.tackles, ATTEMPT_KEY, credits="count(*)")
-    paired = credits.join(_count_frames(tracking, ATTEMPT_KEY), ATTEMPT_KEY, "left")
+    paired = credits.join(sources.frame_counts, ATTEMPT_KEY, "left")
     paired = times_partners(paired, "frames", sources.games, GAME_WEEK)
     paired = times_partners(paired, "credits", sources.players, ["player_id"])
     return _per(

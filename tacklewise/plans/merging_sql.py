@@ -1,7 +1,6 @@
 """The results of ``merging`` as DuckDB SQL, from four real full outer joins."""
 
 from tacklewise.plans.examples_sql import CLASS, EXAMPLES, WEEK
-from tacklewise.plans.merging import MERGED_COLUMNS
 
 JOINS = {
     "tracking_games": (f"(SELECT *, {WEEK} AS week FROM tracking)", "games", "game_id, week"),
@@ -23,8 +22,18 @@ MERGE = ",".join(
     for name, (left, right, keys) in JOINS.items()
 )
 
+SIDE_FLAGS = ", ".join(f"{name}_left, {name}_right" for name in JOINS)
+
 MERGED_TABLE = f"""
-WITH {MERGE} SELECT {", ".join(MERGED_COLUMNS)} FROM (SELECT *, {CLASS} AS class FROM wide)"""
+WITH {MERGE}
+SELECT game_id, play_id, player_id, display_name, frame_id, frame_time, jersey_number, club,
+    play_direction, x, y, s, a, dis, o, dir, event, season, week,
+    * EXCLUDE (
+        game_id, play_id, player_id, display_name, frame_id, frame_time, jersey_number, club,
+        play_direction, x, y, s, a, dis, o, dir, event, season, week,
+        file_name, tackle, missed_tackle, player_display_name, {SIDE_FLAGS}),
+    player_display_name, {CLASS} AS class
+FROM wide"""
 
 ROWS_PER_JOIN = f"WITH {MERGE}" + " UNION ALL ".join(
     f"""

@@ -86,19 +86,19 @@ def naive_bayes_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return predict_tackles(spark, source_dir, classifiers.naive_bayes())
 
 
-def save_logistic_model(train: CountedRows, output: Output) -> None:
-    """Fit components and logistic regression, and save them together as ``model``."""
+def save_logistic_model(train: CountedRows, output: Output, name: str = "model") -> None:
+    """Fit components and logistic regression, and save them together."""
     model = train_model(classifiers.logistic_regression(), train)
-    model.write().overwrite().save(output.claim("model"))
+    model.write().overwrite().save(output.own_path(name))
 
 
-def load_model(output: Output) -> PipelineModel:
-    return PipelineModel.load(output.path("model"))
+def load_model(output: Output, name: str = "model") -> PipelineModel:
+    return PipelineModel.load(output.path(name))
 
 
 def score_with_saved_model(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
     """Score all examples with the ``model`` saved in ``output_dir``, into the table ``scores``."""
-    output = Output(spark, output_dir)
+    output = Output(spark, output_dir).claim("saved_model_scoring", "scores")
     examples = build_examples(*read_tables(spark, source_dir, *EXAMPLE_SOURCES), ["file_name"])
     scores = score(load_model(output), with_week(examples)).selectExpr(
         *FRAME_KEY, "week", LABEL, f"{IS_LATER_WEEK} AS is_test", "score", "prediction"
@@ -110,7 +110,7 @@ def saved_model_scoring(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train on the first seven weeks, save the model, and score all weeks from the saved copy."""
-    output = Output(spark, output_dir)
+    output = Output(spark, output_dir).claim("saved_model_scoring", "model", "scores")
     tracking, plays, tackles = read_tables(spark, source_dir, *EXAMPLE_SOURCES)
     early = tracking.filter(is_file_of_weeks(range(LAST_TRAINING_WEEK + 1)))
     save_logistic_model(count_examples(early, plays, tackles), output)

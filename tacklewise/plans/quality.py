@@ -112,7 +112,7 @@ def unmatched_tackles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tackle credits that lack tracking, a play, a game or a listed player."""
     tracking, games, plays, players, tackles = read_tables(spark, source_dir, *SOURCE_TABLES)
     partners = {
-        "has_tracking": (prefilter(tracking, tackles, ATTEMPT_KEY, "player_id"), ATTEMPT_KEY),
+        "has_tracking": (prefilter(tackles, ATTEMPT_KEY, "player_id")(tracking), ATTEMPT_KEY),
         "has_play": (plays, KEYS["plays"]),
         "has_game": (games, KEYS["games"]),
         "has_player": (players, KEYS["players"]),

@@ -9,7 +9,7 @@ from tacklewise.plans.quality import source_table_profile
 from tacklewise.session import map_together
 from tacklewise.sources.output import Output
 from tacklewise.sources.schemas import FRAME_KEY, PLAY_KEY
-from tacklewise.sources.tables import SOURCE_TABLES, read_table, read_tables
+from tacklewise.sources.tables import SOURCE_TABLES, read_rejects, read_table, read_tables
 
 # The folder name that Spark reads as a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -22,7 +22,7 @@ class WeeklyExamples:
         self._tracking, plays, tackles = read_tables(spark, source_dir, *EXAMPLE_SOURCES)
         examples = build_examples(self._tracking, plays, tackles, ["file_name"])
         self._examples = examples.selectExpr("file_name", *FRAME_KEY, *STORED_COLUMNS)
-        self._output = Output(spark, output_dir)
+        self._output = Output(spark, output_dir).claim("load_week", "examples")
 
     def delivered_weeks(self) -> list[int | None]:
         """The weeks that tracking holds, ascending, with None for files that name no week."""
@@ -71,13 +71,14 @@ def incremental_week_load(
 def weekly_tracking_store(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store tracking as the Parquet table ``tracking``, divided by week, and summarise it.
+    """Store tracking as the partitioned Parquet table ``tracking_by_week``, and summarise it.
 
     Rows are written from where they were read. Gathering each week first would hand a ninth of the
     data to one task.
     """
     tracking = with_week(read_table(spark, source_dir, "tracking"))
-    stored = Output(spark, output_dir).save_parquet(tracking, "tracking", partition_by="week")
+    output = Output(spark, output_dir).claim("weekly_tracking_store", "tracking_by_week")
+    stored = output.save_parquet(tracking, "tracking_by_week", partition_by="week")
     per_play = stored.groupBy("week", *PLAY_KEY).agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if(player_id IS NULL) AS ball_rows"),
@@ -97,12 +98,16 @@ def weekly_tracking_store(
 def store_sources(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the five sources as Parquet in ``sources``, a source folder for all other jobs.
 
-    Worth running once on CSV files. Returns the profile of the stored tables.
+    Worth running once on CSV files, whose damaged lines go to ``rejected_lines``. Returns the
+    profile of the stored tables.
     """
-    output = Output(spark, output_dir)
+    tables = dict(zip(SOURCE_TABLES, read_tables(spark, source_dir, *SOURCE_TABLES)))
+    output = Output(spark, output_dir).claim("store_sources", "sources", "rejected_lines")
 
     def store(table: str) -> None:
-        output.write_parquet(read_table(spark, source_dir, table), f"sources/{table}.parquet")
+        output.write_parquet(tables[table], f"sources/{table}.parquet")
+        rejects = read_rejects(spark, source_dir, table)
+        output.write_parquet(rejects, f"rejected_lines/table_name={table}")
 
     map_together(spark, store, SOURCE_TABLES)
     return source_table_profile(spark, output.path("sources"))
@@ -112,7 +117,8 @@ def plays_csv_roundtrip(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save plays as the CSV folder ``plays``, read it as plain text and restore the types."""
-    plays, output = read_table(spark, source_dir, "plays"), Output(spark, output_dir)
+    plays = read_table(spark, source_dir, "plays")
+    output = Output(spark, output_dir).claim("plays_csv_roundtrip", "plays")
     output.write_csv(plays, "plays")
     return output.read_csv_as_text("plays", plays.columns).selectExpr(
         *[f"CAST({name} AS {type_name}) AS {name}" for name, type_name in plays.dtypes]

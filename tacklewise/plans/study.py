@@ -4,20 +4,27 @@ The examples are computed once and every later step starts from them. All draws
 the rows and every folder is replaced as a whole, so a stopped run is finished by running it again.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tacklewise.operators import metrics
 from tacklewise.operators.classifiers import EXPLAINABLE_CLASSIFIERS
-from tacklewise.operators.components import component_names, fit_components
+from tacklewise.operators.components import Components, component_names, fit_components
 from tacklewise.operators.evaluation import CELL_COLUMNS, Trial, run_trials
 from tacklewise.operators.repeats import REPEATS, CountedRows
-from tacklewise.operators.training import TrainingSet, component_importances, ranked_names
+from tacklewise.operators.training import (
+    LINEAR_MODELS,
+    TrainingSet,
+    component_importances,
+    ranked_names,
+)
 from tacklewise.plans.balancing import BALANCED_SETS, balance_and_split, save_balanced_sets, side
 from tacklewise.plans.examples import (
     FEATURES,
     LABEL,
     STORED_COLUMNS,
     count_examples,
+    read_counted_examples,
     require_examples,
 )
 from tacklewise.plans.importance import PLACES
@@ -26,7 +33,9 @@ from tacklewise.plans.merging import Sources, merge_sizes, stage_counts
 from tacklewise.session import map_together, report_table, run_together
 from tacklewise.sources.output import Output
 
+OVERVIEWS = ("leaderboards", "stage_counts")
 PREPARED_SETS = ("cleaned", *BALANCED_SETS)
+FINDINGS = ("model_report", "model_explanations")
 
 
 def study_data_preparation(
@@ -38,6 +47,7 @@ def study_data_preparation(
     """
     sources, output = Sources.read(spark, source_dir), Output(spark, output_dir)
     examples = require_examples(count_examples(sources.tracking, sources.plays, sources.tackles))
+    output.claim("study", *OVERVIEWS, *PREPARED_SETS)
 
     def save_sets() -> None:
         rows = balance_and_split(examples)
@@ -60,27 +70,62 @@ def tackle_study_end_to_end(
 ) -> DataFrame:
     """Run the whole study: leaderboards, cleaning, balancing, components and four classifiers.
 
-    Saves what ``study_data_preparation`` does, and the returned report as ``model_report``.
+    Saves what ``study_data_preparation`` does, the returned report as ``model_report``, and what
+    ``study_model_explanations`` says of the same models as ``model_explanations``.
     """
     sources, output = Sources.read(spark, source_dir), Output(spark, output_dir)
     examples = require_examples(count_examples(sources.tracking, sources.plays, sources.tackles))
+    output.claim("study", *OVERVIEWS, *PREPARED_SETS, *FINDINGS)
 
-    def save_sets_and_train() -> list[Trial]:
+    def save_sets_and_train() -> dict[str, DataFrame]:
         rows = balance_and_split(examples)
-        training = TrainingSet(side(rows, "train"), FEATURES, LABEL)
+        training = _training_set(rows)
         trials, _ = run_together(
             spark,
-            lambda: run_trials(EXPLAINABLE_CLASSIFIERS, training, side(rows, "test"), LABEL),
+            lambda: _trials(training, rows),
             lambda: save_balanced_sets(rows, training.components, output),
         )
-        return trials
+        explanations = model_explanations(spark, trials, training.components)
+        return dict(zip(FINDINGS, [model_report(spark, trials), explanations]))
 
-    trials, _ = run_together(
+    findings, _ = run_together(
         spark, save_sets_and_train, lambda: _save_overview(sources, examples, output)
     )
-    report = model_report(spark, trials)
-    output.write_parquet(report, "model_report")
-    return report
+    map_together(spark, lambda name: output.write_parquet(findings[name], name), FINDINGS)
+    return findings["model_report"]
+
+
+def study_model_explanations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the study's own four models rely on, without saving any of the study's datasets."""
+    rows = balance_and_split(require_examples(read_counted_examples(spark, source_dir)))
+    training = _training_set(rows)
+    return model_explanations(spark, _trials(training, rows), training.components)
+
+
+def model_explanations(
+    spark: SparkSession, trials: list[Trial], components: Components
+) -> DataFrame:
+    """Per model and component: its place and importance, and the features that it is made of.
+
+    Only linear models have a ``coefficient`` and an ``intercept``. A failed model has no rows.
+    """
+    axes = components.loadings.T
+    numbers = {name: number for number, name in enumerate(component_names(len(axes)))}
+    rows = []
+    for trial in (trial for trial in trials if not trial.error):
+        learner, terms = trial.model.stages[-1], [(None, None)] * len(axes)
+        if isinstance(learner, LINEAR_MODELS):
+            terms = [(each, learner.intercept) for each in learner.coefficients.toArray()]
+        for place, (name, importance) in enumerate(_ranked_components(trial), start=1):
+            axis = axes[numbers[name]]
+            behind = (FEATURES[np.abs(axis).argmax()], axis.tolist())
+            rows.append((trial.name, name, place, importance, *terms[numbers[name]], *behind))
+    return report_table(
+        spark,
+        rows,
+        "model string, component string, place int, importance double, coefficient double,"
+        " intercept double, main_feature string, loadings array<double>",
+    )
 
 
 def model_report(spark: SparkSession, trials: list[Trial]) -> DataFrame:
@@ -89,8 +134,7 @@ def model_report(spark: SparkSession, trials: list[Trial]) -> DataFrame:
     def extremes(trial: Trial) -> tuple:
         if trial.error:
             return None, None
-        importances = component_importances(trial.model)
-        names = [name for name, _ in ranked_names(component_names(len(importances)), importances)]
+        names = [name for name, _ in _ranked_components(trial)]
         return names[:PLACES], names[-PLACES:]
 
     findings = ["top_components", "bottom_components", "error"]
@@ -105,11 +149,25 @@ def model_report(spark: SparkSession, trials: list[Trial]) -> DataFrame:
     )
 
 
+def _training_set(rows: DataFrame) -> TrainingSet:
+    return TrainingSet(side(rows, "train"), FEATURES, LABEL, is_stored=True)
+
+
+def _trials(training: TrainingSet, rows: DataFrame) -> list[Trial]:
+    return run_trials(EXPLAINABLE_CLASSIFIERS, training, side(rows, "test"), LABEL)
+
+
+def _ranked_components(trial: Trial) -> list[tuple[str, float]]:
+    importances = component_importances(trial.model)
+    return ranked_names(component_names(len(importances)), importances)
+
+
 def _save_overview(sources: Sources, examples: CountedRows, output: Output) -> None:
     """Write the datasets that do not depend on the balancing draw."""
+    frames = sources.frame_counts
 
     def save_boards() -> None:
-        boards = frame_leaderboards(sources.tracking, sources.tackles, sources.players)
+        boards = frame_leaderboards(frames, sources.tackles, sources.players)
         output.write_csv(boards, "leaderboards")
 
     def save_funnel() -> None:

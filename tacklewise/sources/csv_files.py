@@ -1,87 +1,155 @@
-"""Source tables from headed CSV files anywhere below a folder.
+"""Source tables from headed CSV files, plain or compressed: below a folder, or listed one by one.
 
-Fields are taken by position and typed by the declared schemas, so headers may spell the column
-names in any way and nothing has to be inferred.
+Each file's header says which field is which column, and the declared schemas give the types. All
+files of a table are read in one scan, in splits, and their text is never shuffled.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tacklewise.sources.csv_records import split_lines, typed_records
-from tacklewise.sources.output import DOUBLED_QUOTES
-from tacklewise.sources.schemas import COLUMNS, FIELDS, ddl
+from tacklewise.operators.joins import union_all
+from tacklewise.session import map_together, path_exists, report_table, total_bytes
+from tacklewise.sources.csv_headers import Layout, UnfitFileError, read_layout
+from tacklewise.sources.csv_records import is_record, split_lines, typed_records
+from tacklewise.sources.schemas import COLUMNS, FIELDS, ddl, with_numbers
+from tacklewise.sources.text_lines import numbered_lines, plain_lines, rejoined_lines
 
-TRACKING_FILES = "tracking_week_{[0-9],[0-9][0-9]}.csv"
+ENDINGS = "{csv,csv.gz,csv.bz2}"
+TRACKING_FILES = "tracking_week_{[0-9],[0-9][0-9]}"
 
 # The tables whose quoted text may hold line breaks.
 FREE_TEXT_TABLES = ("plays", "players")
 
+# A file goes by its name before compression.
+UNPACKED_PATH = r"regexp_replace(file_path, r'\.(gz|bz2)\z', '')"
+
+
+class NamedFile(NamedTuple):
+    """A file, or a folder of parts, with the table that it holds and, for tracking, the week."""
+
+    path: str
+    table: str
+    week: int | None = None
+
+
+class TableFiles:
+    """The files of one table. Their headers are read, and unfit files refused, at once."""
+
+    def __init__(self, spark: SparkSession, table: str, paths: list[str], pattern: str = "*"):
+        self.spark, self.table, self.paths = spark, table, paths
+        self.search = {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
+        listing = spark.read.format("binaryFile").options(**self.search).load(paths)
+        files = dict(listing.select("_metadata.file_path", "path").collect())
+        layouts = map_together(spark, partial(read_layout, spark, table), files.values())
+        self.by_layout: dict[Layout, list[str]] = defaultdict(list)
+        for file_path, layout in zip(files, layouts, strict=True):
+            self.by_layout[layout].append(file_path)
+
+    @classmethod
+    def below(cls, spark: SparkSession, folder: str, table: str) -> "TableFiles":
+        """The files with the table's usual name, anywhere below ``folder``."""
+        name = TRACKING_FILES if table == "tracking" else table
+        files = cls(spark, table, [folder], f"{name}.{ENDINGS}")
+        if not files.by_layout:
+            raise FileNotFoundError(f"{folder} holds neither {table}.parquet nor CSV files for it.")
+        return files
+
+    def data_lines(self, numbered: bool = False) -> DataFrame:
+        """Every line but the headers, split, with its file's path as ``file_name``."""
+        text = self.spark.read.options(**self.search).text(self.paths)
+        return self._prepared(numbered_lines(text) if numbered else plain_lines(text))
+
+    def rejoined_lines(self) -> DataFrame:
+        """Like ``data_lines``, but the lines of a record with line breaks are one row."""
+
+        def mark_records(lines: DataFrame) -> DataFrame:
+            return self._split(lines).withColumn("is_record", is_record(self.table)).drop("fields")
+
+        text = self.spark.read.options(**self.search).text(self.paths, lineSep="\n")
+        return self._prepared(rejoined_lines(text, mark_records))
+
+    def read(self) -> DataFrame:
+        """All records, in the table's declared columns."""
+        return self._declared(self._usual_lines())
+
+    def stream(self, reader: DataStreamReader) -> DataFrame:
+        """The records of the files that are there now, as a stream. None may span lines."""
+        text = reader.options(**self.search).text(*self.paths)
+        return self._declared(self._prepared(plain_lines(text)))
 
-def file_lines(reader: DataFrameReader | DataStreamReader, folder: str, table: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line in the files of ``table``."""
-    text = reader.options(**_file_search(table)).text(folder)
-    return text.selectExpr("_metadata.file_name", "value AS line_text")
+    def rejects(self) -> DataFrame:
+        """``file_name`` and ``line_text`` of the lines that are in no record and are no header."""
+        return self._usual_lines().filter(~is_record(self.table)).drop("fields")
 
+    def _usual_lines(self) -> DataFrame:
+        return self.rejoined_lines() if self.table in FREE_TEXT_TABLES else self.data_lines()
 
-def table_from_lines(lines: DataFrame, table: str) -> DataFrame:
-    """The records among the lines of one table's files, in the table's declared columns."""
-    return typed_records(split_lines(lines), table, FIELDS[table]).selectExpr(*COLUMNS[table])
+    def _prepared(self, lines: DataFrame) -> DataFrame:
+        is_header = F.col("line_text").isin([layout.header for layout in self.by_layout])
+        return _named(self._split(lines.filter(~is_header)))
 
+    def _split(self, lines: DataFrame) -> DataFrame:
+        """Add ``fields`` in the declared order; there are none if the line's width is wrong."""
+        if not lines.isStreaming and all(layout.is_as_declared for layout in self.by_layout):
+            return split_lines(lines)
+        fields = F.raise_error(F.concat("file_path", F.lit(" came during this run. Run it again.")))
+        for layout, files in self.by_layout.items():
+            picked = F.array(*[F.get("fields", position) for position in layout.positions])
+            fitting = F.when(F.size("fields") == layout.width, picked).otherwise(F.array())
+            fields = F.when(F.col("file_path").isin(files), fitting).otherwise(fields)
+        return split_lines(lines).withColumn("fields", F.explode(F.array(fields)))
 
-def read_csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """All records of ``table`` in one scan, however many files hold them."""
-    lines = _require_files(file_lines(spark.read, folder, table), folder, table)
-    if table in FREE_TEXT_TABLES and _has_broken_text(lines):
-        return _read_multi_line(spark, folder, table)
-    return table_from_lines(lines, table)
+    def _declared(self, lines: DataFrame) -> DataFrame:
+        records = typed_records(lines, self.table, FIELDS[self.table])
+        base_name = F.substring_index("file_name", "/", -1)
+        return records.withColumn("file_name", base_name).selectExpr(*COLUMNS[self.table])
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every CSV file, with the file's path and the line's number in it.
+def read_named_files(spark: SparkSession, files: Iterable[NamedFile]) -> Mapping[str, DataFrame]:
+    """The five tables from files with any names. Number text is typed, and tracking has its week.
 
-    A large file is read in splits. A first scan counts each split's lines, which tells the second
-    scan the number at which the split starts.
+    A file that is absent or unfit is refused by name. Text may hold line breaks in every table.
     """
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = _require_files(text, folder, "csv_lines").selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
-        "value AS line_text",
-    )
-    so_far = Window.partitionBy("file_name").orderBy("split_start")
-    splits = (
-        lines.groupBy("file_name", "split_start")
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .withColumn("last_line_no", F.sum("lines").over(so_far))
-    )
-    return lines.join(splits, ["file_name", "split_start"]).selectExpr(
-        "file_name", "last_line_no - (last_position - position) AS line_no", "line_text"
-    )
-
-
-def _file_search(table: str) -> dict[str, str]:
-    names = TRACKING_FILES if table == "tracking" else f"{table}.csv"
-    return {"recursiveFileLookup": "true", "pathGlobFilter": names}
-
-
-def _require_files(lines: DataFrame, folder: str, table: str) -> DataFrame:
-    if not lines.inputFiles():
-        raise FileNotFoundError(f"{folder} holds neither {table}.parquet nor CSV files for it.")
-    return lines
-
-
-def _has_broken_text(lines: DataFrame) -> bool:
-    """Whether some line closes a quoted field that an earlier line opened."""
-    odd_quotes = """(length(line_text) - length(replace(line_text, '"'))) % 2 = 1"""
-    return not lines.filter(f"{odd_quotes} AND line_text NOT RLIKE '^[0-9]+,'").isEmpty()
-
-
-def _read_multi_line(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read files whose records span lines. These cannot be split, so this is the last resort."""
-    records = spark.read.options(**_file_search(table), **DOUBLED_QUOTES).csv(
-        folder, ddl(dict.fromkeys(FIELDS[table], "string")), multiLine=True, mode="DROPMALFORMED"
-    )
-    as_written = F.transform(F.array(*records.columns), lambda x: F.regexp_replace(x, '"', '""'))
-    return typed_records(records.select(as_written.alias("fields")), table, FIELDS[table])
+    paths = defaultdict(list)
+    for path, table, week in files:
+        if table not in FIELDS:
+            raise UnfitFileError(f"{path} is listed for {table!r}, which is not a source table.")
+        if not path_exists(spark, path):
+            raise FileNotFoundError(f"{path} is listed for {table} but is not there.")
+        paths[table, week].append(path)
+
+    parts = {name: [report_table(spark, [], ddl(with_numbers(FIELDS[name])))] for name in FIELDS}
+    parts["tracking"][0] = parts["tracking"][0].selectExpr("*", "int(NULL) AS week")
+
+    def read(table: str, week: int | None) -> DataFrame:
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths[table, week]]
+        found = TableFiles(spark, table, literal)
+        if empty := [path for path in paths[table, week] if not total_bytes(spark, path)]:
+            raise UnfitFileError(f"{empty[0]} is empty and so has no header.")
+        rows = typed_records(found.rejoined_lines(), table, with_numbers(FIELDS[table]))
+        weeks = [F.lit(week).cast("int").alias("week")] * (table == "tracking")
+        return rows.select(*FIELDS[table], *weeks)
+
+    for (table, _), rows in zip(paths, map_together(spark, lambda key: read(*key), list(paths))):
+        parts[table].append(rows)
+    return {table: union_all(some) for table, some in parts.items()}
+
+
+def read_all_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
+    """Every line of every CSV file, unchecked, with its file's path as ``file_name``."""
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"*.{ENDINGS}")
+    if not text.inputFiles():
+        raise FileNotFoundError(f"{folder} holds neither csv_lines.parquet nor CSV files.")
+    return _named(numbered_lines(text) if numbered else plain_lines(text))
+
+
+def _named(lines: DataFrame) -> DataFrame:
+    unpacked = f"IF(endswith(file_path, '.csv'), file_path, {UNPACKED_PATH})"
+    return lines.selectExpr(f"{unpacked} AS file_name", "* EXCEPT (file_path)")

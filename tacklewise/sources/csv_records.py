@@ -62,11 +62,11 @@ def is_record(table: str | None = None) -> Column:
     """Whether a split line is a record of ``table``; by default, of its own file's table."""
     widths = {name: len(fields) for name, fields in FIELDS.items()}
     has_width = F.size("fields") == (widths[table] if table else by_table(widths))
-    return has_width & typed_field("fields[0]", "bigint").isNotNull()
+    return has_width & typed_field("get(fields, 0)", "bigint").isNotNull()
 
 
-def typed_records(lines: DataFrame, table: str, types: Mapping[str, str]) -> DataFrame:
-    """The records among split lines of ``table``, with their fields as columns of ``types``."""
+def typed_fields(table: str, types: Mapping[str, str]) -> dict[str, Column]:
+    """The ``fields`` of a split line of ``table`` as columns of ``types``."""
 
     def column(position: int, name: str) -> Column:
         text = f"get(fields, {position})"
@@ -74,8 +74,13 @@ def typed_records(lines: DataFrame, table: str, types: Mapping[str, str]) -> Dat
             text = f"""replace({text}, '""', '"')"""
         return typed_field(text, types[name])
 
-    columns = {name: column(position, name) for position, name in enumerate(FIELDS[table])}
-    return lines.filter(is_record(table)).withColumns(columns).drop("line_text", "fields")
+    return {name: column(position, name) for position, name in enumerate(FIELDS[table])}
+
+
+def typed_records(lines: DataFrame, table: str, types: Mapping[str, str]) -> DataFrame:
+    """The records among split lines of ``table``, with their fields as columns of ``types``."""
+    records = lines.filter(is_record(table))
+    return records.withColumns(typed_fields(table, types)).drop("line_text", "fields")
 
 
 def delivered_lines(lines: DataFrame, table: str) -> DataFrame:

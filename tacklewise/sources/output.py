@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tacklewise.session import make_folder, path_exists, shared_folder
+from tacklewise.session import fresh_folder, make_folder, path_exists
 
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -26,29 +26,45 @@ CSV_ROWS_PER_FILE = 1_000_000
 class Output:
     """The folder that a job saves into.
 
-    Saving a dataset replaces its earlier version and leaves the rest of the location alone.
-    Without a location, a fresh folder is taken under ``spark.checkpoint.dir``.
+    A job claims all its datasets before it writes any. Saving a dataset then replaces its earlier
+    version and leaves the rest of the location alone. Without a location, a fresh folder is taken
+    under ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self.location = location or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+        self.location = location or fresh_folder(spark, "output")
+        self._claimed: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def claim(self, name: str) -> str:
-        """The path to write ``name`` to. A folder that was not made this way is never replaced."""
-        dataset = name.split("/")[0]
-        folder, marker = self.path(dataset), self.path(f"_datasets/{dataset}")
-        if path_exists(self.spark, folder) and not path_exists(self.spark, marker):
-            raise FileExistsError(f"{folder} is not a saved dataset. Choose another output folder.")
-        make_folder(self.spark, marker)
+    def claim(self, owner: str, *datasets: str) -> "Output":
+        """Reserve ``datasets`` for the job ``owner``, unless one of them is anyone else's."""
+
+        def exists(name: str) -> bool:
+            return path_exists(self.spark, self.path(name))
+
+        new = [name for name in datasets if not exists(f"_datasets/{name}/{owner}")]
+        for name in new:
+            if exists(name) or exists(f"_datasets/{name}"):
+                raise FileExistsError(
+                    f"{self.path(name)} does not belong to {owner}. Choose another output folder."
+                )
+        for name in new:
+            make_folder(self.spark, self.path(f"_datasets/{name}/{owner}"))
+        self._claimed.update(datasets)
+        return self
+
+    def own_path(self, name: str) -> str:
+        """The path to write ``name`` to, which must be a claimed dataset or lie in one."""
+        if name.split("/")[0] not in self._claimed:
+            raise ValueError(f"The dataset {name} has not been claimed.")
         return self.path(name)
 
     def write_csv(self, rows: DataFrame, name: str) -> None:
         writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
-        writer.csv(self.claim(name), mode="overwrite")
+        writer.csv(self.own_path(name), mode="overwrite")
 
     def read_csv(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A dataset with one record per line. A value that does not fit ``schema`` is an error."""
@@ -73,7 +89,7 @@ class Output:
 
     def write_parquet(self, rows: DataFrame, name: str, partition_by: str | None = None) -> None:
         writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.claim(name), mode="overwrite", partitionBy=partition_by)
+        writer.parquet(self.own_path(name), mode="overwrite", partitionBy=partition_by)
 
     def read_parquet(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

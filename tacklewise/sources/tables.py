@@ -2,15 +2,15 @@
 
 A table is ``<name>.parquet``, a file or a folder of files. Where that is missing, it is read from
 headed CSV files: ``tracking_week_N.csv``, ``games.csv``, ``plays.csv``, ``players.csv`` and
-``tackles.csv``. Both ways give the same declared columns.
+``tackles.csv``, plain or compressed. Both ways give the same declared columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tacklewise.session import path_exists
-from tacklewise.sources import csv_files
-from tacklewise.sources.output import Output
-from tacklewise.sources.schemas import COLUMNS, FIELDS, ddl
+from tacklewise.session import checkpoint, path_exists, report_table
+from tacklewise.sources.csv_files import TableFiles, read_all_lines
+from tacklewise.sources.csv_records import delivered_lines, typed_records
+from tacklewise.sources.schemas import COLUMNS, FIELDS, ddl, with_numbers
 
 SOURCE_TABLES = tuple(FIELDS)
 
@@ -23,8 +23,8 @@ def read_table(
         reader = spark.read if as_stored else spark.read.schema(ddl(COLUMNS[table]))
         return reader.parquet(f"{source_dir}/{table}.parquet")
     if table == "csv_lines":
-        return csv_files.read_numbered_lines(spark, source_dir)
-    return csv_files.read_csv_table(spark, source_dir, table)
+        return read_all_lines(spark, source_dir)
+    return TableFiles.below(spark, source_dir, table).read()
 
 
 def read_tables(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
@@ -32,12 +32,36 @@ def read_tables(spark: SparkSession, source_dir: str, *tables: str) -> list[Data
     return [read_table(spark, source_dir, table) for table in tables]
 
 
-def read_for_reuse(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """A table for several scans. CSV files are parsed only once, into the shared folder."""
-    rows = read_table(spark, source_dir, table)
+def read_unnumbered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``csv_lines`` without ``line_no``, which on CSV files takes a scan of its own."""
+    if _is_parquet(spark, source_dir, "csv_lines"):
+        return read_table(spark, source_dir, "csv_lines").drop("line_no")
+    return read_all_lines(spark, source_dir, numbered=False)
+
+
+def read_delivered_lines(
+    spark: SparkSession, source_dir: str, table: str, numbered: bool = True
+) -> DataFrame:
+    """The split lines of one table's files, out of ``csv_lines`` or from just those files."""
+    if not _is_parquet(spark, source_dir, "csv_lines"):
+        return TableFiles.below(spark, source_dir, table).data_lines(numbered)
+    lines = delivered_lines(read_table(spark, source_dir, "csv_lines"), table)
+    return lines if numbered else lines.drop("line_no")
+
+
+def read_delivered_records(
+    spark: SparkSession, source_dir: str, table: str, numbered: bool = False
+) -> DataFrame:
+    """The typed records among ``read_delivered_lines``, with number text as doubles."""
+    lines = read_delivered_lines(spark, source_dir, table, numbered)
+    return typed_records(lines, table, with_numbers(FIELDS[table]))
+
+
+def read_rejects(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """``file_name`` and ``line_text`` of the damaged CSV lines that ``read_table`` passes over."""
     if _is_parquet(spark, source_dir, table):
-        return rows
-    return Output(spark).save_parquet(rows, table)
+        return report_table(spark, [], "file_name string, line_text string")
+    return TableFiles.below(spark, source_dir, table).rejects()
 
 
 def register_views(spark: SparkSession, source_dir: str) -> None:
@@ -46,6 +70,12 @@ def register_views(spark: SparkSession, source_dir: str) -> None:
         read_table(spark, source_dir, table).createOrReplaceTempView(table)
 
 
+def read_beside_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A table that every batch of a stream is joined to. CSV files are parsed once for all."""
+    rows = read_table(spark, source_dir, table)
+    return rows if _is_parquet(spark, source_dir, table) else checkpoint(rows)
+
+
 def stream_table(
     spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -58,7 +88,7 @@ def stream_table(
         return reader.schema(ddl(COLUMNS[table])).parquet(f"{source_dir}/{{{table}.parquet}}")
     if table not in FIELDS:
         raise FileNotFoundError(f"{source_dir} holds no {table}.parquet to stream.")
-    return csv_files.table_from_lines(csv_files.file_lines(reader, source_dir, table), table)
+    return TableFiles.below(spark, source_dir, table).stream(reader)
 
 
 def _is_parquet(spark: SparkSession, source_dir: str, table: str) -> bool:

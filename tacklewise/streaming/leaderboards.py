@@ -5,46 +5,42 @@ only do by remembering every attempt for ever. What is carried from batch to bat
 total per club and player.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tacklewise.operators.joins import prefilter
 from tacklewise.operators.repeats import REPEATS
 from tacklewise.plans.examples import counted_attempts
 from tacklewise.plans.leaderboards import (
     board_entries,
     board_totals,
-    frames_per_attempt,
+    count_per_attempt,
     rank_boards,
 )
-from tacklewise.session import path_exists, report_table
+from tacklewise.session import Scratch, path_exists, report_table
 from tacklewise.sources.output import Output
 from tacklewise.sources.schemas import ATTEMPT_KEY
 from tacklewise.sources.tables import read_tables, stream_table
-from tacklewise.streaming.sinks import drain
+from tacklewise.streaming.sinks import drain, with_progress
 
+BOARDS = "live_leaderboards"
+TOTALS = "live_totals"
 BOARDS_SCHEMA = (
     "board string, place int, club string, player_id bigint, display_name string, frames bigint"
 )
 
 
-def publish_boards(
-    tackles: DataFrame, players: DataFrame, output: Output, batch: DataFrame, batch_no: int
-) -> None:
-    """Add one batch of tracking rows to the totals and replace the table ``leaderboards``.
+def publish_boards(frames: DataFrame, players: DataFrame, output: Output, batch_no: int) -> None:
+    """Add one batch's frames per attempt to the totals, and replace the boards.
 
     The totals alternate between two folders. A batch reads its predecessor's and replaces the
     other, so a batch that is replayed after a stop starts from the same totals as before.
     """
-    frames = frames_per_attempt(batch, tackles, "club").join(counted_attempts(tackles), ATTEMPT_KEY)
     entries = board_entries(frames, f"frames * {REPEATS} AS frames", "team", "player")
     if batch_no > 0:
-        earlier = output.read_parquet(f"leaderboard_totals/{(batch_no - 1) % 2}", entries.schema)
+        earlier = output.read_parquet(f"{TOTALS}/{(batch_no - 1) % 2}", entries.schema)
         entries = entries.unionByName(earlier)
-    totals = output.save_parquet(
-        board_totals(entries, "frames"), f"leaderboard_totals/{batch_no % 2}"
-    )
-    output.write_parquet(rank_boards(totals, players, "frames"), "leaderboards")
+    totals = output.save_parquet(board_totals(entries, "frames"), f"{TOTALS}/{batch_no % 2}")
+    output.write_parquet(rank_boards(totals, players, "frames"), BOARDS)
 
 
 def stream_leaderboards(
@@ -53,16 +49,23 @@ def stream_leaderboards(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the top three clubs and players current in the table ``leaderboards``.
+    """Keep the top three clubs and players current in the table ``live_leaderboards``.
 
-    An attempt counts only once its frames have arrived.
+    The attempts are counted once per run, and one counts only when its frames have arrived.
     """
-    output = Output(spark, output_dir)
     tackles, players = read_tables(spark, source_dir, "tackles", "players")
     tracking = stream_table(spark, source_dir, "tracking", files_per_batch)
-    writer = tracking.selectExpr(*ATTEMPT_KEY, "club").writeStream
-    publish = partial(publish_boards, tackles, players, output)
-    drain(writer.foreachBatch(publish), output, "leaderboards")
-    if not path_exists(spark, output.path("leaderboards")):
+    output = Output(spark, output_dir).claim("stream_leaderboards", TOTALS, *with_progress(BOARDS))
+    with Scratch(spark) as scratch:
+        attempts = scratch.store(counted_attempts(tackles))
+        keep_credited = prefilter(attempts, ATTEMPT_KEY, "player_id")
+
+        def publish(batch: DataFrame, batch_no: int) -> None:
+            frames = count_per_attempt(keep_credited(batch), "club").join(attempts, ATTEMPT_KEY)
+            publish_boards(frames, players, output, batch_no)
+
+        writer = tracking.selectExpr(*ATTEMPT_KEY, "club").writeStream
+        drain(writer.foreachBatch(publish), output, BOARDS)
+    if not path_exists(spark, output.path(BOARDS)):
         return report_table(spark, [], BOARDS_SCHEMA)
-    return output.read_parquet("leaderboards", BOARDS_SCHEMA)
+    return output.read_parquet(BOARDS, BOARDS_SCHEMA)

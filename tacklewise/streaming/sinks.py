@@ -6,9 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tacklewise.sources.output import Output
 
 
+def with_progress(name: str) -> tuple[str, str]:
+    """A stream's dataset, and the one in which it records how far it has come."""
+    return name, f"{name}_progress"
+
+
 def progress_folder(output: Output, name: str) -> str:
-    """Where the stream that writes the dataset ``name`` records how far it has come."""
-    return output.path(f"{name}_progress")
+    return output.own_path(with_progress(name)[1])
 
 
 def drain(writer: DataStreamWriter, output: Output, name: str) -> None:
@@ -26,5 +30,5 @@ def append_to_table(rows: DataFrame, output: Output, name: str) -> DataFrame:
 
     The file sink's log lists the files of finished batches, and readers see only those.
     """
-    drain(rows.writeStream.format("parquet").option("path", output.path(name)), output, name)
+    drain(rows.writeStream.format("parquet").option("path", output.own_path(name)), output, name)
     return output.read_parquet(name, rows.schema)

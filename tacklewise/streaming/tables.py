@@ -17,8 +17,13 @@ from tacklewise.plans.predictions import PREDICTION_COLUMNS, load_model, save_lo
 from tacklewise.session import path_exists
 from tacklewise.sources.output import Output
 from tacklewise.sources.schemas import FRAME_KEY
-from tacklewise.sources.tables import read_tables, stream_table
-from tacklewise.streaming.sinks import append_to_table, progress_folder
+from tacklewise.sources.tables import read_beside_stream, stream_table
+from tacklewise.streaming.sinks import append_to_table, progress_folder, with_progress
+
+TRACKING = "streamed_tracking"
+EXAMPLES = "streamed_examples"
+SCORES = "streamed_scores"
+MODEL = "stream_model"
 
 
 def stream_weekly_ingest(
@@ -27,9 +32,10 @@ def stream_weekly_ingest(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Parse arriving lines of weekly tracking files and append them to the table ``tracking``."""
+    """Parse arriving lines of weekly tracking files and append them to ``streamed_tracking``."""
     lines = stream_table(spark, source_dir, "csv_lines", files_per_batch)
-    return append_to_table(weekly_tracking_records(lines), Output(spark, output_dir), "tracking")
+    output = Output(spark, output_dir).claim("stream_weekly_ingest", *with_progress(TRACKING))
+    return append_to_table(weekly_tracking_records(lines), output, TRACKING)
 
 
 def stream_cleaned_frames(
@@ -38,10 +44,10 @@ def stream_cleaned_frames(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Label and clean arriving tracking rows and append them to the table ``examples``."""
+    """Label and clean arriving tracking rows and append them to ``streamed_examples``."""
     examples = _arriving_examples(spark, source_dir, files_per_batch)
-    rows = examples.selectExpr(*FRAME_KEY, *STORED_COLUMNS)
-    return append_to_table(rows, Output(spark, output_dir), "examples")
+    output = Output(spark, output_dir).claim("stream_cleaned_frames", *with_progress(EXAMPLES))
+    return append_to_table(examples.selectExpr(*FRAME_KEY, *STORED_COLUMNS), output, EXAMPLES)
 
 
 def stream_tackle_scoring(
@@ -50,21 +56,23 @@ def stream_tackle_scoring(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Score arriving examples with a logistic ``model`` and append them to the table ``scores``.
+    """Score arriving examples with the logistic ``stream_model``, into ``streamed_scores``.
 
     The model is trained on the plays that are not held out, before the stream first starts. Once
     the stream has begun it is only ever loaded, so all scores in the table are comparable.
     """
-    output = Output(spark, output_dir)
-    if not path_exists(spark, progress_folder(output, "scores")):
+    output = Output(spark, output_dir).claim("stream_tackle_scoring", MODEL, *with_progress(SCORES))
+    if not path_exists(spark, progress_folder(output, SCORES)):
         train = read_counted_examples(spark, source_dir).where(f"NOT {HELD_OUT_PLAY}")
-        save_logistic_model(train, output)
-    scores = score(load_model(output), _arriving_examples(spark, source_dir, files_per_batch))
-    return append_to_table(scores.selectExpr(*PREDICTION_COLUMNS), output, "scores")
+        save_logistic_model(train, output, MODEL)
+    examples = _arriving_examples(spark, source_dir, files_per_batch)
+    scores = score(load_model(output, MODEL), examples)
+    return append_to_table(scores.selectExpr(*PREDICTION_COLUMNS), output, SCORES)
 
 
 def _arriving_examples(
     spark: SparkSession, source_dir: str, files_per_batch: int | None
 ) -> DataFrame:
     tracking = stream_table(spark, source_dir, "tracking", files_per_batch)
-    return build_examples(tracking, *read_tables(spark, source_dir, "plays", "tackles"))
+    plays, tackles = (read_beside_stream(spark, source_dir, name) for name in ("plays", "tackles"))
+    return build_examples(tracking, plays, tackles)

@@ -28,15 +28,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_dir):
     """A season of some 60,000 tracking rows."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_dir():
+def large_dir(data_dir):
     """A season with over 10,000 examples, enough to measure a model by."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{data_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")

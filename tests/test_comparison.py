@@ -3,6 +3,7 @@ import pytest
 
 from tacklewise.operators import classifiers
 from tacklewise.plans import balancing, comparison, predictions
+from tests import made_up
 from tests.expected import (
     broken_classifier,
     examples_of,
@@ -98,3 +99,21 @@ def test_held_out_report_is_that_of_the_models_predictions(spark, odd_dir, held_
         cells = np.bincount(2 * test["class"] + test.prediction, minlength=4)
         assert [row.tn, row.fp, row.fn, row.tp] == list(cells)
         assert row.auc == pytest.approx(pairwise_auc(test["class"], test.score))
+
+
+def test_both_areas_agree_where_probabilities_round_to_one(spark, sources):
+    paces = {1: 1.0, 2: 1.1, 3: 2.0, 4: 2.1, 5: 50.0, 10: 60.0}
+    source_dir = sources(
+        tracking=[made_up.frame(play_id=n, dis=dis) for n, dis in paces.items()],
+        plays=[made_up.play(play_id=n) for n in paces],
+        tackles=[made_up.credit(play_id=n, made=n in (3, 4, 10)) for n in paces],
+    )
+    [row] = comparison.train_and_evaluate_timed(spark, source_dir).collect()
+    assert (row.confusion_matrix, row.auc, row.roc_auc) == ([[0, 1], [0, 1]], 1.0, 1.0)
+
+
+def test_any_classifier_can_be_timed_by_its_name(spark, odd_dir):
+    [row] = comparison.train_and_evaluate_timed(spark, odd_dir, "linear_svc").collect()
+    assert row.model == "linear_svc" and row.auc == row.roc_auc > 0.5
+    with pytest.raises(ValueError, match="none of logistic_regression"):
+        comparison.train_and_evaluate_timed(spark, odd_dir, "guessing")

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tacklewise.operators import joins
+from tacklewise.operators import bloom, joins
 from tacklewise.operators.ranking import running_totals
-from tacklewise.operators.repeats import repeat_rows
+from tacklewise.operators.repeats import repeat_rows, task_count
 from tacklewise.plans import (
     balancing,
     baselines,
@@ -80,12 +80,12 @@ def test_results_are_the_same_without_broadcasts(spark, odd_dir, configure, job)
 @pytest.mark.parametrize(
     "job, hot_joins",
     [
-        (features.feature_vectors_json, 2),
-        (balancing.class_balance, 2),
+        (features.feature_vectors_json, 1),
+        (balancing.class_balance, 1),
         (baselines.binary_metrics, 1),
         (cleaning.labelled_frames, 2),
         (cleaning.player_body_measures, 1),
-        (merging.merged_frames, 4),
+        (merging.merged_frames, 1),
         (imputation.impute_knn, 1),
     ],
 )
@@ -111,13 +111,57 @@ def test_leaders_are_picked_before_the_shuffle(spark, odd_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(quality.tracking_preview(spark, odd_dir))
 
 
-def test_only_a_short_list_of_values_is_broadcast(spark, configure, monkeypatch):
+def exchanges_above_tracking(plan: str) -> list[int]:
+    """For each scan of tracking in a printed plan, the number of shuffles that lie above it."""
+    above, counts = [], []
+    for line in plan.splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        above = [*[each for each in above if each[0] < depth], (depth, step)]
+        if re.search(r"FileScan parquet \[[^]]*frame_id", step):
+            counts.append(sum(step.startswith("Exchange") for _, step in above))
+    return counts
+
+
+@pytest.mark.parametrize("job", [read_examples, merging.merged_frames])
+def test_tracking_is_shuffled_once(spark, odd_dir, configure, plan_of, job):
+    configure(NOTHING_IS_SMALL)
+    assert exchanges_above_tracking(plan_of(job(spark, odd_dir))) == [1]
+
+
+def test_few_frames_enter_the_shuffle_for_the_examples(spark, large_dir, configure, monkeypatch):
+    configure(NOTHING_IS_SMALL)
+    conditions = []
+
+    def recorded(*arguments):
+        conditions.append(joins.may_have_partner(*arguments))
+        return conditions[-1]
+
+    monkeypatch.setattr("tacklewise.plans.examples.may_have_partner", recorded)
+    example_count = read_examples(spark, large_dir).count()
+    tracking = spark.read.parquet(f"{large_dir}/tracking.parquet")
+    assert example_count <= tracking.filter(*conditions).count() < 0.04 * tracking.count()
+
+
+@pytest.mark.parametrize("most_words, most_rows", [(1000, 2200), (2, 50_000)])
+def test_a_full_filter_only_lets_more_rows_through(spark, monkeypatch, most_words, most_rows):
+    monkeypatch.setattr(bloom, "MAX_WORDS", most_words)
+    monkeypatch.setattr(joins, "CAPACITY", 3 * most_words)
+    rows = spark.range(100_000).selectExpr("id", "int(id % 2) AS side")
+    kept = rows.filter(joins.may_have_partner(rows.filter("id % 100 = 0"), ["id", "side"], "side"))
+    assert kept.filter("id % 100 = 0").count() == 1000 and kept.count() <= most_rows
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_to_few_rows_is_the_plain_join(spark, configure, how):
     configure(NOTHING_IS_SMALL)
-    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", 5)
-    rows = spark.range(100)
-    assert joins.keep_known_values(rows, spark.range(0), "id").count() == 0
-    assert joins.keep_known_values(rows, spark.range(5), "id").count() == 5
-    assert joins.keep_known_values(rows, spark.range(6), "id") is rows
+    rows = spark.range(500).selectExpr("int(nullif(id, 7)) AS id")
+    few = spark.range(0, 600, 50).selectExpr("id", "-id AS mark")
+    assert_same_table(joins.join_few(rows, few, ["id"], how), rows.join(few, "id", how))
+
+
+def test_the_training_layout_follows_from_the_rows_alone():
+    assert [task_count(rows) for rows in (0, 99_999, 10**6, 10**7, 10**9)] == [1, 1, 20, 64, 1000]
 
 
 def test_copies_of_one_row_are_dealt_out_over_tasks(spark):

@@ -2,7 +2,15 @@ from unittest.mock import Mock
 
 import pytest
 
-from tacklewise.session import CHECKPOINT_SETTING, run_together, session_builder, shared_folder
+from tacklewise.session import (
+    CHECKPOINT_SETTING,
+    Scratch,
+    checkpoint,
+    path_exists,
+    run_together,
+    session_builder,
+    shared_folder,
+)
 from tacklewise.sources.output import Output
 
 
@@ -45,3 +53,11 @@ def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert run_together(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_scratch_tables_go_when_their_block_ends_but_a_checkpoint_stays(spark):
+    with Scratch(spark) as scratch:
+        stored = scratch.store(spark.range(5))
+        files, kept = stored.inputFiles(), checkpoint(stored)
+        assert files and all(path_exists(spark, path) for path in files)
+    assert kept.count() == 5 and not any(path_exists(spark, path) for path in files)

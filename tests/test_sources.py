@@ -20,7 +20,8 @@ def test_jobs_accept_csv_sources(spark, csv_dir, delivered_dir, job):
 
 
 def test_headers_line_ends_and_quoting_may_vary(spark, tmp_path):
-    lines = ['\ufeff"Game","Play","Player",t,a,f,m', "1,2,3,1,0,NA,", '"4","5","6",0,0,0,"1"']
+    header = '\ufeff"gameId","playId","nflId",tackle,assist,forcedFumble,pff_missedTackle'
+    lines = [header, "1,2,3,1,0,NA,", '"4","5","6",0,0,0,"1"']
     (tmp_path / "tackles.csv").write_bytes("\r\n".join(lines).encode())
     rows = read_table(spark, str(tmp_path), "tackles").collect()
     assert sorted(rows) == [(1, 2, 3, 1, 0, None, None), (4, 5, 6, 0, 0, 0, 1)]

@@ -49,6 +49,14 @@ def test_a_folder_that_no_job_has_written_is_not_replaced(spark, odd_dir, tmp_pa
     assert (tmp_path / "plays" / "plays.csv").read_text() == "mine"
 
 
+def test_a_job_writes_nothing_where_one_of_its_datasets_is_another_jobs(spark, odd_dir, tmp_path):
+    deliveries.cleaned_frames_from_csv(spark, odd_dir, str(tmp_path))
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError, match="cleaned does not belong to cleaned_frames_export"):
+        cleaning.cleaned_frames_export(spark, odd_dir, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_the_cleaning_export_reports_its_stages(spark, odd_dir, tmp_path):
     cleaning.cleaned_frames_export(spark, odd_dir, str(tmp_path))
     stages = read_csv_folder(tmp_path / "stage_counts").sort_values("stage_no").to_dict("records")
@@ -74,7 +82,7 @@ def test_the_weekly_store_keeps_nothing_of_an_earlier_run(
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     storage.weekly_tracking_store(spark, odd_dir, str(tmp_path))
     tenth = run_sql("FROM tracking WHERE file_name = 'tracking_week_10.csv'", odd_dir)
-    assert_same_table(spark.read.parquet(str(tmp_path / "tracking" / "week=10")), tenth)
+    assert_same_table(spark.read.parquet(str(tmp_path / "tracking_by_week/week=10")), tenth)
     [summary] = storage.weekly_tracking_store(spark, one_example_dir, str(tmp_path)).collect()
     assert summary.row_count == 1
 

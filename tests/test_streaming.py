@@ -1,11 +1,13 @@
 """Streams that are fed in several deliveries and stopped in between."""
 
+import os
+import time
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from tacklewise.plans import deliveries_sql
+from tacklewise.plans import deliveries, deliveries_sql, predictions, storage, storage_sql
 from tacklewise.streaming import leaderboards, leaderboards_sql, tables, tables_sql
 from tests import made_up
 from tests.expected import assert_same_table, examples_of, in_key_order, logistic_scores, run_sql
@@ -68,3 +70,43 @@ def test_a_resumed_stream_scores_with_its_first_model(spark, sources, odd_tables
 def test_streamed_scores_are_null_without_both_classes(spark, one_class_dir):
     rows = in_key_order(tables.stream_tackle_scoring(spark, one_class_dir))
     assert len(rows) == len(examples_of(one_class_dir)) and rows.score.isna().all()
+
+
+def test_the_boards_are_current_after_each_batch(spark, sources, tmp_path, monkeypatch):
+    credits = [made_up.credit(player_id=1), made_up.credit(player_id=2)]
+    source_dir = sources(tracking=[made_up.frame(frame_id=1)], tackles=credits)
+    deliver(source_dir, "tracking", [made_up.frame(player_id=2, frame_id=n) for n in (1, 2)], "b")
+    deliver(source_dir, "tracking", [made_up.frame(frame_id=n) for n in (2, 3)], "c")
+    for age, name in enumerate(["c", "b", "part-0"]):
+        os.utime(Path(source_dir, "tracking.parquet", f"{name}.parquet"), (0, time.time() - age))
+    publish, published = leaderboards.publish_boards, []
+
+    def publish_and_look(*arguments):
+        publish(*arguments)
+        boards = spark.read.parquet(str(tmp_path / "live_leaderboards")).orderBy("place")
+        published.append(boards.select("player_id", "frames").dropna().collect())
+
+    monkeypatch.setattr(leaderboards, "publish_boards", publish_and_look)
+    leaderboards.stream_leaderboards(spark, source_dir, str(tmp_path), files_per_batch=1)
+    assert published == [[(1, 1)], [(2, 2), (1, 1)], [(1, 3), (2, 2)]]
+
+
+def test_batch_and_stream_ingest_can_take_turns_in_one_folder(spark, odd_dir, tmp_path):
+    expected = run_sql(deliveries_sql.TRACKING_RECORDS, odd_dir)
+    for job in [deliveries.weekly_tracking_ingest, tables.stream_weekly_ingest] * 2:
+        assert_same_table(job(spark, odd_dir, str(tmp_path)), expected)
+
+
+def test_a_stream_between_two_weekly_loads_hides_neither(spark, odd_dir, tmp_path):
+    storage.load_week(spark, odd_dir, 1, str(tmp_path))
+    tables.stream_cleaned_frames(spark, odd_dir, str(tmp_path))
+    expected = run_sql(f"FROM ({storage_sql.EXAMPLES_BY_WEEK}) WHERE week IN (1, 2)", odd_dir)
+    assert_same_table(storage.load_week(spark, odd_dir, 2, str(tmp_path)), expected)
+
+
+def test_batch_scoring_leaves_the_model_of_a_stream_alone(spark, odd_dir, tmp_path):
+    streamed = tables.stream_tackle_scoring(spark, odd_dir, str(tmp_path)).toArrow()
+    model_files = set((tmp_path / "stream_model").rglob("*"))
+    assert predictions.saved_model_scoring(spark, odd_dir, str(tmp_path)).count() == len(streamed)
+    assert model_files and set((tmp_path / "stream_model").rglob("*")) == model_files
+    assert_same_table(tables.stream_tackle_scoring(spark, odd_dir, str(tmp_path)), streamed)

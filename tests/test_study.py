@@ -1,14 +1,20 @@
+import json
 import math
+from dataclasses import replace
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tacklewise.operators.classifiers import EXPLAINABLE_CLASSIFIERS
 from tacklewise.operators.components import component_names
 from tacklewise.plans import leaderboards_sql, study
 from tacklewise.plans.examples import FEATURES, NoExamplesError
+from tacklewise.plans.merging import Sources
 from tacklewise.sources.output import Output
 from tests.expected import (
     assert_same_rows,
+    assert_same_table,
     broken_classifier,
     examples_of,
     read_csv_folder,
@@ -34,6 +40,43 @@ def test_the_study_saves_its_sets_and_reports_four_models(spark, large_dir, tmp_
         assert len({*row.top_components, *row.bottom_components} & set(component_names(10))) == 6
 
 
+def test_the_explanations_are_those_of_the_models_in_the_report(spark, odd_dir, tmp_path):
+    report = study.tackle_study_end_to_end(spark, odd_dir, str(tmp_path)).collect()
+    saved = str(tmp_path / "model_explanations")
+    assert_same_table(study.study_model_explanations(spark, odd_dir), spark.read.parquet(saved))
+    test, explained = read_csv_folder(tmp_path / "test"), pd.read_parquet(saved)
+    projected = list(map(json.loads, read_csv_folder(tmp_path / "test_pca").pca_features_str))
+
+    for row in report:
+        own = explained[explained.model == row.model].sort_values("place")
+        assert list(own.place) == list(range(1, 11)) and own.importance.is_monotonic_decreasing
+        assert list(own.component[:3]) == row.top_components
+        assert list(own.component[-3:]) == row.bottom_components
+        own = own.set_index("component").loc[component_names(10)]
+        axes = np.stack(own.loadings)
+        assert list(own.main_feature) == [FEATURES[at] for at in np.abs(axes).argmax(axis=1)]
+        np.testing.assert_allclose(test[FEATURES].to_numpy() @ axes.T, projected, atol=1e-3)
+        if row.model in ("random_forest", "decision_tree"):
+            assert own.importance.sum() == pytest.approx(1) and own.coefficient.isna().all()
+        else:
+            margins = projected @ own.coefficient.to_numpy() + own.intercept.iloc[0]
+            assert (margins > 0).sum() == row.tp + row.fp
+
+
+def test_the_study_scans_tracking_twice(spark, odd_dir, odd_tables, monkeypatch):
+    rows_read, sources = spark.sparkContext.accumulator(0), Sources.read(spark, odd_dir)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = sources.tracking.mapInArrow(count_rows, sources.tracking.schema)
+    monkeypatch.setattr(Sources, "read", lambda *_: replace(sources, tracking=counted))
+    study.tackle_study_end_to_end(spark, odd_dir)
+    assert rows_read.value == 2 * len(odd_tables["tracking"])
+
+
 def test_the_study_of_csv_files_outlives_a_failed_model(spark, csv_dir, monkeypatch):
     monkeypatch.setitem(EXPLAINABLE_CLASSIFIERS, "linear_svc", broken_classifier)
     report = {row.model: row for row in study.tackle_study_end_to_end(spark, csv_dir).collect()}
