@@ -1,7 +1,7 @@
 """An exact Jaccard self-join of documents on word shingles, through a token-group matrix.
 
-1. Documents with equal sets become one *class*. A set whose leading tokens are in the lead of no
-   other set cannot reach the threshold with any, and is done.
+1. Documents with equal sets become one *class*. A set with too few of its leading tokens in the
+   leads of other sets cannot reach the threshold with any, and is done.
 2. The other classes are partitioned into *groups* of similar ones and of bounded size. Each group
    is stored with the union of its members' tokens: its column of the matrix.
 3. A class overlaps no member of a group more than it overlaps the union. It looks up its least
@@ -37,7 +37,11 @@ TOKENS_PER_MEMBER = 512
 
 TOKENS_PER_PRODUCT = 4096
 
-OUTLINES = "doc_id long, n_shingles long, digest binary, lead array<long>"
+# Leads are long enough for linked sets to meet in them twice, and once more per so many tokens.
+# Sets that meet only by chance, or in a short passage, then fall short.
+TOKENS_PER_MEETING = 20
+
+OUTLINES = "doc_id long, n_shingles long, digest binary, lead array<long>, quorum long"
 MEMBERS = "group_id long, doc_id long, copies long, tokens array<long>"
 LINKS = "doc_id long, root long, links long"
 
@@ -95,16 +99,27 @@ def jaccard_components(
 def _outline_sets(
     batch: pa.RecordBatch, share: Fraction, shingle_words: int, commonness: Broadcast
 ) -> Columns:
-    """Each set's size, digest and lead: one token more than a linked set may lack."""
+    """Each set's size, digest and lead, and how many of that the lead of a linked set must hold.
+
+    A lead has as many tokens as a linked set may lack, and some to spare. So the leads of two
+    linked sets both hold the first tokens that they share, as many as the smaller one spares.
+    """
+
+    def least_shared(sizes: np.ndarray) -> np.ndarray:
+        return -(-sizes * share.numerator // share.denominator)
+
+    def spare(sizes: np.ndarray) -> np.ndarray:
+        return np.minimum(2 + sizes // TOKENS_PER_MEETING, least_shared(sizes))
+
     tokens, offsets = shingle_sets(batch["text"], shingle_words, commonness.value)
     sizes = np.diff(offsets)
-    may_lack = sizes * (share.denominator - share.numerator) // share.denominator
-    leads = np.minimum(may_lack + 1, sizes)
+    leads = sizes - least_shared(sizes) + spare(sizes)
     return {
         "doc_id": batch["doc_id"],
         "n_shingles": sizes,
         "digest": [xxhash.xxh3_128_digest(each) for each in np.split(tokens, offsets[1:-1])],
         "lead": as_lists(tokens[ranges(offsets[:-1], leads)], offsets_of(leads)),
+        "quorum": spare(least_shared(sizes)),
     }
 
 
@@ -118,11 +133,12 @@ def _partition(
 ) -> DataFrame:
     """A group for each class that may have a link.
 
-    A class takes the least mark among the classes that it shares a leading token with, so near
-    copies agree on one. The classes of a crowded mark are dealt into several groups.
+    A leading token bears the least mark of the classes that share it, and a class takes the
+    commonest mark of its tokens, so near copies agree on one. The classes of a crowded mark are
+    dealt into several groups.
     """
     marked = outlines.withColumn("mark", F.xxhash64("digest"))
-    leading = marked.selectExpr("digest", "n_shingles", "mark", "explode(lead) AS token")
+    leading = marked.selectExpr("doc_id", "n_shingles", "quorum", "mark", "explode(lead) AS token")
     shared = scratch.store(
         leading.groupBy("token")
         .agg(F.min("mark").alias("least_mark"), F.max("mark").alias("greatest_mark"))
@@ -131,18 +147,15 @@ def _partition(
     )
     gathered = scratch.store(
         join_few(leading, shared, ["token"])
-        .groupBy("digest", F.ceil(F.col("n_shingles") / TOKENS_PER_MEMBER).alias("room"))
-        .agg(F.min("least_mark").alias("mark"))
+        .groupBy("doc_id", "quorum", F.expr(f"ceil(n_shingles / {TOKENS_PER_MEMBER}) AS room"))
+        .agg(F.mode("least_mark", deterministic=True).alias("mark"), F.count("*").alias("met"))
+        .filter("met >= quorum")
+        .join(classes.withColumnRenamed("class_id", "doc_id"), "doc_id")
+        .select("doc_id", "copies", "room", "mark")
     )
     crowds = per_key(gathered, ["mark"], f"ceil(sum(room) / {group_members}) AS parts")
-    return (
-        gathered.join(crowds, "mark")
-        .join(classes, "digest")
-        .selectExpr(
-            "class_id AS doc_id",
-            "copies",
-            "xxhash64(mark, pmod(xxhash64(class_id), parts)) AS group_id",
-        )
+    return gathered.join(crowds, "mark").selectExpr(
+        "doc_id", "copies", "xxhash64(mark, pmod(xxhash64(doc_id), parts)) AS group_id"
     )
 
 
