@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacklewise.llm.corpus import identified
-from tacklewise.llm.markup import BOXES, HEADINGS, Element, Token, unmarked_blocks
+from tacklewise.llm.markup import BOXES, HEADINGS, LANDMARKS, Element, Token, unmarked_blocks
 from tacklewise.llm.tasks import Columns, map_batches
 from tacklewise.llm.templates import (
     align,
@@ -36,6 +36,9 @@ UNVOTED_SHARE = 0.05
 # Outside paragraphs and headings, a block with more of its text in links is a menu entry.
 MAX_LINK_SHARE = 0.7
 
+# A marked article with more of its text fixed is a copy of the host's other pages, not template.
+MAX_FIXED_SHARE = 0.7
+
 SIGHTING = "class_id: long, order_hash: long, is_valid: boolean, parent: long, occurrences: int"
 
 
@@ -65,7 +68,7 @@ class Template:
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """Per ``host`` its ``template``: the valid ``classes``, nested, and the ``votes`` for the article.
+    """Per ``host`` its ``template``: the valid ``classes``, nested, and ``votes`` for boxes.
 
     The result is a stored table, which also serves for later pages of these hosts.
     """
@@ -90,11 +93,11 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """Per page ``page_id``, ``url`` and ``text``: the article's blocks, one to a line.
 
-    Character references are decoded and white space in a block becomes one space. A null html, or a
-    page without an article, gives an empty text. A page whose url is null or names no host, or whose
-    host has no template, is one slot, and only its own markup and text decide; a tie between boxes
-    goes to the first. Missing and repeated ids follow ``corpus.identified``, and other columns are
-    ignored.
+    Character references are decoded and white space in a block becomes one space. Pages of any
+    length are read whole, and an empty table gives no rows. A null html, or a page without an
+    article, gives an empty text. A page whose url is null or names no host, or whose host has no
+    template, is one slot, and only its own markup and text decide; a tie between boxes goes to the
+    first. Missing and repeated ids follow ``corpus.identified``, and other columns are ignored.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:
@@ -155,12 +158,20 @@ def _inspect(pages: pa.RecordBatch) -> Columns:
 def _filled_slots(tokens: list[Token], template: Template) -> list[int]:
     """The positions of the blocks that are neither fixed text, nor furniture, nor menu entries."""
 
-    def is_content(block: Token) -> bool:
+    def is_menu_entry(block: Token) -> bool:
         is_prose = block.element.tag == "p" or block.element.tag in HEADINGS
-        has_few_links = block.link_chars <= MAX_LINK_SHARE * len(block.text)
-        return block.key not in template.class_of and (is_prose or has_few_links)
+        return not is_prose and block.link_chars > MAX_LINK_SHARE * len(block.text)
+
+    def size(positions: set[int]) -> int:
+        return sum(len(tokens[at].text) for at in positions)
 
-    return [at for at in unmarked_blocks(tokens) if is_content(tokens[at])]
+    blocks = {at for at in unmarked_blocks(tokens) if not is_menu_entry(tokens[at])}
+    fixed = {at for at in blocks if tokens[at].key in template.class_of}
+    if fixed and len(marked := {t.element for t in tokens if t.element.tag == "article"}) == 1:
+        inside = {at for at in blocks for article in marked if article.first <= at < article.end}
+        if size(fixed & inside) > MAX_FIXED_SHARE * size(inside):
+            fixed -= inside
+    return sorted(blocks - fixed)
 
 
 def _main_box(tokens: list[Token], slots: list[int], template: Template) -> Element | None:
@@ -168,7 +179,7 @@ def _main_box(tokens: list[Token], slots: list[int], template: Template) -> Elem
     blocks_before = [0, *accumulate(bool(token.text) for token in tokens)]
     box_of, landmark_of = {}, {}
     for element in dict.fromkeys(token.element for token in tokens):
-        is_landmark = element.tag in ("article", "main") and not element.is_furniture
+        is_landmark = element.tag in LANDMARKS and not element.is_furniture
         stands_alone = element.is_named and not element.is_repeated and element.tag != "td"
         has_parts = blocks_before[element.end] - blocks_before[element.first] > 1
         is_box = is_landmark or element.tag in BOXES and (stands_alone or has_parts)
@@ -189,18 +200,12 @@ def _main_box(tokens: list[Token], slots: list[int], template: Template) -> Elem
 
 
 def _is_sole_landmark(element: Element) -> bool:
-    return not any(each.is_repeated or each.is_furniture for each in _with_ancestors(element))
+    return not any(each.is_repeated or each.is_furniture for each in element.with_ancestors())
 
 
 def _whole_article(box: Element) -> Element:
     """The article that ``box`` is a part of: a marked one, or what holds it and its like."""
-    for element in _with_ancestors(box):
+    for element in box.with_ancestors():
         if element.tag == "article":
             return element
     return box.parent if box.is_repeated else box
-
-
-def _with_ancestors(element: Element | None):
-    while element:
-        yield element
-        element = element.parent

@@ -6,6 +6,7 @@ different tokens. Missing and stray end tags are mended much as browsers do.
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -36,6 +37,7 @@ BOXES = set(
     "article aside center dialog div fieldset footer form header main menu nav section td".split()
 )
 BLOCKS = TEXT_PARTS | BOXES
+LANDMARKS = {"article", "main"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 # The open elements that a start tag closes, while they are the innermost block.
@@ -82,6 +84,12 @@ class Element:
     def is_repeated(self) -> bool:
         return self.parent is not None and self.parent.children[self.path] > 1
 
+    def with_ancestors(self) -> Iterator["Element"]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 class Token(NamedTuple):
     """The start or end of ``element``, or a block of ``text`` directly in it."""
@@ -112,7 +120,8 @@ def unmarked_blocks(tokens: list[Token]) -> list[int]:
     """The positions of the blocks of text that lie in no element marked as furniture.
 
     A mark does not count on a wrapper: an element around most of the page's text that also holds
-    its ``main`` part or its headline, such as a form around the whole page.
+    its ``main`` part or its headline, such as a form around the whole page. Nor does it count for
+    the headline in an article's own header.
     """
     text_before = [0, *accumulate(len(token.text) for token in tokens)]
     landmarks_before = [0, *accumulate(t.element.tag in ("main", "h1") for t in tokens)]
@@ -123,6 +132,9 @@ def unmarked_blocks(tokens: list[Token]) -> list[int]:
             holds_most = 2 * (text_before[element.end] - text_before[at]) > text_before[-1]
             has_landmark = landmarks_before[element.end] > landmarks_before[at]
             if not (holds_most and has_landmark) or element.tag in FURNITURE_TAGS - {"form"}:
+                if element.parent.tag in LANDMARKS:
+                    texts = [n for n in range(at, element.end) if tokens[n].text]
+                    blocks += [n for n in texts if tokens[n].element.tag == "h1"]
                 at = element.end
                 continue
         if tokens[at].text:

@@ -21,6 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from tacklewise.llm.markup import Token, tokenise, unmarked_blocks
 from tacklewise.llm.tasks import Columns, map_batches
+from tacklewise.operators.joins import per_key
 
 # A class must be on this share of its host's pages. That bounds a host's tokens in classes to ten
 # times those of its average page.
@@ -42,7 +43,7 @@ class ClassOnPage:
 
 
 def equivalence_classes(pages: DataFrame) -> DataFrame:
-    """The large and frequent classes: ``host``, ``class_id``, ``support``, ``keys`` and ``has_text``.
+    """The frequent classes: ``host``, ``class_id``, ``support``, ``keys`` and ``has_text``.
 
     ``pages`` has a unique ``page_id``, a ``host`` and ``html``. A class must hold markup. Text that
     only stands on copies of one page is content, however many copies there are.
@@ -56,11 +57,10 @@ def equivalence_classes(pages: DataFrame) -> DataFrame:
         F.expr("bit_xor(xxhash64(page_id, abs(count))) AS class_id"),
         F.expr("min(content) < max(content) AS on_different_pages"),
     )
-    host_sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
     return (
         tokens.filter(f"support >= {MIN_PAGES}")
         .filter(f"NOT is_text OR on_different_pages AND support >= {MIN_PAGES_FOR_TEXT}")
-        .join(host_sizes.hint("rebalance"), "host")
+        .join(per_key(pages, ["host"], "count(*) AS pages"), "host")
         .filter(f"support >= {MIN_SHARE} * pages")
         .groupBy(F.struct("host", "class_id", "support").alias("class"))
         .agg(

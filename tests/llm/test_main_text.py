@@ -12,7 +12,7 @@ from tacklewise.llm.templates import align
 from tests.llm.made_up import by_id, prose, stored_rows, table
 
 PAGES = "page_id long, url string, html string"
-SOUP = "<p> </p> <div> </div> <li> <td> <article> </article> <nav> <h1> <a\thref> <svg> <!-- < & x y"
+SOUP = "<p> </p> <div> </div> <li> <td> <article> </article> <nav> <h1> <a\thref> <svg> <!-- < & x"
 
 
 def extracted(spark, rows) -> dict[int, str]:
@@ -61,6 +61,7 @@ def unmarked_page(key: int) -> tuple[str, str]:
             "</section><ul><li><a href=/n>next</a></ul></div><div id=b>other</div>",
             "One\nfirst\nTwo\nsecond",
         ),
+        ("<article><header><h1>Title</h1>By me</header><p>Body</article>", "Title\nBody"),
         ("<table><tr><td><a href=/>Home</a><td><p>one<p>two<td>x</table>", "one\ntwo"),
     ],
 )
@@ -97,7 +98,7 @@ def test_the_template_alone_tells_the_article_from_the_rest(spark, no_broadcasts
 
 
 def test_odd_pages_and_copies_keep_their_articles(spark):
-    copy = "<nav>{}</nav><article><h1>Same</h1><p>story</p></article>"
+    copy = "<div>Seen {} times</div><article><h1>Same</h1><p>story</p></article>"
     rows = [(key, "http://copies.example.org/", copy.format(key)) for key in range(10, 20)]
     rows += [
         (1, None, "<p>no address"),
