@@ -12,7 +12,8 @@ a prefix sum over those rows, so shards are written side by side and never rewri
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +36,17 @@ IDS_PER_BATCH = 2**20
 def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
     """Encode every document, followed by ``end_id``, into a new dataset in ``folder``.
 
-    A null text is empty, and an empty table gives a dataset without shards. Missing and repeated
-    ids follow ``corpus.identified``, and other columns are ignored.
+    Texts of any length are encoded whole, a null one is empty, and an empty table gives a dataset
+    without shards. Missing and repeated ids follow ``corpus.identified``, and other columns are
+    ignored.
     """
     spark = documents.sparkSession
     encoder, folder = shared_encoder(spark, tokenizer_path), files.new_dataset(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if (first := next(batches, None)) is not None:
-            yield _write_shard(first, batches, folder, encoder(), end_id)
+            first_doc_id = first["doc_id"][0].as_py()
+            yield _write_shard(chain([first], batches), folder, first_doc_id, encoder(), end_id)
 
     in_order = document_texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files.write_manifest(map_partitions(in_order, write, SHARDS), folder)
@@ -57,26 +60,21 @@ def list_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, ``ids``."""
+    """``doc_id``, ``start`` (the ids of all earlier documents), ``n_tokens`` and ``ids``."""
     folder = full_path(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for shard in batch.to_pylist():
-                yield from _read_shard(f"{folder}/{shard['name']}", shard["id_bytes"], shard["base"])
+                yield from _read_shard(folder, shard)
 
     shards = files.one_task_each(checkpoint(list_shards(spark, folder)))
     return map_partitions(shards, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _write_shard(
-    batch: pa.RecordBatch,
-    later_batches: Iterator[pa.RecordBatch],
-    folder: str,
-    encoder: Encoder,
-    end_id: int,
+    batches: Iterable[pa.RecordBatch], folder: str, first_doc_id: int, encoder: Encoder, end_id: int
 ) -> Columns:
-    first_doc_id = batch["doc_id"][0].as_py()
     name = f"from-{first_doc_id:020}-{uuid.uuid4().hex[:12]}"
     id_bytes = 2 if max(encoder.greatest_id, end_id) < 2**16 else 4
     n_docs = n_tokens = 0
@@ -86,13 +84,12 @@ def _write_shard(
         files.create_file(f"{folder}/{name}.doc") as doc_id_file,
     ):
         offset_file.write(np.zeros(1, OFFSET_TYPE))
-        while batch is not None:
+        for batch in batches:
             ids, offsets = encoder.encode(batch["text"], end_id)
             id_file.write(ids.astype(f"<u{id_bytes}"))
             offset_file.write((n_tokens + offsets[1:]).astype(OFFSET_TYPE))
             doc_id_file.write(batch["doc_id"].to_numpy().astype(DOC_ID_TYPE))
             n_docs, n_tokens = n_docs + len(batch), n_tokens + len(ids)
-            batch = next(later_batches, None)
     return {
         "name": [name],
         "id_bytes": [id_bytes],
@@ -102,23 +99,24 @@ def _write_shard(
     }
 
 
-def _read_shard(path: str, id_bytes: int, base: int) -> Iterator[Columns]:
-    ids = _mapped(f"{path}.bin", np.dtype(f"<u{id_bytes}"))
-    offsets = _mapped(f"{path}.idx", OFFSET_TYPE).astype(np.int64)
-    doc_ids = _mapped(f"{path}.doc", DOC_ID_TYPE)
-    if len(offsets) != len(doc_ids) + 1 or offsets[-1] != len(ids):
-        raise ValueError(f"The files of the shard {path} do not fit together.")
-    firsts = np.flatnonzero(differs_from_previous(offsets[:-1] // IDS_PER_BATCH))
-    for first, last in zip(firsts, [*firsts[1:], len(doc_ids)], strict=True):
-        bounds = offsets[first : last + 1]
-        yield {
-            "doc_id": doc_ids[first:last],
-            "start": base + bounds[:-1],
-            "n_tokens": np.diff(bounds),
-            "ids": as_binary(ids[bounds[0] : bounds[-1]].astype(ID_TYPE), bounds - bounds[0]),
-        }
-
-
-def _mapped(path: str, kind: np.dtype) -> np.ndarray:
-    with files.open_file(path) as file:
-        return np.frombuffer(file.read_buffer(), kind)
+def _read_shard(folder: str, shard: dict) -> Iterator[Columns]:
+    path, kind = f"{folder}/{shard['name']}", np.dtype(f"<u{shard['id_bytes']}")
+    with (
+        files.open_file(f"{path}.bin") as id_file,
+        files.open_file(f"{path}.idx") as offset_file,
+        files.open_file(f"{path}.doc") as doc_id_file,
+    ):
+        offsets = np.frombuffer(offset_file.read_buffer(), OFFSET_TYPE).astype(np.int64)
+        doc_ids = np.frombuffer(doc_id_file.read_buffer(), DOC_ID_TYPE)
+        if len(offsets) != len(doc_ids) + 1 or offsets[-1] * kind.itemsize != id_file.size():
+            raise ValueError(f"The files of the shard {path} do not fit together.")
+        firsts = np.flatnonzero(differs_from_previous(offsets[:-1] // IDS_PER_BATCH))
+        for first, last in pairwise([*firsts, len(doc_ids)]):
+            bounds = offsets[first : last + 1] - offsets[first]
+            ids = np.frombuffer(id_file.read_buffer(bounds[-1] * kind.itemsize), kind)
+            yield {
+                "doc_id": doc_ids[first:last],
+                "start": shard["base"] + offsets[first:last],
+                "n_tokens": np.diff(bounds),
+                "ids": as_binary(ids.astype(ID_TYPE), bounds),
+            }
