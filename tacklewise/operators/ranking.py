@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tacklewise.session import checkpoint
 
+# Sampled bounds make uneven ranges, so these are kept small, up to 2 to the power of RANGE_BITS.
+ROWS_PER_RANGE = 20_000
+RANGE_BITS = 18
+
 
 def top_places(
     rows: DataFrame, order: Sequence[Column | str], places: int, group: Sequence[str] = ()
@@ -29,16 +33,12 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<amount>``, which includes the row itself, and ``total_<amount>`` per group.
 
-    ``order`` must be unique within a group. The rows are cut into ranges of that order; each range
-    is summed up on its own and shifted by the totals of the ranges before it. Range bounds come
-    from a sample, so they are fixed by a checkpoint before they are used twice.
+    ``order`` is ascending and must be unique within a group. Sampled rows cut it into ranges. Each
+    range is summed up on its own, which is the only shuffle of the rows, and is shifted by the
+    totals of the ranges before it.
     """
     group_key = f"struct({', '.join([*group, '0 AS whole'])}) AS group_key"
-    ranged = checkpoint(
-        rows.repartitionByRange(*group, *order).selectExpr(
-            "*", group_key, "spark_partition_id() AS range_no"
-        )
-    )
+    ranged = _with_range_no(rows, F.struct(*group, *order)).selectExpr("*", group_key)
     subtotals = ranged.groupBy("group_key", "range_no").agg(
         *[F.expr(f"sum({amount}) AS {amount}") for amount in amounts]
     )
@@ -60,3 +60,18 @@ def running_totals(
         .withColumns(running)
         .drop("group_key", "range_no")
     )
+
+
+def _with_range_no(rows: DataFrame, key: Column) -> DataFrame:
+    """Add ``range_no``: how many of the sampled keys are at most the row's, by binary search."""
+    keyed = checkpoint(rows.withColumn("sort_key", key))
+    bits = min(RANGE_BITS, (keyed.count() // ROWS_PER_RANGE).bit_length())
+    ranged = keyed.withColumn("range_no", F.lit(0))
+    if bits:
+        sample = keyed.select("sort_key").orderBy(F.xxhash64("sort_key")).limit(2**bits - 1)
+        bounds = checkpoint(sample.selectExpr("sort_array(collect_list(sort_key))")).scalar()
+        for bit in reversed(range(bits)):
+            further = F.col("range_no") + 2**bit
+            reached = F.when(F.get(bounds, further - 1) <= F.col("sort_key"), further)
+            ranged = ranged.withColumn("range_no", F.coalesce(reached, "range_no"))
+    return ranged.drop("sort_key")

@@ -35,7 +35,7 @@ def roc_steps(
             F.expr("1L AS points"),
         )
     )
-    order = [F.desc(column) for column in ranked_by]
+    order = [-F.col(column) for column in ranked_by]
     return running_totals(steps, order, ["positives", "negatives", "points"], group)
 
 

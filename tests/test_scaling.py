@@ -172,11 +172,12 @@ def test_copies_of_one_row_are_dealt_out_over_tasks(spark):
     assert rows.groupBy().sum("repeat_no").first()[0] == 3_000_000 * 3_000_001 // 2
 
 
-def test_running_totals_carry_over_from_range_to_range(spark, configure, plan_of):
+def test_running_totals_carry_over_from_range_to_range(spark, configure, plan_of, monkeypatch):
     configure(NOTHING_IS_SMALL)
+    monkeypatch.setattr("tacklewise.operators.ranking.ROWS_PER_RANGE", 100)
     rows = spark.range(2000).selectExpr("id", "nullif(id % 3, 0) AS team", "id % 7 AS amount")
-    totals = running_totals(rows, [F.desc("id")], ["amount"], ["team"])
-    assert "SinglePartition" not in plan_of(totals)
+    totals = running_totals(rows, [-F.col("id")], ["amount"], ["team"])
+    assert not re.search("SinglePartition|rangepartitioning", plan_of(totals))
     found = totals.toArrow().to_pandas().sort_values("id", ascending=False)
     amounts = found.groupby("team", dropna=False).amount
     assert len(found) == 2000
