@@ -129,7 +129,7 @@ def article_text(tokens: list[Token], template: Template) -> str:
 
 def _hosted(pages: DataFrame) -> DataFrame:
     columns = pages.selectExpr(
-        "bigint(page_id) AS page_id", "string(url) AS url", "coalesce(html, '') AS html"
+        "bigint(page_id) AS page_id", "string(url) AS url", "coalesce(string(html), '') AS html"
     )
     host = F.regexp_extract(F.lower(F.trim(F.coalesce("url", F.lit("")))), HOST, 1)
     return identified(columns, "page_id", "html").withColumn("host", host)

@@ -19,12 +19,13 @@ from xxhash import xxh3_64_intdigest
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
-    r"|<(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>?",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML's elements by kind: parts of running text, boxes that hold such parts, and those without end.
@@ -155,7 +156,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if not self.muting_depth:
-            self.pieces.append(text := unescape(text))
+            self.pieces.append(text := unescape(OVERLONG_REFERENCE.sub("\ufffd", text)))
             if self.link_owner:
                 self.link_chars += len(text.strip())
 

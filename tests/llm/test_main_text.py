@@ -44,6 +44,7 @@ def unmarked_page(key: int) -> tuple[str, str]:
         ("just  text &amp; 1 < 2", "just text & 1 < 2"),
         ("<p>a<b>b</b>\n c&nbsp;&#233;&lt;p&gt;<p>next<br>line", "ab c é<p>\nnext\nline"),
         ('<script>x="</p>"</script><!-- <p>no --><P title="a>b">yes<style>p{}</style>', "yes"),
+        pytest.param(f"<iframe src=x />a &#{'9' * 5000}; b", "a \ufffd b", id="overlong"),
         ("<nav>menu</nav><article></article><div id=x>a long teaser</div>", ""),
         (
             "<header><h1>Site</h1></header><article><h1>Title</h1><ul><li>one<li>two</ul>"
