@@ -5,7 +5,7 @@ small classifier then learns the parts, which extends them to every vector. This
 Indyk, Razenshteyn and Wagner, "Learning space partitions for nearest neighbor search" (2020).
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -20,6 +20,8 @@ ROWS_PER_STEP = 256
 LEARNING_RATE = 0.1
 MOMENTUM = 0.9
 SEED = 7
+BALANCING_STEPS = 50
+BALANCING_RATE = 0.05
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ def fit_router(sample: np.ndarray, partitions: int) -> Router:
     votes = np.column_stack([parts, parts[neighbours]])
     targets = np.zeros((len(points), partitions), np.float32)
     np.add.at(targets, (np.arange(len(points))[:, None], votes), 1 / votes.shape[1])
-    return _train(points, targets)
+    return _balanced(_train(points, targets), points)
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:
@@ -73,7 +75,7 @@ def neighbour_graph(points: np.ndarray, count: int) -> np.ndarray:
 
 
 def balanced_partition(points: np.ndarray, neighbours: np.ndarray, parts: int) -> np.ndarray:
-    """A part for each point, by bisecting the graph again and again. Sizes differ by one at most."""
+    """A part for each point, by repeated bisection of the graph. Sizes differ by one at most."""
     sources = np.repeat(np.arange(len(points)), neighbours.shape[1])
     links = np.stack([sources, neighbours.ravel()])
     return _split(points, np.hstack([links, links[::-1]]), parts)
@@ -133,3 +135,12 @@ def _train(points: np.ndarray, targets: np.ndarray) -> Router:
             velocity[:] = MOMENTUM * velocity + gradient
             weight -= LEARNING_RATE * (1 - step / TRAINING_STEPS) * velocity
     return router
+
+
+def _balanced(router: Router, points: np.ndarray) -> Router:
+    """Shift the biases until the classifier, like the graph, makes parts of one size."""
+    scores, shifts = router.layers(points)[1], np.zeros(router.partitions)
+    for _ in range(BALANCING_STEPS):
+        sizes = 1 + np.bincount((scores + shifts).argmax(axis=1), minlength=router.partitions)
+        shifts -= BALANCING_RATE * np.log(sizes / sizes.mean())
+    return replace(router, output_bias=router.output_bias + shifts)
