@@ -71,7 +71,7 @@ def log_estimate(counts: np.ndarray) -> np.ndarray:
 
 
 def code_lengths(grams: np.ndarray, levels: list[Level]) -> np.ndarray:
-    """The bits that each gram's last byte takes in its context, given all levels from the leaves."""
+    """The bits that each gram's last byte takes, given all levels from the leaves up."""
     keys, bits = decisions(grams, len(levels) - 1)
     chances = np.full(keys.shape, 0.5)
     for level in levels:

@@ -2,7 +2,7 @@
 
 The index keeps neither the words nor their suffix array. It keeps the Burrows-Wheeler transform as
 packed bits in a wavelet tree, and two narrow arrays in suffix order: how many words a suffix has in
-common with the one before it, and who owns it. Matching statistics follow Ohlebusch, Gog and Kügel,
+common with the one before it, and who owns it. Matching statistics follow Ohlebusch et al.,
 "Computing matching statistics and maximal exact matches on compressed full-text indexes" (2010).
 """
 

@@ -105,7 +105,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is too far from every centroid is rejected but keeps the nearest language; a tie
     goes to the centroid of the language that sorts first. A null text or one without a letter is
     ``und`` and rejected. A model that has learned no language calls every text ``und`` and rejects
-    only those. Missing and repeated ids follow ``corpus.identified``; other columns are ignored.
+    only those. Texts of any length are read whole, and an empty table gives no rows. Missing and
+    repeated ids follow ``corpus.identified``, and other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

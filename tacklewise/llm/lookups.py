@@ -50,7 +50,7 @@ def count_units(texts: DataFrame, units: Units) -> DataFrame:
 
 
 def commonest(counts: DataFrame, limit: int) -> DataFrame:
-    """The rows of a stored table of counts that lie above a count which at most ``limit`` exceed."""
+    """At most ``limit`` rows of a stored table of counts: all those above some count."""
     # Distinct counts add up to no more than the corpus's size, so there are few of them.
     histogram = counts.groupBy("count").agg(F.count("*").alias("units"))
     from_the_top = histogram.orderBy(F.desc("count")).limit(limit + 1).toArrow()

@@ -55,8 +55,8 @@ def build_index(
     Their number defaults to twice the cube root of the rows; the sample must have 16 rows for each.
 
     Vectors that are null, zero, hold a null or non-finite component, or differ from the commonest
-    length take no part. Missing and repeated ids follow ``corpus.identified``, and other columns
-    are ignored.
+    length take no part, and an empty table gives an index in which nothing is found. Missing and
+    repeated ids follow ``corpus.identified``, and other columns are ignored.
     """
     usable = _usable(embeddings)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
@@ -135,8 +135,8 @@ def search(
         asks = tile["is_query"].to_numpy(zero_copy_only=False)
         return _best_matches(tile.filter(asks), tile.filter(~asks), k)[0]
 
-    routed = checkpoint(map_batches(queries, route, f"{queries.schema.toDDL()}, visited array<int>"))
-    visitors = routed.selectExpr("vec_id", "embedding", "explode(visited) AS partition")
+    routed = map_batches(queries, route, f"{queries.schema.toDDL()}, visited array<int>")
+    visitors = checkpoint(routed).selectExpr("vec_id", "embedding", "explode(visited) AS partition")
     blocks = {
         "stored_block": sizes // block_rows + 1,
         "query_block": _partition_sizes(visitors, router) // block_rows + 1,
@@ -176,8 +176,8 @@ def _tiled(rows: DataFrame, blocks: dict[str, np.ndarray], own: str) -> DataFram
     """Each row in one block of its own side, once for every block of the other side."""
     for name, counts in blocks.items():
         count = F.lit(counts.tolist())[F.col("partition")]
-        every_block = F.explode(F.sequence(F.lit(0), count - 1))
-        rows = rows.withColumn(name, F.pmod(F.hash("vec_id"), count) if name == own else every_block)
+        one, every = F.pmod(F.hash("vec_id"), count), F.explode(F.sequence(F.lit(0), count - 1))
+        rows = rows.withColumn(name, one if name == own else every)
     return rows.withColumn("is_query", F.lit(own == "query_block"))
 
 

@@ -28,7 +28,7 @@ def substring_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     kept = (
         cut_spans(documents, spans)
         .select("doc_id", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
-        .selectExpr("doc_id", "size(words) AS n_kept", "sha2(array_join(words, ' '), 256) AS digest")
+        .selectExpr("*", "size(words) AS n_kept", "sha2(array_join(words, ' '), 256) AS digest")
     )
     return kept.join(words_covered(spans, "n_removed"), "doc_id", "left").selectExpr(
         "doc_id",
@@ -82,7 +82,7 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's log10 probability by word counts and by a context tree; a tenth is held out."""
+    """Each document's log10 probability by word counts and a context tree of nine tenths."""
     documents = document_texts(read_corpus_table(spark, source_dir, "documents"))
     held_out = _fold(10) == 0
     training = documents.filter(~held_out)
@@ -94,7 +94,7 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 20 embeddings with the largest inner product, for each one whose id is divisible by 20."""
+    """The 20 nearest by inner product, for each embedding whose id is divisible by 20."""
     embeddings = read_corpus_table(spark, source_dir, "embeddings")
     return nearest.search(nearest.build_index(embeddings), embeddings.filter("vec_id % 20 = 0"), 20)
 

@@ -33,7 +33,8 @@ WITH texts AS (
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0
 ), windows AS (
-    SELECT is_item, id, place, width, array_to_string(words[place:place + width - 1], ' ') AS content
+    SELECT is_item, id, place, width,
+        array_to_string(words[place:place + width - 1], ' ') AS content
     FROM (
         SELECT *, unnest(range(1, len(words) - width + 2)) AS place FROM texts, widths
         WHERE NOT is_item OR width = least(len(words), 10))
@@ -64,7 +65,8 @@ WITH RECURSIVE texts AS (
     FROM (SELECT *, unnest(range(1, greatest(len(words) - 1, 2))) AS place FROM texts)
     WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(shingle) AS size
+    FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
     SELECT one, other
     FROM (

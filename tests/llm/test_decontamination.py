@@ -66,7 +66,8 @@ def test_words_in_any_window_are_hit_once(spark):
 
 def test_an_empty_table_on_either_side_gives_no_hit(spark):
     some, none = [(1, "some words")], []
-    assert by_id(contamination(documents(spark, some), table(spark, none, ITEMS))) == {1: (2, 0, [])}
+    found = contamination(documents(spark, some), table(spark, none, ITEMS))
+    assert by_id(found) == {1: (2, 0, [])}
     assert contamination(documents(spark, none), table(spark, some, ITEMS)).isEmpty()
 
 

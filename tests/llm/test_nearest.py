@@ -13,8 +13,8 @@ VECTORS = "vec_id long, embedding array<float>"
 
 def clustered(count: int, clusters: int = 8) -> np.ndarray:
     random = np.random.default_rng(1)
-    centres = random.normal(size=(clusters, 16))
-    return (centres[np.arange(count) % clusters] + 0.2 * random.normal(size=(count, 16))).astype("f")
+    centres = random.normal(size=(clusters, 16))[np.arange(count) % clusters]
+    return (centres + 0.2 * random.normal(size=(count, 16))).astype("f")
 
 
 def brute_force(rows, query_ids, k: int) -> list[tuple]:
@@ -28,7 +28,7 @@ def brute_force(rows, query_ids, k: int) -> list[tuple]:
 
 
 def recall(found, exact) -> float:
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) / len(exact)
+    return len({row[::2] for row in found} & {row[::2] for row in exact}) / len(exact)
 
 
 def test_the_graph_is_cut_evenly_and_between_its_clusters():
@@ -55,7 +55,8 @@ def test_clustered_vectors_need_one_partition_of_eight(spark):
     vectors = table(spark, rows, VECTORS)
     index, queries = build_index(vectors, 8, sample_size=800), vectors.filter("vec_id < 40")
     assert index.sizes.sum() == 1600 and index.sizes.max() < 260
-    measured = recall(search(index, queries, 5, probes=1).collect(), brute_force(rows, range(40), 5))
+    found = search(index, queries, 5, probes=1).collect()
+    measured = recall(found, brute_force(rows, range(40), 5))
     assert measured > 0.85
     assert recall_by_probes(index, queries, 5)[0] == pytest.approx(measured)
 

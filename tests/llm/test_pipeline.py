@@ -67,7 +67,8 @@ def test_each_stage_removes_its_own_flaws_and_keeps_all_columns(spark, corpus_di
 @pytest.mark.parametrize("name", ["near_duplicates", "substring_dedup", "decontamination"])
 def test_a_later_stage_takes_raw_documents_and_leaves_empty_texts_alone(spark, corpus_dir, name):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
-    kept = by_id(dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir).select("doc_id", "text"))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    kept = by_id(stage(spark, docs, corpus_dir).select("doc_id", "text"))
     assert kept.items() >= (CLEAN | {10: "", 11: None}).items() and None not in kept
 
 
