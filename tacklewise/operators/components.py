@@ -52,7 +52,7 @@ class Components:
         )
 
     def for_learning(self, rows: DataFrame, features: Sequence[str]) -> PipelineModel:
-        """The stages that make ``MODEL_INPUT`` for a model of the ``rows`` that these were fitted on.
+        """The stages that make ``MODEL_INPUT`` for a model of ``rows``, which these come from.
 
         If the rows span fewer dimensions than there are components, the others are constant but for
         rounding and are set to 0. Linear learners rescale their inputs and would otherwise fit huge

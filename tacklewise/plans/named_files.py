@@ -1,4 +1,4 @@
-"""Loading the sources from a list of files whose names say nothing, with totals to check them by."""
+"""Loading the sources from a list of files with any names, and totals to check the load by."""
 
 from collections.abc import Mapping
 

@@ -69,8 +69,8 @@ def rejoined_lines(text: DataFrame, mark_records: Callable[[DataFrame], DataFram
         .withColumn("joins", F.expr("is_record AND stretch > 0 AND closing IS NOT NULL"))
         .withColumn("taken", F.lag("joins", 1, False).over(in_run.orderBy("stretch")).cast("int"))
         .withColumn("parts", F.expr("slice(parts, 1 + taken, size(parts))"))
-        .withColumn("line_text", F.expr("explode(IF(joins AND taken = 0, array(line_text), parts))"))
-        .select("file_path", "line_text")
+        .withColumn("parts", F.expr("IF(joins AND taken = 0, array(line_text), parts)"))
+        .selectExpr("file_path", "explode(parts) AS line_text")
     )
     return lines.filter("is_whole").select(*mended.columns).union(_without_return(mended))
 

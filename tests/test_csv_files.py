@@ -39,7 +39,7 @@ def small_splits(configure):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_damaged_lines_swallow_no_good_play(spark, tmp_path, small_splits, line_end):
-    good = ["a, b", "two,\nlines", "gain of\n5, tackled", 'says "go"\r\n\r\n"now"', "plain", "end\n"]
+    good = ["a, b", "two,\nlines", "gain of\n5, tackled", 'says "go"\r\n\r\n"now"', "run", "end\n"]
     cut = play_line(90, "cut, in its quotes").partition(" its")[0]
     commented, stray = f"#{cut}", play_line(6, "6 ft 4").replace("6 ft 4", '6 ft 4"')
     lines = [play_line(*each) for each in enumerate(good)]
