@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tacklewise.functions.football import file_week
 from tacklewise.functions.parsing import DECIMAL_NUMBER, full_match
 from tacklewise.plans.examples import EXAMPLE_SOURCES, STORED_COLUMNS, build_examples, with_week
-from tacklewise.session import Scratch, run_together
 from tacklewise.sources.csv_records import (
     FILE_NAMES,
     by_table,
@@ -22,7 +21,7 @@ from tacklewise.sources.csv_records import (
     typed_fields,
 )
 from tacklewise.sources.output import Output
-from tacklewise.sources.schemas import CSV_LINES, FIELDS, with_numbers
+from tacklewise.sources.schemas import FIELDS, with_numbers
 from tacklewise.sources.tables import (
     read_delivered_lines,
     read_delivered_records,
@@ -43,24 +42,24 @@ def weekly_tracking_records(lines: DataFrame) -> DataFrame:
 def weekly_tracking_ingest(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load all weekly tracking files into the table ``tracking``; damage goes to ``quarantine``.
+    """Load all weekly tracking files into one typed table, and their damaged lines into another.
 
-    Every line is parsed once, and both tables are written from that.
+    Every line is parsed and written once, so the two tables are partitions of one dataset:
+    ``weekly/table=tracking`` and ``weekly/table=quarantine``. Only the latter has ``line_text``.
     """
     lines = read_delivered_lines(spark, source_dir, "tracking").filter(~is_header())
-    output = Output(spark, output_dir).claim("weekly_tracking_ingest", "tracking", "quarantine")
+    output = Output(spark, output_dir).claim("weekly_tracking_ingest", "weekly")
+    judged = lines.withColumn("is_record", is_record("tracking")).selectExpr(
+        "file_name",
+        "line_no",
+        "IF(is_record, fields, NULL) AS fields",
+        "IF(is_record, NULL, line_text) AS line_text",
+        "IF(is_record, 'tracking', 'quarantine') AS table",
+    )
     typed = typed_fields("tracking", with_numbers(FIELDS["tracking"]))
-    if_damaged = {"line_text": F.when(~is_record("tracking"), F.col("line_text"))}
-    with Scratch(spark) as scratch:
-        parsed = scratch.store(lines.withColumns(typed | if_damaged).drop("fields"))
-        records = with_week(parsed.filter("line_text IS NULL")).selectExpr(*WEEKLY_COLUMNS)
-        damaged = parsed.filter("line_text IS NOT NULL").selectExpr(*CSV_LINES)
-        stored, _ = run_together(
-            spark,
-            lambda: output.save_parquet(records, "tracking"),
-            lambda: output.write_parquet(damaged, "quarantine"),
-        )
-    return stored
+    parsed = with_week(judged.withColumns(typed).drop("fields"))
+    stored = output.save_parquet(parsed, "weekly", partition_by="table")
+    return stored.filter("table = 'tracking'").selectExpr(*WEEKLY_COLUMNS)
 
 
 def plays_file_ingest(

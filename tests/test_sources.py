@@ -69,7 +69,8 @@ def test_every_tracking_line_is_a_record_a_header_or_in_quarantine(spark, odd_di
     )
     skipped = lines.join(records, ["file_name", "line_no"], "left_anti")
     assert not skipped.isEmpty()
-    assert_same_table(spark.read.parquet(str(tmp_path / "quarantine")), skipped)
+    quarantine = spark.read.parquet(str(tmp_path / "weekly" / "table=quarantine"))
+    assert_same_table(quarantine.select(*skipped.columns), skipped)
 
 
 def test_any_text_is_unquoted_to_what_was_written(spark, sources):
