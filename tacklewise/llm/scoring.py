@@ -23,7 +23,7 @@ from tacklewise.llm.context_tree import Level, code_lengths
 from tacklewise.llm.corpus import document_texts
 from tacklewise.llm.lookups import COMMON_UNITS, Units, commonest, count_units, sum_values
 from tacklewise.llm.ragged import as_lists, bytes_of, ranges
-from tacklewise.llm.tasks import Columns, map_groups, numbers
+from tacklewise.llm.tasks import BatchFunction, Columns, map_shards, numbers
 from tacklewise.llm.words import split_words
 from tacklewise.operators.joins import union_all
 from tacklewise.session import Scratch, checkpoint
@@ -58,7 +58,7 @@ def fit_context_tree(training: DataFrame, depth: int = DEPTH) -> ContextTreeMode
         return {"key": keys, "zeros": seen[:, 0], "ones": seen[:, 1], "log_split": log_split}
 
     schema = "key long, zeros double, ones double, log_split double"
-    parts = map_groups(_sharded(counts, depth), ["shard"], sums_by_parent, schema)
+    parts = _map_subtrees(counts, depth, sums_by_parent, schema)
     totals = parts.groupBy("key").sum("zeros", "ones", "log_split").toArrow().sort_by("key")
     keys, zeros, ones, log_split = (column.to_numpy() for column in totals.columns)
     below_root = Level.of_inner_nodes(keys, np.stack([zeros, ones], axis=1), log_split)
@@ -86,8 +86,8 @@ def context_tree_scores(
 
         def lengths_of(grams: DataFrame) -> DataFrame:
             asked = scratch.store(grams.select("unit").distinct())
-            shards = _sharded(union_all([model.counts, asked]), depth)
-            return scratch.store(map_groups(shards, ["shard"], code, "unit long, value double"))
+            both = union_all([model.counts, asked])
+            return scratch.store(_map_subtrees(both, depth, code, "unit long, value double"))
 
         common = lengths_of(commonest(model.counts, common_units))
         bits = sum_values(document_texts(documents), _grams(depth), common, lengths_of, scratch)
@@ -158,11 +158,10 @@ def _grams(depth: int) -> Units:
     return Units("long", split)
 
 
-def _sharded(grams: DataFrame, depth: int) -> DataFrame:
-    """Add a ``shard`` that the grams after the same two bytes share."""
+def _map_subtrees(grams: DataFrame, depth: int, function: BatchFunction, schema: str) -> DataFrame:
+    """Apply ``function`` to shards in which the grams after the same two bytes stay together."""
     last_two = f"shiftright(unit, {8 * (depth - SPLIT_DEPTH)}) & 65535"
-    shards = grams.count() // GRAMS_PER_SHARD + 1
-    return grams.withColumn("shard", F.expr(f"pmod(hash({last_two}), {shards})"))
+    return map_shards(grams, last_two, grams.count() // GRAMS_PER_SHARD + 1, function, schema)
 
 
 def _subtrees(counts: pa.RecordBatch, depth: int) -> list[Level]:

@@ -28,7 +28,7 @@ from tacklewise.llm.corpus import document_texts, identified, spare_name
 from tacklewise.llm.fm_index import FMIndex
 from tacklewise.llm.ragged import as_lists, differs_from_previous, offsets_of, ranges
 from tacklewise.llm.spans import merge_spans
-from tacklewise.llm.tasks import Columns, map_batches, map_groups, numbers
+from tacklewise.llm.tasks import Columns, map_batches, map_shards, numbers
 from tacklewise.llm.words import SPACE, WORD, run_hashes, split_words, word_hashes
 from tacklewise.operators.joins import join_few, union_all
 from tacklewise.session import Scratch, checkpoint, report_table
@@ -42,6 +42,7 @@ MAX_WINDOWS_PER_PASSAGE = 64
 STRETCH_KEY = ["doc_id", "offset"]
 PASSAGES = "doc_id long, offset long, start int, length int, anchor long"
 SPANS = "doc_id long, start long, end long"
+FINDINGS = f"{SPANS}, text string"
 
 
 def repeated_spans(
@@ -71,10 +72,9 @@ def repeated_spans(
             word_count, rivals = anchors.selectExpr("sum(words)", "max(groups)").first()
             if not word_count:
                 break
-            routes = _routes(passages, anchors, math.ceil(word_count / shard_words))
-            routed = _cut_passages(stretches, scratch.store(routes))
-            search = partial(_search_shard, window=window)
-            found = scratch.store(map_groups(routed, ["shard"], search, f"{SPANS}, text string"))
+            routed = _cut_passages(stretches, scratch.store(_routes(passages, anchors)))
+            shards, search = math.ceil(word_count / shard_words), partial(_search, window=window)
+            found = scratch.store(map_shards(routed, "group_id", shards, search, FINDINGS))
             reported.append(found.filter("text IS NULL").drop("text"))
             stretches = found.dropna().selectExpr("doc_id", "text", "start AS offset")
         return checkpoint(merge_spans(union_all(reported)))
@@ -158,13 +158,13 @@ def _shared_anchors(passages: DataFrame, rivals: int | None, group_passages: int
     )
 
 
-def _routes(passages: DataFrame, anchors: DataFrame, shards: int) -> DataFrame:
-    """Per stretch, which of its passages go to which shard."""
+def _routes(passages: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Per stretch, which of its passages go to which group."""
     group = "pmod(xxhash64(doc_id, offset + start), groups)"
     route = f"""struct(
         start,
         length,
-        pmod(xxhash64(anchor, {group}), {shards}) AS shard,
+        hash(anchor, {group}) AS group_id,
         doc_id > first_doc_id AS may_repeat,
         groups > 1 AS is_dealt
     )"""
@@ -178,7 +178,7 @@ def _cut_passages(stretches: DataFrame, routes: DataFrame) -> DataFrame:
         .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
         .selectExpr(*STRETCH_KEY, "words", "inline(routes)")
         .selectExpr(
-            "shard",
+            "group_id",
             "doc_id",
             "offset + start AS offset",
             "may_repeat",
@@ -188,8 +188,8 @@ def _cut_passages(stretches: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def _search_shard(passages: pa.RecordBatch, window: int) -> Columns:
-    """The repeated intervals, without text, and the stretches for the next round, with it."""
+def _search(passages: pa.RecordBatch, window: int) -> Columns:
+    """A shard's repeated intervals, without text, and the stretches for the next round, with it."""
     doc_ids, positions, may_repeat, is_dealt = numbers(
         passages, "doc_id", "offset", "may_repeat", "is_dealt"
     )

@@ -10,6 +10,7 @@ from importlib.resources.abc import Traversable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,7 @@ from tacklewise.session import shared_folder, write_file
 
 # What a task function returns: arrays or lists by column name.
 Columns = Mapping[str, object]
+BatchFunction = Callable[[pa.RecordBatch], Columns]
 
 PACKAGE = "tacklewise"
 
@@ -25,6 +27,7 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2**22
 
 CELLS_PER_BLOCK = 1024
+MAX_SHARD_TASKS = 100_000
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -56,15 +59,13 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
-def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
-) -> DataFrame:
+def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """Apply ``function`` to every batch on its own."""
     return map_partitions(rows, lambda batches: map(function, batches), schema)
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame, keys: Sequence[str], function: BatchFunction, schema: str
 ) -> DataFrame:
     """Apply ``function`` to every group as one batch. The caller has to bound the groups' size."""
     prepare_workers(rows.sparkSession)
@@ -76,6 +77,15 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def map_shards(
+    rows: DataFrame, key: str, shards: int, function: BatchFunction, schema: str
+) -> DataFrame:
+    """``map_groups`` over so many shards by a hash of ``key``, which are dealt evenly to tasks."""
+    sharded = rows.withColumn("shard", F.expr(f"int(pmod(xxhash64({key}), {shards}))"))
+    dealt = sharded.repartitionById(min(shards, MAX_SHARD_TASKS), "shard")
+    return map_groups(dealt, ["shard"], function, schema)
+
+
 def count_cells(
     rows: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndarray], size: int
 ) -> np.ndarray:
