@@ -2,8 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the source folder.
 All but the last return the columns they were given. Rows without a ``doc_id`` go, and of rows that
-share one a single row stays, as ``tacklewise.llm.corpus.identified`` says. No documents give no
-sequences.
+share one a single row stays, as ``tacklewise.llm.corpus.identified`` says. Texts of any length are
+taken whole, and no documents give no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +13,28 @@ from tacklewise.llm.corpus import identified, read_corpus_table, spare_name
 from tacklewise.llm.decontamination import contamination
 from tacklewise.llm.jaccard import jaccard_components
 from tacklewise.llm.language import fit_language_model, identify_languages
-from tacklewise.llm.packing import cut_pieces, pack_pieces
+from tacklewise.llm.packing import pack_documents
 from tacklewise.llm.queries import PACKING_END_ID, PACKING_TOKENIZER
 from tacklewise.llm.substrings import cut_spans, repeated_spans
-from tacklewise.llm.tokenizing import encode_documents, tokenizer_file
+from tacklewise.llm.tokenizing import tokenizer_file
 from tacklewise.operators.joins import join_few
 from tacklewise.session import Scratch, stored_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts without a letter, null ones too, and those far from every labelled language."""
+    """Drop the texts that are null, have no letter, or are far from every labelled language.
+
+    The languages are learned from these documents. One whose ``lang`` is null is judged like any.
+    """
     verdicts = identify_languages(docs, fit_language_model(docs))
     return _without(docs, verdicts.filter("rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by a similarity of 0.8 on five-word shingles."""
+    """Keep the least id of each group linked by a similarity of 0.8 on five-word shingles.
+
+    Null and empty texts are linked with nothing and stay.
+    """
     return _without(docs, jaccard_components(docs).filter("doc_id != component_id"))
 
 
@@ -45,15 +51,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item; null texts stay."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return _without(docs, contamination(docs, benchmark).filter("n_hit > 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their token ``ids``, placed in sequences of 2,048."""
-    encoded = encode_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
-    return pack_pieces(cut_pieces(encoded))
+    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
 
 
 STAGES = [

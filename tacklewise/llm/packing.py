@@ -16,14 +16,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacklewise.llm.tasks import Columns, map_groups
-from tacklewise.llm.tokenizing import ID_TYPE
+from tacklewise.llm.tasks import Columns, map_shards
+from tacklewise.llm.tokenizing import ID_TYPE, encode_documents
 from tacklewise.session import checkpoint
 
 CAPACITY = 2048
 POOL_PIECES = 8192
 
 
+def pack_documents(
+    documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY
+) -> DataFrame:
+    """The pieces of all documents, with their ``ids`` and their places in the sequences.
+
+    Every document ends in ``end_id``, which is all there is of a null or empty text. A very long
+    one fills as many sequences as it needs, and an empty table fills none. Missing and repeated ids
+    follow ``corpus.identified``, and other columns are ignored.
+    """
+    encoded = encode_documents(documents, tokenizer_path, end_id)
+    return pack_pieces(cut_pieces(encoded, capacity), capacity)
+
+
 def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Cut the ``ids`` of each document after every ``capacity`` of them.
 
@@ -50,22 +63,21 @@ def pack_pieces(
     """Give every piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     ``doc_id`` and ``start`` identify a piece and settle ties of ``length``, so the packing does not
-    depend on the layout. Other columns are carried along, but for those two new ones, which are
-    replaced. Sequence ids are unique and may skip numbers.
+    depend on the layout. Other columns are carried along, unless they have one of those two names
+    or are called ``shard``. Sequence ids are unique and may skip numbers.
     """
-    pieces = checkpoint(pieces.drop("sequence_id", "offset"))
+    pieces = checkpoint(pieces.drop("sequence_id", "offset", "shard"))
     pools = max(1, math.ceil(pieces.count() / pool_pieces))
 
     def pack(pool: pa.RecordBatch) -> Columns:
         pool = pool.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         sequences, offsets = place_pieces(pool["length"].to_pylist(), capacity)
-        sequence_ids = sequences * pools + pool["sequence_id"].to_numpy()
+        sequence_ids = sequences * pools + pool["shard"].to_numpy()
         carried = {name: pool[name] for name in pool.column_names}
         return {**carried, "sequence_id": sequence_ids, "offset": offsets}
 
-    # A pool's number is also the id of its first sequence.
-    pooled = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)))
-    return map_groups(pooled, ["sequence_id"], pack, f"{pooled.schema.toDDL()}, offset long")
+    schema = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
+    return map_shards(pieces, "doc_id, start", pools, pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
