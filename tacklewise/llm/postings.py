@@ -19,26 +19,29 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 def terms_of(text: str) -> Column:
     """The terms of a text column, with A-Z in lower case and other letters as they are."""
-    return F.regexp_extract_all(F.translate(text, CAPITALS, CAPITALS.lower()), F.lit(TERM), 0)
+    is_ascii = F.octet_length(text) == F.length(text)
+    letter_by_letter = F.translate(text, CAPITALS, CAPITALS.lower())
+    folded = F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
+    return F.regexp_extract_all(folded, F.lit(TERM), 0)
 
 
 def build_postings(documents: DataFrame) -> DataFrame:
-    """``term_key``, ``term``, ``doc_id`` and ``position`` (from 0) of every word, ready to be saved.
+    """``term``, as a 64-bit hash, ``doc_id`` and ``position`` (from 0) of every word, to be saved.
 
-    Each partition is sorted by ``term_key``, a hash of the term, which puts a term's postings next
-    to each other. A null text has none. Missing and repeated ids follow ``corpus.identified``.
+    Each partition is sorted by term, which makes a list of each term's postings. A null text has
+    none. Missing and repeated ids follow ``corpus.identified``.
     """
-    words = F.posexplode(terms_of("text")).alias("position", "term")
+    words = F.posexplode(terms_of("text")).alias("position", "word")
     return (
         document_texts(documents)
         .select("doc_id", words)
-        .selectExpr("hash(term) AS term_key", "term", "doc_id", "position")
-        .sortWithinPartitions("term_key")
+        .selectExpr("xxhash64(word) AS term", "doc_id", "position")
+        .sortWithinPartitions("term")
     )
 
 
 def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Where the ``terms`` of each ``phrase_id`` occur in order, with at most ``slop`` words between.
+    """Where the ``terms`` of each ``phrase_id`` occur in order, among at most ``slop`` others.
 
     ``postings`` is a saved index. Returns ``phrase_id``, ``doc_id``, ``start`` and ``end`` of the
     shortest match at every position where one starts. A ``slop`` of 0 finds exact phrases.
@@ -65,7 +68,7 @@ def _by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     """Every term of every phrase, with its ``offset`` there and its ``rarity``: 1 is the rarest."""
     terms = phrases.selectExpr(
         "phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)"
-    )
+    ).withColumn("term", F.xxhash64("term"))
     list_lengths = _lists(postings, terms).groupBy("term").count()
     rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
     counted = terms.join(list_lengths, "term", "left")
@@ -74,8 +77,7 @@ def _by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:
 
 def _lists(postings: DataFrame, terms: DataFrame) -> DataFrame:
     """The postings of ``terms``, and of few others, picked out at the scan."""
-    wanted = might_be_in(terms.selectExpr("hash(term) AS term_key"))
-    return postings.filter(wanted).select("term", "doc_id", "position")
+    return postings.filter(might_be_in(terms.select("term")))
 
 
 def _intersect(candidates: DataFrame, terms: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
@@ -93,7 +95,8 @@ def _matches_in_order(found: DataFrame, slop: int) -> DataFrame:
     walk = """aggregate(
         places,
         named_struct('offset', 0, 'position', start),
-        (last, next) -> if(next.offset = last.offset + 1 AND next.position > last.position, next, last)
+        (last, next) ->
+            if(next.offset = last.offset + 1 AND next.position > last.position, next, last)
     )"""
     return (
         found.groupBy("phrase_id", "doc_id", "origin", "length")
