@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from tacklewise.llm.zip_reader import DamagedArchiveError, ZipReader
 from tacklewise.operators.joins import join_few, per_key
 from tacklewise.session import Scratch, checkpoint, full_path
 
-PACKAGE_BYTES = 2**30
+PACKAGE_BYTES = 2**28
 BYTES_PER_TASK = 2**23
 WARC_NAME = "data.warc.gz"
 INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
@@ -56,15 +57,18 @@ def write_packages(
     """Write a record per page, with its ``html`` in UTF-8, into a new dataset in ``folder``.
 
     Of equal payloads of at least ``min_revisit_bytes``, that of the least ``page_id`` is a response
-    and the others are revisits of it. A null html is empty. A null or empty ``url`` becomes
-    ``urn:page:ID``, and white space in one is percent-encoded. An empty table gives no package.
-    Missing and repeated ids follow ``corpus.identified``, and other columns are ignored.
+    and the others are revisits of it. A page of any length is written whole, and a null html is
+    empty. A null or empty ``url`` becomes ``urn:page:ID``, and white space in one is
+    percent-encoded. An empty table gives no package. Missing and repeated ids follow
+    ``corpus.identified``, and other columns are ignored.
     """
     spark = pages.sparkSession
     folder = files.new_dataset(spark, folder)
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     columns = pages.selectExpr(
-        "bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(html, '')) AS payload"
+        "bigint(page_id) AS page_id",
+        "string(url) AS url",
+        "binary(coalesce(string(html), '')) AS payload",
     )
     pages = identified(columns, "page_id", "payload")
 
@@ -78,7 +82,8 @@ def write_packages(
 
     with Scratch(spark) as scratch:
         large = pages.filter(f"length(payload) >= {min_revisit_bytes}")
-        contents = scratch.store(large.selectExpr("page_id", "unhex(sha2(payload, 256)) AS content"))
+        content = F.unhex(F.sha2("payload", 256)).alias("content")
+        contents = scratch.store(large.select("page_id", content))
         originals = per_key(contents, ["content"], "min(page_id) AS original")
         revisits = contents.join(originals, "content").filter("page_id > original").drop("content")
         marked = join_few(pages, scratch.store(revisits), ["page_id"], "left")
@@ -86,7 +91,7 @@ def write_packages(
 
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """The path of each ``package`` in the manifest or, without one, of every ZIP below ``folder``."""
+    """Each ``package`` in the manifest or, without one, every ZIP file below ``folder``."""
     if files.has_manifest(spark, folder):
         path = F.concat(F.lit(f"{full_path(spark, folder)}/"), "name")
         return files.read_manifest(spark, folder).select(path.alias("package"))
@@ -125,7 +130,9 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     responses = records.filter("record_type != 'revisit'").select(
         F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original")
     )
-    resolved = records.filter("refers_to IS NOT NULL").join(responses, "refers_to", "left")
+    # Spark judges the records' size by the list of packages, and would broadcast any number.
+    revisits = records.filter("refers_to IS NOT NULL")
+    resolved = revisits.join(responses.hint("merge"), "refers_to", "left")
     return records.filter("refers_to IS NULL").unionByName(resolved, allowMissingColumns=True)
 
 
@@ -175,11 +182,11 @@ def _read_indexes(package: ZipReader) -> Iterator[Columns]:
 def _read_places(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     places = chain.from_iterable(batch.to_pylist() for batch in batches)
     rows, size = [], 0
-    for path, of_package in groupby(places, lambda place: place["package"]):
+    for path, of_package in groupby(places, itemgetter("package")):
         with files.open_file(path) as file:
             package = ZipReader(file, path)
             for place in of_package:
-                rows.append(_read_record(package, place["member"], place["offset"], place["length"]))
+                rows.append(_read_record(package, *itemgetter("member", "offset", "length")(place)))
                 size += len(rows[-1]["payload"] or b"")
                 if size > BYTES_PER_TASK:
                     yield _as_columns(rows)
