@@ -1,7 +1,7 @@
 """An exact Jaccard self-join of documents on word shingles, through a token-group matrix.
 
 1. Documents with equal sets become one *class*. A set with too few of its leading tokens in the
-   leads of other sets cannot reach the threshold with any, and is done.
+   leads of other sets of like size cannot reach the threshold with any, and is done.
 2. The other classes are partitioned into *groups* of similar ones and of bounded size. Each group
    is stored with the union of its members' tokens: its column of the matrix.
 3. A class overlaps no member of a group more than it overlaps the union. It looks up its least
@@ -12,6 +12,7 @@
 The matrix is that of Li, Yu and Koudas, "LES3: learning-based exact set similarity search" (2021).
 """
 
+import math
 from fractions import Fraction
 from functools import partial
 
@@ -41,6 +42,9 @@ TOKENS_PER_PRODUCT = 4096
 # Sets that meet only by chance, or in a short passage, then fall short.
 TOKENS_PER_MEETING = 20
 
+# A band of sizes is so many times as wide as two linked sets can differ.
+BAND_WIDTH = 4
+
 OUTLINES = "doc_id long, n_shingles long, digest binary, lead array<long>, quorum long"
 MEMBERS = "group_id long, doc_id long, copies long, tokens array<long>"
 LINKS = "doc_id long, root long, links long"
@@ -55,10 +59,10 @@ def jaccard_components(
     """Link the documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns per document ``n_shingles``, ``component_id`` (the least id that links lead to, its own
-    included) and ``n_links``. A-Z are lower-cased. A text with too few words is one shingle; a null
-    text or one without words has none and no link. Missing and repeated ids follow
-    ``corpus.identified``, and other columns are ignored. ``group_members`` bounds the work of a
-    task and never changes the result.
+    included) and ``n_links``. A-Z are lower-cased, and texts of any length are taken whole. A text
+    with too few words is one shingle; a null text or one without words has none and no link. An
+    empty table gives no rows. Missing and repeated ids follow ``corpus.identified``, and other
+    columns are ignored. ``group_members`` bounds the work of a task and never changes the result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be over 0 and at most 1.")
@@ -84,7 +88,7 @@ def jaccard_components(
         links = scratch.store(map_batches(opened, partial(_open_groups, share=share), LINKS))
         components = connected_components(links.select("doc_id", "root"), scratch)
 
-        link_counts = links.groupBy(F.col("doc_id").alias("class_id")).agg(F.sum("links").alias("n"))
+        link_counts = links.groupBy("doc_id").sum("links").toDF("class_id", "n")
         linked = link_counts.join(components.toDF("class_id", "component"), "class_id", "left")
         return checkpoint(
             outlines.join(classes.join(linked, "class_id", "left"), "digest", "left").selectExpr(
@@ -102,7 +106,8 @@ def _outline_sets(
     """Each set's size, digest and lead, and how many of that the lead of a linked set must hold.
 
     A lead has as many tokens as a linked set may lack, and some to spare. So the leads of two
-    linked sets both hold the first tokens that they share, as many as the smaller one spares.
+    linked sets both hold the first tokens that they share, as many as the smaller one spares. A
+    lead is salted with its band of sizes, and given again for the band below if links can be there.
     """
 
     def least_shared(sizes: np.ndarray) -> np.ndarray:
@@ -111,14 +116,21 @@ def _outline_sets(
     def spare(sizes: np.ndarray) -> np.ndarray:
         return np.minimum(2 + sizes // TOKENS_PER_MEETING, least_shared(sizes))
 
+    def band(sizes: np.ndarray) -> np.ndarray:
+        return (np.log(sizes.clip(1)) / (0.01 - BAND_WIDTH * math.log(share))).astype(np.int64)
+
     tokens, offsets = shingle_sets(batch["text"], shingle_words, commonness.value)
     sizes = np.diff(offsets)
     leads = sizes - least_shared(sizes) + spare(sizes)
+    lowest_band = band(least_shared(sizes))
+    bands = band(sizes) - lowest_band + 1
+    salts = ranges(lowest_band, bands).repeat(leads.repeat(bands))
+    salted = tokens[ranges(offsets[:-1].repeat(bands), leads.repeat(bands))] ^ salts
     return {
         "doc_id": batch["doc_id"],
         "n_shingles": sizes,
         "digest": [xxhash.xxh3_128_digest(each) for each in np.split(tokens, offsets[1:-1])],
-        "lead": as_lists(tokens[ranges(offsets[:-1], leads)], offsets_of(leads)),
+        "lead": as_lists(salted, offsets_of(leads * bands)),
         "quorum": spare(least_shared(sizes)),
     }
 
