@@ -24,7 +24,7 @@ PACKAGE = "tacklewise"
 
 # Work arrays take some tens of bytes per byte of text, so batches are kept small.
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2**22
+BATCH_BYTES = 2**21
 
 CELLS_PER_BLOCK = 1024
 MAX_SHARD_TASKS = 100_000
@@ -55,6 +55,7 @@ def map_partitions(
     def run(batches):
         for columns in function(batch for batch in batches if batch.num_rows):
             yield from _table(columns, target).to_batches()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -72,7 +73,9 @@ def map_groups(
     target = _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
-        return _table(function(pa.concat_batches(group.to_batches())), target)
+        result = _table(function(pa.concat_batches(group.to_batches())), target)
+        _release_memory()
+        return result
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
@@ -119,6 +122,12 @@ def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, or an idle worker would keep it while Spark's own tasks need it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

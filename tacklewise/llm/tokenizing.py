@@ -6,17 +6,20 @@ span, and a worker asks the tokenizer only about the chunks that it has not seen
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tacklewise.llm.corpus import document_texts
 from tacklewise.llm.ragged import as_binary, bytes_of, offsets_of, ranges
 from tacklewise.llm.tasks import Columns, map_batches
+from tacklewise.llm.words import hashes_of
 
 # In DataFrames, ``ids`` is a binary column of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -26,7 +29,7 @@ REMEMBERED_IDS = 2**22
 CHUNKS_PER_CALL = 2048
 
 # A tokenizer that encodes this differently in chunks than as a whole is only given whole texts.
-PROBE = "It's 1,024.5 of the cat's,  e.g. Zoë's!? \n\n x.\n\ty\u00a0 \u2003z \u0301 (a) да  日本 . "
+PROBE = "It's 1,024.5 of the cat's,  e.g. Zoë's!? \n\n x.\n\ty\xa0 \u2003z \u0301 (a) да  . "
 
 # The bytes that can begin white space in UTF-8.
 SPACE_LEADS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -42,9 +45,9 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.post_processor = None
         self.greatest_id = max(self.tokenizer.get_vocab().values())
-        self._chunks = pa.array([], pa.binary())
-        self._ids, self._offsets = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
+        self._memory = _ChunkMemory()
         self._cuts_texts = True
         whole = self.tokenizer.encode(PROBE, add_special_tokens=False).ids
         self._cuts_texts = self.encode(pa.array([PROBE]), 0)[0].tolist() == [*whole, 0]
@@ -60,34 +63,76 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        chunk_numbers = self._learn(as_binary(content, cuts))
-        lengths = np.diff(self._offsets)[chunk_numbers]
-        ids = self._ids[ranges(self._offsets[chunk_numbers], lengths)]
-        self._forget_latest()
-        offsets = offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        ids, chunk_offsets = self._memory.ids_of(as_binary(content, cuts), self._encode_chunks)
+        offsets = chunk_offsets[np.searchsorted(cuts, text_offsets)]
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _learn(self, chunks: pa.Array) -> np.ndarray:
-        """Encode the chunks that are new, and return the number under which each one is kept."""
-        known = len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        new = numbered.dictionary[known:].cast(pa.string()).to_numpy(zero_copy_only=False)
-        ids, lengths = [self._ids], [np.diff(self._offsets)]
-        for start in range(0, len(new), CHUNKS_PER_CALL):
-            asked = new[start : start + CHUNKS_PER_CALL].tolist()
-            answer = self.tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(answer.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(answer.word_ids, int), minlength=len(asked)))
-        self._chunks = numbered.dictionary
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
-        return numbered.indices[known:].to_numpy()
-
-    def _forget_latest(self) -> None:
-        """Stay within bounds. The chunks that were met first are likely the commonest."""
-        with_room = np.searchsorted(self._offsets, REMEMBERED_IDS, side="right") - 1
-        kept = min(REMEMBERED_CHUNKS, with_room)
-        self._chunks, self._offsets = self._chunks[:kept], self._offsets[: kept + 1]
-        self._ids = self._ids[: self._offsets[-1]]
+    def _encode_chunks(self, chunks: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the chunks, and how many each has.
+
+        A chunk that is a space and a word encodes alike after anything, so it is appended to the
+        one before it. The tokenizer takes half as long for a few long strings as for many short.
+        """
+        content, offsets = bytes_of(chunks)
+        first, second = content[offsets[:-1]], content[offsets[:-1] + (np.diff(offsets) > 1)]
+        follows = self._cuts_texts & (first == ord(" ")) & ~SPACE_LEADS[second]
+        follows[0] = False
+        leaders = np.flatnonzero(~follows)
+        strings = as_binary(content, offsets[[*leaders, -1]]).cast(pa.string()).to_pylist()
+        answer = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+
+        starts = offsets_of(pc.utf8_length(chunks.cast(pa.string())).to_numpy())
+        places = starts[leaders][answer.word_ids] + [start for start, _ in answer.offsets]
+        return np.array(answer.ids, ID_TYPE), np.diff(np.searchsorted(places, starts))
+
+
+class _ChunkMemory:
+    """The ids of a bounded number of chunks: the first ones met, which are likely the commonest."""
+
+    def __init__(self):
+        self.chunks = pa.array([b""])
+        self.ids, self.offsets = np.zeros(0, ID_TYPE), np.zeros(2, np.int64)
+        self.sorted_hashes, self.by_hash = hashes_of(self.chunks), np.zeros(1, np.int32)
+
+    def ids_of(self, chunks: pa.BinaryArray, encode: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the chunks and each one's offsets. ``encode`` is asked about the new ones."""
+        numbered = chunks.dictionary_encode()
+        distinct, hashes = numbered.dictionary, hashes_of(numbered.dictionary)
+        numbers = self.by_hash.take(np.searchsorted(self.sorted_hashes, hashes), mode="clip")
+        is_new = pc.not_equal(self.chunks.take(numbers), distinct).to_numpy(zero_copy_only=False)
+        new = distinct.filter(is_new)
+        numbers[is_new] = len(self.chunks) + np.arange(len(new))
+
+        parts = [(self.ids, np.diff(self.offsets))]
+        parts += [encode(new[at:][:CHUNKS_PER_CALL]) for at in range(0, len(new), CHUNKS_PER_CALL)]
+        ids, lengths = map(np.concatenate, zip(*parts, strict=True))
+        offsets, asked = offsets_of(lengths), numbers.take(numbered.indices)
+        self._remember(new, hashes[is_new], ids, offsets)
+        return ids.take(ranges(offsets[asked], lengths[asked])), offsets_of(lengths[asked])
+
+    def _remember(
+        self, new: pa.BinaryArray, hashes: np.ndarray, ids: np.ndarray, offsets: np.ndarray
+    ) -> None:
+        known = len(self.chunks)
+        kept = min(REMEMBERED_CHUNKS, np.searchsorted(offsets, REMEMBERED_IDS, side="right") - 1)
+        if kept > known:
+            order = np.argsort(hashes[: kept - known])
+            places = np.searchsorted(self.sorted_hashes, hashes[order])
+            self.sorted_hashes = np.insert(self.sorted_hashes, places, hashes[order])
+            self.by_hash = np.insert(self.by_hash, places, known + order)
+            self.chunks = pa.concat_arrays([self.chunks, new[: kept - known]])
+            self.ids, self.offsets = ids[: offsets[kept]].copy(), offsets[: kept + 1].copy()
+
+
+@dataclass(frozen=True)
+class _Vocabulary:
+    """As a broadcast value, this keeps a worker's encoder just as long as its tasks use it."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.definition)
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -97,8 +142,9 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
     """A function that gives a task its worker's encoder. The file need not be on the executors."""
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    return lambda: _encoder(definition.value)
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    vocabulary = spark.sparkContext.broadcast(_Vocabulary(definition))
+    return lambda: vocabulary.value.encoder
 
 
 def encode_documents(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -110,8 +156,3 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, end_id: int) ->
         return {"doc_id": batch["doc_id"], "ids": ids}
 
     return map_batches(document_texts(documents), encode, "doc_id long, ids binary")
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)

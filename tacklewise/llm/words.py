@@ -24,9 +24,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def word_hashes(words: pa.Array) -> np.ndarray:
     """A hash of every word that is the same in all tasks. Each distinct word is hashed once."""
     encoded = words.cast(pa.binary()).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[encoded.indices.to_numpy()]
+    return hashes_of(encoded.dictionary).take(encoded.indices)
+
+
+def hashes_of(values: pa.BinaryArray) -> np.ndarray:
+    each = values.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, each), np.uint64, len(each))
 
 
 def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
