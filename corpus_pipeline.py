@@ -26,8 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learned from these documents. One whose ``lang`` is null is judged like any.
     """
-    verdicts = identify_languages(docs, fit_language_model(docs))
-    return _without(docs, verdicts.filter("rejected"))
+    languages = identify_languages(docs, fit_language_model(docs))
+    return _without(docs, languages.filter("rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,8 +33,11 @@ def pack_documents(
     one fills as many sequences as it needs, and an empty table fills none. Missing and repeated ids
     follow ``corpus.identified``, and other columns are ignored.
     """
+    # A token takes a byte at least, which bounds the pieces without encoding them first.
+    pieces_each = f"1 + coalesce(octet_length(text), 0) DIV {capacity}"
+    [most_pieces] = documents.selectExpr(f"sum({pieces_each})").first()
     encoded = encode_documents(documents, tokenizer_path, end_id)
-    return pack_pieces(cut_pieces(encoded, capacity), capacity)
+    return pack_pieces(cut_pieces(encoded, capacity), capacity, piece_count=most_pieces)
 
 
 def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -58,16 +61,23 @@ def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PIECES
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    pool_pieces: int = POOL_PIECES,
+    piece_count: int | None = None,
 ) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     ``doc_id`` and ``start`` identify a piece and settle ties of ``length``, so the packing does not
     depend on the layout. Other columns are carried along, unless they have one of those two names
-    or are called ``shard``. Sequence ids are unique and may skip numbers.
+    or are called ``shard``. Sequence ids are unique and may skip numbers. Without an estimate of
+    the ``piece_count``, the pieces are stored and counted.
     """
-    pieces = checkpoint(pieces.drop("sequence_id", "offset", "shard"))
-    pools = max(1, math.ceil(pieces.count() / pool_pieces))
+    pieces = pieces.drop("sequence_id", "offset", "shard")
+    if piece_count is None:
+        pieces = checkpoint(pieces)
+        piece_count = pieces.count()
+    pools = max(1, math.ceil(piece_count / pool_pieces))
 
     def pack(pool: pa.RecordBatch) -> Columns:
         pool = pool.sort_by([("doc_id", "ascending"), ("start", "ascending")])
