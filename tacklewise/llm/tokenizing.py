@@ -5,9 +5,11 @@ span, and a worker asks the tokenizer only about the chunks that it has not seen
 """
 
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -24,12 +26,12 @@ from tacklewise.llm.words import hashes_of
 # In DataFrames, ``ids`` is a binary column of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-REMEMBERED_CHUNKS = 2**19
-REMEMBERED_IDS = 2**22
-CHUNKS_PER_CALL = 2048
+REMEMBERED_BYTES = 24 * 2**20
+CHUNKS_PER_CALL = 512
 
 # A tokenizer that encodes this differently in chunks than as a whole is only given whole texts.
 PROBE = "It's 1,024.5 of the cat's,  e.g. Zoë's!? \n\n x.\n\ty\xa0 \u2003z \u0301 (a) да  . "
+PROBE += string.ascii_uppercase
 
 # The bytes that can begin white space in UTF-8.
 SPACE_LEADS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -48,13 +50,17 @@ class Encoder:
         self.tokenizer.post_processor = None
         self.greatest_id = max(self.tokenizer.get_vocab().values())
         self._memory = _ChunkMemory()
-        self._cuts_texts = True
-        whole = self.tokenizer.encode(PROBE, add_special_tokens=False).ids
+        whole, lowered = (
+            self.tokenizer.encode(text, add_special_tokens=False).ids
+            for text in (PROBE, PROBE.encode().lower().decode())
+        )
+        self._ignores_case, self._cuts_texts = whole == lowered, True
         self._cuts_texts = self.encode(pa.array([PROBE]), 0)[0].tolist() == [*whole, 0]
+        self._memory = _ChunkMemory()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and each text's offsets into them."""
-        content, text_offsets = bytes_of(texts)
+        content, text_offsets = bytes_of(pc.ascii_lower(texts) if self._ignores_case else texts)
         is_cut = np.zeros(len(content) + 1, bool)
         if self._cuts_texts:
             is_cut[:-2] = (content[:-1] == ord(" ")) & ~SPACE_LEADS.take(content[1:])
@@ -63,12 +69,14 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        ids, chunk_offsets = self._memory.ids_of(as_binary(content, cuts), self._encode_chunks)
-        offsets = chunk_offsets[np.searchsorted(cuts, text_offsets)]
+        encoded = self._memory.ids_of(as_binary(content, cuts), self._encode_chunks)
+        id_bytes, byte_offsets = bytes_of(encoded)
+        ids = id_bytes.view(ID_TYPE)
+        offsets = byte_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_chunks(self, chunks: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the chunks, and how many each has.
+    def _encode_chunks(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each chunk.
 
         A chunk that is a space and a word encodes alike after anything, so it is appended to the
         one before it. The tokenizer takes half as long for a few long strings as for many short.
@@ -82,46 +90,43 @@ class Encoder:
         answer = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
 
         starts = offsets_of(pc.utf8_length(chunks.cast(pa.string())).to_numpy())
-        places = starts[leaders][answer.word_ids] + [start for start, _ in answer.offsets]
-        return np.array(answer.ids, ID_TYPE), np.diff(np.searchsorted(places, starts))
+        places = starts[leaders][np.fromiter(answer.word_ids, int)]
+        places += np.fromiter(map(itemgetter(0), answer.offsets), int)
+        return as_binary(np.fromiter(answer.ids, ID_TYPE), np.searchsorted(places, starts))
 
 
 class _ChunkMemory:
     """The ids of a bounded number of chunks: the first ones met, which are likely the commonest."""
 
     def __init__(self):
-        self.chunks = pa.array([b""])
-        self.ids, self.offsets = np.zeros(0, ID_TYPE), np.zeros(2, np.int64)
+        self.chunks = self.ids = pa.array([b""])
         self.sorted_hashes, self.by_hash = hashes_of(self.chunks), np.zeros(1, np.int32)
 
-    def ids_of(self, chunks: pa.BinaryArray, encode: Callable) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the chunks and each one's offsets. ``encode`` is asked about the new ones."""
+    def ids_of(self, chunks: pa.BinaryArray, encode: Callable) -> pa.BinaryArray:
+        """The ids of each chunk. ``encode`` is asked about the new ones."""
         numbered = chunks.dictionary_encode()
         distinct, hashes = numbered.dictionary, hashes_of(numbered.dictionary)
-        numbers = self.by_hash.take(np.searchsorted(self.sorted_hashes, hashes), mode="clip")
-        is_new = pc.not_equal(self.chunks.take(numbers), distinct).to_numpy(zero_copy_only=False)
-        new = distinct.filter(is_new)
-        numbers[is_new] = len(self.chunks) + np.arange(len(new))
-
-        parts = [(self.ids, np.diff(self.offsets))]
-        parts += [encode(new[at:][:CHUNKS_PER_CALL]) for at in range(0, len(new), CHUNKS_PER_CALL)]
-        ids, lengths = map(np.concatenate, zip(*parts, strict=True))
-        offsets, asked = offsets_of(lengths), numbers.take(numbered.indices)
-        self._remember(new, hashes[is_new], ids, offsets)
-        return ids.take(ranges(offsets[asked], lengths[asked])), offsets_of(lengths[asked])
-
-    def _remember(
-        self, new: pa.BinaryArray, hashes: np.ndarray, ids: np.ndarray, offsets: np.ndarray
-    ) -> None:
-        known = len(self.chunks)
-        kept = min(REMEMBERED_CHUNKS, np.searchsorted(offsets, REMEMBERED_IDS, side="right") - 1)
-        if kept > known:
-            order = np.argsort(hashes[: kept - known])
+        order, numbers = np.argsort(hashes), np.empty(len(distinct), np.int32)
+        places = np.searchsorted(self.sorted_hashes, hashes[order])
+        numbers[order] = self.by_hash.take(places, mode="clip")
+        is_new = pc.not_equal(self.chunks.take(numbers), distinct)
+
+        ids, new = self.ids.take(numbers), distinct.filter(is_new)
+        if len(new):
+            calls = range(0, len(new), CHUNKS_PER_CALL)
+            new_ids = pa.concat_arrays([encode(new.slice(at, CHUNKS_PER_CALL)) for at in calls])
+            ids = pc.replace_with_mask(ids, is_new, new_ids)
+            self._remember(new, hashes.compress(is_new), new_ids)
+        return ids.take(numbered.indices)
+
+    def _remember(self, chunks: pa.BinaryArray, hashes: np.ndarray, ids: pa.BinaryArray) -> None:
+        if sum(each.nbytes for each in (self.chunks, self.ids, chunks, ids)) <= REMEMBERED_BYTES:
+            order = np.argsort(hashes)
             places = np.searchsorted(self.sorted_hashes, hashes[order])
             self.sorted_hashes = np.insert(self.sorted_hashes, places, hashes[order])
-            self.by_hash = np.insert(self.by_hash, places, known + order)
-            self.chunks = pa.concat_arrays([self.chunks, new[: kept - known]])
-            self.ids, self.offsets = ids[: offsets[kept]].copy(), offsets[: kept + 1].copy()
+            self.by_hash = np.insert(self.by_hash, places, len(self.chunks) + order)
+            self.chunks = pa.concat_arrays([self.chunks, chunks])
+            self.ids = pa.concat_arrays([self.ids, ids])
 
 
 @dataclass(frozen=True)

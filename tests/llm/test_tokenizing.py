@@ -13,7 +13,10 @@ from tacklewise.llm.queries import FILE_TOKENIZER, PACKING_TOKENIZER
 from tacklewise.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.made_up import prose
 
-PARTS = [*"aZ7'.,!$ \n\t\x1c\x7f\x85  　́﻿Σİ日🙂", "  ", "'s", "<|endoftext|>"]
+# White space of all kinds, and characters that normalising lengthens, shortens or reorders.
+SPACES = [*" \n\t\x1c\x85\xa0\u2003\u3000\ufeff", " ", "  "]
+UNSTABLE = "\u0301\u0323\u0344\u0958\u1100\u1161\u212b\ufb2cİΣ"
+PARTS = [*SPACES, *UNSTABLE, *"aZ7'.,!$\x7f日🙂", " a", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=3)).map("".join), min_size=1)
 
 
@@ -36,9 +39,10 @@ def test_encoding_in_chunks_gives_the_ids_of_the_whole_text(name, texts):
 
 
 def test_a_full_memory_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_CHUNKS", 50)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 60_000)
+    encoder = Encoder(encoder_of(FILE_TOKENIZER).tokenizer.to_str())
     for seed in range(3):
-        assert_as_whole_texts(encoder_of(FILE_TOKENIZER), [prose(seed, 3000), ""])
+        assert_as_whole_texts(encoder, [prose(seed, 3000), ""])
 
 
 def test_a_tokenizer_that_cannot_take_chunks_gets_whole_texts():
