@@ -107,7 +107,7 @@ def _outline_sets(
 
     A lead has as many tokens as a linked set may lack, and some to spare. So the leads of two
     linked sets both hold the first tokens that they share, as many as the smaller one spares. A
-    lead is salted with its band of sizes, and given again for the band below if links can be there.
+    lead is salted with its band of sizes, and given again for the band below if links reach it.
     """
 
     def least_shared(sizes: np.ndarray) -> np.ndarray:
@@ -200,10 +200,16 @@ def _qualifying_visits(groups: DataFrame, share: Fraction, scratch: Scratch) ->
         join_few(held, spreads, ["token"])
         .withColumn("place", F.expr(by_spread))
         .filter(suffices("place", "size"))
-        .select("token", "home", "doc_id")
+        .groupBy("token", "home")
+        .agg(F.collect_list("doc_id").alias("asking"))
+    )
+    candidates = scratch.store(
+        join_few(matrix, probes, ["token"])
+        .filter("home < group_id")
+        .groupBy("group_id", "home")
+        .agg(F.expr("array_distinct(flatten(collect_list(asking))) AS asking"))
+        .selectExpr("explode(asking) AS doc_id", "group_id")
     )
-    reached = join_few(matrix, probes, ["token"]).filter("home < group_id")
-    candidates = scratch.store(reached.select("doc_id", "group_id").distinct())
     return (
         queries.join(candidates, "doc_id")
         .join(groups.select("group_id", "token_union"), "group_id")
