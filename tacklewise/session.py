@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import ExitStack, closing
 from functools import partial
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -76,10 +77,19 @@ class Scratch:
 
 
 def stored_table(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a new Parquet table, by default in the shared folder."""
-    path = path or fresh_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once into a new Parquet table, by default in the shared folder.
+
+    Nothing needs the shuffle files of the write afterwards, so Spark is told to drop them at once
+    rather than at some later garbage collection.
+    """
+    spark = rows.sparkSession
+    path = path or fresh_folder(spark, "table")
+    with ExitStack() as afterwards:
+        if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+            afterwards.callback(spark.conf.unset, SHUFFLE_CLEANUP_SETTING)
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
