@@ -42,9 +42,10 @@ def contamination(
 ) -> DataFrame:
     """Per document ``n_words``, ``n_hit`` (words within a match) and the matched ``item_ids``.
 
-    See ``benchmark_matches``. An item without an id hits words but is not listed. A null text has
-    no words. Missing and repeated document ids follow ``corpus.identified``, and other columns are
-    ignored.
+    See ``benchmark_matches``. An item without an id hits words but is not listed, and an empty
+    benchmark hits none. Texts of any length are indexed whole, a null one has no words, and no
+    documents give no rows. Missing and repeated document ids follow ``corpus.identified``, and
+    other columns are ignored.
     """
     with Scratch(documents.sparkSession) as scratch:
         postings = scratch.store(build_postings(documents))

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tacklewise.llm.context_tree import Level, code_lengths
 from tacklewise.llm.corpus import document_texts
@@ -48,7 +47,7 @@ class ContextTreeModel:
 
 
 def fit_context_tree(training: DataFrame, depth: int = DEPTH) -> ContextTreeModel:
-    """Learn from the ``text`` of all rows, with contexts of up to ``depth`` bytes. Null is empty."""
+    """Learn from the ``text`` of all rows, in contexts of up to ``depth`` bytes. Null is empty."""
     if not SPLIT_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"The depth must be from {SPLIT_DEPTH} to {MAX_DEPTH}.")
     counts = checkpoint(count_units(_training_texts(training), _grams(depth)))
@@ -70,10 +69,10 @@ def context_tree_scores(
 ) -> DataFrame:
     """Per document ``n_bytes`` as coded, ``bits_per_byte``, and the log10 probability as ``score``.
 
-    The model does not adapt while it scores, so equal texts score alike. A null text is empty and
-    is coded as its end alone. Without training a byte takes 8 bits. Missing and repeated ids follow
-    ``corpus.identified``, and other columns are ignored. ``common_units`` bounds a broadcast and
-    does not change the result.
+    The model does not adapt while it scores, so equal texts score alike. Texts of any length are
+    scored whole, a null one is coded as its end alone, and an empty table gives no rows. Without
+    training a byte takes 8 bits. Missing and repeated ids follow ``corpus.identified``, and other
+    columns are ignored. ``common_units`` bounds a broadcast and does not change the result.
     """
     depth, top_levels = model.depth, documents.sparkSession.sparkContext.broadcast(model.top_levels)
 

@@ -53,10 +53,10 @@ def repeated_spans(
 ) -> DataFrame:
     """The spans covered by runs of ``window`` words that a document with a smaller id also holds.
 
-    Words are compared as written. Repeats within one document do not count. A null text, or one
-    shorter than the window, has no span. Missing and repeated ids follow ``corpus.identified``, and
-    other columns are ignored. ``shard_words`` and ``group_passages`` bound the work of a task and
-    never change the result.
+    Words are compared as written, in texts of any length. Repeats within one document do not count.
+    A null text, one shorter than the window and an empty table have no span. Missing and repeated
+    ids follow ``corpus.identified``, and other columns are ignored. ``shard_words`` and
+    ``group_passages`` bound the work of a task and never change the result.
     """
     if window < 1 or group_passages < 2:
         raise ValueError("A window needs at least one word and a group at least two passages.")
@@ -144,7 +144,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _shared_anchors(passages: DataFrame, rivals: int | None, group_passages: int) -> DataFrame:
-    """The anchors of several documents. ``rivals`` bounds the documents that a window is left in."""
+    """The anchors of several documents. A window is left in ``rivals`` of them at most."""
     return (
         passages.groupBy("anchor")
         .agg(

@@ -106,12 +106,12 @@ def nest_classes(classes: DataFrame, sightings: DataFrame) -> DataFrame:
     ``sightings`` has a row for each result of ``align``, with a hash for the order. A class that
     lies now in one class and now in another has no parent.
     """
-    verdicts = sightings.groupBy("host", "class_id").agg(
+    findings = sightings.groupBy("host", "class_id").agg(
         F.expr("bool_and(is_valid) AND min(order_hash) = max(order_hash) AS is_valid"),
         F.expr("if(min(parent) = max(parent), min(parent), NULL) AS parent"),
         F.expr("max(occurrences) > 1 AS repeats"),
     )
-    return classes.join(verdicts.filter("is_valid").drop("is_valid"), ["host", "class_id"])
+    return classes.join(findings.filter("is_valid").drop("is_valid"), ["host", "class_id"])
 
 
 def pages_with[T](

@@ -112,7 +112,7 @@ class ZipReader:
             yield name, Member(flags, method, *values)
 
     def _data_offset(self, name: str) -> int:
-        """Where a member's bytes begin. Its local header's extra may differ from the directory's."""
+        """Where a member's bytes begin, which only its local header tells."""
         if name not in self._data_offsets:
             member = self.members[name]
             if member.flags & ENCRYPTED_FLAG:

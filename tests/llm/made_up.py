@@ -37,7 +37,7 @@ def odd_rows() -> list[tuple]:
         (-3, None),
         (901, ""),
         (902, " \t\r\n\x0b\x0c "),
-        (903, "Émile ÉMILE İ 日本語 🙂 \x00 <|endoftext|>"),
+        (903, "Émile ÉMILE İ 日本語\u00a0🙂 \x00 <|endoftext|>"),
         (904, prose(904, 30_000)),
         (905, "x" * 20_000),
         (906, "a repeated row"),

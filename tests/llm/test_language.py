@@ -70,7 +70,7 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     rows = [*odd_rows(), (1, "12 + ½ = ²"), (2, speak(KO, 3, 50_000))]
     found = by_id(identify_languages(documents(spark, rows), model))
     assert found.keys() == texts_by_id(rows).keys()
-    undetermined = {key: verdict for key, verdict in found.items() if verdict[0] == "und"}
+    undetermined = {key: row for key, row in found.items() if row[0] == "und"}
     assert undetermined == dict.fromkeys([-3, 1, 901, 902], ("und", 0.0, True))
     assert found[2][::2] == ("ko", False)
 
