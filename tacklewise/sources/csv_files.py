@@ -27,6 +27,8 @@ TRACKING_FILES = "tracking_week_{[0-9],[0-9][0-9]}"
 # The tables whose quoted text may hold line breaks.
 FREE_TEXT_TABLES = ("plays", "players")
 
+GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 # A file goes by its name before compression.
 UNPACKED_PATH = r"regexp_replace(file_path, r'\.(gz|bz2)\z', '')"
 
@@ -123,23 +125,22 @@ def read_named_files(spark: SparkSession, files: Iterable[NamedFile]) -> Mapping
             raise UnfitFileError(f"{path} is listed for {table!r}, which is not a source table.")
         if not path_exists(spark, path):
             raise FileNotFoundError(f"{path} is listed for {table} but is not there.")
-        paths[table, week].append(path)
+        if not total_bytes(spark, path):
+            raise UnfitFileError(f"{path} is empty and so has no header.")
+        paths[table, week].append(GLOB_CHARACTER.sub(r"\\\g<0>", path))
 
-    parts = {name: [report_table(spark, [], ddl(with_numbers(FIELDS[name])))] for name in FIELDS}
-    parts["tracking"][0] = parts["tracking"][0].selectExpr("*", "int(NULL) AS week")
+    def typed(lines: DataFrame, table: str, week: int | None) -> DataFrame:
+        rows = typed_records(lines, table, with_numbers(FIELDS[table])).select(*FIELDS[table])
+        return rows.withColumn("week", F.lit(week).cast("int")) if table == "tracking" else rows
 
-    def read(table: str, week: int | None) -> DataFrame:
-        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths[table, week]]
-        found = TableFiles(spark, table, literal)
-        if empty := [path for path in paths[table, week] if not total_bytes(spark, path)]:
-            raise UnfitFileError(f"{empty[0]} is empty and so has no header.")
-        rows = typed_records(found.rejoined_lines(), table, with_numbers(FIELDS[table]))
-        weeks = [F.lit(week).cast("int").alias("week")] * (table == "tracking")
-        return rows.select(*FIELDS[table], *weeks)
+    def read(key: tuple[str, int | None]) -> DataFrame:
+        return typed(TableFiles(spark, key[0], paths[key]).rejoined_lines(), *key)
 
-    for (table, _), rows in zip(paths, map_together(spark, lambda key: read(*key), list(paths))):
+    parts = defaultdict(list)
+    for (table, _), rows in zip(paths, map_together(spark, read, paths), strict=True):
         parts[table].append(rows)
-    return {table: union_all(some) for table, some in parts.items()}
+    no_lines = report_table(spark, [], "fields array<string>")
+    return {table: union_all(parts[table] or [typed(no_lines, table, None)]) for table in FIELDS}
 
 
 def read_all_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
