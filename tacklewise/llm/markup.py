@@ -5,13 +5,11 @@ different tokens. Missing and stray end tags are mended much as browsers do.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
-from itertools import accumulate
-from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -79,7 +77,7 @@ class Element:
     is_furniture: bool = False
     first: int = 0
     end: int = 0
-    children: Counter = field(default_factory=Counter)
+    children: dict[int | str, int] = field(default_factory=dict)
 
     @property
     def is_repeated(self) -> bool:
@@ -92,7 +90,8 @@ class Element:
             element = element.parent
 
 
-class Token(NamedTuple):
+@dataclass(slots=True)
+class Token:
     """The start or end of ``element``, or a block of ``text`` directly in it."""
 
     key: int
@@ -124,15 +123,11 @@ def unmarked_blocks(tokens: list[Token]) -> list[int]:
     its ``main`` part or its headline, such as a form around the whole page. Nor does it count for
     the headline in an article's own header.
     """
-    text_before = [0, *accumulate(len(token.text) for token in tokens)]
-    landmarks_before = [0, *accumulate(t.element.tag in ("main", "h1") for t in tokens)]
-    blocks, at = [], 0
+    blocks, at, page_size = [], 0, _size(tokens)
     while at < len(tokens):
         element = tokens[at].element
         if element.is_furniture and at == element.first:
-            holds_most = 2 * (text_before[element.end] - text_before[at]) > text_before[-1]
-            has_landmark = landmarks_before[element.end] > landmarks_before[at]
-            if not (holds_most and has_landmark) or element.tag in FURNITURE_TAGS - {"form"}:
+            if not _is_wrapper(element, tokens[at : element.end], page_size):
                 if element.parent.tag in LANDMARKS:
                     texts = [n for n in range(at, element.end) if tokens[n].text]
                     blocks += [n for n in texts if tokens[n].element.tag == "h1"]
@@ -144,11 +139,23 @@ def unmarked_blocks(tokens: list[Token]) -> list[int]:
     return blocks
 
 
+def _is_wrapper(element: Element, inside: list[Token], page_size: int) -> bool:
+    return (
+        (element.tag == "form" or element.tag not in FURNITURE_TAGS)
+        and 2 * _size(inside) > page_size
+        and any(token.element.tag in ("main", "h1") for token in inside)
+    )
+
+
+def _size(tokens: list[Token]) -> int:
+    return sum([len(token.text) for token in tokens])
+
+
 class _Page:
     def __init__(self):
         self.tokens: list[Token] = []
         self.element = Element("body", 0)
-        self.open_blocks: Counter = Counter()
+        self.open_blocks: dict[str, int] = defaultdict(int)
         self.pieces: list[str] = []
         self.link_chars, self.link_owner = 0, None
         # Inline furniture mutes all text until its tag closes or the block around it does.
@@ -156,7 +163,9 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if not self.muting_depth:
-            self.pieces.append(text := unescape(OVERLONG_REFERENCE.sub("\ufffd", text)))
+            if "&" in text:
+                text = unescape(OVERLONG_REFERENCE.sub("\ufffd", text))
+            self.pieces.append(text)
             if self.link_owner:
                 self.link_chars += len(text.strip())
 
@@ -200,10 +209,10 @@ class _Page:
         parent, step = self.element, f"<{tag} {name}"
         if tag in ("div", "td") and not name:
             # Nameless boxes differ only in their place among their siblings.
-            parent.children[tag] += 1
+            parent.children[tag] = parent.children.get(tag, 0) + 1
             step += str(parent.children[tag])
         path = _key(parent.path, step)
-        parent.children[path] += 1
+        parent.children[path] = parent.children.get(path, 0) + 1
         self.element = Element(tag, path, parent, bool(name), is_furniture, len(self.tokens))
         self.open_blocks[tag] += 1
         self.tokens.append(Token(path, self.element))
@@ -222,7 +231,10 @@ class _Page:
 
     def _end_text(self) -> None:
         if self.pieces:
-            if text := " ".join("".join(self.pieces).split()):
+            text = "".join(self.pieces).strip()
+            if "  " in text or not text.isprintable():
+                text = " ".join(text.split())
+            if text:
                 key = _key(~self.element.path, text)
                 self.tokens.append(Token(key, self.element, text, self.link_chars))
             self.pieces, self.link_chars = [], 0
