@@ -1,4 +1,4 @@
-"""Run a tackle analytics job on Spark."""
+"""Run one of the library's jobs on Spark."""
 
 import argparse
 import inspect
