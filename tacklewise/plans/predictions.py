@@ -41,12 +41,12 @@ def train_model(classifier: Estimator, train: CountedRows, balanced: bool = Fals
     return TrainingSet(rows, FEATURES, LABEL).fit(classifier)
 
 
-def predict_tackles(spark: SparkSession, source_dir: str, classifier: Estimator) -> DataFrame:
+def predict_tackles(spark: SparkSession, source_dir: str, estimator: Estimator) -> DataFrame:
     """Every example's score and prediction from any classifier."""
     examples = read_counted_examples(spark, source_dir)
     train = examples.where(f"NOT {HELD_OUT_PLAY}")
     model, rows = run_together(
-        spark, lambda: train_model(classifier, train, balanced=True), examples.rows
+        spark, lambda: train_model(estimator, train, balanced=True), examples.rows
     )
     return score(model, rows).selectExpr(*PREDICTION_COLUMNS)
 
