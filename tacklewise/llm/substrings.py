@@ -197,7 +197,14 @@ def _search(passages: pa.RecordBatch, window: int) -> Columns:
     starts, ends = offsets[:-1], offsets[1:]
     symbols = words.dictionary_encode().indices.to_numpy() + 1
     owners = np.unique(doc_ids, return_inverse=True)[1]
-    longest = FMIndex(symbols, offsets, owners).matching_statistics(
+
+    # Every passage is streamed, but of equal ones only the earliest needs to be in the index.
+    by_owner = np.argsort(owners)
+    contents = passages["text"].dictionary_encode().indices.to_numpy()
+    held = by_owner[np.unique(contents[by_owner], return_index=True)[1]]
+    sizes = (ends - starts)[held]
+    index = FMIndex(symbols[ranges(starts[held], sizes)], offsets_of(sizes), owners[held])
+    longest = index.matching_statistics(
         symbols, starts[may_repeat], ends[may_repeat], owners[may_repeat]
     )
 
