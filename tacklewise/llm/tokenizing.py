@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tacklewise.llm.corpus import document_texts
-from tacklewise.llm.ragged import as_binary, bytes_of, offsets_of, ranges
+from tacklewise.llm.ragged import as_binary, bytes_of, offsets_of
 from tacklewise.llm.tasks import Columns, map_batches
 from tacklewise.llm.words import hashes_of
 
