@@ -18,7 +18,7 @@ from tacklewise.operators.joins import union_all
 from tacklewise.session import map_together, path_exists, report_table, total_bytes
 from tacklewise.sources.csv_headers import Layout, UnfitFileError, read_layout
 from tacklewise.sources.csv_records import is_record, split_lines, typed_records
-from tacklewise.sources.schemas import COLUMNS, FIELDS, ddl, with_numbers
+from tacklewise.sources.schemas import COLUMNS, FIELDS, with_numbers
 from tacklewise.sources.text_lines import numbered_lines, plain_lines, rejoined_lines
 
 ENDINGS = "{csv,csv.gz,csv.bz2}"
