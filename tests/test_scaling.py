@@ -1,5 +1,6 @@
 """The plans that jobs take when nothing is small enough to broadcast, and when one key is hot."""
 
+import json
 import re
 
 import numpy as np
@@ -18,8 +19,10 @@ from tacklewise.plans import (
     leaderboards,
     merging,
     quality,
+    storage,
 )
 from tacklewise.plans.examples import read_examples
+from tacklewise.session import OPEN_FILES_SETTING
 from tacklewise.streaming.leaderboards import stream_leaderboards
 from tacklewise.streaming.tables import stream_cleaned_frames
 from tests import made_up
@@ -44,6 +47,33 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def tasks_of(spark, tmp_path_factory):
+    """Calls a job and gives its result and the metrics of the tasks that the call ran."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    def logged(job, *folders: str) -> tuple:
+        folder = tmp_path_factory.mktemp("events")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            result = job(spark, *folders)
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "log").read_bytes().splitlines())
+        return result, [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+    return logged
+
+
 @pytest.fixture(scope="module")
 def hot_dir(tmp_path_factory, odd_tables):
     """One attempt holds most of the frames, and one game situation most of the plays."""
@@ -209,3 +239,20 @@ def test_results_outlive_their_executors(spark, odd_dir, configure, job):
     before = rows.toArrow()
     lose_executors(spark)
     assert_same_table(rows, before)
+
+
+@pytest.mark.parametrize("open_files", ["0", "4"])
+def test_weeks_are_stored_without_holding_their_rows(
+    spark, sources, configure, tasks_of, open_files
+):
+    configure({OPEN_FILES_SETTING: open_files})
+    names = ["late.csv", *(f"tracking_week_{week}.csv" for week in range(19))]
+    source_dir = sources(
+        tracking=[made_up.frame(frame_id=no, file_name=names[no % 20]) for no in range(1000)]
+    )
+    job = storage.weekly_tracking_store
+    summary, tasks = tasks_of(job, source_dir)
+    writers = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    assert {task["Peak Execution Memory"] for task in writers} == {0}
+    assert_same_table(summary, run_sql(STATEMENTS[job], source_dir))
+    assert spark.conf.get(OPEN_FILES_SETTING) == open_files
