@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tacklewise.operators import bloom, joins
+from tacklewise.operators import blocks, bloom, joins
 from tacklewise.operators.ranking import running_totals
 from tacklewise.operators.repeats import repeat_rows, task_count
 from tacklewise.plans import (
@@ -256,3 +256,48 @@ def test_weeks_are_stored_without_holding_their_rows(
     assert {task["Peak Execution Memory"] for task in writers} == {0}
     assert_same_table(summary, run_sql(STATEMENTS[job], source_dir))
     assert spark.conf.get(OPEN_FILES_SETTING) == open_files
+
+
+def test_frames_are_shuffled_compressed_to_meet_their_plays(spark, sample_dir, configure, tasks_of):
+    configure(NOTHING_IS_SMALL)
+    _, tasks = tasks_of(cleaning.drop_sparse_columns, sample_dir)
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    frame_count = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+    assert frame_count == run_sql("FROM tracking", sample_dir).num_rows
+    assert shuffled < 45 * frame_count
+
+
+@pytest.mark.parametrize("source, held", [("odd_dir", "odd_dir"), ("csv_dir", "delivered_dir")])
+def test_the_narrowed_table_is_the_same_without_broadcasts(
+    spark, request, configure, monkeypatch, tmp_path, source, held
+):
+    configure(NOTHING_IS_SMALL)
+    monkeypatch.setattr(blocks, "MIN_ROWS_PER_KEY", 0)
+    source_dir, held_dir = map(request.getfixturevalue, (source, held))
+    report = cleaning.drop_sparse_columns(spark, source_dir, str(tmp_path)).collect()
+    dropped = ", ".join(row.column_name for row in report if row.is_dropped)
+    sql = f"SELECT * EXCLUDE ({dropped}) FROM tracking LEFT JOIN plays USING (game_id, play_id)"
+    assert_same_table(spark.read.parquet(str(tmp_path / "frames")), run_sql(sql, held_dir))
+
+
+@pytest.mark.parametrize("game, is_packed", [("id DIV 3000", True), ("id % 997", False)])
+def test_a_join_in_blocks_is_the_plain_join(
+    spark, configure, plan_of, monkeypatch, tmp_path, game, is_packed
+):
+    """Keys are null, repeated or without partner, and blocks are cut by batches and by splits."""
+    configure({**NOTHING_IS_SMALL, "spark.sql.execution.arrow.maxRecordsPerBatch": "700"})
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 2500)
+    keys = ["game_id", "play_id"]
+    spark.range(12_000, numPartitions=2).selectExpr(
+        "IF(id % 11 = 0, double('inf'), id / 8) AS dis",
+        f"nullif({game}, 1) AS game_id",
+        "nullif(id % 4, 1) AS play_id",
+    ).write.option("parquet.block.size", 8192).parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    partners = spark.range(14).selectExpr(
+        "nullif(id % 3, 1) AS game_id", "nullif(id DIV 3 % 3, 1) AS play_id", "hex(id) AS note"
+    )
+    joined = blocks.left_join_in_blocks(rows, partners, keys)
+    assert ("MapInArrow" in plan_of(joined)) == is_packed
+    assert_same_table(joined, rows.join(partners, keys, "left"))
