@@ -301,3 +301,17 @@ def test_a_join_in_blocks_is_the_plain_join(
     joined = blocks.left_join_in_blocks(rows, partners, keys)
     assert ("MapInArrow" in plan_of(joined)) == is_packed
     assert_same_table(joined, rows.join(partners, keys, "left"))
+
+
+def test_plays_and_credits_are_read_once_for_all_weeks(spark, sources, tasks_of):
+    play_count, credit_count = 5000, 3000
+    source_dir = sources(
+        tracking=[made_up.frame(week, file_name=f"tracking_week_{week}.csv") for week in (1, 2, 3)],
+        plays=[made_up.play(game) for game in range(play_count)],
+        tackles=[made_up.credit(game, 1 if game < 10 else 2) for game in range(credit_count)],
+    )
+    job = storage.incremental_week_load
+    stored, tasks = tasks_of(job, source_dir)
+    rows_read = [task["Input Metrics"]["Records Read"] for task in tasks]
+    assert rows_read.count(play_count) == rows_read.count(credit_count) == 1
+    assert_same_table(stored, run_sql(STATEMENTS[job], source_dir))
