@@ -17,8 +17,9 @@ from tacklewise.sources.schemas import COLUMNS, FRAME_KEY
 
 
 def run_sql(sql: str, source_dir: str) -> pa.Table:
+    present = {path.stem for path in Path(source_dir).glob("*.parquet")}
     with duckdb.connect() as connection:
-        for table in COLUMNS:
+        for table in [*COLUMNS, *(present & {"documents", "benchmark"})]:
             path = Path(source_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
