@@ -9,12 +9,12 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tacklewise.operators.joins import union_all
 from tacklewise.session import map_together, path_exists, report_table, total_bytes
 from tacklewise.sources.csv_headers import Layout, UnfitFileError, read_layout
 from tacklewise.sources.csv_records import is_record, split_lines, typed_records
@@ -50,6 +50,7 @@ class TableFiles:
         listing = spark.read.format("binaryFile").options(**self.search).load(paths)
         files = dict(listing.select("_metadata.file_path", "path").collect())
         layouts = map_together(spark, partial(read_layout, spark, table), files.values())
+        self.file_paths = list(files)
         self.by_layout: dict[Layout, list[str]] = defaultdict(list)
         for file_path, layout in zip(files, layouts, strict=True):
             self.by_layout[layout].append(file_path)
@@ -66,10 +67,10 @@ class TableFiles:
     def data_lines(self, numbered: bool = False) -> DataFrame:
         """Every line but the headers, split, with its file's path as ``file_name``."""
         text = self.spark.read.options(**self.search).text(self.paths)
-        return self._prepared(numbered_lines(text) if numbered else plain_lines(text))
+        return _named(self._prepared(numbered_lines(text) if numbered else plain_lines(text)))
 
     def rejoined_lines(self) -> DataFrame:
-        """Like ``data_lines``, but the lines of a record with line breaks are one row."""
+        """Like ``data_lines``, but with ``file_path``, and a record with line breaks is one row."""
 
         def mark_records(lines: DataFrame) -> DataFrame:
             return self._split(lines).withColumn("is_record", is_record(self.table)).drop("fields")
@@ -84,24 +85,26 @@ class TableFiles:
     def stream(self, reader: DataStreamReader) -> DataFrame:
         """The records of the files that are there now, as a stream. None may span lines."""
         text = reader.options(**self.search).text(*self.paths)
-        return self._declared(self._prepared(plain_lines(text)))
+        return self._declared(_named(self._prepared(plain_lines(text))))
 
     def rejects(self) -> DataFrame:
         """``file_name`` and ``line_text`` of the lines that are in no record and are no header."""
         return self._usual_lines().filter(~is_record(self.table)).drop("fields")
 
     def _usual_lines(self) -> DataFrame:
-        return self.rejoined_lines() if self.table in FREE_TEXT_TABLES else self.data_lines()
+        if self.table in FREE_TEXT_TABLES:
+            return _named(self.rejoined_lines())
+        return self.data_lines()
 
     def _prepared(self, lines: DataFrame) -> DataFrame:
         is_header = F.col("line_text").isin([layout.header for layout in self.by_layout])
-        return _named(self._split(lines.filter(~is_header)))
+        return self._split(lines.filter(~is_header))
 
     def _split(self, lines: DataFrame) -> DataFrame:
         """Add ``fields`` in the declared order; there are none if the line's width is wrong."""
         if not lines.isStreaming and all(layout.is_as_declared for layout in self.by_layout):
             return split_lines(lines)
-        fields = F.raise_error(F.concat("file_path", F.lit(" came during this run. Run it again.")))
+        fields = _late_file()
         for layout, files in self.by_layout.items():
             picked = F.array(*[F.get("fields", position) for position in layout.positions])
             fitting = F.when(F.size("fields") == layout.width, picked).otherwise(F.array())
@@ -118,8 +121,9 @@ def read_named_files(spark: SparkSession, files: Iterable[NamedFile]) -> Mapping
     """The five tables from files with any names. Number text is typed, and tracking has its week.
 
     A file that is absent or unfit is refused by name. Text may hold line breaks in every table.
+    The files of a table are read together, so further weeks add neither scans nor stages.
     """
-    paths = defaultdict(list)
+    paths = {table: defaultdict(list) for table in FIELDS}
     for path, table, week in files:
         if table not in FIELDS:
             raise UnfitFileError(f"{path} is listed for {table!r}, which is not a source table.")
@@ -127,20 +131,20 @@ def read_named_files(spark: SparkSession, files: Iterable[NamedFile]) -> Mapping
             raise FileNotFoundError(f"{path} is listed for {table} but is not there.")
         if not total_bytes(spark, path):
             raise UnfitFileError(f"{path} is empty and so has no header.")
-        paths[table, week].append(GLOB_CHARACTER.sub(r"\\\g<0>", path))
+        paths[table][week].append(GLOB_CHARACTER.sub(r"\\\g<0>", path))
 
-    def typed(lines: DataFrame, table: str, week: int | None) -> DataFrame:
-        rows = typed_records(lines, table, with_numbers(FIELDS[table])).select(*FIELDS[table])
-        return rows.withColumn("week", F.lit(week).cast("int")) if table == "tracking" else rows
+    def read(table: str) -> DataFrame:
+        if listed := [path for of_week in paths[table].values() for path in of_week]:
+            found = TableFiles(spark, table, listed)
+            weeks = _listed_weeks(found, paths[table])
+            lines = found.rejoined_lines().withColumn("listed_week", F.explode(weeks))
+        else:
+            lines = report_table(spark, [], "fields array<string>, listed_week int")
+        rows = typed_records(lines, table, with_numbers(FIELDS[table]))
+        added = ["listed_week AS week"] if table == "tracking" else []
+        return rows.selectExpr(*FIELDS[table], *added)
 
-    def read(key: tuple[str, int | None]) -> DataFrame:
-        return typed(TableFiles(spark, key[0], paths[key]).rejoined_lines(), *key)
-
-    parts = defaultdict(list)
-    for (table, _), rows in zip(paths, map_together(spark, read, paths), strict=True):
-        parts[table].append(rows)
-    no_lines = report_table(spark, [], "fields array<string>")
-    return {table: union_all(parts[table] or [typed(no_lines, table, None)]) for table in FIELDS}
+    return dict(zip(FIELDS, map_together(spark, read, FIELDS), strict=True))
 
 
 def read_all_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
@@ -151,6 +155,28 @@ def read_all_lines(spark: SparkSession, folder: str, numbered: bool = True) -> D
     return _named(numbered_lines(text) if numbered else plain_lines(text))
 
 
+def _listed_weeks(files: TableFiles, paths_by_week: Mapping[int | None, list[str]]) -> Column:
+    """The weeks that a line's ``file_path`` is listed under, by itself or through a folder."""
+    reader = files.spark.read.options(**files.search)
+    # Spark spells one file both as file:/a and as file:///a, so the parts of URLs are compared.
+    weeks_of = {}
+    for week, paths in paths_by_week.items():
+        for url in reader.text(paths).inputFiles():
+            weeks_of.setdefault(urlsplit(url), []).append(week)
+    by_weeks = defaultdict(list)
+    for file_path in files.file_paths:
+        by_weeks[tuple(weeks_of[urlsplit(file_path)])].append(file_path)
+    cases = [
+        F.when(F.col("file_path").isin(file_paths), F.lit(list(weeks)).cast("array<int>"))
+        for weeks, file_paths in by_weeks.items()
+    ]
+    return F.coalesce(*cases, _late_file().cast("array<int>"))
+
+
+def _late_file() -> Column:
+    return F.raise_error(F.concat("file_path", F.lit(" came during this run. Run it again.")))
+
+
 def _named(lines: DataFrame) -> DataFrame:
     unpacked = f"IF(endswith(file_path, '.csv'), file_path, {UNPACKED_PATH})"
     return lines.selectExpr(f"{unpacked} AS file_name", "* EXCEPT (file_path)")

@@ -131,6 +131,53 @@ def test_listed_files_are_loaded_whatever_their_names(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "loaded" / "games")).isEmpty()
 
 
+def test_further_listed_weeks_add_no_scan_or_shuffle(spark, tmp_path, capsys):
+    lines = with_header("tracking", made_up.frame())
+    files = [NamedFile(write(tmp_path / f"part{n}", lines), "tracking", n) for n in range(5)]
+
+    def steps(listed: list[NamedFile]) -> list[str]:
+        read_named_files(spark, listed)["tracking"].explain()
+        return re.findall("FileScan|Exchange", capsys.readouterr().out)
+
+    assert steps(files) == steps(files[:1]) != []
+
+
+def test_each_file_is_loaded_once_for_each_of_its_weeks(spark, tmp_path, small_splits):
+    def frames(name: str, *rows: dict) -> str:
+        return write(tmp_path / name, [*with_header("tracking", *rows), "", "1,cut"])
+
+    folder, broken = "late 100% [é]#?", made_up.frame(player_id=3, event="two\nlines")
+    listed = [
+        (frames("a", made_up.frame(player_id=1)), 1),
+        (frames("a.gz", made_up.frame(player_id=2)), 2),
+        (frames(f"{folder}/b", broken, broken), 3),
+        (frames(f"{folder}/_held/c", made_up.frame(player_id=None)), 4),
+        (frames("only_a_gap", made_up.frame(player_id=5, event="NA")), None),
+        (write(tmp_path / "only_a_header", with_header("tracking")), 6),
+        (str(tmp_path / folder), 7),
+        (str(tmp_path / "a"), 1),
+        (f"file://{tmp_path}/a", None),
+    ]
+    tracking = read_named_files(spark, [NamedFile(p, "tracking", w) for p, w in listed])["tracking"]
+    counted = tracking.groupBy("week", "player_id", "event").count()
+    assert {row[:3]: row[3] for row in counted.collect()} == {
+        (1, 1, None): 1,
+        (None, 1, None): 1,
+        (2, 2, None): 1,
+        (3, 3, "two\nlines"): 2,
+        (7, 3, "two\nlines"): 2,
+        (4, None, None): 1,
+        (None, 5, None): 1,
+    }
+
+
+def test_a_listed_week_leaves_the_week_of_a_game_alone(spark, tmp_path):
+    path = write(tmp_path / "a", with_header("games", {"game_id": 1, "week": 8}))
+    games = read_named_files(spark, [NamedFile(path, "games", 2)])["games"]
+    assert games.columns == list(FIELDS["games"])
+    assert games.select("game_id", "week").collect() == [(1, 8)]
+
+
 def test_a_listed_file_that_is_absent_or_empty_is_refused_by_name(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         read_named_files(spark, [NamedFile(str(tmp_path / "absent.csv"), "games")])
