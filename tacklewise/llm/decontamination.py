benchmark_contamination: write the postings without sorting them

Symptom: Building the index spilled 748 MB for 0.51 GB of documents.
Evidence: All of it came from the stage that sorts each split's postings by term, at 302 MB a task. No search uses that order; it only kept the files small.
Fix: Postings stream straight into Parquet, and a dictionary of at most 8 MB keeps the files as small. The index still holds every word.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 828 -> 709 s, shuffle 0.22 -> 0.22 GB, spill 1.11 -> 0.00 GB, read 2.83 -> 2.82 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 604 -> 173 MB; at 6 GB of input CPU 5858 -> 4220 s, shuffle 2.40 -> 2.41 GB, spill 12.81 -> 0.00 GB, read 29.36 -> 28.09 GB, longest task 112 -> 69 s, peak JVM execution memory of a task 1040 -> 439 MB; with hot keys, at 0.6 GB of input CPU 496 -> 450 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.82 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 470 -> 139 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacklewise.llm.postings import build_postings, find_phrases, terms_of
+from tacklewise.llm.postings import build_postings, find_phrases, store_postings, terms_of
 from tacklewise.llm.spans import merge_spans, words_covered
 from tacklewise.session import Scratch, checkpoint
 
@@ -48,7 +48,7 @@ def contamination(
     other columns are ignored.
     """
     with Scratch(documents.sparkSession) as scratch:
-        postings = scratch.store(build_postings(documents))
+        postings = store_postings(build_postings(documents), scratch)
         matches = scratch.store(benchmark_matches(postings, benchmark, window, slop))
         lengths = postings.groupBy("doc_id").agg(F.count("*").alias("n_words"))
         items = matches.groupBy("doc_id").agg(F.collect_set("item_id").alias("item_ids"))

@@ -1,10 +1,12 @@
 """A positional inverted index, and phrase and proximity search in it, all in Spark SQL.
 
-Postings are written as they are read, one sorted segment per input partition, so building the index
-shuffles nothing. A search starts from the list of each phrase's rarest term, intersects it with
+Postings are written as they are read, one segment per input partition, so building the index needs
+no shuffle or sort. A search starts from the list of each phrase's rarest term, intersects it with
 that of the next rarest, and only then fetches the other terms, from the documents that are left.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from tacklewise.session import Scratch, checkpoint
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# A million terms. Once a row group's dictionary is full, each further posting spells out its hash.
+DICTIONARY_SETTING = "parquet.dictionary.page.size"
+DICTIONARY_BYTES = 2**23
+
 
 def terms_of(text: str) -> Column:
     """The terms of a text column, with A-Z in lower case and other letters as they are."""
@@ -28,7 +34,7 @@ def terms_of(text: str) -> Column:
 def build_postings(documents: DataFrame) -> DataFrame:
     """``term``, as a 64-bit hash, ``doc_id`` and ``position`` (from 0) of every word, to be saved.
 
-    Each partition is sorted by term, which makes a list of each term's postings. A null text has
+    A search picks out a term's list by its hash, so the postings need no order. A null text has
     none. Missing and repeated ids follow ``corpus.identified``.
     """
     words = F.posexplode(terms_of("text")).alias("position", "word")
@@ -36,10 +42,19 @@ def build_postings(documents: DataFrame) -> DataFrame:
         document_texts(documents)
         .select("doc_id", words)
         .selectExpr("xxhash64(word) AS term", "doc_id", "position")
-        .sortWithinPartitions("term")
     )
 
 
+def store_postings(postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Save the index with a dictionary that fits a vocabulary, unless the session sets its size."""
+    conf = postings.sparkSession.conf
+    with ExitStack() as afterwards:
+        if conf.get(DICTIONARY_SETTING, None) is None:
+            conf.set(DICTIONARY_SETTING, DICTIONARY_BYTES)
+            afterwards.callback(conf.unset, DICTIONARY_SETTING)
+        return scratch.store(postings)
+
+
 def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Where the ``terms`` of each ``phrase_id`` occur in order, among at most ``slop`` others.
 

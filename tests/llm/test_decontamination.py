@@ -1,8 +1,8 @@
 import pytest
 
 from tacklewise.llm.decontamination import contamination
-from tacklewise.llm.postings import build_postings, find_phrases
-from tacklewise.session import report_table, stored_table
+from tacklewise.llm.postings import DICTIONARY_SETTING, build_postings, find_phrases, store_postings
+from tacklewise.session import Scratch, report_table, stored_table, total_bytes
 from tests.llm.made_up import by_id, documents, odd_rows, prose, table
 
 ITEMS = "item_id long, text string"
@@ -75,3 +75,18 @@ def test_the_index_is_built_without_a_shuffle_or_python(spark, sample_dir, capsy
     build_postings(spark.read.parquet(f"{sample_dir}/documents.parquet")).explain()
     plan = capsys.readouterr().out
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
+
+
+def test_no_task_gathers_its_postings_before_it_writes_them(spark, sample_dir, capsys):
+    build_postings(spark.read.parquet(f"{sample_dir}/documents.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert not any(step in plan for step in ("Sort", "Aggregate", "Window"))
+
+
+def test_postings_of_a_large_vocabulary_take_under_half_the_bytes_of_their_hashes(spark):
+    count = 2_000_000
+    postings = spark.range(count, numPartitions=1).selectExpr("xxhash64(id div 2 % 200000) AS term")
+    with Scratch(spark) as scratch:
+        (path,) = store_postings(postings, scratch).inputFiles()
+        assert total_bytes(spark, path) < 4 * count
+    assert spark.conf.get(DICTIONARY_SETTING, None) is None
