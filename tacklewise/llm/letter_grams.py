language_identification: count letter grams in small slices

Symptom: Identifying languages took 314 CPU seconds a GB, 261 of them in Python.
Evidence: Most of that time was in gram_counts, which hashed and sorted a whole 2 MB batch at once, in work arrays far larger than the processor's cache.
Fix: Count about 64 kB of whole texts at a time. The counts are identical, and a long text is still taken whole.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 762 -> 485 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.03 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5617 -> 2837 s, shuffle 0.10 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 30.27 -> 30.32 GB, longest task 53 -> 25 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 386 -> 293 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.92 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -15,6 +15,9 @@ FEATURES = 2**FEATURE_BITS
 LONGEST_GRAM = 3
 MIXER = np.uint32(0x9E3779B1)
 
+# Texts are counted a few at a time, so that the work arrays stay in the processor's cache.
+SLICE_BYTES = 2**16
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -39,35 +42,42 @@ def gram_counts(texts: pa.Array) -> SparseRows:
     Letters are lower-cased, and everything between them counts as one word boundary.
     """
     padded = pc.binary_join_element_wise(" ", texts.cast(pa.string()).fill_null(""), " ", "")
-    joined = "".join(padded.to_numpy(zero_copy_only=False))
-    codes = _letter_codes().take(np.frombuffer(joined.encode("utf-32-le"), "<u4"))
-    starts = offsets_of(pc.utf8_length(padded).to_numpy())[:-1]
+    starts = offsets_of(pc.binary_length(padded).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
+    counted = map(_count_slice, np.split(padded.to_numpy(zero_copy_only=False), cuts))
+    features, counts, lengths = map(np.concatenate, zip(*counted, strict=True))
+    return SparseRows(features.astype(np.intp), counts, offsets_of(lengths))
+
+
+def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
+    """Logarithmic counts times ``idf``, each row scaled to unit length."""
+    weights = (1 + np.log(counts.values, dtype=np.float32)) * idf[counts.features]
+    norms = np.sqrt(sums(weights * weights, counts.offsets))
+    weights /= np.repeat(norms, np.diff(counts.offsets))
+    return SparseRows(counts.features, weights, counts.offsets)
+
+
+def _count_slice(padded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of whole texts between spaces, their counts, and how many each text has."""
+    codes = _letter_codes().take(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"))
+    starts = offsets_of([len(text) for text in padded])[:-1]
     is_kept = (codes > 0) | differs_from_previous(codes)
     is_kept[starts] = True
-    codes, lengths = codes[is_kept], np.add.reduceat(is_kept, starts, dtype=np.int64)
+    codes, lengths = codes.compress(is_kept), np.add.reduceat(is_kept, starts, dtype=np.int32)
 
-    bases = np.arange(len(texts) + 1) << FEATURE_BITS
-    bases = bases.astype(np.promote_types(np.min_scalar_type(bases[-1]), np.uint32))
+    bases = np.arange(len(padded) + 1, dtype=np.uint32) << FEATURE_BITS
     rows, hashes, keys = np.repeat(bases[:-1], lengths), np.zeros_like(codes), []
     for extra in range(LONGEST_GRAM):
         count = max(len(codes) - extra, 0)
         hashes = (hashes[:count] >> 7 ^ hashes[:count] ^ codes[extra:] + 1) * MIXER
-        is_gram = rows[:count] == rows[extra:] if extra else codes > 0
-        keys.append((rows[:count] | hashes >> 32 - FEATURE_BITS)[is_gram])
+        keys.append(rows[:count] | hashes >> 32 - FEATURE_BITS)
+        keys[-1] = keys[-1][rows[:count] == rows[extra:]] if extra else keys[-1].compress(codes > 0)
 
     keys = np.concatenate(keys)
     keys.sort()
     firsts = np.flatnonzero(differs_from_previous(keys))
     counts, keys = np.diff(firsts, append=len(keys)), keys[firsts]
-    return SparseRows((keys % FEATURES).astype(np.intp), counts, np.searchsorted(keys, bases))
-
-
-def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Logarithmic counts times ``idf``, each row scaled to unit length."""
-    weights = (1 + np.log(counts.values, dtype=np.float32)) * idf[counts.features]
-    norms = np.sqrt(sums(weights * weights, counts.offsets))
-    weights /= np.repeat(norms, np.diff(counts.offsets))
-    return SparseRows(counts.features, weights, counts.offsets)
+    return keys & FEATURES - 1, counts, np.diff(np.searchsorted(keys, bases))
 
 
 @cache

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,29 @@ def test_grams_ignore_case_and_everything_but_letters():
     assert sums(vectors.values**2, vectors.offsets) == pytest.approx([1, 1, 0, 0, 1])
 
 
+def test_a_text_has_the_same_grams_alone_as_in_a_large_batch():
+    texts = [None, "", "12", speak(KO, 1, 20_000), "İß 😀 a", speak(CYRILLIC, 2, 3000)] * 3
+    together = gram_counts(pa.array(texts))
+    for text, start, end in zip(texts, together.offsets[:-1], together.offsets[1:], strict=True):
+        alone = gram_counts(pa.array([text]))
+        assert np.array_equal(together.features[start:end], alone.features)
+        assert np.array_equal(together.values[start:end], alone.values)
+    assert len(gram_counts(pa.array([]))) == 0
+    assert gram_counts(pa.array([None] * 200_000 + ["a"])).offsets[-2:].tolist() == [0, 4]
+
+
+def test_counting_grams_takes_little_more_memory_than_the_texts():
+    texts = pa.array([speak(BR, 1, 300)] * 500)
+    gram_counts(texts[:1])
+    tracemalloc.start()
+    try:
+        gram_counts(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * texts.nbytes
+
+
 def test_held_out_documents_of_the_sample_are_identified_and_kept(spark, sample_dir):
     truth = dict(stored_rows(sample_dir, "documents", "doc_id", "lang"))
     rows = language_identification(spark, sample_dir).collect()
