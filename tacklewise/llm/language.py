language_identification: find each text's nearest centroid once

Symptom: The last pass over the documents was the slowest stage, 8 of 23 seconds on 0.51 GB.
Evidence: It counted the grams and cosines of all 256,410 texts, although setting the rejection limits had just done so for the 170,719 training texts.
Fix: Fitting can save each row's centroid, cosine and length band. The new fit_and_identify judges the training texts from that table and works through only the others.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 762 -> 485 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.03 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5617 -> 2837 s, shuffle 0.10 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 30.27 -> 30.32 GB, longest task 53 -> 25 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 386 -> 293 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.92 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -4,6 +4,7 @@ A text is a TF-IDF vector of letter n-grams, and nearness is the cosine. Documen
 the limits for rejection come from all labelled texts; only the centroids are fitted on a sample.
 """
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from tacklewise.llm.corpus import document_texts
 from tacklewise.llm.letter_grams import FEATURES, SparseRows, gram_counts, tf_idf
 from tacklewise.llm.ragged import as_lists, list_offsets, owners_of, sums
-from tacklewise.llm.tasks import Columns, count_cells, map_batches, map_groups
+from tacklewise.llm.tasks import Columns, count_cells, map_batches, map_groups, numbers
 from tacklewise.operators.ranking import top_places
+from tacklewise.session import fresh_folder, stored_table
+from tacklewise.sources.schemas import ddl
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 2000
@@ -71,14 +74,19 @@ def fit_language_model(
     labelled: DataFrame,
     sample_per_language: int = SAMPLE_PER_LANGUAGE,
     centroids_per_language: int = CENTROIDS_PER_LANGUAGE,
+    placed_path: str | None = None,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the rows that have both.
 
     Each language's centroids come from spherical k-means on at most ``sample_per_language`` of its
     distinct texts, chosen by their hash. Apart from a language's main one, a centroid stands for
     the commonest label of its kind of text, so that mislabelled texts do not lead others astray.
+
+    With ``placed_path``, every row's ``doc_id`` and nearest centroid go into a new table there.
     """
-    labelled = labelled.selectExpr("string(text) AS text", "string(lang) AS lang").dropna()
+    ids = ["bigint(doc_id) AS doc_id"] if placed_path else []
+    rows = labelled.selectExpr(*ids, "string(text) AS text", "string(lang) AS lang")
+    labelled = rows.select("text", "lang").dropna()
     most_languages = MAX_CENTROIDS // centroids_per_language
     sizes = dict(labelled.groupBy("lang").count().limit(most_languages + 1).collect())
     if len(sizes) > most_languages:
@@ -96,7 +104,11 @@ def fit_language_model(
         found["lang"].to_numpy(),
         np.zeros((len(found), BANDS)),
     )
-    return _calibrated(model, labelled) if len(found) else model
+    if placed_path:
+        placed = stored_table(_placed(rows, model), placed_path)
+    else:
+        placed = _placed(labelled, model)
+    return _calibrated(model, placed) if len(found) else model
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -108,11 +120,35 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     only those. Texts of any length are read whole, and an empty table gives no rows. Missing and
     repeated ids follow ``corpus.identified``, and other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    texts = document_texts(documents)
+    return _judged(texts, model, lambda learned, batch: learned.nearest(batch["text"]).values())
+
+
+def fit_and_identify(training: DataFrame, others: DataFrame) -> DataFrame:
+    """``identify_languages`` for both tables, by a model fitted on ``training``.
+
+    Fitting already finds the nearest centroid of each training text, so those are not read again.
+    Every row of ``training`` needs a ``doc_id`` that no other row of either table has.
+    """
+    spark = training.sparkSession
+    path = fresh_folder(spark, "placed")
+    model = fit_language_model(training, placed_path=path)
+    placed = spark.read.parquet(path)
+    known = _judged(placed, model, lambda _, batch: numbers(batch, "centroid", "cosine", "band"))
+    return known.union(identify_languages(others, model))
+
+
+def _judged(
+    rows: DataFrame,
+    model: LanguageModel,
+    nearest: Callable[[LanguageModel, pa.RecordBatch], Iterable[np.ndarray]],
+) -> DataFrame:
+    """The verdict on each ``doc_id``, from the centroid, cosine and band that ``nearest`` gives."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def identify(batch: pa.RecordBatch) -> Columns:
         learned = shared.value
-        centroid, cosine, band = learned.nearest(batch["text"]).values()
+        centroid, cosine, band = nearest(learned, batch)
         languages, is_far = UNDETERMINED, False
         if len(learned.centroids):
             languages = learned.languages[centroid]
@@ -125,7 +161,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         }
 
     schema = "doc_id long, lang_pred string, score double, rejected boolean"
-    return map_batches(document_texts(documents), identify, schema)
+    return map_batches(rows, identify, schema)
 
 
 def _sample_vectors(
@@ -171,17 +207,22 @@ def _cluster(sample: pa.RecordBatch, clusters: int) -> Columns:
     return {"lang": sample["lang"][:count], "number": range(count), "centroid": list(centroids)}
 
 
-def _calibrated(model: LanguageModel, labelled: DataFrame) -> LanguageModel:
-    """The model with each centroid's language and limits taken from all labelled texts."""
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
-    placed = map_batches(
-        labelled,
-        lambda batch: {"lang": batch["lang"], **shared.value.nearest(batch["text"])},
-        "lang string, centroid int, band int, cosine double",
+def _placed(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows with their nearest ``centroid``, ``band`` and ``cosine`` instead of ``text``."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    kept = dict(rows.drop("text").dtypes)
+    return map_batches(
+        rows,
+        lambda batch: {name: batch[name] for name in kept} | shared.value.nearest(batch["text"]),
+        f"{ddl(kept)}, centroid int, band int, cosine double",
     )
+
+
+def _calibrated(model: LanguageModel, placed: DataFrame) -> LanguageModel:
+    """The model with each centroid's language and limits taken from all labelled texts."""
     step = F.round(F.col("cosine") * COSINE_STEPS).cast("long")
     cells = (
-        placed.filter("band > 0")
+        placed.filter("lang IS NOT NULL AND band > 0")
         .groupBy("lang", "centroid", "band")
         .agg(F.count("*").alias("n"), F.sum(step).alias("sum"), F.sum(step * step).alias("squares"))
         .toArrow()

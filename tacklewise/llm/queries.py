@@ -54,10 +54,8 @@ def language_identification(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the third of them that is held out."""
     documents = read_corpus_table(spark, source_dir, "documents").select("doc_id", "text", "lang")
     documents, held_out = identified(documents), _fold(3) == 1
-    model = language.fit_language_model(documents.filter(~held_out))
-    return language.identify_languages(documents, model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
-    )
+    found = language.fit_and_identify(documents.filter(~held_out), documents.filter(held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def main_text_extraction(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 import random
+import re
 import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tacklewise.llm.corpus import identified
 from tacklewise.llm.language import fit_language_model, identify_languages
 from tacklewise.llm.letter_grams import FEATURES, gram_counts, tf_idf
 from tacklewise.llm.queries import language_identification
@@ -76,6 +78,22 @@ def test_held_out_documents_of_the_sample_are_identified_and_kept(spark, sample_
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+@pytest.mark.parametrize("taught", [lessons(), []], ids=["labels", "no_labels"])
+def test_training_texts_are_judged_without_being_read_again(spark, tmp_path, capsys, taught):
+    rows = [(key, *row) for key, row in enumerate(taught)] + [(*row, None) for row in odd_rows()]
+    given = table(spark, rows, f"doc_id long, {LABELLED}")
+    given.write.parquet(f"{tmp_path}/documents.parquet")
+    found = language_identification(spark, str(tmp_path))
+    found.explain()
+    steps = capsys.readouterr().out.split("MapInArrow")
+    (on_texts,) = [step for step in steps if "text#" in step]
+    assert re.search(r"Filter .*crc32.* % 3\) = 1", on_texts)
+
+    model = fit_language_model(identified(given).filter("crc32(string(doc_id)) % 3 != 1"))
+    expected = identify_languages(given, model)
+    assert sorted(found.drop("held_out").collect()) == sorted(expected.collect())
+
+
 def test_one_language_can_have_centroids_in_two_scripts(spark, model):
     rows = enumerate(speak(syllables, 500) for syllables in (KO, BR, LATIN, CYRILLIC))
     found = by_id(identify_languages(documents(spark, rows), model))
