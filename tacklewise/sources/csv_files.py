@@ -19,7 +19,12 @@ from tacklewise.session import map_together, path_exists, report_table, total_by
 from tacklewise.sources.csv_headers import Layout, UnfitFileError, read_layout
 from tacklewise.sources.csv_records import is_record, split_lines, typed_records
 from tacklewise.sources.schemas import COLUMNS, FIELDS, with_numbers
-from tacklewise.sources.text_lines import numbered_lines, plain_lines, rejoined_lines
+from tacklewise.sources.text_lines import (
+    numbered_lines,
+    plain_lines,
+    rejoined_lines,
+    rejoined_where_needed,
+)
 
 ENDINGS = "{csv,csv.gz,csv.bz2}"
 TRACKING_FILES = "tracking_week_{[0-9],[0-9][0-9]}"
@@ -76,7 +81,8 @@ class TableFiles:
             return self._split(lines).withColumn("is_record", is_record(self.table)).drop("fields")
 
         text = self.spark.read.options(**self.search).text(self.paths, lineSep="\n")
-        return self._prepared(rejoined_lines(text, mark_records))
+        rejoin = rejoined_lines if self.table in FREE_TEXT_TABLES else rejoined_where_needed
+        return self._prepared(rejoin(text, mark_records))
 
     def read(self) -> DataFrame:
         """All records, in the table's declared columns."""

@@ -75,6 +75,21 @@ def rejoined_lines(text: DataFrame, mark_records: Callable[[DataFrame], DataFram
     return lines.filter("is_whole").select(*mended.columns).union(_without_return(mended))
 
 
+def rejoined_where_needed(
+    text: DataFrame, mark_records: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The result of ``rejoined_lines``, for less work if few files have line breaks in records.
+
+    The first scan, which runs at once, only counts quotes. A file in which no line leaves a quote
+    open has nothing to join, so its lines need not be parsed here.
+    """
+    opening = plain_lines(text).filter(F.col("line_text").contains('"') & F.expr(HAS_ODD_QUOTES))
+    broken = [row.file_path for row in opening.select("file_path").distinct().collect()]
+    is_broken = F.col("_metadata.file_path").isin(broken)
+    lines = _without_return(plain_lines(text.filter(~is_broken)))
+    return lines.union(rejoined_lines(text.filter(is_broken), mark_records)) if broken else lines
+
+
 def _placed(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path",

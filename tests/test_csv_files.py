@@ -142,6 +142,16 @@ def test_further_listed_weeks_add_no_scan_or_shuffle(spark, tmp_path, capsys):
     assert steps(files) == steps(files[:1]) != []
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_files_without_open_quotes_are_parsed_once(spark, tmp_path, capsys, line_end):
+    frames = [made_up.frame(event=event) for event in ('a, "b"', 'a, "b"', None, "end")]
+    path = write(tmp_path / "a", [*with_header("tracking", *frames), "", "1,cut"], line_end)
+    tracking = read_named_files(spark, [NamedFile(path, "tracking", 1)])["tracking"]
+    tracking.explain()
+    assert re.findall("FileScan|Exchange", capsys.readouterr().out) == ["FileScan"]
+    assert dict(tracking.groupBy("event").count().collect()) == {'a, "b"': 2, None: 1, "end": 1}
+
+
 def test_each_file_is_loaded_once_for_each_of_its_weeks(spark, tmp_path, small_splits):
     def frames(name: str, *rows: dict) -> str:
         return write(tmp_path / name, [*with_header("tracking", *rows), "", "1,cut"])
